@@ -25,6 +25,7 @@ from treewright.operators.treatment import bound, is_invalid, narrowed, require_
 MAX_INLINE_NODES = 32
 
 OUTPUTS = ("prediction", "probability_0", "probability_1")
+DOCUMENT_OUTPUTS = ("prediction", "probability(0)", "probability(1)")
 
 
 def score(rows: DataFrame, model: Ensemble, outputs: Sequence[str] = OUTPUTS) -> DataFrame:

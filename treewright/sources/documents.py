@@ -51,7 +51,7 @@ def stored_releases(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     rows = chosen.select("model_name", F.unix_micros("published_at"), text).collect()
     found = {name: Release(name, micros, parse_document(pmml)) for name, micros, pmml in rows if pmml is not None}
     if absent := [name for name in names if name not in found]:
-        raise LookupError(f"no document of at most {files.MAX_TEXT_BYTES} bytes is named {', '.join(absent)}")
+        raise ValueError(f"no document of at most {files.MAX_TEXT_BYTES} bytes is named {', '.join(absent)}")
     return [found[name] for name in names]
 
 

@@ -15,82 +15,85 @@ from treewright.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_SCHEMA = "table_no int, n_cells int, slots binary, counts binary, log_odds binary"
-HISTOGRAM_SCHEMA = "table_no int, model_no int, sums binary"
+PACKED_SCHEMA = "slots binary, counts binary"
 CELLS_PER_BLOCK = 30_000
 WORD_BITS = 64
 
+# A table's number, then by cell: each field's slot, the positive and all rows, and each model's log-odds.
+Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # A model is known by the number of its cell table and its own number within that table.
 ModelKey = tuple[int, int]
 # Leaves of finished trees: their masks, and the log-odds that each adds, by word and bit.
 Leaves = tuple[np.ndarray, np.ndarray]
-# Masks of the nodes to sum, their number, leaves not yet in the stored log-odds, and whether weights are p(1 - p).
+# Masks of the nodes to sum, their number, leaves that the log-odds lack, and whether weights are p(1 - p).
 Request = tuple[np.ndarray, int, Leaves, bool]
-Batches = Iterable[pa.RecordBatch]
+# Each model's sums of residual and weight, as nodes by slots by 2.
+Histograms = dict[ModelKey, np.ndarray]
 
 
-def pack(batches: Batches, table_no: int, starts: Sequence[float]) -> Iterator[pa.RecordBatch]:
-    """Pack cells into blocks of contiguous arrays, with each model's starting log-odds."""
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather cells into rows of contiguous arrays, so that they leave the DataFrame in bulk."""
     waiting: list[np.ndarray] = []
 
-    def block() -> pa.RecordBatch:
+    def packed() -> pa.RecordBatch:
         cells = np.concatenate(waiting, axis=1)
         waiting.clear()
-        log_odds = np.repeat(np.array(starts, float)[:, None], cells.shape[1], axis=1)
-        return _block_row(table_no, cells[:-2].astype(np.int32), cells[-2:].astype(float), log_odds)
+        return pa.record_batch({"slots": [cells[:-2].astype(np.int32).tobytes()], "counts": [cells[-2:].tobytes()]})
 
     for batch in filter(len, batches):
-        waiting.append(np.stack([values.to_numpy() for values in batch.columns]))
+        waiting.append(np.array([values.to_numpy() for values in batch.columns], np.int64))
         if sum(part.shape[1] for part in waiting) >= CELLS_PER_BLOCK:
-            yield block()
+            yield packed()
     if waiting:
-        yield block()
+        yield packed()
 
 
-def sum_histograms(batches: Batches, requests: Mapping[ModelKey, Request]) -> Iterator[pa.RecordBatch]:
-    """For each requested model, the partition's sums of residual and weight by node and slot."""
-    histograms: dict[ModelKey, np.ndarray] = {}
-    for table_no, slots, counts, log_odds in _blocks(batches):
+def start_block(packed: Sequence[bytes], table_no: int, starts: Sequence[float]) -> Block:
+    """A packed row as a block, in the narrowest integer types and at each model's starting log-odds."""
+    counts = np.frombuffer(packed[1], np.int64).reshape(2, -1)
+    slots = np.frombuffer(packed[0], np.int32).reshape(-1, counts.shape[1])
+    narrowest = (array.astype(np.min_scalar_type(array.max())) for array in (slots, counts))
+    return table_no, *narrowest, np.repeat(np.array(starts, float)[:, None], counts.shape[1], axis=1)
+
+
+def sum_histograms(blocks: Iterable[Block], requests: Mapping[ModelKey, Request]) -> Iterator[Histograms]:
+    """The partition's part of every requested histogram."""
+    sums: dict[ModelKey, np.ndarray] = {}
+    for table_no, slots, counts, log_odds in blocks:
+        slots = slots.astype(np.intp)
         for key, (masks, n_nodes, leaves, second_order) in requests.items():
             if key[0] != table_no:
                 continue
             words = _admitted(masks, slots).ravel()
             hits = np.flatnonzero(words != 0)
-            cells, word_nos = np.divmod(hits, masks.shape[1])
-            node_starts = (word_nos * WORD_BITS + np.bitwise_count(words[hits] - 1)) * len(masks)
+            cells = hits // masks.shape[1]
+            node_nos = (hits - cells * masks.shape[1]) * WORD_BITS + np.bitwise_count(words[hits] - 1)
             own_slots, (n_positive, n_rows) = slots.take(cells, axis=1), counts.take(cells, axis=1)
             probability = 0.5 + 0.5 * np.tanh(0.5 * (log_odds[key[1]][cells] + _added(leaves, own_slots)))
-            weight = n_rows * probability * (1 - probability) if second_order else n_rows
             # As one complex number, residual and weight are scattered in a single step.
-            amounts = (n_positive - n_rows * probability) + 1j * weight
-            if key not in histograms:
-                histograms[key] = np.zeros(n_nodes * len(masks), complex)
-            for field_slots in own_slots:
-                np.add.at(histograms[key], node_starts + field_slots, amounts)
-    return _histogram_rows(histograms)
-
+            amounts = np.empty(len(cells), complex)
+            amounts.real = n_positive - n_rows * probability
+            amounts.imag = n_rows * probability * (1 - probability) if second_order else n_rows
+            if key not in sums:
+                sums[key] = np.zeros(n_nodes * len(masks), complex)
+            for positions in own_slots + node_nos * len(masks):
+                np.add.at(sums[key], positions, amounts)
+    yield {key: flat.view(float).reshape(requests[key][1], -1, 2) for key, flat in sums.items()}
 
-def merge_histograms(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add up the partial histograms of each model."""
-    return _histogram_rows(add_up(row.values() for batch in batches for row in batch.to_pylist()))
 
+def add_histograms(left: Histograms, right: Histograms) -> Histograms:
+    """Both parts together."""
+    return left | {key: left[key] + sums if key in left else sums for key, sums in right.items()}
 
-def add_up(rows: Iterable[Sequence]) -> dict[ModelKey, np.ndarray]:
-    """Each model's total of the histograms in rows of ``HISTOGRAM_SCHEMA``."""
-    totals: dict[ModelKey, np.ndarray] = {}
-    for table_no, model_no, sums in rows:
-        totals[table_no, model_no] = totals.get((table_no, model_no), 0.0) + np.frombuffer(sums)
-    return totals
 
-
-def add_leaves(batches: Batches, finished: Mapping[ModelKey, Leaves]) -> Iterator[pa.RecordBatch]:
-    """The same blocks with finished trees added to their stored log-odds."""
-    for table_no, slots, counts, log_odds in _blocks(batches):
-        updated = log_odds.copy()
-        for key, leaves in finished.items():
-            if key[0] == table_no:
-                updated[key[1]] += _added(leaves, slots)
-        yield _block_row(table_no, slots, counts, updated)
+def add_leaves(block: Block, finished: Mapping[ModelKey, Leaves]) -> Block:
+    """The block with finished trees added to its log-odds."""
+    table_no, slots, counts, log_odds = block
+    updated = log_odds.copy()
+    for key, leaves in finished.items():
+        if key[0] == table_no:
+            updated[key[1]] += _added(leaves, slots)
+    return table_no, slots, counts, updated
 
 
 def _admitted(masks: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -106,24 +109,3 @@ def _added(leaves: Leaves, slots: np.ndarray) -> np.ndarray:
     for word_amounts, bit_nos in zip(amounts, np.bitwise_count(_admitted(masks, slots) - 1).T):
         total += word_amounts.take(bit_nos)
     return total
-
-
-def _blocks(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        for table_no, n_cells, *payloads in zip(*batch.columns):
-            arrays = (np.frombuffer(item.as_buffer(), kind) for item, kind in zip(payloads, (np.int32, float, float)))
-            yield table_no.as_py(), *(array.reshape(-1, n_cells.as_py()) for array in arrays)
-
-
-def _row(schema: str, first: int, second: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    values = [pa.array([number], pa.int32()) for number in (first, second)]
-    values += [pa.array([array.tobytes()], pa.binary()) for array in arrays]
-    return pa.record_batch(values, names=[declaration.split()[0] for declaration in schema.split(",")])
-
-
-def _block_row(table_no: int, slots: np.ndarray, counts: np.ndarray, log_odds: np.ndarray) -> pa.RecordBatch:
-    return _row(BLOCK_SCHEMA, table_no, slots.shape[1], slots, counts, log_odds)
-
-
-def _histogram_rows(histograms: Mapping[ModelKey, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    return (_row(HISTOGRAM_SCHEMA, *key, sums) for key, sums in histograms.items())

@@ -1,25 +1,30 @@
-"""The distributed state of training: every cell with each model's current log-odds for it."""
+"""The distributed state of training: every cell with each model's current log-odds for it.
+
+This is the library's one use of an RDD. Training makes hundreds of passes over the same arrays, with nothing
+for the query optimiser to do, and planning each pass as a DataFrame job doubles its latency.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple, Self
 
-import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from treewright.training import block_tasks
-from treewright.training.block_tasks import BLOCK_SCHEMA, HISTOGRAM_SCHEMA, Leaves, ModelKey, Request
-from treewright.workspace import checkpoint
+from treewright.training.block_tasks import Histograms, Leaves, ModelKey, Request, add_leaves
+from treewright.workspace import shared_folder
 
 # A task with less than this many cells times models spends longer starting than working.
-MIN_WORK_PER_TASK = 100_000
+MIN_WORK_PER_TASK = 150_000
 MAX_BYTES_PER_TASK = 128 * 2**20
-# No process receives more than this many partial histograms, or this many bytes of them, for one pass.
+# How many partial histograms, and how many bytes of them, one process should receive for a pass.
 MAX_FAN_IN = 32
-MAX_MERGED_BYTES = 512 * 2**20
+MAX_MERGED_BYTES = 256 * 2**20
+UPDATES_PER_CHECKPOINT = 10
 
 
 class CellTable(NamedTuple):
@@ -31,50 +36,57 @@ class CellTable(NamedTuple):
 
     def n_partitions(self, cores: int) -> int:
         """As many as keep the cores usefully busy, and more where tasks would otherwise grow too large."""
-        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * (len(self.starts) + 1))
+        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * len(self.starts))
         worthwhile = math.ceil(self.n_cells * len(self.starts) / MIN_WORK_PER_TASK)
-        return max(2, min(worthwhile, cores), math.ceil(n_bytes / MAX_BYTES_PER_TASK))
+        return max(min(worthwhile, cores), math.ceil(n_bytes / MAX_BYTES_PER_TASK))
 
 
 class Blocks:
-    """Cached blocks of cells, backed by a checkpoint: a lost executor costs one re-read and no retraining."""
+    """Cached blocks of cells. A lost block is rebuilt from the last checkpoint and the trees added since."""
 
     def __init__(self, tables: Sequence[CellTable]) -> None:
-        cores = tables[0].cells.sparkSession.sparkContext.defaultParallelism // len(tables)
-        counts = [table.n_partitions(cores) for table in tables]
-        packed = (
-            table.cells.repartition(count).mapInArrow(
-                partial(block_tasks.pack, table_no=table_no, starts=table.starts), BLOCK_SCHEMA
-            )
-            for table_no, (table, count) in enumerate(zip(tables, counts))
-        )
-        self._n_partitions = sum(counts)
-        self._blocks = checkpoint(reduce(DataFrame.union, packed)).persist()
+        spark = tables[0].cells.sparkSession
+        shared_folder(spark)
+        self._context = spark.sparkContext
+        cores, fewest = self._context.defaultParallelism // len(tables), math.ceil(2 / len(tables))
+        parts = [
+            table.cells.repartition(max(fewest, table.n_partitions(cores)))
+            .mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
+            .rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=table.starts))
+            for table_no, table in enumerate(tables)
+        ]
+        self._cached: list[RDD] = []
+        self._n_updates = 0
+        self._move_to(self._context.union(parts))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
-
-    def histograms(self, requests: Mapping[ModelKey, Request]) -> dict[ModelKey, np.ndarray]:
-        """In one pass, each model's sums by node and slot: an array of nodes by slots by (residual, weight).
+        self._release(keep=0)
 
-        Partial sums are merged on the executors, level by level, until few enough are left to collect.
-        """
+    def histograms(self, requests: Mapping[ModelKey, Request]) -> Histograms:
+        """One pass. Partial sums are merged on the executors, level by level, until few enough are left."""
+        blocks = self._cached[-1]
         n_bytes = sum(16 * n_nodes * len(masks) for masks, n_nodes, _, _ in requests.values())
-        fan_in = min(MAX_FAN_IN, MAX_MERGED_BYTES // n_bytes)
-        partials = self._blocks.mapInArrow(partial(block_tasks.sum_histograms, requests=requests), HISTOGRAM_SCHEMA)
-        count = self._n_partitions
-        while count > max(fan_in, 1):
-            count = math.ceil(count / max(fan_in, 2))
-            partials = partials.repartition(count).mapInArrow(block_tasks.merge_histograms, HISTOGRAM_SCHEMA)
-        totals = block_tasks.add_up(partials.collect())
-        return {key: sums.reshape(requests[key][1], -1, 2) for key, sums in totals.items()}
+        fan_in = min(MAX_FAN_IN, max(2, MAX_MERGED_BYTES // n_bytes))
+        levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
+        partials = blocks.mapPartitions(partial(block_tasks.sum_histograms, requests=requests))
+        totals = partials.treeAggregate({}, block_tasks.add_histograms, block_tasks.add_histograms, levels)
+        self._release(keep=1)
+        return totals
 
     def add_leaves(self, finished: Mapping[ModelKey, Leaves]) -> None:
-        """Add finished trees to the stored log-odds, cutting the lineage."""
-        previous = self._blocks
-        updated = previous.mapInArrow(partial(block_tasks.add_leaves, finished=finished), BLOCK_SCHEMA)
-        self._blocks = checkpoint(updated).persist()
-        previous.unpersist()
+        """Add finished trees to the stored log-odds, as part of the next pass."""
+        leaves = self._context.broadcast(finished)
+        self._n_updates += 1
+        self._move_to(self._cached[-1].map(lambda block: add_leaves(block, leaves.value)))
+
+    def _move_to(self, blocks: RDD) -> None:
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()

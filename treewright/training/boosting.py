@@ -20,8 +20,8 @@ from treewright.training.growth import Grower
 from treewright.training.learners import Learner
 from treewright.workspace import checkpoint
 
-# Until a model has this many new trees, tasks add them on the fly; then the blocks are checkpointed anew.
-TREES_PER_CHECKPOINT = 10
+# Until a model has this many new trees, tasks add them on the fly; then the stored log-odds are updated.
+TREES_PER_UPDATE = 5
 
 
 class Problem(NamedTuple):
@@ -44,7 +44,9 @@ def prepare(
     """Reduce raw rows to cells for learners of one kind and one ``max_bins``. The rows are not read again."""
     first = learners[0]
     binning = Binning(encoding, thresholds or find_thresholds(rows, encoding, first), first)
-    _check_histogram_size([(binning, learner) for learner in learners])
+    deepest = max(learners, key=lambda learner: learner.max_depth)
+    if _histogram_bytes(binning, deepest) > MAX_MERGED_BYTES:
+        raise ValueError(f"depth {deepest.max_depth} is too great for {binning.n_slots} categories and bins")
     cells = checkpoint(binning.cells(rows))
     n_cells, n_positive, n_rows = cells.agg(F.count("*"), F.sum("n_positive"), F.sum("n_rows")).collect()[0]
     if not n_cells:
@@ -62,7 +64,7 @@ def boost(problems: Sequence[Problem]) -> list[list[BoostedModel]]:
     }
     with Blocks([problem.table for problem in problems]) as blocks:
         while live := _next_to_grow(growers):
-            if any(grower.n_unstored >= TREES_PER_CHECKPOINT for grower in live.values()):
+            if any(grower.n_unstored >= TREES_PER_UPDATE for grower in live.values()):
                 blocks.add_leaves({key: grower.hand_over_leaves() for key, grower in live.items()})
             histograms = blocks.histograms({key: grower.request() for key, grower in live.items()})
             for key, grower in live.items():
@@ -81,12 +83,6 @@ def _histogram_bytes(binning: Binning, learner: Learner) -> int:
     return 16 * binning.n_slots * 2 ** max(learner.max_depth - 2, 0)
 
 
-def _check_histogram_size(models: Sequence[tuple[Binning, Learner]]) -> None:
-    for binning, learner in models:
-        if _histogram_bytes(binning, learner) > MAX_MERGED_BYTES:
-            raise ValueError(f"depth {learner.max_depth} is too great for {binning.n_slots} categories and bins")
-
-
 def _next_to_grow(growers: dict[tuple[int, int], Grower]) -> dict[tuple[int, int], Grower]:
     """The unfinished models, as many as the histogram budget holds. The others wait for their turn."""
     live, budget = {}, MAX_MERGED_BYTES

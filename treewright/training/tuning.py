@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import reduce
 from itertools import product
 from operator import attrgetter
@@ -38,10 +38,12 @@ class Trial(NamedTuple):
 
 def grid(base: Learner, **choices: Sequence) -> list[Learner]:
     """``base`` with every combination of the choices. The last setting varies fastest."""
-    return [replace(base, **dict(zip(choices, values))) for values in product(*choices.values())]
+    combinations = (dict(zip(choices, values)) for values in product(*choices.values()))
+    return [base.from_parameters(asdict(base) | combination) for combination in combinations]
 
 
-DEFAULT_GRID = tuple(grid(GradientBoosting(), max_depth=(4, 6, 8), n_trees=(50, 100), step_size=(0.05, 0.1)))
+DEFAULT_CHOICES = {"max_depth": (4, 6, 8), "n_trees": (50, 100), "step_size": (0.05, 0.1)}
+DEFAULT_GRID = tuple(grid(GradientBoosting(), **DEFAULT_CHOICES))
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
