@@ -9,7 +9,9 @@ from tests.support import assert_same_rows
 from treewright.plans import datasets, training
 from treewright.plans.datasets import PURCHASE_FEATURES, SAMPLE_FEATURES
 from treewright.sources.tables import small_table
+from treewright.training import exact
 from treewright.training.exact import ExactSearch, grow_exact_tree
+from treewright.training.learners import NewtonBoosting
 from treewright.training.stumps import gradient_stumps, newton_stumps
 
 SAMPLE_SCHEMA = "f1 double, f2 string, f3 double, label int"
@@ -31,6 +33,23 @@ def test_first_tree_matches_brute_force(spark, request, folder):
     assert_same_rows(sorted(training.newton_first_tree(spark, folder).collect()), expected)
 
 
+def test_search_is_exact_when_ranges_are_divided_a_few_at_a_time(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_RANGES_PER_PASS", 3)
+    monkeypatch.setattr(exact, "MAX_CELLS_TO_FINISH", 0)
+    many = F.concat("f2", (F.col("sample_id") % 23).cast("string"))
+    crowded = {"f1": 1_000 + F.col("f1") / 50, "f2": many, "f3": -1_000 + F.col("f3") / 50}
+    rows = datasets.labelled_samples(spark, small_dir).withColumns(crowded)
+    ((expected, _),) = plain.newton_boost(rows.toPandas(), 1, 2)
+    assert_same_rows(grow_exact_tree(rows, SAMPLE_FEATURES, NewtonBoosting(max_depth=2)).collect(), expected)
+
+
+def test_a_rare_category_inside_a_range_of_indexes_is_found(spark):
+    common = [(1.0, f"c{number:03d}", 1.0, copy % 2) for number in range(400) for copy in range(8)]
+    telling = [(1.0, "c300+", 1.0, 1)] * 8
+    rows = small_table(spark, common + telling, SAMPLE_SCHEMA)
+    assert grow_exact_tree(rows, SAMPLE_FEATURES, NewtonBoosting(max_depth=1)).first().category == "c300+"
+
+
 def test_second_order_stumps_match_brute_force(spark, awkward_dir):
     expected = plain_newton_stumps(datasets.labelled_samples(spark, awkward_dir).toPandas(), 20)
     assert_same_rows(sorted(training.newton_stump_rounds(spark, awkward_dir).collect()), expected)

@@ -1,8 +1,9 @@
 """Second-order splits chosen over every distinct value instead of over bins.
 
-Trying every threshold takes running totals over each feature's sorted values. They are taken per range of
-values, starting from the totals of the ranges before, so no task sorts a whole feature. The ranges' totals
-also bound the gain inside each, and only ranges that could hold the best split are looked at value by value.
+Trying every threshold would mean sorting each feature's values for every node. The search gets the same answer
+by branch and bound. One aggregation sums the rows by range of values, which gives the gain at each range's edge
+and a ceiling for any split inside it. Further aggregations divide only the ranges that could still win. Nothing
+is sorted, and what is shuffled and collected is bounded by the number of ranges, not of rows.
 """
 
 from __future__ import annotations
@@ -10,26 +11,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.ranges import range_of, total_before
+from treewright.functions.ranges import range_of
 from treewright.functions.values import column
 from treewright.model.ensemble import Condition, Node, binary_split
 from treewright.operators.encoding import FeatureSpec, fit_encoding
-from treewright.operators.scoring import tree_expression
 from treewright.sources.tables import small_table
 from treewright.training.binning import class_counts, compared_value
 from treewright.training.learners import GAIN_TOLERANCE, NewtonBoosting
 from treewright.workspace import checkpoint
 
-# At this resolution a range holds under 400,000 float32 values, and float32 has under 18,000 ranges.
-_RANGES_PER_OCTAVE = 32
-_MAX_RANGES = 18_000
-_MAX_BROADCAST_RANGES = 2_000_000
+# Ranges per octave. The first resolution cuts all of float32 into under 36,000 ranges; the last leaves one
+# value in each, also for category indexes.
+_RESOLUTIONS = (2**6, 2**15, 2**24, 2**33)
+MAX_RANGES_PER_PASS = 2_000
+# Ranges with at most this many cells between them go straight to the last resolution.
+MAX_CELLS_TO_FINISH = 100_000
 
-_SUMS = ("n_rows", "residual", "weight")
-_RANGE_KEY = ("node_id", "field_no", "range_no")
+_FIELD = ["node_id", "field_no"]
+_SUMS = ["n_rows", "residual", "weight"]
+_BEFORE = [f"before_{name}" for name in _SUMS]
+_ALL = [f"all_{name}" for name in _SUMS]
 
 
 class Side(NamedTuple):
@@ -71,9 +77,10 @@ class ExactSearch:
         condition = Condition(self.spec.encoded_name(split.field_name), comparison, split.value, is_number)
         return binary_split(condition, passing, other)
 
-    def score_cells(self, root: Node) -> Column:
-        """The score that a tree gives each cell."""
-        return tree_expression(root, lambda name, _: column(name))
+    def passes(self, split: Split) -> Column:
+        """Whether a cell goes to the split's passing side."""
+        value = column(self.spec.encoded_name(split.field_name))
+        return value < split.value if split.field_name in self.spec.numeric else value == split.value
 
     def describe(self, splits: Sequence[Split]) -> list[tuple[str, float | None, str | None]]:
         """Each split's field, with its threshold or its category."""
@@ -85,89 +92,99 @@ class ExactSearch:
             for name, value, *_ in splits
         ]
 
-    def best_splits(self, node_id: Column, open_ids: Sequence[int], probability: Column) -> dict[int, Split]:
-        """The best split of each open node that has one, given every cell's node and current probability."""
-        encoded = F.array(*(column(self.spec.encoded_name(name)) for name in self.spec.fields))
-        entries = (
-            self.cells.select(
-                node_id.alias("node_id"),
-                "n_rows",
-                (F.col("n_positive") - F.col("n_rows") * probability).alias("residual"),
-                (F.col("n_rows") * (probability * (1 - probability))).alias("weight"),
-                encoded.alias("encoded"),
-            )
-            .select("node_id", *_SUMS, F.posexplode("encoded").alias("field_no", "value"))
-            .where(F.col("node_id").isin(list(open_ids)))
-            .withColumn("range_no", range_of(F.col("value"), _RANGES_PER_OCTAVE))
+    def best_splits(self, node_id: Column, probability: Column) -> dict[int, Split]:
+        """The best split of each node that has one, given every cell's node, or null, and its probability."""
+        values = F.array(*(column(self.spec.encoded_name(name)) for name in self.spec.fields))
+        placed = self.cells.select(
+            node_id.alias("node_id"), probability.alias("p"), values.alias("values"), "n_positive", "n_rows"
         )
-        ranges = self._promising_ranges(entries)
-        if len(open_ids) * len(self.spec.fields) * _MAX_RANGES <= _MAX_BROADCAST_RANGES:
-            ranges = F.broadcast(ranges)
-        candidates = self._candidates(entries, ranges)
-        finalists = _near_the_best(_near_the_best(candidates, _RANGE_KEY), ["node_id"])
-        place = F.row_number().over(Window.partitionBy("node_id").orderBy("field_no", "value"))
+        sums = ["n_rows", "n_positive - n_rows * p AS residual", "n_rows * (p * (1 - p)) AS weight"]
+        entries = placed.selectExpr("node_id", "values", *sums).selectExpr(
+            "node_id", *_SUMS, "posexplode(values) AS (field_no, value)"
+        )
+        waiting = _sum_ranges(entries, None)
+        leaders = _near_the_best(self._splits_at_edges(waiting))
+        while len(waiting := self._still_promising(waiting, leaders)):
+            finest = waiting[waiting.resolution == waiting.resolution.max()]
+            chosen = finest.nlargest(MAX_RANGES_PER_PASS, "ceiling")
+            parts = _sum_ranges(entries, chosen)
+            leaders = _near_the_best(pd.concat([leaders, self._splits_at_edges(parts)]))
+            waiting = pd.concat([waiting.drop(chosen.index), parts], ignore_index=True)
+
         splits = {}
-        for row in finalists.withColumn("place", place).where(F.col("place") == 1).collect():
-            passing = Side(*(row[f"passing_{name}"] for name in _SUMS))
-            other = Side(*(row[f"all_{name}"] - part for name, part in zip(_SUMS, passing)))
-            splits[row.node_id] = Split(self.spec.fields[row.field_no], row.value, row.gain, passing, other)
+        for best in leaders.sort_values(["field_no", "low"]).drop_duplicates("node_id").to_dict("records"):
+            passing = Side(*(best[name] for name in _SUMS))
+            other = Side(*(best[name] - part for name, part in zip(_ALL, passing)))
+            field_name = self.spec.fields[best["field_no"]]
+            splits[best["node_id"]] = Split(field_name, best["low"], best["gain"], passing, other)
         return splits
 
-    def _is_category(self) -> Column:
-        return F.col("field_no").isin([self.spec.fields.index(name) for name in self.spec.categorical])
-
-    def _gain(self, residual: Column, weight: Column) -> Column:
-        quality, all_residual, all_weight = self.learner.quality, F.col("all_residual"), F.col("all_weight")
-        after = quality(residual, weight) + quality(all_residual - residual, all_weight - weight)
-        return after - quality(all_residual, all_weight)
-
-    def _allowed_gain(self, residual: Column, weight: Column) -> Column:
-        lighter = F.least(weight, F.col("all_weight") - weight)
-        return F.when(lighter >= self.learner.min_child_weight, self._gain(residual, weight))
-
-    def _promising_ranges(self, entries: DataFrame) -> DataFrame:
-        """The ranges that may hold a node's best split, with the sums before each and over the whole node."""
-        rise = F.sum(F.greatest("residual", F.lit(0.0))).alias("rise")
-        ranges = entries.groupBy(*_RANGE_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS), rise)
-        field = Window.partitionBy("node_id", "field_no")
-        offsets = {f"before_{name}": total_before(name, field.orderBy("range_no")) for name in _SUMS}
-        offsets |= {f"all_{name}": F.sum(name).over(field) for name in _SUMS}
-        residual, weight = F.col("before_residual"), F.col("before_weight")
-        at_edge = F.when(~self._is_category(), self._allowed_gain(residual, weight))
-        reached = F.coalesce(F.max(at_edge).over(Window.partitionBy("node_id")), F.lit(self.learner.min_gain))
-        # The gain is convex in both sums, so within a range it cannot exceed its value at their extremes.
-        least = F.lit(self.learner.min_child_weight)
-        extremes = [
-            self._gain(residual + F.col("rise") * up + (F.col("residual") - F.col("rise")) * (1 - up), bound)
-            for up in (0, 1)
-            for bound in (F.greatest(weight, least), F.least(weight + F.col("weight"), F.col("all_weight") - least))
-        ]
-        has_room = F.greatest(weight, least) <= F.least(weight + F.col("weight"), F.col("all_weight") - least)
-        may_win = F.when(has_room, F.greatest(*extremes) >= F.col("reached") - 1e-6 * F.abs("reached"))
-        bounded = ranges.repartition("node_id").withColumns(offsets).withColumn("reached", reached)
-        return bounded.where(self._is_category() | may_win).select(*_RANGE_KEY, *offsets)
-
-    def _candidates(self, entries: DataFrame, ranges: DataFrame) -> DataFrame:
-        """Every allowed split at a value within the ranges, with its ``gain`` and its passing sums."""
-        inside = entries.join(ranges, list(_RANGE_KEY))
-        values = inside.groupBy(*ranges.columns, "value").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        in_range, is_category = Window.partitionBy(*_RANGE_KEY).orderBy("value"), self._is_category()
-        passing = {
-            f"passing_{name}": F.when(is_category, F.col(name)).otherwise(
-                F.col(f"before_{name}") + total_before(name, in_range)
-            )
-            for name in _SUMS
-        }
-        gain = self._allowed_gain(F.col("passing_residual"), F.col("passing_weight"))
-        sizes = [float(self.encoding.sizes.get(name, "inf")) + self.spec.unknown_slot for name in self.spec.fields]
-        has_slot = F.col("value") < F.lit(sizes)[F.col("field_no")]
-        scored = values.withColumns(passing).withColumn("gain", gain)
-        return scored.where(has_slot & (F.col("gain") > self.learner.min_gain))
-
-
-def _near_the_best(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-    with_best = candidates.withColumn("best", F.max("gain").over(Window.partitionBy(*key)))
-    return with_best.where(F.col("gain") >= F.col("best") - GAIN_TOLERANCE * F.abs("best"))
+    def _is_category(self, ranges: pd.DataFrame) -> pd.Series:
+        return ranges.field_no.isin([self.spec.fields.index(name) for name in self.spec.categorical])
+
+    def _gain(self, ranges: pd.DataFrame, residual: pd.Series, weight: pd.Series) -> pd.Series:
+        quality = self.learner.quality
+        after = quality(residual, weight) + quality(ranges.all_residual - residual, ranges.all_weight - weight)
+        return after - quality(ranges.all_residual, ranges.all_weight)
+
+    def _splits_at_edges(self, ranges: pd.DataFrame) -> pd.DataFrame:
+        """The allowed splits below a range's least number or on its only category, with their passing sums."""
+        is_category = self._is_category(ranges)
+        n_slots = [self.encoding.sizes.get(name, 0) + self.spec.unknown_slot for name in self.spec.fields]
+        has_slot = (ranges.low == ranges.high) & (ranges.low < np.take(n_slots, ranges.field_no))
+        passing = {name: ranges[name].where(is_category, ranges[f"before_{name}"]) for name in _SUMS}
+        splits = ranges.assign(**passing, gain=self._gain(ranges, passing["residual"], passing["weight"]))
+        lighter = np.minimum(splits.weight, splits.all_weight - splits.weight)
+        is_allowed = (lighter >= self.learner.min_child_weight) & (splits.gain > self.learner.min_gain)
+        return splits[is_allowed & (has_slot | ~is_category)]
+
+    def _still_promising(self, ranges: pd.DataFrame, leaders: pd.DataFrame) -> pd.DataFrame:
+        """The ranges with room inside for a split as good as their node's leader, and their ``ceiling``."""
+        is_number, least = ~self._is_category(ranges), self.learner.min_child_weight
+        residual, weight = ranges.before_residual * is_number, ranges.before_weight * is_number
+        residuals = residual + ranges.rise, residual + ranges.residual - ranges.rise
+        weights = np.maximum(weight, least), np.minimum(weight + ranges.weight, ranges.all_weight - least)
+        # The gain is convex in both sums, so inside a range it cannot exceed its value at their extremes.
+        ceiling = np.max([self._gain(ranges, r, w) for r in residuals for w in weights], axis=0)
+        to_beat = ranges.node_id.map(leaders.groupby("node_id").gain.max()).fillna(self.learner.min_gain)
+        has_room = (ranges.low < ranges.high) & (weights[0] <= weights[1])
+        return ranges.assign(ceiling=ceiling)[has_room & (ceiling >= to_beat - 1e-6 * to_beat.abs())]
+
+
+def _near_the_best(splits: pd.DataFrame) -> pd.DataFrame:
+    best = splits.groupby("node_id").gain.transform("max")
+    return splits[splits.gain >= best - GAIN_TOLERANCE * best.abs()]
+
+
+def _sum_ranges(entries: DataFrame, parents: pd.DataFrame | None) -> pd.DataFrame:
+    """One Spark aggregation: the sums of every first range, or of the parts of ``parents``.
+
+    Each range also gets the sums before it in its field and over its whole node. ``rise`` adds up only the
+    positive residuals.
+    """
+    if parents is None:
+        resolution, keys = _RESOLUTIONS[0], _FIELD
+    else:
+        outer, keys = int(parents.resolution.iloc[0]), [*_FIELD, "parent_no"]
+        is_last = parents.n_cells.sum() <= MAX_CELLS_TO_FINISH
+        resolution = _RESOLUTIONS[-1 if is_last else _RESOLUTIONS.index(outer) + 1]
+        parents = parents[[*_FIELD, "range_no", *_BEFORE, *_ALL]].rename(columns={"range_no": "parent_no"})
+        schema = "node_id int, field_no int, parent_no bigint"
+        wanted = small_table(entries.sparkSession, parents[keys].itertuples(index=False), schema)
+        entries = entries.withColumn("parent_no", range_of(F.col("value"), outer)).join(F.broadcast(wanted), keys)
+
+    aggregates = [f"sum({name}) AS {name}" for name in _SUMS]
+    aggregates += ["sum(greatest(residual, 0)) AS rise", "min(value) AS low", "max(value) AS high", "count(*) AS n_cells"]
+    summed = entries.groupBy(*keys, range_of(F.col("value"), resolution).alias("range_no")).agg(*map(F.expr, aggregates))
+    ranges = summed.toArrow().drop_null().to_pandas().sort_values("range_no", ignore_index=True)
+    groups = ranges.groupby(keys)[_SUMS]
+    earlier = (groups.cumsum() - ranges[_SUMS]).add_prefix("before_")
+    if parents is None:
+        ranges = ranges.join([earlier, groups.transform("sum").add_prefix("all_")])
+    else:
+        ranges = ranges.merge(parents, how="left", on=keys).drop(columns="parent_no")
+        ranges[_BEFORE] += earlier
+    return ranges.assign(resolution=resolution)
 
 
 def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, learner: NewtonBoosting = NewtonBoosting()) -> DataFrame:
@@ -181,17 +198,17 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, learner: NewtonBoosting
     sides = {1: Side(search.n_rows, 0.0, search.n_rows * share * (1 - share))}
     splits: dict[int, Split] = {}
 
-    def routing(node_id: int) -> Node:
+    def open_node(node_id: int, depth: int) -> Column:
+        """The node at that depth which a cell reaches from this one, or null if it ends in a leaf above."""
         if node_id not in splits:
-            return Node(score=node_id)
-        return search.as_node(splits[node_id], routing(2 * node_id), routing(2 * node_id + 1))
+            return F.lit(node_id if node_id >= 2**depth else None)
+        passing, other = open_node(2 * node_id, depth), open_node(2 * node_id + 1, depth)
+        return F.when(search.passes(splits[node_id]), passing).otherwise(other)
 
     for depth in range(learner.max_depth):
-        if open_ids := [node_id for node_id in sides if node_id >= 2**depth]:
-            found = search.best_splits(search.score_cells(routing(1)).cast("int"), open_ids, F.lit(share))
-            splits |= found
-            for node_id, split in found.items():
-                sides[2 * node_id], sides[2 * node_id + 1] = split.passing, split.other
+        if max(sides) >= 2**depth:
+            for node_id, split in search.best_splits(open_node(1, depth), F.lit(share)).items():
+                splits[node_id], sides[2 * node_id], sides[2 * node_id + 1] = split, split.passing, split.other
 
     tests = dict(zip(splits, search.describe(list(splits.values()))))
     nodes = [

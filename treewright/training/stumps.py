@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treewright.functions.values import column, present, sigmoid
@@ -59,24 +59,26 @@ def newton_stumps(rows: DataFrame, spec: FeatureSpec, progress_dir: str, n_trees
     def scores(split: Split) -> list[float]:
         return [learner.leaf_score(side.residual, side.weight, 0) for side in (split.passing, split.other)]
 
-    def stump(split: Split) -> Node:
-        return search.as_node(split, *(Node(score=score) for score in scores(split)))
+    def step(split: Split) -> Column:
+        passing, other = scores(split)
+        return F.when(search.passes(split), passing).otherwise(other)
 
     origin = [list(spec.fields), search.n_positive, search.n_rows]
     splits = _finished_splits(spark, progress_dir, origin)[:n_trees]
-    log_odds = sum((search.score_cells(stump(split)) for split in splits), F.lit(start))
-    while len(splits) < n_trees and (split := search.best_splits(F.lit(1), [1], sigmoid(log_odds)).get(1)):
+    log_odds = sum(map(step, splits), F.lit(start))
+    while len(splits) < n_trees and (split := search.best_splits(F.lit(1), sigmoid(log_odds)).get(1)):
         splits.append(split)
         note = json.dumps({"origin": origin, "split": split})
         files.write_text(spark, f"{progress_dir}/stump-{len(splits):06d}.json", note)
-        log_odds += search.score_cells(stump(split))
+        log_odds += step(split)
     if not splits:
         return no_steps
     steps = [
         (round_no, *test, split.gain, *scores(split))
         for round_no, (split, test) in enumerate(zip(splits, search.describe(splits)), start=1)
     ]
-    model = BoostedModel.of(search.encoding, learner, [Tree(stump(split)) for split in splits], start)
+    trees = [Tree(search.as_node(split, *(Node(score=score) for score in scores(split)))) for split in splits]
+    model = BoostedModel.of(search.encoding, learner, trees, start)
     return _with_losses(small_table(spark, steps, _NEWTON_SCHEMA), model, rows)
 
 
