@@ -1,4 +1,7 @@
 import os
+from contextlib import contextmanager
+from itertools import count
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +10,7 @@ import pytest
 
 from tests.support import add_file, read_arrow
 from treewright import build_session
+from treewright.sources import files
 from treewright.sources.tables import SCHEMAS
 
 
@@ -52,3 +56,25 @@ def awkward_dir(small_dir, tmp_path_factory):
         for rows in np.array_split(random.permutation(len(table)), 3):
             add_file(folder, name, table.take(rows))
     return str(folder)
+
+
+@pytest.fixture
+def stop_at_commit():
+    """A context that stops a job when the data of its n-th write is on disk, just before or after the commit."""
+
+    @contextmanager
+    def stopping(commit_no, after=False):
+        write_text, commits = files.write_text, count(1)
+
+        def write_or_stop(spark, path, text):
+            stops = next(commits) == commit_no
+            if after or not stops:
+                write_text(spark, path, text)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with mock.patch.object(files, "write_text", write_or_stop):
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+    return stopping

@@ -11,9 +11,22 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def has_text_among(name: str, texts: Iterable[str]) -> Column:
+    """``isin`` for a long list of texts, built in one call to the JVM instead of several per text.
+
+    The texts travel as hexadecimal digits, so none of their characters is ever read as SQL.
+    """
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"string({_quoted(name)}) IN ({literals})")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], needed_by: str) -> None:

@@ -61,7 +61,7 @@ def blanked_input_aucs(rows: DataFrame, model: Ensemble, label: str = "label") -
     """
     require_inputs(rows, model)
     scorer = Scorer(model)
-    variants = [scorer, *(scorer.feeding(field, F.lit(None)) for field in model.inputs)]
+    variants = [scorer, *map(scorer.without, model.inputs)]
     margins = F.array(*(variant.margin() for variant in variants))
     scored = rows.select(column(label), once(margins).alias("margins")).select(
         column(label), F.col("margins")[0].alias("intact"), F.posexplode("margins").alias("variant", "margin")

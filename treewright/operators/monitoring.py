@@ -19,7 +19,7 @@ def unlisted_categories(rows: DataFrame, model: Ensemble, time: str) -> DataFram
     texts = [field for field in model.inputs if field.is_text]
     unlisted = F.map_from_arrays(
         F.array(*(F.lit(field.name) for field in texts)),
-        F.array(*(F.when(is_invalid(field, bound(field)), bound(field)) for field in texts)),
+        F.array(*(F.when(is_invalid(field), bound(field)) for field in texts)),
     ).cast("map<string, string>")
     return (
         rows.select(column(time).alias("time"), F.explode(unlisted).alias("field_name", "category"))
@@ -38,7 +38,7 @@ def input_health(rows: DataFrame, model: Ensemble, by: str) -> DataFrame:
             F.lit(field.name).alias("field_name"),
             F.count("*").alias("n_rows"),
             F.count_if(bound(field).isNull()).alias("n_missing"),
-            F.count_if(is_invalid(field, bound(field))).alias("n_invalid"),
+            F.count_if(is_invalid(field)).alias("n_invalid"),
             (no_mean if field.is_text else F.avg(bound(field))).alias("observed_mean"),
             (no_mean if field.is_text else F.lit(field.missing_replacement).cast("double")).alias("stored_mean"),
         )

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.values import column, once, sigmoid
+from treewright.functions.values import once, sigmoid
 from treewright.model.ensemble import COMPARISONS, Ensemble, InputField, Node
 from treewright.operators.leaf_masks import LeafMasks, as_lists
-from treewright.operators.treatment import bound, is_invalid, narrowed, require_inputs, treated
+from treewright.operators.treatment import is_invalid, narrowed, require_inputs, treated
 
 MAX_INLINE_NODES = 32
 
@@ -84,18 +84,19 @@ class Scorer:
         self.model = model
         self.masks, self.exits = LeafMasks.compile(model)
         self._is_inline = sum(1 for _ in model.nodes()) <= max_inline_nodes
-        self._raw = {field.name: column(field.name) for field in model.inputs}
+        self._strict = [field for field in model.inputs if field.invalid_treatment == "returnInvalid"]
         self._treated = {field.name: treated(field) for field in model.inputs}
         precision = np.float32 if model.float32 else np.float64
         scores = np.array([way_out.score for way_out in self.exits], precision)
         weights = np.array([model.trees[way_out.tree_no - 1].weight for way_out in self.exits], precision)
         self._terms = self.masks.by_place(weights * scores)
 
-    def feeding(self, field: InputField, raw: Column) -> Scorer:
-        """A scorer that reads ``raw`` in place of one input's column."""
+    def without(self, field: InputField) -> Scorer:
+        """A scorer for which this input is missing in every row."""
         other = copy.copy(self)
-        other._raw = self._raw | {field.name: raw}
-        other._treated = self._treated | {field.name: treated(field, raw)}
+        replacement = F.lit(field.missing_replacement).cast("string" if field.is_text else "double")
+        other._treated = self._treated | {field.name: replacement}
+        other._strict = [strict for strict in self._strict if strict != field]
         return other
 
     def operand(self, name: str, narrow: bool) -> Column:
@@ -148,6 +149,4 @@ class Scorer:
 
     def _unless_refused(self, result: Column) -> Column:
         """Null for the rows with an invalid value in an input that admits none."""
-        strict = [field for field in self.model.inputs if field.invalid_treatment == "returnInvalid"]
-        refusals = [is_invalid(field, bound(field, self._raw[field.name])) for field in strict]
-        return F.when(~reduce(or_, refusals), result) if refusals else result
+        return F.when(~reduce(or_, map(is_invalid, self._strict)), result) if self._strict else result

@@ -14,24 +14,24 @@ def require_inputs(rows: DataFrame, model: Ensemble) -> None:
     require_columns(rows, (field.name for field in model.inputs), "the model")
 
 
-def bound(field: InputField, raw: Column | None = None) -> Column:
-    """The input's column, or ``raw`` in its place, as text or a double. Missing values are null."""
-    raw = column(field.name) if raw is None else raw
-    return raw.cast("string") if field.is_text else present(raw)
+def bound(field: InputField) -> Column:
+    """The input's column as text or as a double. Missing values are null."""
+    return column(field.name).cast("string") if field.is_text else present(column(field.name))
 
 
-def is_invalid(field: InputField, value: Column) -> Column:
-    """Whether a bound value is present but not among those that the model lists."""
+def is_invalid(field: InputField) -> Column:
+    """Whether the input's value is present but not among those that the model lists."""
     if not field.listed:
         return F.lit(False)
-    return value.isNotNull() & ~value.isin(*field.listed)
+    is_listed = has_text_among(field.name, field.listed) if field.is_text else bound(field).isin(*field.listed)
+    return is_listed.eqNullSafe(False)
 
 
-def treated(field: InputField, raw: Column | None = None) -> Column:
+def treated(field: InputField) -> Column:
     """The value that the trees see, after the replacements for invalid and for missing values."""
-    value = bound(field, raw)
+    value = bound(field)
     if field.listed and field.invalid_treatment in ("asValue", "asMissing"):
-        value = F.when(is_invalid(field, value), F.lit(field.invalid_replacement)).otherwise(value)
+        value = F.when(is_invalid(field), F.lit(field.invalid_replacement)).otherwise(value)
     return value if field.missing_replacement is None else F.coalesce(value, F.lit(field.missing_replacement))
 
 

@@ -68,6 +68,11 @@ def sparse_features(encoding: Encoding) -> dict[str, Column]:
     }
 
 
+def nominal_metadata(n_values: int) -> dict:
+    """Metadata that tells Spark ML how many values an index column has, so that it need not scan for them."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+
+
 def with_ml_vector(encoded: DataFrame, encoding: Encoding, output: str = "features") -> DataFrame:
     """Append the feature vector in the type that Spark ML's estimators take."""
     spec, bounds = encoding.spec, slot_bounds(encoding)
@@ -81,9 +86,7 @@ def with_ml_vector(encoded: DataFrame, encoding: Encoding, output: str = "featur
         elif encoding.sizes[name] == 0:
             encoded = encoded.withColumn(part, F.lit(1.0))
         else:
-            # With the number of values in its metadata, the encoder is fitted without a scan.
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": encoding.sizes[name] + 1}}
-            indexed = encoded.withColumn("_index", value).withMetadata("_index", nominal)
+            indexed = encoded.select("*", value.alias("_index", metadata=nominal_metadata(encoding.sizes[name] + 1)))
             encoder = OneHotEncoder(inputCol="_index", outputCol=part, dropLast=not spec.unknown_slot)
             encoded = encoder.fit(indexed).transform(indexed).drop("_index")
         parts.append(part)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from itertools import product
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treewright.operators.evaluation import confusion_counts, for_every, roc_auc
+from treewright.operators.parity import input_case, parity_report, with_document_outputs
 from treewright.operators.sampling import heldout_rows, train_rows, with_fold, with_subset
 from treewright.plans import datasets
 from treewright.plans.datasets import N_FOLDS, PURCHASE_FEATURES, SAMPLE_FEATURES
@@ -17,6 +19,7 @@ from treewright.training import workflows
 from treewright.training.boosting import train
 from treewright.training.exact import grow_exact_tree
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
+from treewright.training.spark_ml import fit_and_publish, gbt_pipeline
 from treewright.training.stumps import gradient_stumps, newton_stumps
 from treewright.training.tuning import DEFAULT_GRID, cross_validate, predict_out_of_fold, trial_table
 from treewright.workspace import checkpoint, fresh_folder
@@ -124,7 +127,7 @@ def publish_restart_score_newton(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _score_from_files(spark: SparkSession, document: str, table: str, output: str) -> None:
-    write_table(workflows.with_document_outputs(load_table(spark, table), read_document(spark, document)), output)
+    write_table(with_document_outputs(load_table(spark, table), read_document(spark, document)), output)
 
 
 def gbt_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,7 +135,17 @@ def gbt_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | Non
     rows, document = datasets.labelled_purchases(spark, data_dir), _document_path(spark, output_dir)
     model = workflows.train_and_publish(rows, PURCHASE_FEATURES, SERVING_GBT, document)
     predictions = model.transform(datasets.requests(spark, data_dir))
-    return workflows.parity_report(predictions, read_document(spark, document), workflows.input_case(model.encoding))
+    return parity_report(predictions, read_document(spark, document), input_case(model.raw_inputs()))
+
+
+def spark_ml_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same check for a document published from a Spark ML pipeline that ends in ``GBTClassifier``."""
+    document = _document_path(spark, output_dir)
+    pipeline = fit_and_publish(datasets.labelled_purchases(spark, data_dir), gbt_pipeline(PURCHASE_FEATURES, SERVING_GBT), document)
+    predictions = pipeline.transform(datasets.requests(spark, data_dir))
+    model = read_document(spark, document)
+    with_probability = predictions.withColumn("probability_1", vector_to_array("probability")[1])
+    return parity_report(with_probability, model, input_case(model.inputs))
 
 
 def gbt_stump_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,18 +55,19 @@ class BoostedModel:
         summed = self.encoding.transform(rows).withColumn("_trees", once(Scorer(model).margin()))
         return summed.withColumns(results).drop("_trees")
 
-    def portable(self) -> Ensemble:
-        """The same classifier over the raw columns that its trees use, ready to publish.
-
-        Means become replacements for missing values, and tests of indexes become tests of category text.
-        """
+    def raw_inputs(self) -> tuple[InputField, ...]:
+        """The encoding as treatments of the raw columns: listed categories, and means for missing numbers."""
         encoding, spec = self.encoding, self.encoding.spec
-        sources = {
-            spec.encoded_name(name): category_input(name, encoding.categories(name))
+        return tuple(
+            category_input(name, encoding.categories(name))
             if name in spec.categorical
             else InputField(name, missing_replacement=encoding.means.get(name))
             for name in spec.fields
-        }
+        )
+
+    def portable(self) -> Ensemble:
+        """The same classifier over the raw columns that its trees use, ready to publish."""
+        sources = {self.encoding.spec.encoded_name(field.name): field for field in self.raw_inputs()}
 
         def on_raw_column(condition: Condition) -> Condition:
             source = sources[condition.field]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import fields, replace
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
@@ -18,14 +20,19 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from treewright.model.ensemble import Condition, Ensemble, InputField, Node, Tree, category_input, rule_split
 from treewright.operators.encoding import FeatureSpec
+from treewright.operators.vectors import nominal_metadata
+from treewright.sources import files
+from treewright.sources.documents import publish
 from treewright.training.boosting import train
 from treewright.training.fitted import BoostedModel
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
-from treewright.workspace import fresh_folder
+from treewright.workspace import fresh_folder, shared_folder
 
 # What one entry of a feature vector holds: an input's number, or whether the input has the given category.
 _Slot = tuple[InputField, str | None]
@@ -61,13 +68,31 @@ class BoostedTreesModel(Model):
         return self.model.transform(dataset).withColumns(vectors).drop("raw_prediction")
 
 
+class DropCategoryNames(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Leaves only the number of categories in the metadata of index columns.
+
+    ``OneHotEncoder`` names its slots after the categories, and fails if one of them is the empty string.
+    """
+
+    def __init__(self, columns: Sequence[str] = ()) -> None:
+        super().__init__()
+        self.set(self.inputCols, list(columns))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for name in self.getInputCols():
+            count = len(dataset.schema[name].metadata["ml_attr"]["vals"])
+            dataset = dataset.withMetadata(name, nominal_metadata(count))
+        return dataset
+
+
 def gbt_pipeline(spec: FeatureSpec, learner: GradientBoosting = GradientBoosting(), seed: int = 42) -> Pipeline:
-    """Indexing, one-hot encoding, imputation, assembly and ``GBTClassifier``, all as stock Spark ML stages."""
+    """Indexing, one-hot encoding, imputation, assembly and ``GBTClassifier`` as a Spark ML pipeline."""
     indexes, blocks = ([f"{name}_{suffix}" for name in spec.categorical] for suffix in ("index", "one_hot"))
     stages = []
     if spec.categorical:
         unknown = "keep" if spec.unknown_slot else "error"
         stages.append(StringIndexer(inputCols=list(spec.categorical), outputCols=indexes, handleInvalid="keep"))
+        stages.append(DropCategoryNames(indexes))
         stages.append(OneHotEncoder(inputCols=indexes, outputCols=blocks, handleInvalid=unknown))
     if spec.numeric:
         stages.append(Imputer(inputCols=list(spec.numeric), outputCols=list(map(spec.encoded_name, spec.numeric))))
@@ -83,6 +108,17 @@ def gbt_pipeline(spec: FeatureSpec, learner: GradientBoosting = GradientBoosting
     return Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol="features"), classifier])
 
 
+def fit_and_publish(rows: DataFrame, pipeline: Pipeline, path: str) -> PipelineModel:
+    """Fit a pipeline that ends in ``GBTClassifier``, and publish all its stages as one new PMML file."""
+    spark = rows.sparkSession
+    files.require_unused(spark, path)
+    # The classifier cuts its lineage only if the context has a checkpoint folder.
+    shared_folder(spark)
+    fitted = pipeline.fit(rows)
+    publish(spark, portable_pipeline(spark, fitted), path)
+    return fitted
+
+
 def portable_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Ensemble:
     """A fitted pipeline that ends in boosted trees, as one model over its raw columns, ready to publish.
 
@@ -131,7 +167,7 @@ def _trace(step: Transformer, indexed: dict[str, InputField], contents: dict[str
                 raise ValueError(f"{name} must come from a StringIndexer to be published one-hot encoded")
             width = size + (step.getHandleInvalid() == "keep") - step.getDropLast()
             contents[output] = [(indexed[name], indexed[name].category(index)) for index in range(width)]
-    elif isinstance(step, ImputerModel) and step.getMissingValue() != step.getMissingValue():
+    elif isinstance(step, ImputerModel) and math.isnan(step.getMissingValue()):
         fills = step.surrogateDF.first()
         for name, output in _column_pairs(step):
             contents[output] = [(InputField(name, missing_replacement=fills[name]), None)]
@@ -140,7 +176,7 @@ def _trace(step: Transformer, indexed: dict[str, InputField], contents: dict[str
             raise ValueError(f"indexes must be one-hot encoded to be published: {', '.join(bare)}")
         parts = (contents.get(name, [(InputField(name), None)]) for name in step.getInputCols())
         contents[step.getOutputCol()] = [slot for part in parts for slot in part]
-    else:
+    elif not isinstance(step, DropCategoryNames):
         raise ValueError(f"cannot publish the pipeline stage {step}")
 
 
