@@ -9,6 +9,8 @@ there are about 4 million coarse ranges in all.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ _HIGHEST_EXPONENT = 1025.0
 
 def range_of(value: Column, per_octave: int) -> Column:
     """The number of the value's range. It never falls as the value rises, and is null for null."""
-    exponent = F.least(F.log2(F.abs(value)), F.lit(_HIGHEST_EXPONENT))
+    exponent = F.least(F.ln(F.abs(value)) / math.log(2), F.lit(_HIGHEST_EXPONENT))
     return F.signum(value).cast("long") * F.floor((exponent - _LOWEST_EXPONENT) * float(per_octave))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.values import column, present, require_columns
+from treewright.functions.values import column, has_text_among, present, require_columns
 from treewright.model.ensemble import Ensemble, InputField
 
 

@@ -140,8 +140,8 @@ def gbt_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def spark_ml_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The same check for a document published from a Spark ML pipeline that ends in ``GBTClassifier``."""
-    document = _document_path(spark, output_dir)
-    pipeline = fit_and_publish(datasets.labelled_purchases(spark, data_dir), gbt_pipeline(PURCHASE_FEATURES, SERVING_GBT), document)
+    rows, document = datasets.labelled_purchases(spark, data_dir), _document_path(spark, output_dir)
+    pipeline = fit_and_publish(rows, gbt_pipeline(PURCHASE_FEATURES, QUICK_GBT), document)
     predictions = pipeline.transform(datasets.requests(spark, data_dir))
     model = read_document(spark, document)
     with_probability = predictions.withColumn("probability_1", vector_to_array("probability")[1])
