@@ -4,7 +4,6 @@ from itertools import count
 from unittest import mock
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 

@@ -127,6 +127,21 @@ def newton_boost(samples, n_trees, max_depth):
         yield nodes, margins
 
 
+def newton_probabilities(samples, probes, n_trees, max_depth):
+    """Each probe's probability under the trees that ``newton_boost`` grows on the samples."""
+    values = probes.assign(**{name: imputed(probes[name], samples[name]).astype(np.float32) for name in ("f1", "f3")})
+    margins = np.full(len(probes), math.log(samples.label.mean() / (1 - samples.label.mean())))
+    for nodes, _ in newton_boost(samples, n_trees, max_depth):
+        at = np.ones(len(probes), int)
+        for node_id, _, field, threshold, category, _, leaf in nodes:
+            if field is None:
+                margins[at == node_id] += leaf
+            else:
+                passes = values[field] == category if threshold is None else values[field] < threshold
+                at = np.where(at == node_id, 2 * node_id + ~passes, at)
+    return sigmoid(margins)
+
+
 def gradient_stumps(purchases, n_trees):
     """Yields (round, field, threshold, left value, right value, log loss)."""
     signs, margins = 2.0 * purchases.label.to_numpy() - 1, np.zeros(len(purchases))

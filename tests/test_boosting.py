@@ -116,14 +116,14 @@ def test_model_depends_on_neither_row_order_nor_cluster_shape(spark, small_dir,
 def test_training_survives_the_loss_of_cached_blocks(spark, coarse_samples, monkeypatch):
     learner = NewtonBoosting(n_trees=8, max_depth=2)
     expected = margins(train(coarse_samples, SAMPLE_FEATURES, learner), coarse_samples)
-    one_pass = blocks.Blocks.histograms
+    one_pass = blocks.Blocks.aggregate
 
-    def lose_everything_first(self, requests):
+    def lose_everything_first(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return one_pass(self, requests)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(blocks.Blocks, "histograms", lose_everything_first)
+    monkeypatch.setattr(blocks.Blocks, "aggregate", lose_everything_first)
     assert margins(train(coarse_samples, SAMPLE_FEATURES, learner), coarse_samples) == pytest.approx(expected)
 
 
@@ -135,8 +135,8 @@ def test_models_that_share_passes_or_wait_for_them_equal_models_trained_alone(co
     learners = [NewtonBoosting(n_trees=7, max_depth=1), NewtonBoosting(n_trees=3, max_depth=3, step_size=0.1)]
     alone = [margins(train(coarse_samples, SAMPLE_FEATURES, learner), coarse_samples) for learner in learners]
     problem = boosting.prepare(coarse_samples, fit_encoding(coarse_samples, SAMPLE_FEATURES), learners)
-    for budget in (boosting.MAX_MERGED_BYTES, 32 * problem.binning.n_slots):
-        monkeypatch.setattr(boosting, "MAX_MERGED_BYTES", budget)
+    for budget in (boosting.MAX_HISTOGRAM_BYTES, 32 * problem.binning.n_slots):
+        monkeypatch.setattr(boosting, "MAX_HISTOGRAM_BYTES", budget)
         for model, expected in zip(boosting.boost([problem])[0], alone):
             assert margins(model, coarse_samples) == pytest.approx(expected, abs=1e-9)
 

@@ -66,6 +66,7 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, data_dir, job):
     assert_same_table(job(spark, data_dir), run_sql(STATEMENTS[job], data_dir))

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import physical_plan
@@ -14,7 +13,7 @@ from treewright import score
 from treewright.model.ensemble import Condition, Ensemble, InputField, Node, Tree, binary_split, rule_split
 from treewright.model.pmml_reader import parse_document
 from treewright.model.pmml_writer import render_document
-from treewright.operators.scoring import DOCUMENT_OUTPUTS, Scorer
+from treewright.operators.scoring import DOCUMENT_OUTPUTS, with_margin
 from treewright.operators.treatment import treat_inputs
 from treewright.plans import datasets, scoring
 from treewright.sources.documents import stored_model
@@ -64,9 +63,11 @@ def every_combination(spark):
 @settings(max_examples=30, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(ensembles())
 def test_expressions_masks_and_documents_all_give_the_walked_margin(every_combination, model):
-    scorers = [Scorer(model, 1_000), Scorer(model, 0), Scorer(parse_document(render_document(model)), 0)]
-    for row in every_combination.withColumn("margins", F.array(*(each.margin() for each in scorers))).collect():
-        assert row.margins == [plain.margin(model, row)] * 3
+    rows = with_margin(every_combination, model, "by_case", max_inline_nodes=1_000)
+    rows = with_margin(rows, model, "by_masks", max_inline_nodes=0)
+    rows = with_margin(rows, parse_document(render_document(model)), "by_document", max_inline_nodes=0)
+    for row in rows.collect():
+        assert row.by_case == row.by_masks == row.by_document == plain.margin(model, row)
 
 
 def stump(**settings):

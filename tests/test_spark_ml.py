@@ -74,4 +74,4 @@ def test_second_order_boosting_can_be_tuned_by_spark_ml(generated):
     result = search.fit(with_fold(generated, "id", n_folds=2))
     assert 0.7 < result.avgMetrics[0] < result.avgMetrics[1]
     assert result.avgMetrics[1] > 0.9
-    assert sum(1 for _ in result.bestModel.stages[0].model.ensemble.nodes()) > 6
+    assert result.bestModel.stages[0].model.ensemble.n_nodes > 6

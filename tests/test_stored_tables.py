@@ -1,6 +1,5 @@
 """Stored tables and the batch jobs that write them, stopped at their worst moment and run again."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, run_sql

@@ -122,6 +122,15 @@ class Ensemble(NamedTuple):
     class_codes: tuple[float, float] = (0.0, 1.0)
     target: str = "label"
 
+    @property
+    def n_nodes(self) -> int:
+        return sum(1 for _ in self.nodes())
+
+    @property
+    def nullable(self) -> frozenset[str]:
+        """The inputs that can still be missing after treatment."""
+        return frozenset(field.name for field in self.inputs if field.missing_replacement is None)
+
     def nodes(self) -> Iterator[Node]:
         """The nodes of all trees, in document order."""
         return (node for tree in self.trees for node in tree.root.walk())

@@ -11,7 +11,7 @@ from treewright.functions.values import once
 from treewright.model.ensemble import Ensemble
 from treewright.operators.leaf_masks import as_lists
 from treewright.operators.scoring import Scorer, link
-from treewright.operators.treatment import require_inputs
+from treewright.operators.treatment import narrowed, require_inputs, treated
 from treewright.sources.tables import small_table
 
 
@@ -75,7 +75,7 @@ def narrowing_differences(rows: DataFrame, model: Ensemble) -> DataFrame:
     wide = Scorer(model.map_conditions(lambda condition: condition._replace(narrow=False)))
     differing = F.size(F.array_except(_exit_numbers(narrow), _exit_numbers(wide)))
     return (
-        rows.where(_near_a_threshold(narrow))
+        rows.where(_near_a_threshold(model))
         .withColumn("n_trees_differing", once(differing))
         .where(F.col("n_trees_differing") > 0)
         .withColumn("_margins", once(F.array(narrow.margin(), wide.margin())))
@@ -85,15 +85,13 @@ def narrowing_differences(rows: DataFrame, model: Ensemble) -> DataFrame:
     )
 
 
-def _near_a_threshold(scorer: Scorer) -> Column:
+def _near_a_threshold(model: Ensemble) -> Column:
     """Rounding keeps order, so it can change a comparison only if both sides round to the same float32."""
-    thresholds: dict[str, set[float]] = {}
-    for condition in scorer.model.conditions():
-        if condition.narrow:
-            thresholds.setdefault(condition.field, set()).add(abs(condition.operand))
     near = F.lit(False)
-    for name, values in thresholds.items():
-        near |= F.abs(scorer.operand(name, True)).isin(*sorted(values))
+    for field in model.inputs:
+        # Dropping the signs makes the two zeros equal.
+        if sizes := {abs(test.operand) for test in model.conditions() if test.narrow and test.field == field.name}:
+            near |= F.abs(narrowed(treated(field))).isin(sorted(sizes))
     return near
 
 
@@ -115,7 +113,8 @@ def count_node_traffic(rows: DataFrame, model: Ensemble) -> DataFrame:
                 counts += np.bincount(places.ravel(), minlength=len(counts))
         yield pa.record_batch({"exit_no": exit_at[exit_at > 0], "n_rows": counts[exit_at > 0]})
 
-    partial = rows.select(*scorer.operands()).mapInArrow(count_exits, "exit_no bigint, n_rows bigint")
+    operands = [operand.alias(f"operand_{place}") for place, operand in enumerate(scorer.operands())]
+    partial = rows.select(*operands).mapInArrow(count_exits, "exit_no bigint, n_rows bigint")
     counts = partial.groupBy("exit_no").agg(F.sum("n_rows").alias("n_rows"))
     scores = [[node.score for node in tree.root.walk()] for tree in model.trees]
     paths = small_table(

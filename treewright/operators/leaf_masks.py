@@ -122,8 +122,7 @@ class LeafMasks:
     @classmethod
     def compile(cls, model: Ensemble) -> tuple[LeafMasks, list[Exit]]:
         """The model's masks, which go to the tasks, and its exits, which stay behind to name the results."""
-        nullable = frozenset(field.name for field in model.inputs if field.missing_replacement is None)
-        trees = [_list_exits(no, tree.root, nullable) for no, tree in enumerate(model.trees, start=1)]
+        trees = [_list_exits(no, tree.root, model.nullable) for no, tree in enumerate(model.trees, start=1)]
         return cls(model, trees), [way_out for exits, _ in trees for way_out in exits]
 
     def by_place(self, values: np.ndarray) -> np.ndarray:

@@ -7,21 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.values import once, sigmoid
+from treewright.functions.values import sigmoid
 from treewright.model.ensemble import Ensemble, InputField
-from treewright.operators.scoring import Scorer, link, log_odds
-from treewright.operators.treatment import bound, is_invalid, require_inputs
+from treewright.operators.scoring import link, log_odds, with_margin
+from treewright.operators.treatment import bound, is_invalid
 
 
 def with_document_outputs(rows: DataFrame, document: Ensemble) -> DataFrame:
     """Append ``document_probability``, of class 1 and as a double, and ``document_prediction``."""
-    require_inputs(rows, document)
     margin = F.col("_margin")
     outputs = {
         "document_probability": sigmoid(log_odds(document, margin)),
         "document_prediction": link(document, margin)["prediction"],
     }
-    return rows.withColumn("_margin", once(Scorer(document).margin())).withColumns(outputs).drop("_margin")
+    return with_margin(rows, document, "_margin").withColumns(outputs).drop("_margin")
 
 
 def parity_report(predictions: DataFrame, document: Ensemble, case: Column, tolerance: float = 1e-9) -> DataFrame:

@@ -1,14 +1,14 @@
 """Scoring a table or a stream with a model. It is row by row: no shuffle, no state and no label.
 
 Input treatment and the link are column expressions. So are the trees of a small model, as nested CASE.
-Beyond a few dozen conditions the generated method outgrows what the JVM will compile and runs many times
-slower, so larger ensembles are looked up in Arrow batches; only their inputs cross to Python.
+Beyond a few dozen nodes the generated method outgrows what the JVM will compile and runs many times slower,
+so larger ensembles are looked up in Arrow batches; only their inputs cross to Python.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add, or_
 
@@ -33,12 +33,27 @@ def score(rows: DataFrame, model: Ensemble, outputs: Sequence[str] = OUTPUTS) ->
 
     ``outputs`` chooses among the names that ``link`` gives. All are null where the model yields no result.
     """
-    require_inputs(rows, model)
     if taken := [name for name in rows.columns if name.lower() in outputs]:
         raise ValueError(f"scoring would overwrite the columns {', '.join(taken)}")
     results = link(model, F.col("_margin"))
-    with_margin = rows.withColumn("_margin", once(Scorer(model).margin()))
-    return with_margin.withColumns({name: results[name] for name in outputs}).drop("_margin")
+    return with_margin(rows, model, "_margin").withColumns({name: results[name] for name in outputs}).drop("_margin")
+
+
+def with_margin(rows: DataFrame, model: Ensemble, output: str, max_inline_nodes: int = MAX_INLINE_NODES) -> DataFrame:
+    """Append the trees' weighted sum as a double. It is null if any tree yields null."""
+    require_inputs(rows, model)
+    if model.n_nodes > max_inline_nodes:
+        return rows.withColumn(output, once(Scorer(model).margin()))
+    helpers = {field.name: f"_input_{place}" for place, field in enumerate(model.inputs)}
+    values = {name: F.col(helper) for name, helper in helpers.items()}
+    precision = "float" if model.float32 else "double"
+    terms = (
+        F.lit(tree.weight).cast(precision) * _nested_case(tree.root, values, model.nullable).cast(precision)
+        for tree in model.trees
+    )
+    margin = _unless_refused(model.inputs, reduce(add, terms).cast("double"))
+    prepared = rows.withColumns({helpers[field.name]: treated(field) for field in model.inputs})
+    return prepared.withColumn(output, once(margin)).drop(*helpers.values())
 
 
 def log_odds(model: Ensemble, margin: Column) -> Column:
@@ -53,38 +68,50 @@ def link(model: Ensemble, margin: Column) -> dict[str, Column]:
     """
     number_type = "float" if model.float32 else "double"
     z = log_odds(model, margin)
-    unlikely, likely = (1.0 - sigmoid(z)).cast(number_type), sigmoid(z).cast(number_type)
+    is_positive, probability = z > 0, sigmoid(z)
+    pair = (1.0 - probability).cast(number_type), probability.cast(number_type)
+    negative_code, positive_code = map(float, model.class_codes)
     return {
         "margin": margin.cast(number_type),
-        "class_index": (z > 0).cast("int"),
-        "prediction": F.when(z > 0, float(model.class_codes[1])).when(z <= 0, float(model.class_codes[0])),
-        "probability_0": unlikely,
-        "probability_1": likely,
-        "probability(0)": unlikely,
-        "probability(1)": likely,
+        "class_index": is_positive.cast("int"),
+        "prediction": F.when(is_positive, positive_code).when(~is_positive, negative_code),
+        "probability_0": pair[0],
+        "probability_1": pair[1],
+        "probability(0)": pair[0],
+        "probability(1)": pair[1],
     }
 
 
-def tree_expression(node: Node, operand: Callable[[str, bool], Column]) -> Column:
-    """A tree's score as nested CASE. ``operand`` gives the value to test for a field and a narrowing flag."""
-    result = F.lit(node.score).cast("double")
-    for child in reversed(node.children):
-        test = child.condition
-        holds = COMPARISONS[test.operator](operand(test.field, test.narrow), test.operand)
-        if node.has_default:
-            holds = F.coalesce(holds, F.lit(child.is_default))
-        result = F.when(holds, tree_expression(child, operand)).when(~holds, result)
-    return result
+def _nested_case(node: Node, values: Mapping[str, Column], nullable: frozenset[str]) -> Column:
+    """A tree's score. ``nullable`` names the inputs that may still be missing at this node."""
+    branches = []
+    for child in node.children:
+        test, value = child.condition, values[child.condition.field]
+        holds = COMPARISONS[test.operator](narrowed(value) if test.narrow else value, test.operand)
+        if test.field in nullable and not node.has_default:
+            branches.append((value.isNull(), None))
+            nullable -= {test.field}
+        elif test.field in nullable and child.is_default:
+            holds |= value.isNull()
+        branches.append((holds, _nested_case(child, values, nullable)))
+    if not branches:
+        return F.lit(node.score)
+    return reduce(lambda case, branch: case.when(*branch), branches[1:], F.when(*branches[0])).otherwise(node.score)
+
+
+def _unless_refused(inputs: Sequence[InputField], result: Column) -> Column:
+    """Null for the rows with an invalid value in an input that admits none."""
+    refusals = [is_invalid(field) for field in inputs if field.invalid_treatment == "returnInvalid"]
+    return F.when(~reduce(or_, refusals), result) if refusals else result
 
 
 class Scorer:
-    """Builds the columns that apply one model's trees to the raw input columns."""
+    """Builds columns that look up one model's trees, in Arrow batches, for the raw input columns."""
 
-    def __init__(self, model: Ensemble, max_inline_nodes: int = MAX_INLINE_NODES) -> None:
+    def __init__(self, model: Ensemble) -> None:
         self.model = model
         self.masks, self.exits = LeafMasks.compile(model)
-        self._is_inline = sum(1 for _ in model.nodes()) <= max_inline_nodes
-        self._strict = [field for field in model.inputs if field.invalid_treatment == "returnInvalid"]
+        self._fed = model.inputs
         self._treated = {field.name: treated(field) for field in model.inputs}
         precision = np.float32 if model.float32 else np.float64
         scores = np.array([way_out.score for way_out in self.exits], precision)
@@ -96,27 +123,21 @@ class Scorer:
         other = copy.copy(self)
         replacement = F.lit(field.missing_replacement).cast("string" if field.is_text else "double")
         other._treated = self._treated | {field.name: replacement}
-        other._strict = [strict for strict in self._strict if strict != field]
+        other._fed = tuple(fed for fed in self._fed if fed != field)
         return other
 
-    def operand(self, name: str, narrow: bool) -> Column:
-        """The value that conditions on this input test."""
-        return narrowed(self._treated[name]) if narrow else self._treated[name]
-
     def operands(self) -> list[Column]:
         """The columns that ``LeafMasks.places`` takes. A model without conditions gets a constant one."""
-        values = [self.operand(*key) for key in self.masks.operands] or [F.lit(0.0)]
-        return [value.alias(f"operand_{place}") for place, value in enumerate(values)]
+        values = [(self._treated[name], narrow) for name, narrow in self.masks.operands]
+        return [narrowed(value) if narrow else value for value, narrow in values] or [F.lit(0.0)]
 
     def margin(self) -> Column:
         """The trees' weighted sum, as a double. It is null if any tree yields null."""
-        if self._is_inline:
-            return self._unless_refused(self._inline_margin())
         terms = self._terms
 
         def total(places: np.ndarray, _: np.ndarray) -> pa.Array:
             # A cumulative sum adds in document order, which decides the rounding and with it the ties.
-            return pa.array(terms[places].cumsum(axis=1)[:, -1], from_pandas=True).cast(pa.float64())
+            return pa.array(terms[places].cumsum(axis=1)[:, -1].astype(float), from_pandas=True)
 
         return self.over_places(total, "double")
 
@@ -137,16 +158,4 @@ class Scorer:
         def look_up_trees(*columns: pa.Array) -> pa.Array:
             return pa.concat_arrays([read(*found) for found in masks.places(columns)])
 
-        return self._unless_refused(F.arrow_udf(look_up_trees, result_type)(*self.operands()))
-
-    def _inline_margin(self) -> Column:
-        precision = "float" if self.model.float32 else "double"
-        terms = (
-            F.lit(tree.weight).cast(precision) * tree_expression(tree.root, self.operand).cast(precision)
-            for tree in self.model.trees
-        )
-        return reduce(add, terms).cast("double")
-
-    def _unless_refused(self, result: Column) -> Column:
-        """Null for the rows with an invalid value in an input that admits none."""
-        return F.when(~reduce(or_, map(is_invalid, self._strict)), result) if self._strict else result
+        return _unless_refused(self._fed, F.arrow_udf(look_up_trees, result_type)(*self.operands()))

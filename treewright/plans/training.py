@@ -1,7 +1,8 @@
-"""Jobs that train, tune and publish boosted trees."""
+"""Jobs that train, tune and publish boosted trees. Most take other settings as ``learner`` or ``candidates``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.ml.functions import vector_to_array
@@ -14,15 +15,15 @@ from treewright.operators.sampling import heldout_rows, train_rows, with_fold, w
 from treewright.plans import datasets
 from treewright.plans.datasets import N_FOLDS, PURCHASE_FEATURES, SAMPLE_FEATURES
 from treewright.sources.documents import read_document
-from treewright.sources.tables import load_table, read_table, small_table, write_table
-from treewright.training import workflows
+from treewright.sources.tables import load_table, read_table, small_table
 from treewright.training.boosting import train
 from treewright.training.exact import grow_exact_tree
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
 from treewright.training.spark_ml import fit_and_publish, gbt_pipeline
 from treewright.training.stumps import gradient_stumps, newton_stumps
 from treewright.training.tuning import DEFAULT_GRID, cross_validate, predict_out_of_fold, trial_table
-from treewright.workspace import checkpoint, fresh_folder
+from treewright.training.workflows import heldout_auc, train_and_publish, tune_and_publish
+from treewright.workspace import fresh_folder
 
 QUICK_GBT = GradientBoosting(n_trees=5, max_depth=3)
 SERVING_GBT = GradientBoosting(n_trees=50, max_depth=4, step_size=0.05)
@@ -33,59 +34,60 @@ def _document_path(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_dir or fresh_folder(spark, 'published')}/{DOCUMENT_NAME}"
 
 
-def _train_and_predict(rows: DataFrame, learner: Learner) -> DataFrame:
-    """Split purchases 80/20, train on the train rows only, and predict both subsets."""
-    rows = with_subset(rows, "txn_id")
+def _train_and_predict(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
+    """Split the cleaned transactions 80/20, train on the train rows only, and predict both subsets."""
+    rows = with_subset(datasets.labelled_purchases(spark, data_dir), "txn_id")
     return train(train_rows(rows), PURCHASE_FEATURES, learner).transform(rows)
 
 
-def heldout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def heldout_summary(spark: SparkSession, data_dir: str, learner: Learner = QUICK_GBT) -> DataFrame:
     """How well five small trees classify held-out transactions: one row per label and prediction."""
-    predictions = _train_and_predict(datasets.labelled_purchases(spark, data_dir), QUICK_GBT)
+    tested = heldout_rows(_train_and_predict(spark, data_dir, learner))
     outcomes = small_table(spark, product((0, 1), (0.0, 1.0)), "label int, prediction double")
-    return for_every(outcomes, confusion_counts(heldout_rows(predictions)), ["n_rows"])
+    return for_every(outcomes, confusion_counts(tested), ["n_rows"])
 
 
-def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_train(spark: SparkSession, data_dir: str, learner: Learner = GradientBoosting()) -> DataFrame:
     """Train 120 first-order trees of depth 6 on the train transactions, and predict train and test rows."""
-    predictions = _train_and_predict(datasets.labelled_purchases(spark, data_dir), GradientBoosting())
+    predictions = _train_and_predict(spark, data_dir, learner)
     return predictions.select("txn_id", "label", "subset", "margin", "probability_1", "prediction")
 
 
-def newton_train_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def newton_train_transactions(spark: SparkSession, data_dir: str, learner: Learner = NewtonBoosting()) -> DataFrame:
     """Train second-order trees on the same split as ``gbt_train``, predict all rows and give the test area."""
-    predictions = _train_and_predict(datasets.labelled_purchases(spark, data_dir), NewtonBoosting())
-    test_auc = F.lit(workflows.heldout_auc(predictions, "label")).cast("double")
+    predictions = _train_and_predict(spark, data_dir, learner)
+    test_auc = F.lit(heldout_auc(predictions, "label")).cast("double")
     return predictions.select("txn_id", "label", "subset", "probability_1", "prediction", test_auc.alias("test_auc"))
 
 
-def gbt_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_predict_requests(spark: SparkSession, data_dir: str, learner: Learner = SERVING_GBT) -> DataFrame:
     """Train on all cleaned transactions, and give each request its raw scores, probabilities and class."""
-    model = train(datasets.labelled_purchases(spark, data_dir), PURCHASE_FEATURES, SERVING_GBT)
+    model = train(datasets.labelled_purchases(spark, data_dir), PURCHASE_FEATURES, learner)
     predictions = model.transform(datasets.requests(spark, data_dir))
     return predictions.select("request_id", "raw_prediction", "probability", "prediction")
 
 
-def gbt_out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Learner = SERVING_GBT) -> DataFrame:
     """Each cleaned transaction's probability from a model that never saw its fold, and that fold's ROC area."""
     rows = with_fold(datasets.labelled_purchases(spark, data_dir), "txn_id", N_FOLDS)
-    predictions = predict_out_of_fold(rows, PURCHASE_FEATURES, SERVING_GBT, N_FOLDS)
-    predictions = checkpoint(predictions.select("txn_id", "label", "fold", "probability_1"))
+    predictions = predict_out_of_fold(rows, PURCHASE_FEATURES, learner, N_FOLDS)
     areas = dict(roc_auc(predictions, "probability_1", by=["fold"]).select("fold", "auc").collect())
     fold_aucs = F.lit([areas.get(fold) for fold in range(N_FOLDS)]).cast("array<double>")
-    return predictions.withColumn("fold_auc", fold_aucs[F.col("fold")])
+    return predictions.select("txn_id", "label", "fold", "probability_1", fold_aucs[F.col("fold")].alias("fold_auc"))
 
 
-def gbt_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_grid_search(spark: SparkSession, data_dir: str, candidates: Sequence[Learner] = DEFAULT_GRID) -> DataFrame:
     """Twelve settings of depth, tree count and step size, compared by three-fold cross-validated ROC area."""
     rows = with_fold(datasets.labelled_purchases(spark, data_dir), "txn_id", N_FOLDS)
-    return trial_table(spark, cross_validate(rows, PURCHASE_FEATURES, DEFAULT_GRID, N_FOLDS))
+    return trial_table(spark, cross_validate(rows, PURCHASE_FEATURES, candidates, N_FOLDS))
 
 
-def tune_and_publish_gbt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_and_publish_gbt(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidates: Sequence[Learner] = DEFAULT_GRID
+) -> DataFrame:
     """Tune on the train transactions and publish the winner. Returns its predictions, settings and test area."""
-    transactions = read_table(spark, data_dir, "transactions")
-    result = workflows.tune_and_publish(transactions, PURCHASE_FEATURES, "txn_id", _document_path(spark, output_dir))
+    rows, document = read_table(spark, data_dir, "transactions"), _document_path(spark, output_dir)
+    result = tune_and_publish(rows, PURCHASE_FEATURES, "txn_id", document, candidates, N_FOLDS)
     return result.predictions.select(
         "txn_id",
         "label",
@@ -99,53 +101,61 @@ def tune_and_publish_gbt(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def train_and_publish_newton(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_publish_newton(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = NewtonBoosting()
+) -> DataFrame:
     """Train second-order trees on the labelled measurements, publish them, and predict the training rows."""
     rows = datasets.labelled_samples(spark, data_dir)
-    model = workflows.train_and_publish(rows, SAMPLE_FEATURES, NewtonBoosting(), _document_path(spark, output_dir))
+    model = train_and_publish(rows, SAMPLE_FEATURES, learner, _document_path(spark, output_dir))
     return model.transform(rows).select("sample_id", "label", "margin", "probability_1", "prediction")
 
 
-def publish_restart_score_newton(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_restart_score_newton(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = NewtonBoosting()
+) -> DataFrame:
     """Each probe's result from a freshly fitted model, beside its result from the published document alone.
 
     The second half runs in a new session that is given nothing but paths. A job must not stop its caller's
     session; to have the halves in two processes, run the commands ``train`` and then ``score``.
     """
     folder = output_dir or fresh_folder(spark, "published")
-    rows, document = datasets.labelled_samples(spark, data_dir), _document_path(spark, folder)
-    model = workflows.train_and_publish(rows, SAMPLE_FEATURES, NewtonBoosting(), document)
+    document = _document_path(spark, folder)
+    model = train_and_publish(datasets.labelled_samples(spark, data_dir), SAMPLE_FEATURES, learner, document)
     fitted = model.transform(datasets.probes(spark, data_dir)).select(
         "probe_id",
         *SAMPLE_FEATURES.fields,
         F.col("probability_1").alias("fitted_probability"),
         F.col("prediction").alias("fitted_prediction"),
     )
-    write_table(fitted, f"{folder}/fitted")
+    fitted.write.parquet(f"{folder}/fitted")
     _score_from_files(spark.newSession(), document, f"{folder}/fitted", f"{folder}/compared")
     return load_table(spark, f"{folder}/compared")
 
 
 def _score_from_files(spark: SparkSession, document: str, table: str, output: str) -> None:
-    write_table(with_document_outputs(load_table(spark, table), read_document(spark, document)), output)
+    with_document_outputs(load_table(spark, table), read_document(spark, document)).write.parquet(output)
 
 
-def gbt_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gbt_publish_parity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = SERVING_GBT
+) -> DataFrame:
     """Check, for plain and for odd requests, that a freshly published document scores like the fitted model."""
     rows, document = datasets.labelled_purchases(spark, data_dir), _document_path(spark, output_dir)
-    model = workflows.train_and_publish(rows, PURCHASE_FEATURES, SERVING_GBT, document)
+    model = train_and_publish(rows, PURCHASE_FEATURES, learner, document)
     predictions = model.transform(datasets.requests(spark, data_dir))
     return parity_report(predictions, read_document(spark, document), input_case(model.raw_inputs()))
 
 
-def spark_ml_publish_parity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The same check for a document published from a Spark ML pipeline that ends in ``GBTClassifier``."""
+def spark_ml_publish_parity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: GradientBoosting = QUICK_GBT
+) -> DataFrame:
+    """Check that a document published from a Spark ML pipeline with ``GBTClassifier`` scores like the pipeline."""
     rows, document = datasets.labelled_purchases(spark, data_dir), _document_path(spark, output_dir)
-    pipeline = fit_and_publish(rows, gbt_pipeline(PURCHASE_FEATURES, QUICK_GBT), document)
+    pipeline = fit_and_publish(rows, gbt_pipeline(PURCHASE_FEATURES, learner), document)
     predictions = pipeline.transform(datasets.requests(spark, data_dir))
-    model = read_document(spark, document)
-    with_probability = predictions.withColumn("probability_1", vector_to_array("probability")[1])
-    return parity_report(with_probability, model, input_case(model.inputs))
+    predictions = predictions.withColumn("probability_1", vector_to_array("probability")[1])
+    published = read_document(spark, document)
+    return parity_report(predictions, published, input_case(published.inputs))
 
 
 def gbt_stump_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def check_documents(documents: DataFrame, columns: Sequence[str], text: str = "p
             return error.status, None, None, None, None
         inputs = [field.name for field in model.inputs]
         absent = [name for name in inputs if name not in columns]
-        return "ok", len(model.trees), sum(1 for _ in model.nodes()), inputs, absent
+        return "ok", len(model.trees), model.n_nodes, inputs, absent
 
     @F.arrow_udf(schema)
     def verdicts(texts: pa.Array) -> pa.Array:

@@ -48,7 +48,8 @@ def bind_messages(messages: DataFrame, inputs: Sequence[InputField], payload: st
     input holds no string or a number input holds neither a number nor a decimal in quotes, and otherwise
     ``ok``. Null and absent keys are fine and give null. Values are null unless the message is ok.
     """
-    raw = [F.try_element_at("_members", F.lit(field.name)) for field in inputs]
+    found = F.array(*(F.try_element_at("_members", F.lit(field.name)) for field in inputs))
+    raw = [F.col("_raw")[place] for place in range(len(inputs))]
     types = [F.col("_types")[place] for place in range(len(inputs))]
     values = [_typed(field, value, kind) for field, value, kind in zip(inputs, raw, types)]
     bound = [F.col("_values")[field.name] for field in inputs]
@@ -60,11 +61,12 @@ def bind_messages(messages: DataFrame, inputs: Sequence[InputField], payload: st
     )
     return (
         _with_members(messages, payload)
+        .withColumn("_raw", once(found))
         .withColumn("_types", once(F.array(*map(_json_type, raw))))
         .withColumn("_values", once(F.struct(*values)))
         .withColumn("status", status)
         .withColumns({field.name: F.when(F.col("status") == OK, value) for field, value in zip(inputs, bound)})
-        .drop("_members", "_types", "_values")
+        .drop("_members", "_raw", "_types", "_values")
     )
 
 

@@ -20,6 +20,7 @@ from treewright.model.ensemble import Condition
 from treewright.operators.encoding import Encoding
 from treewright.operators.quantiles import exact_cuts
 from treewright.operators.treatment import narrowed
+from treewright.training.blocks import CellTable
 from treewright.training.learners import Learner
 
 
@@ -33,25 +34,18 @@ class Candidate(NamedTuple):
     high: int
 
 
-def compared_value(encoding: Encoding, name: str, learner: Learner) -> Column:
+def _compared_value(encoding: Encoding, name: str, learner: Learner) -> Column:
     """An encoded number in the precision in which the learner compares it."""
     value = column(encoding.spec.encoded_name(name))
     return narrowed(value) if learner.float32 else value
 
 
-def class_counts(label: str) -> list[Column]:
-    """The aggregates ``n_positive`` and ``n_rows``. A label other than 0 and 1 fails the job."""
-    refusal = F.raise_error(F.lit(f"{label} must be 0 or 1 in every training row"))
-    checked = F.when(column(label) == 1, 1).when(column(label) == 0, 0).otherwise(refusal)
-    return [F.sum(checked).alias("n_positive"), F.count("*").alias("n_rows")]
-
-
 def find_thresholds(rows: DataFrame, encoding: Encoding, learner: Learner) -> dict[str, list[float]]:
     """Each number's thresholds: its distinct values if they fit ``max_bins``, else its exact quantiles.
 
     Neither depends on row order or partitioning, so the same rows always train the same model.
     """
-    numbers = {name: compared_value(encoding, name, learner) for name in encoding.spec.numeric}
+    numbers = {name: _compared_value(encoding, name, learner) for name in encoding.spec.numeric}
     if not numbers:
         return {}
     imputed = encoding.impute(rows)
@@ -113,12 +107,12 @@ class Binning:
         is_other_field = (slots < bounds[field_nos]) | (slots >= bounds[field_nos + 1])
         return np.stack([passes | is_other_field, ~passes])
 
-    def cells(self, rows: DataFrame) -> DataFrame:
-        """One row per cell of the raw labelled rows: a slot for each field, ``n_positive`` and ``n_rows``."""
+    def cells(self, rows: DataFrame) -> CellTable:
+        """The cells of raw labelled rows, with each field's slot as their keys."""
         spec = self.encoding.spec
         encoded = self.encoding.transform(rows)
         cut = [name for name in spec.numeric if self.thresholds[name]]
-        values = {f"_value_{no}": compared_value(self.encoding, name, self.learner) for no, name in enumerate(cut)}
+        values = {f"_value_{no}": _compared_value(self.encoding, name, self.learner) for no, name in enumerate(cut)}
         bins = {name: f"_bin_{no}" for no, name in enumerate(cut)}
         if cut:
             edges = [[-math.inf, *map(self._first_failing, self.thresholds[name]), math.inf] for name in cut]
@@ -131,8 +125,8 @@ class Binning:
                 return value
             return F.when(value.isNull(), 0).otherwise(F.col(bins[name]).cast("int") + 1 if name in bins else 1)
 
-        slots = [(first + offset(name)).alias(f"slot_{first}") for first, name in zip(self.bounds, spec.fields)]
-        return encoded.groupBy(*slots).agg(*class_counts(spec.label))
+        slots = [first + offset(name) for first, name in zip(self.bounds, spec.fields)]
+        return CellTable.of(encoded, slots, spec.label)
 
     def _first_failing(self, threshold: float) -> float:
         return math.nextafter(threshold, math.inf) if self.learner.comparison == "lessOrEqual" else threshold

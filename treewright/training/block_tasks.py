@@ -18,8 +18,10 @@ ship_with_tasks(__name__)
 PACKED_SCHEMA = "slots binary, counts binary"
 CELLS_PER_BLOCK = 30_000
 WORD_BITS = 64
+CODE_BITS = 32
+_SIGN_BIT = 2**31
 
-# A table's number, then by cell: each field's slot, the positive and all rows, and each model's log-odds.
+# A table's number, then by cell: each field's slot or code, the positive and all rows, and each model's log-odds.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # A model is known by the number of its cell table and its own number within that table.
 ModelKey = tuple[int, int]
@@ -31,6 +33,19 @@ Request = tuple[np.ndarray, int, Leaves, bool]
 Histograms = dict[ModelKey, np.ndarray]
 
 
+def _as_codes(values: np.ndarray) -> np.ndarray:
+    """Integers as they are, and float32 values as 32-bit codes that sort like them."""
+    if values.dtype != np.float32:
+        return values.astype(np.int64)
+    size = np.abs(values).view(np.int32).astype(np.int64)
+    return _SIGN_BIT + np.where(values < 0, -size, size)
+
+
+def float_of_code(code: int) -> float:
+    """The float32 value that has this code."""
+    return float(np.copysign(np.int32(abs(code - _SIGN_BIT)).view(np.float32), code - _SIGN_BIT))
+
+
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather cells into rows of contiguous arrays, so that they leave the DataFrame in bulk."""
     waiting: list[np.ndarray] = []
@@ -38,10 +53,10 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed() -> pa.RecordBatch:
         cells = np.concatenate(waiting, axis=1)
         waiting.clear()
-        return pa.record_batch({"slots": [cells[:-2].astype(np.int32).tobytes()], "counts": [cells[-2:].tobytes()]})
+        return pa.record_batch({"slots": [cells[:-2].astype(np.uint32).tobytes()], "counts": [cells[-2:].tobytes()]})
 
     for batch in filter(len, batches):
-        waiting.append(np.array([values.to_numpy() for values in batch.columns], np.int64))
+        waiting.append(np.stack([_as_codes(values.to_numpy()) for values in batch.columns]))
         if sum(part.shape[1] for part in waiting) >= CELLS_PER_BLOCK:
             yield packed()
     if waiting:
@@ -51,7 +66,7 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def start_block(packed: Sequence[bytes], table_no: int, starts: Sequence[float]) -> Block:
     """A packed row as a block, in the narrowest integer types and at each model's starting log-odds."""
     counts = np.frombuffer(packed[1], np.int64).reshape(2, -1)
-    slots = np.frombuffer(packed[0], np.int32).reshape(-1, counts.shape[1])
+    slots = np.frombuffer(packed[0], np.uint32).reshape(-1, counts.shape[1])
     narrowest = (array.astype(np.min_scalar_type(array.max())) for array in (slots, counts))
     return table_no, *narrowest, np.repeat(np.array(starts, float)[:, None], counts.shape[1], axis=1)
 

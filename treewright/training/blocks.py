@@ -7,74 +7,86 @@ for the query optimiser to do, and planning each pass as a DataFrame job doubles
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple, TypeVar
 
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from treewright.functions.values import column
 from treewright.training import block_tasks
-from treewright.training.block_tasks import Histograms, Leaves, ModelKey, Request, add_leaves
-from treewright.workspace import shared_folder
+from treewright.training.block_tasks import Block, Leaves, ModelKey, add_leaves
+from treewright.workspace import checkpoint
 
 # A task with less than this many cells times models spends longer starting than working.
 MIN_WORK_PER_TASK = 150_000
 MAX_BYTES_PER_TASK = 128 * 2**20
-# How many partial histograms, and how many bytes of them, one process should receive for a pass.
+# How many partial results, and how many bytes of them, one process should receive for a pass.
 MAX_FAN_IN = 32
-MAX_MERGED_BYTES = 256 * 2**20
+MAX_MERGED_BYTES = 512 * 2**20
 UPDATES_PER_CHECKPOINT = 10
 
+Sums = TypeVar("Sums")
+
 
 class CellTable(NamedTuple):
-    """Cells to train on, their number, and the starting log-odds of each model that trains on them."""
+    """A checkpointed table of cells, with their number and the rows that they stand for."""
 
     cells: DataFrame
     n_cells: int
-    starts: Sequence[float]
-
-    def n_partitions(self, cores: int) -> int:
+    n_positive: int
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[Column], label: str) -> CellTable:
+        """Count the rows of each class by the keys. A label other than 0 and 1 fails the job."""
+        refusal = F.raise_error(F.lit(f"{label} must be 0 or 1 in every training row"))
+        checked = F.when(column(label) == 1, 1).when(column(label) == 0, 0).otherwise(refusal)
+        groups = rows.groupBy(*(key.alias(f"field_{no}") for no, key in enumerate(keys)))
+        cells = checkpoint(groups.agg(F.sum(checked).alias("n_positive"), F.count("*").alias("n_rows")))
+        table = cls(cells, *cells.agg(F.count("*"), F.sum("n_positive"), F.sum("n_rows")).collect()[0])
+        if not table.n_cells:
+            raise ValueError("there are no rows to train on")
+        return table
+
+    def n_partitions(self, n_models: int, cores: int) -> int:
         """As many as keep the cores usefully busy, and more where tasks would otherwise grow too large."""
-        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * len(self.starts))
-        worthwhile = math.ceil(self.n_cells * len(self.starts) / MIN_WORK_PER_TASK)
+        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * n_models)
+        worthwhile = math.ceil(self.n_cells * n_models / MIN_WORK_PER_TASK)
         return max(min(worthwhile, cores), math.ceil(n_bytes / MAX_BYTES_PER_TASK))
 
 
 class Blocks:
-    """Cached blocks of cells. A lost block is rebuilt from the last checkpoint and the trees added since."""
+    """Cached blocks of cells. A lost block is rebuilt from the last checkpoint and the trees added since.
 
-    def __init__(self, tables: Sequence[CellTable]) -> None:
-        spark = tables[0].cells.sparkSession
-        shared_folder(spark)
-        self._context = spark.sparkContext
+    ``starts`` gives, for each table, the starting log-odds of every model that trains on it.
+    """
+
+    def __init__(self, tables: Sequence[CellTable], starts: Sequence[Sequence[float]]) -> None:
+        self._context = tables[0].cells.sparkSession.sparkContext
         cores, fewest = self._context.defaultParallelism // len(tables), math.ceil(2 / len(tables))
         parts = [
-            table.cells.repartition(max(fewest, table.n_partitions(cores)))
+            table.cells.repartition(max(fewest, table.n_partitions(len(starts[table_no]), cores)))
             .mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
-            .rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=table.starts))
+            .rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=starts[table_no]))
             for table_no, table in enumerate(tables)
         ]
         self._cached: list[RDD] = []
         self._n_updates = 0
         self._move_to(self._context.union(parts))
+        self._n_partitions = self._cached[-1].getNumPartitions()
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._release(keep=0)
-
-    def histograms(self, requests: Mapping[ModelKey, Request]) -> Histograms:
-        """One pass. Partial sums are merged on the executors, level by level, until few enough are left."""
-        blocks = self._cached[-1]
-        n_bytes = sum(16 * n_nodes * len(masks) for masks, n_nodes, _, _ in requests.values())
+    def aggregate(
+        self, sum_partition: Callable[[Iterable[Block]], Iterable[Sums]], merge: Callable[[Sums, Sums], Sums], n_bytes: int
+    ) -> Sums:
+        """One pass. Results of up to ``n_bytes`` are merged on the executors until few enough are left to collect."""
         fan_in = min(MAX_FAN_IN, max(2, MAX_MERGED_BYTES // n_bytes))
-        levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
-        partials = blocks.mapPartitions(partial(block_tasks.sum_histograms, requests=requests))
-        totals = partials.treeAggregate({}, block_tasks.add_histograms, block_tasks.add_histograms, levels)
+        levels = max(1, math.ceil(math.log(self._n_partitions, fan_in)))
+        total = self._cached[-1].mapPartitions(sum_partition).treeReduce(merge, levels)
         self._release(keep=1)
-        return totals
+        return total
 
     def add_leaves(self, finished: Mapping[ModelKey, Leaves]) -> None:
         """Add finished trees to the stored log-odds, as part of the next pass."""
@@ -82,6 +94,10 @@ class Blocks:
         self._n_updates += 1
         self._move_to(self._cached[-1].map(lambda block: add_leaves(block, leaves.value)))
 
+    def close(self) -> None:
+        """Give the cache back."""
+        self._release(keep=0)
+
     def _move_to(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:

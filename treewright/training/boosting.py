@@ -5,23 +5,26 @@ Models share their passes, so a whole cross-validated grid needs no more jobs th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from treewright.functions.values import require_columns
 from treewright.operators.encoding import Encoding, FeatureSpec, fit_encoding
 from treewright.training.binning import Binning, find_thresholds
-from treewright.training.blocks import MAX_MERGED_BYTES, Blocks, CellTable
+from treewright.training.block_tasks import ModelKey, add_histograms, sum_histograms
+from treewright.training.blocks import Blocks, CellTable
 from treewright.training.fitted import BoostedModel
 from treewright.training.growth import Grower
 from treewright.training.learners import Learner
-from treewright.workspace import checkpoint
 
 # Until a model has this many new trees, tasks add them on the fly; then the stored log-odds are updated.
 TREES_PER_UPDATE = 5
+# The most that one task may hold in histograms. Models beyond it wait for their turn.
+MAX_HISTOGRAM_BYTES = 256 * 2**20
 
 
 class Problem(NamedTuple):
@@ -39,43 +42,48 @@ def train(rows: DataFrame, spec: FeatureSpec, learner: Learner) -> BoostedModel:
 
 
 def prepare(
-    rows: DataFrame, encoding: Encoding, learners: Sequence[Learner], thresholds: dict | None = None
+    rows: DataFrame,
+    encoding: Encoding,
+    learners: Sequence[Learner],
+    thresholds: Mapping[str, Sequence[float]] | None = None,
 ) -> Problem:
     """Reduce raw rows to cells for learners of one kind and one ``max_bins``. The rows are not read again."""
-    first = learners[0]
-    binning = Binning(encoding, thresholds or find_thresholds(rows, encoding, first), first)
+    binning = Binning(encoding, thresholds or find_thresholds(rows, encoding, learners[0]), learners[0])
     deepest = max(learners, key=lambda learner: learner.max_depth)
-    if _histogram_bytes(binning, deepest) > MAX_MERGED_BYTES:
+    if _histogram_bytes(binning, deepest) > MAX_HISTOGRAM_BYTES:
         raise ValueError(f"depth {deepest.max_depth} is too great for {binning.n_slots} categories and bins")
-    cells = checkpoint(binning.cells(rows))
-    n_cells, n_positive, n_rows = cells.agg(F.count("*"), F.sum("n_positive"), F.sum("n_rows")).collect()[0]
-    if not n_cells:
-        raise ValueError("there are no rows to train on")
-    starts = [learner.starting_log_odds(n_positive, n_rows) for learner in learners]
-    return Problem(CellTable(cells, n_cells, starts), binning, learners)
+    return Problem(binning.cells(rows), binning, learners)
 
 
 def boost(problems: Sequence[Problem]) -> list[list[BoostedModel]]:
     """Train every learner of every problem, all in the same passes."""
+    starts = [
+        [learner.starting_log_odds(table.n_positive, table.n_rows) for learner in learners]
+        for table, _, learners in problems
+    ]
     growers = {
         (table_no, model_no): Grower(problem.binning, learner)
         for table_no, problem in enumerate(problems)
         for model_no, learner in enumerate(problem.learners)
     }
-    with Blocks([problem.table for problem in problems]) as blocks:
+    with closing(Blocks([problem.table for problem in problems], starts)) as blocks:
         while live := _next_to_grow(growers):
-            if any(grower.n_unstored >= TREES_PER_UPDATE for grower in live.values()):
-                blocks.add_leaves({key: grower.hand_over_leaves() for key, grower in live.items()})
-            histograms = blocks.histograms({key: grower.request() for key, grower in live.items()})
-            for key, grower in live.items():
-                grower.advance(histograms[key])
-    return [
-        [
-            BoostedModel.of(problem.binning.encoding, learner, growers[table_no, model_no].trees, start)
-            for model_no, (learner, start) in enumerate(zip(problem.learners, problem.table.starts))
-        ]
-        for table_no, problem in enumerate(problems)
-    ]
+            _grow_one_level(blocks, live)
+    models: list[list[BoostedModel]] = [[] for _ in problems]
+    for (table_no, model_no), grower in growers.items():
+        start = starts[table_no][model_no]
+        models[table_no].append(BoostedModel.of(grower.binning.encoding, grower.learner, grower.trees, start))
+    return models
+
+
+def _grow_one_level(blocks: Blocks, growers: Mapping[ModelKey, Grower]) -> None:
+    if any(grower.n_unstored >= TREES_PER_UPDATE for grower in growers.values()):
+        blocks.add_leaves({key: grower.hand_over_leaves() for key, grower in growers.items()})
+    requests = {key: grower.request() for key, grower in growers.items()}
+    n_bytes = sum(16 * n_nodes * len(masks) for masks, n_nodes, _, _ in requests.values())
+    histograms = blocks.aggregate(partial(sum_histograms, requests=requests), add_histograms, n_bytes)
+    for key, grower in growers.items():
+        grower.advance(histograms[key])
 
 
 def _histogram_bytes(binning: Binning, learner: Learner) -> int:
@@ -83,9 +91,9 @@ def _histogram_bytes(binning: Binning, learner: Learner) -> int:
     return 16 * binning.n_slots * 2 ** max(learner.max_depth - 2, 0)
 
 
-def _next_to_grow(growers: dict[tuple[int, int], Grower]) -> dict[tuple[int, int], Grower]:
-    """The unfinished models, as many as the histogram budget holds. The others wait for their turn."""
-    live, budget = {}, MAX_MERGED_BYTES
+def _next_to_grow(growers: Mapping[ModelKey, Grower]) -> dict[ModelKey, Grower]:
+    """The unfinished models, as many as the histogram budget holds."""
+    live, budget = {}, MAX_HISTOGRAM_BYTES
     for key, grower in growers.items():
         needed = _histogram_bytes(grower.binning, grower.learner)
         if not grower.is_done and needed <= budget:

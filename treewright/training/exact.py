@@ -1,38 +1,38 @@
 """Second-order splits chosen over every distinct value instead of over bins.
 
-Trying every threshold would mean sorting each feature's values for every node. The search gets the same answer
-by branch and bound. One aggregation sums the rows by range of values, which gives the gain at each range's edge
-and a ceiling for any split inside it. Further aggregations divide only the ranges that could still win. Nothing
-is sorted, and what is shuffled and collected is bounded by the number of ranges, not of rows.
+Trying every threshold would mean sorting each feature across the cluster for every node. The search gets the
+same answer by branch and bound. One pass sums the cells by range of values, which gives the gain at each
+range's edge and a ceiling for any split inside it. Further passes divide only the ranges that could still win.
+What leaves a task is bounded by the number of ranges, not of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.ranges import range_of
 from treewright.functions.values import column
 from treewright.model.ensemble import Condition, Node, binary_split
 from treewright.operators.encoding import FeatureSpec, fit_encoding
 from treewright.sources.tables import small_table
-from treewright.training.binning import class_counts, compared_value
+from treewright.training import range_tasks
+from treewright.training.block_tasks import CODE_BITS, float_of_code
+from treewright.training.blocks import Blocks, CellTable
 from treewright.training.learners import GAIN_TOLERANCE, NewtonBoosting
-from treewright.workspace import checkpoint
+from treewright.training.range_tasks import AMOUNTS, CodeTest
 
-# Ranges per octave. The first resolution cuts all of float32 into under 36,000 ranges; the last leaves one
-# value in each, also for category indexes.
-_RESOLUTIONS = (2**6, 2**15, 2**24, 2**33)
+# How many of a code's last bits a range ignores, from a whole node down to single values.
+_SHIFTS = (CODE_BITS, 17, 8, 0)
 MAX_RANGES_PER_PASS = 2_000
-# Ranges with at most this many cells between them go straight to the last resolution.
+# Ranges with at most this many cells between them are divided straight into single values.
 MAX_CELLS_TO_FINISH = 100_000
 
-_FIELD = ["node_id", "field_no"]
 _SUMS = ["n_rows", "residual", "weight"]
 _BEFORE = [f"before_{name}" for name in _SUMS]
 _ALL = [f"all_{name}" for name in _SUMS]
@@ -41,73 +41,76 @@ _ALL = [f"all_{name}" for name in _SUMS]
 class Side(NamedTuple):
     """Sums over the rows of a node."""
 
-    n_rows: int
+    n_rows: float
     residual: float
     weight: float
 
 
 class Split(NamedTuple):
-    """Rows pass if their number is below ``value``, or if their category has ``value`` as its index."""
+    """Rows pass if their number's code is below ``code``, or if their category's code equals it."""
 
     field_name: str
-    value: float
+    code: int
     gain: float
     passing: Side
     other: Side
 
 
 class ExactSearch:
-    """The distinct encoded rows of a labelled table, and the search for the best splits among them."""
+    """The distinct encoded rows of a labelled table. Inside a ``with`` block they can be searched for splits."""
 
     def __init__(self, rows: DataFrame, spec: FeatureSpec, learner: NewtonBoosting) -> None:
         if spec.unimputed:
             raise ValueError("the exact search needs every number imputed")
         self.spec, self.learner = spec, learner
         self.encoding = fit_encoding(rows, spec)
-        values = {name: column(spec.encoded_name(name)).cast("double") for name in spec.categorical}
-        values |= {name: compared_value(self.encoding, name, learner) for name in spec.numeric}
-        keys = [values[name].alias(spec.encoded_name(name)) for name in spec.fields]
-        self.cells = checkpoint(self.encoding.transform(rows).groupBy(*keys).agg(*class_counts(spec.label)))
-        self.n_positive, self.n_rows = self.cells.agg(F.sum("n_positive"), F.sum("n_rows")).collect()[0]
-
-    def as_node(self, split: Split, passing: Node, other: Node) -> Node:
-        """The split as a node over the encoded columns."""
+        # Indexes go to the top of their codes, so that the first pass already tells most categories apart.
+        self._index_shifts = {name: CODE_BITS - 1 - size.bit_length() for name, size in self.encoding.sizes.items()}
+        self.table = CellTable.of(self.encoding.transform(rows), list(map(self._coded, spec.fields)), spec.label)
+
+    def __enter__(self) -> Self:
+        self.start = self.learner.starting_log_odds(self.table.n_positive, self.table.n_rows)
+        self._blocks = Blocks([self.table], [[self.start]])
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.close()
+
+    def leaf_scores(self, split: Split) -> list[float]:
+        """What the split would add to the log-odds of its passing and of its other rows."""
+        return [self.learner.leaf_score(side.residual, side.weight, 0) for side in (split.passing, split.other)]
+
+    def as_stump(self, split: Split) -> Node:
+        """The split and its two leaves, as a tree over the encoded columns."""
         is_number = split.field_name in self.spec.numeric
         comparison = self.learner.comparison if is_number else "equal"
-        condition = Condition(self.spec.encoded_name(split.field_name), comparison, split.value, is_number)
-        return binary_split(condition, passing, other)
-
-    def passes(self, split: Split) -> Column:
-        """Whether a cell goes to the split's passing side."""
-        value = column(self.spec.encoded_name(split.field_name))
-        return value < split.value if split.field_name in self.spec.numeric else value == split.value
+        condition = Condition(self.spec.encoded_name(split.field_name), comparison, self._value(split), is_number)
+        return binary_split(condition, *(Node(score=score) for score in self.leaf_scores(split)))
 
     def describe(self, splits: Sequence[Split]) -> list[tuple[str, float | None, str | None]]:
         """Each split's field, with its threshold or its category."""
-        indexes = [int(split.value) for split in splits if split.field_name in self.spec.categorical]
+        tested = [(split.field_name, self._value(split)) for split in splits]
+        indexes = [int(value) for name, value in tested if name in self.spec.categorical]
         entries = self.encoding.entries().where(F.col("category_index").isin(indexes)).collect()
         texts = {(entry.field_name, entry.category_index): entry.category for entry in entries}
-        return [
-            (name, value if name in self.spec.numeric else None, texts.get((name, value)))
-            for name, value, *_ in splits
-        ]
-
-    def best_splits(self, node_id: Column, probability: Column) -> dict[int, Split]:
-        """The best split of each node that has one, given every cell's node, or null, and its probability."""
-        values = F.array(*(column(self.spec.encoded_name(name)) for name in self.spec.fields))
-        placed = self.cells.select(
-            node_id.alias("node_id"), probability.alias("p"), values.alias("values"), "n_positive", "n_rows"
-        )
-        sums = ["n_rows", "n_positive - n_rows * p AS residual", "n_rows * (p * (1 - p)) AS weight"]
-        entries = placed.selectExpr("node_id", "values", *sums).selectExpr(
-            "node_id", *_SUMS, "posexplode(values) AS (field_no, value)"
-        )
-        waiting = _sum_ranges(entries, None)
+        return [(name, value if name in self.spec.numeric else None, texts.get((name, value))) for name, value in tested]
+
+    def best_splits(
+        self, node_ids: Sequence[int], tree: Mapping[int, Split], stumps: Sequence[Split] = ()
+    ) -> dict[int, Split]:
+        """The best split of each of these nodes that has one, in a ``tree`` grown after the ``stumps``."""
+        tests = {node_id: self._test(split) for node_id, split in tree.items()}
+        steps = [(self._test(split), *self.leaf_scores(split)) for split in stumps]
+        divide = partial(self._divide, partial(range_tasks.sum_ranges, tests=tests, stumps=(self.start, steps)))
+
+        whole_nodes = [(field_no, node_id << CODE_BITS) for node_id in node_ids for field_no in range(len(self.spec.fields))]
+        waiting = divide(pd.DataFrame(whole_nodes, columns=["field_no", "low"]), _SHIFTS[0], _SHIFTS[1])
         leaders = _near_the_best(self._splits_at_edges(waiting))
         while len(waiting := self._still_promising(waiting, leaders)):
-            finest = waiting[waiting.resolution == waiting.resolution.max()]
-            chosen = finest.nlargest(MAX_RANGES_PER_PASS, "ceiling")
-            parts = _sum_ranges(entries, chosen)
+            finest = int(waiting.n_ignored.min())
+            chosen = waiting[waiting.n_ignored == finest].nlargest(MAX_RANGES_PER_PASS, "ceiling")
+            is_last = chosen.n_cells.sum() <= MAX_CELLS_TO_FINISH
+            parts = divide(chosen, finest, 0 if is_last else _SHIFTS[_SHIFTS.index(finest) + 1])
             leaders = _near_the_best(pd.concat([leaders, self._splits_at_edges(parts)]))
             waiting = pd.concat([waiting.drop(chosen.index), parts], ignore_index=True)
 
@@ -115,10 +118,46 @@ class ExactSearch:
         for best in leaders.sort_values(["field_no", "low"]).drop_duplicates("node_id").to_dict("records"):
             passing = Side(*(best[name] for name in _SUMS))
             other = Side(*(best[name] - part for name, part in zip(_ALL, passing)))
-            field_name = self.spec.fields[best["field_no"]]
-            splits[best["node_id"]] = Split(field_name, best["low"], best["gain"], passing, other)
+            field_name, code = self.spec.fields[best["field_no"]], best["low"] % 2**CODE_BITS
+            splits[best["node_id"]] = Split(field_name, code, best["gain"], passing, other)
         return splits
 
+    def _coded(self, name: str) -> Column:
+        value = column(self.spec.encoded_name(name))
+        return value.cast("float") if name in self.spec.numeric else F.shiftleft(value, self._index_shifts[name])
+
+    def _value(self, split: Split) -> float:
+        if split.field_name in self.spec.numeric:
+            return float_of_code(split.code)
+        return float(split.code >> self._index_shifts[split.field_name])
+
+    def _test(self, split: Split) -> CodeTest:
+        codes = (0, split.code - 1) if split.field_name in self.spec.numeric else (split.code, split.code)
+        return self.spec.fields.index(split.field_name), *codes
+
+    def _divide(self, sum_ranges: partial, parents: pd.DataFrame, parent_shift: int, shift: int) -> pd.DataFrame:
+        """One pass: the parts of the parent ranges, each with its sums, those before it and those of its node."""
+        parents = parents.assign(parent=parents.low // 2**parent_shift)
+        wanted = [parents.parent[parents.field_no == no].to_numpy() for no in range(len(self.spec.fields))]
+        most_parts = parents.n_cells.clip(upper=2**parent_shift).sum() if shift == 0 else len(parents) << parent_shift - shift
+        fields = self._blocks.aggregate(
+            partial(sum_ranges, parents=wanted, parent_shift=parent_shift, shift=shift),
+            partial(range_tasks.merge_ranges, shift=shift),
+            n_bytes=int(most_parts) * 8 * (len(AMOUNTS) + 2),
+        )
+        lows, highs, amounts = map(np.concatenate, zip(*fields))
+        field_nos = np.repeat(np.arange(len(fields)), [len(field[0]) for field in fields])
+        keys = {"field_no": field_nos, "parent": lows >> parent_shift}
+        extent = {"node_id": lows >> CODE_BITS, "low": lows, "high": highs, "n_ignored": shift}
+        ranges = pd.DataFrame(keys | extent | dict(zip(AMOUNTS, amounts.T)))
+        siblings = ranges.groupby(list(keys))[_SUMS]
+        earlier = (siblings.cumsum() - ranges[_SUMS]).add_prefix("before_")
+        if parent_shift == CODE_BITS:
+            return ranges.join([earlier, siblings.transform("sum").add_prefix("all_")])
+        ranges = ranges.merge(parents[[*keys, *_BEFORE, *_ALL]], how="left", on=list(keys))
+        ranges[_BEFORE] += earlier
+        return ranges
+
     def _is_category(self, ranges: pd.DataFrame) -> pd.Series:
         return ranges.field_no.isin([self.spec.fields.index(name) for name in self.spec.categorical])
 
@@ -130,13 +169,13 @@ class ExactSearch:
     def _splits_at_edges(self, ranges: pd.DataFrame) -> pd.DataFrame:
         """The allowed splits below a range's least number or on its only category, with their passing sums."""
         is_category = self._is_category(ranges)
-        n_slots = [self.encoding.sizes.get(name, 0) + self.spec.unknown_slot for name in self.spec.fields]
-        has_slot = (ranges.low == ranges.high) & (ranges.low < np.take(n_slots, ranges.field_no))
+        unknown_codes = [self.encoding.sizes.get(name, 0) << self._index_shifts.get(name, 0) for name in self.spec.fields]
+        has_slot = self.spec.unknown_slot | (ranges.low % 2**CODE_BITS < np.take(unknown_codes, ranges.field_no))
         passing = {name: ranges[name].where(is_category, ranges[f"before_{name}"]) for name in _SUMS}
         splits = ranges.assign(**passing, gain=self._gain(ranges, passing["residual"], passing["weight"]))
         lighter = np.minimum(splits.weight, splits.all_weight - splits.weight)
         is_allowed = (lighter >= self.learner.min_child_weight) & (splits.gain > self.learner.min_gain)
-        return splits[is_allowed & (has_slot | ~is_category)]
+        return splits[is_allowed & (~is_category | (has_slot & (ranges.low == ranges.high)))]
 
     def _still_promising(self, ranges: pd.DataFrame, leaders: pd.DataFrame) -> pd.DataFrame:
         """The ranges with room inside for a split as good as their node's leader, and their ``ceiling``."""
@@ -156,37 +195,6 @@ def _near_the_best(splits: pd.DataFrame) -> pd.DataFrame:
     return splits[splits.gain >= best - GAIN_TOLERANCE * best.abs()]
 
 
-def _sum_ranges(entries: DataFrame, parents: pd.DataFrame | None) -> pd.DataFrame:
-    """One Spark aggregation: the sums of every first range, or of the parts of ``parents``.
-
-    Each range also gets the sums before it in its field and over its whole node. ``rise`` adds up only the
-    positive residuals.
-    """
-    if parents is None:
-        resolution, keys = _RESOLUTIONS[0], _FIELD
-    else:
-        outer, keys = int(parents.resolution.iloc[0]), [*_FIELD, "parent_no"]
-        is_last = parents.n_cells.sum() <= MAX_CELLS_TO_FINISH
-        resolution = _RESOLUTIONS[-1 if is_last else _RESOLUTIONS.index(outer) + 1]
-        parents = parents[[*_FIELD, "range_no", *_BEFORE, *_ALL]].rename(columns={"range_no": "parent_no"})
-        schema = "node_id int, field_no int, parent_no bigint"
-        wanted = small_table(entries.sparkSession, parents[keys].itertuples(index=False), schema)
-        entries = entries.withColumn("parent_no", range_of(F.col("value"), outer)).join(F.broadcast(wanted), keys)
-
-    aggregates = [f"sum({name}) AS {name}" for name in _SUMS]
-    aggregates += ["sum(greatest(residual, 0)) AS rise", "min(value) AS low", "max(value) AS high", "count(*) AS n_cells"]
-    summed = entries.groupBy(*keys, range_of(F.col("value"), resolution).alias("range_no")).agg(*map(F.expr, aggregates))
-    ranges = summed.toArrow().drop_null().to_pandas().sort_values("range_no", ignore_index=True)
-    groups = ranges.groupby(keys)[_SUMS]
-    earlier = (groups.cumsum() - ranges[_SUMS]).add_prefix("before_")
-    if parents is None:
-        ranges = ranges.join([earlier, groups.transform("sum").add_prefix("all_")])
-    else:
-        ranges = ranges.merge(parents, how="left", on=keys).drop(columns="parent_no")
-        ranges[_BEFORE] += earlier
-    return ranges.assign(resolution=resolution)
-
-
 def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, learner: NewtonBoosting = NewtonBoosting()) -> DataFrame:
     """The first tree of second-order boosting, with exact splits, as one row per node.
 
@@ -194,31 +202,19 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, learner: NewtonBoosting
     ``field_name``, ``threshold`` or ``category``, and ``gain``. A leaf has ``leaf_value``.
     """
     search = ExactSearch(rows, spec, learner)
-    share = search.n_positive / search.n_rows
-    sides = {1: Side(search.n_rows, 0.0, search.n_rows * share * (1 - share))}
     splits: dict[int, Split] = {}
-
-    def open_node(node_id: int, depth: int) -> Column:
-        """The node at that depth which a cell reaches from this one, or null if it ends in a leaf above."""
-        if node_id not in splits:
-            return F.lit(node_id if node_id >= 2**depth else None)
-        passing, other = open_node(2 * node_id, depth), open_node(2 * node_id + 1, depth)
-        return F.when(search.passes(splits[node_id]), passing).otherwise(other)
-
-    for depth in range(learner.max_depth):
-        if max(sides) >= 2**depth:
-            for node_id, split in search.best_splits(open_node(1, depth), F.lit(share)).items():
-                splits[node_id], sides[2 * node_id], sides[2 * node_id + 1] = split, split.passing, split.other
-
-    tests = dict(zip(splits, search.describe(list(splits.values()))))
-    nodes = [
-        (node_id, side.n_rows, *tests[node_id], splits[node_id].gain, None)
-        if node_id in splits
-        else (node_id, side.n_rows, None, None, None, None, learner.leaf_score(side.residual, side.weight, 0))
-        for node_id, side in sorted(sides.items())
-    ]
-    schema = (
-        "node_id int, n_rows bigint, field_name string, threshold float, category string, "
-        "gain double, leaf_value double"
-    )
-    return small_table(rows.sparkSession, nodes, schema)
+    if 0 < search.table.n_positive < search.table.n_rows:
+        with search:
+            open_ids = [1]
+            while open_ids and open_ids[0] < 2**learner.max_depth:
+                found = search.best_splits(open_ids, splits)
+                splits |= found
+                open_ids = [2 * node_id + side for node_id in found for side in (0, 1)]
+
+    nodes = {1: (search.table.n_rows, None, None, None, None, 0.0)}
+    for (node_id, split), test in zip(splits.items(), search.describe(list(splits.values()))):
+        nodes[node_id] = (nodes[node_id][0], *test, split.gain, None)
+        for place, (side, score) in enumerate(zip((split.passing, split.other), search.leaf_scores(split))):
+            nodes[2 * node_id + place] = (round(side.n_rows), None, None, None, None, score)
+    schema = "node_id int, n_rows bigint, field_name string, threshold float, category string, gain double, leaf_value double"
+    return small_table(rows.sparkSession, [(node_id, *nodes[node_id]) for node_id in sorted(nodes)], schema)

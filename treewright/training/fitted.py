@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treewright.functions.values import once
 from treewright.model.ensemble import Condition, Ensemble, InputField, Tree, category_input
 from treewright.operators.encoding import Encoding
-from treewright.operators.scoring import Scorer, link
+from treewright.operators.scoring import link, with_margin
 from treewright.sources import files
 from treewright.sources.documents import publish, read_document
 from treewright.training.learners import Learner
@@ -52,8 +51,7 @@ class BoostedModel:
             "raw_prediction": F.array(-margin, margin),
             "probability": F.array(outputs["probability_0"], outputs["probability_1"]),
         }
-        summed = self.encoding.transform(rows).withColumn("_trees", once(Scorer(model).margin()))
-        return summed.withColumns(results).drop("_trees")
+        return with_margin(self.encoding.transform(rows), model, "_trees").withColumns(results).drop("_trees")
 
     def raw_inputs(self) -> tuple[InputField, ...]:
         """The encoding as treatments of the raw columns: listed categories, and means for missing numbers."""

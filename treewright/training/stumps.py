@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treewright.functions.values import column, present, sigmoid
-from treewright.model.ensemble import Node, Tree
+from treewright.functions.values import column, present
+from treewright.model.ensemble import Tree
 from treewright.operators.diagnostics import margins_by_length
 from treewright.operators.encoding import FeatureSpec, fit_encoding
 from treewright.operators.quantiles import exact_cuts
@@ -53,32 +53,20 @@ def newton_stumps(rows: DataFrame, spec: FeatureSpec, progress_dir: str, n_trees
     no_steps = small_table(spark, [], f"{_NEWTON_SCHEMA}, log_loss double")
     if any(rows.where(column(spec.label) == value).isEmpty() for value in (0, 1)):
         return no_steps
-    search = ExactSearch(rows, spec, learner)
-    start = learner.starting_log_odds(search.n_positive, search.n_rows)
-
-    def scores(split: Split) -> list[float]:
-        return [learner.leaf_score(side.residual, side.weight, 0) for side in (split.passing, split.other)]
-
-    def step(split: Split) -> Column:
-        passing, other = scores(split)
-        return F.when(search.passes(split), passing).otherwise(other)
-
-    origin = [list(spec.fields), search.n_positive, search.n_rows]
-    splits = _finished_splits(spark, progress_dir, origin)[:n_trees]
-    log_odds = sum(map(step, splits), F.lit(start))
-    while len(splits) < n_trees and (split := search.best_splits(F.lit(1), sigmoid(log_odds)).get(1)):
-        splits.append(split)
-        note = json.dumps({"origin": origin, "split": split})
-        files.write_text(spark, f"{progress_dir}/stump-{len(splits):06d}.json", note)
-        log_odds += step(split)
+    with ExactSearch(rows, spec, learner) as search:
+        origin = [list(spec.fields), search.table.n_cells, search.table.n_positive, search.table.n_rows]
+        splits = _finished_splits(spark, progress_dir, origin)[:n_trees]
+        while len(splits) < n_trees and (split := search.best_splits([1], {}, splits).get(1)):
+            splits.append(split)
+            note = json.dumps({"origin": origin, "split": split})
+            files.write_text(spark, f"{progress_dir}/stump-{len(splits):06d}.json", note)
     if not splits:
         return no_steps
     steps = [
-        (round_no, *test, split.gain, *scores(split))
+        (round_no, *test, split.gain, *search.leaf_scores(split))
         for round_no, (split, test) in enumerate(zip(splits, search.describe(splits)), start=1)
     ]
-    trees = [Tree(search.as_node(split, *(Node(score=score) for score in scores(split)))) for split in splits]
-    model = BoostedModel.of(search.encoding, learner, trees, start)
+    model = BoostedModel.of(search.encoding, learner, [Tree(search.as_stump(split)) for split in splits], search.start)
     return _with_losses(small_table(spark, steps, _NEWTON_SCHEMA), model, rows)
 
 
