@@ -72,15 +72,18 @@ def sample_columns(samples):
     return [("f1", None, numbers["f1"]), *flags, ("f3", None, numbers["f3"])]
 
 
-def best_newton_split(columns, rows, gradient, hessian):
-    """Try every value of every column. Returns (gain, field, threshold, category, passing rows) or None."""
+def best_newton_split(columns, rows, gradient, hessian, binned):
+    """Try every value of every column. Returns (gain, field, threshold, category, passing rows) or None.
+
+    Binned training draws its thresholds from the whole table, and exact training from the node's own rows.
+    """
 
     def quality(chosen):
         return gradient[chosen].sum() ** 2 / (hessian[chosen].sum() + 1)
 
     found = []
     for field, category, values in columns:
-        for threshold in [None] if values.dtype == bool else np.unique(values[rows]).tolist():
+        for threshold in [None] if values.dtype == bool else np.unique(values if binned else values[rows]).tolist():
             passes = values if threshold is None else values < threshold
             left, right = rows & passes, rows & ~passes
             if min(hessian[left].sum(), hessian[right].sum()) >= 1:
@@ -93,13 +96,13 @@ def newton_leaf(rows, gradient, hessian):
     return float(-0.3 * gradient[rows].sum() / (hessian[rows].sum() + 1))
 
 
-def newton_tree(columns, labels, probabilities, max_depth):
+def newton_tree(columns, labels, probabilities, max_depth, binned):
     """Returns the tree's nodes as table rows, and each row's leaf value."""
     gradient, hessian = probabilities - labels, probabilities * (1 - probabilities)
     nodes, values = [], np.zeros(len(labels))
 
     def grow(node_id, rows):
-        split = best_newton_split(columns, rows, gradient, hessian) if node_id < 2**max_depth else None
+        split = best_newton_split(columns, rows, gradient, hessian, binned) if node_id < 2**max_depth else None
         if split is None:
             values[rows] = leaf = newton_leaf(rows, gradient, hessian)
             nodes.append((node_id, rows.sum(), None, None, None, None, leaf))
@@ -117,12 +120,12 @@ def sigmoid(log_odds):
     return 1 / (1 + np.exp(-log_odds))
 
 
-def newton_boost(samples, n_trees, max_depth):
+def newton_boost(samples, n_trees, max_depth, binned=False):
     """Yields each tree's nodes together with every row's margin after it."""
     columns, labels = sample_columns(samples), samples.label.to_numpy()
     margins = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
     for _ in range(n_trees):
-        nodes, values = newton_tree(columns, labels, sigmoid(margins), max_depth)
+        nodes, values = newton_tree(columns, labels, sigmoid(margins), max_depth, binned)
         margins = margins + values
         yield nodes, margins
 
@@ -131,7 +134,7 @@ def newton_probabilities(samples, probes, n_trees, max_depth):
     """Each probe's probability under the trees that ``newton_boost`` grows on the samples."""
     values = probes.assign(**{name: imputed(probes[name], samples[name]).astype(np.float32) for name in ("f1", "f3")})
     margins = np.full(len(probes), math.log(samples.label.mean() / (1 - samples.label.mean())))
-    for nodes, _ in newton_boost(samples, n_trees, max_depth):
+    for nodes, _ in newton_boost(samples, n_trees, max_depth, binned=True):
         at = np.ones(len(probes), int)
         for node_id, _, field, threshold, category, _, leaf in nodes:
             if field is None:
