@@ -144,7 +144,8 @@ def test_models_that_share_passes_or_wait_for_them_equal_models_trained_alone(co
 @pytest.mark.parametrize("label_of_missing", [0, 1])
 def test_unimputed_numbers_learn_their_default_branch(spark, label_of_missing):
     values = [(float(value), int(value >= 10)) for value in range(20)]
-    rows = small_table(spark, values + [(None, label_of_missing), (np.nan, label_of_missing)] * 4, "x double, label int")
+    missing = [(None, label_of_missing), (np.nan, label_of_missing)] * 4
+    rows = small_table(spark, values + missing, "x double, label int")
     model = train(rows, FeatureSpec(("x",), unimputed=("x",)), NewtonBoosting(n_trees=4, max_depth=1))
     for scored in (model.transform(rows), score(rows, parse_document(render_document(model.portable())))):
         assert scored.where("prediction = label").count() == rows.count()

@@ -112,7 +112,8 @@ def test_a_stored_encoding_needs_no_training_rows(spark, small_dir, tmp_path):
     ],
 )
 def test_dense_sparse_and_ml_vectors_agree(spark, shops, unknown_slot, expected):
-    encoding = fit_encoding(small_table(spark, zip([1.0, 3.0], shops), SCHEMA), replace(SPEC, unknown_slot=unknown_slot))
+    training = small_table(spark, zip([1.0, 3.0], shops), SCHEMA)
+    encoding = fit_encoding(training, replace(SPEC, unknown_slot=unknown_slot))
     encoded = encoding.transform(small_table(spark, [(-0.0, "a"), (math.nan, "unseen")], SCHEMA))
     forms = {"dense": vectors.dense_features(encoding), **vectors.sparse_features(encoding)}
     for row, vector in zip(vectors.with_ml_vector(encoded, encoding).withColumns(forms).collect(), expected):

@@ -71,7 +71,8 @@ def test_binned_area_is_within_the_error_that_it_states(scored, name):
 
 
 def test_approximate_area_of_a_document_is_close(spark, data_dir):
-    exact, approximate = (job(spark, data_dir).first() for job in (evaluation.roc_auc_exact, evaluation.roc_auc_approximate))
+    exact = evaluation.roc_auc_exact(spark, data_dir).first()
+    approximate = evaluation.roc_auc_approximate(spark, data_dir).first()
     assert approximate[:2] == exact[:2]
     assert approximate.auc == pytest.approx(exact.auc, abs=0.002)
 
@@ -95,7 +96,8 @@ def test_exact_cuts_match_sorting(scored, n_bins, max_window_rows):
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_split_candidates_are_values_of_about_the_right_rank(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    rows, cuts = datasets.labelled_purchases(spark, folder).toPandas(), features.split_candidates(spark, folder).collect()
+    rows = datasets.labelled_purchases(spark, folder).toPandas()
+    cuts = features.split_candidates(spark, folder).collect()
     assert len(cuts) == 3 * 31
     for name, cut_no, threshold in cuts:
         assert_rank(rows[name].dropna().to_numpy(), threshold, cut_no / 32, 0.002)

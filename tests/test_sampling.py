@@ -85,9 +85,11 @@ def test_generated_purchases_follow_their_distributions(spark, data_dir):
 
 
 def test_derived_labels_follow_the_rule(spark, data_dir):
-    rows = preparation.derive_label(spark, data_dir).toPandas().merge(read_arrow(data_dir, "score_requests").to_pandas())
-    bonus = np.where(rows.merchant.isin(["Quivantu Books", "Plimith Outlet"]), 0.5, 0)
-    np.testing.assert_array_equal(rows.base_score, 0.02 * rows.amount + np.where(rows.channel == "web", 1.2, 0.2) + bonus)
+    requests = read_arrow(data_dir, "score_requests").to_pandas()
+    rows = preparation.derive_label(spark, data_dir).toPandas().merge(requests)
+    for_channel = np.where(rows.channel == "web", 1.2, 0.2)
+    for_merchant = np.where(rows.merchant.isin(["Quivantu Books", "Plimith Outlet"]), 0.5, 0)
+    np.testing.assert_array_equal(rows.base_score, 0.02 * rows.amount + for_channel + for_merchant)
     np.testing.assert_array_equal(rows.label, np.where(rows.amount.isna(), np.nan, rows.base_score + rows.noise > 2.6))
     assert_moments(rows.noise, 0, 0.5)
 

@@ -49,10 +49,12 @@ binary_trees = st.recursive(
 def ensembles(draw):
     treatment = draw(st.sampled_from(["asValue", "asMissing", "asIs"]))
     if_invalid = "__unknown" if treatment == "asValue" else None
-    shop = InputField("shop", "string", ("a", "b", ""), draw(st.sampled_from([None, "__unknown"])), treatment, if_invalid)
+    if_missing = draw(st.sampled_from([None, "__unknown"]))
+    shop = InputField("shop", "string", ("a", "b", ""), if_missing, treatment, if_invalid)
+    inputs = InputField("x"), InputField("y", missing_replacement=0.1), shop
     roots = draw(st.lists(st.one_of(rule_trees, binary_trees), min_size=1, max_size=4))
     trees = tuple(Tree(root, draw(st.sampled_from([1.0, 0.05]))) for root in roots)
-    return Ensemble((InputField("x"), InputField("y", missing_replacement=0.1), shop), trees, float32=draw(st.booleans()))
+    return Ensemble(inputs, trees, float32=draw(st.booleans()))
 
 
 @pytest.fixture(scope="module")

@@ -93,7 +93,8 @@ def test_types_are_inferred_from_all_values(spark):
 )
 def test_rejected_records_are_quarantined_with_their_text(spark, data_dir, tmp_path, job, raw, rejected):
     result = job(spark, data_dir, f"{tmp_path}/out")
-    accepted, quarantine = (spark.read.parquet(f"{tmp_path}/out/part={part}").toPandas() for part in ("accepted", "quarantine"))
+    accepted = spark.read.parquet(f"{tmp_path}/out/part=accepted").toPandas()
+    quarantine = spark.read.parquet(f"{tmp_path}/out/part=quarantine").toPandas()
     assert set(quarantine.status) == rejected
     assert not set(accepted.status) & rejected
     assert quarantine[raw].notna().any()

@@ -58,14 +58,16 @@ def test_rewriting_one_day_leaves_the_others_untouched(spark, small_dir, tmp_pat
     table = PartitionedTable(spark, str(tmp_path), "day")
     releases.backfill(table, rows, stored_model(spark, small_dir, datasets.CURRENT_MODEL), "requested_at")
     before = data_files(tmp_path)
-    releases.rescore_days(table, rows, stored_model(spark, small_dir, datasets.CODED_MODEL), "requested_at", ["2025-01-02"])
+    coded = stored_model(spark, small_dir, datasets.CODED_MODEL)
+    releases.rescore_days(table, rows, coded, "requested_at", ["2025-01-02"])
     assert before.items() <= data_files(tmp_path).items()
     assert table.read().count() == rows.count()
     assert table.read().where("prediction > 1").select("day").distinct().collect() == [("2025-01-02",)]
 
 
 def test_a_release_starts_at_its_instant_and_the_greater_name_wins_a_tie(spark, small_dir):
-    versions = [release._replace(published_micros=10) for release in stored_releases(spark, small_dir, datasets.PURCHASE_MODELS[:2])]
+    stored = stored_releases(spark, small_dir, [datasets.CURRENT_MODEL, datasets.PREVIOUS_MODEL])
+    versions = [release._replace(published_micros=10) for release in stored]
     rows = datasets.requests(spark, small_dir).limit(1).withColumn("micros", F.explode(F.lit([None, 9, 10])))
     scored = releases.score_as_released(rows.withColumn("at", F.timestamp_micros("micros")), versions, "at")
     assert dict(scored.select("micros", "model_name").collect()) == {None: None, 9: None, 10: datasets.CURRENT_MODEL}

@@ -58,7 +58,8 @@ def test_late_redeliveries_are_neither_scored_nor_quarantined_again(spark, small
     for _ in range(2):
         add_file(inbox, "request_messages", messages)
         jobs.stream_score_messages(spark, inbox, f"{tmp_path}/out")
-    scored, quarantine = (AppendTable(spark, f"{tmp_path}/out/{name}").read().toPandas() for name in ("scored", "quarantine"))
+    scored = AppendTable(spark, f"{tmp_path}/out/scored").read().toPandas()
+    quarantine = AppendTable(spark, f"{tmp_path}/out/quarantine").read().toPandas()
     assert sorted([*scored.message_id, *quarantine.message_id]) == sorted(set(messages["message_id"].to_pylist()))
     assert set(quarantine.status) <= {"malformed", "bad_value"} and quarantine.payload.notna().any()
 

@@ -103,7 +103,8 @@ def test_out_of_fold_predictions(setting):
 
 
 def test_grid_search(setting):
-    trials, rows = setting.run(training.gbt_grid_search, candidates=FEW_CANDIDATES), setting.run(datasets.labelled_purchases)
+    trials = setting.run(training.gbt_grid_search, candidates=FEW_CANDIDATES)
+    rows = setting.run(datasets.labelled_purchases)
     np.testing.assert_allclose(trials.mean_auc, np.stack(trials.fold_aucs).mean(axis=1))
     assert list(trials.candidate_no[trials.is_best]) == [trials.mean_auc.argmax() + 1]
     baseline = pairwise_auc(rows.label, plain.imputed(rows.amount, rows.amount))

@@ -36,8 +36,9 @@ def test_trials_equal_separate_fits(folded):
 
 def test_a_folds_labels_never_influence_its_own_predictions(folded):
     flipped = folded.withColumn("label", F.when(F.col("fold") == 0, 1 - F.col("label")).otherwise(F.col("label")))
+    learner = GradientBoosting(n_trees=2, max_depth=2)
     before, after = (
-        predict_out_of_fold(rows, SAMPLE_FEATURES, GradientBoosting(n_trees=2, max_depth=2), 2).orderBy("sample_id").toPandas()
+        predict_out_of_fold(rows, SAMPLE_FEATURES, learner, 2).orderBy("sample_id").toPandas()
         for rows in (folded, flipped)
     )
     is_same = (before.probability_1 - after.probability_1).abs() < 1e-12

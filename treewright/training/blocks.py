@@ -79,7 +79,10 @@ class Blocks:
         self._n_partitions = self._cached[-1].getNumPartitions()
 
     def aggregate(
-        self, sum_partition: Callable[[Iterable[Block]], Iterable[Sums]], merge: Callable[[Sums, Sums], Sums], n_bytes: int
+        self,
+        sum_partition: Callable[[Iterable[Block]], Iterable[Sums]],
+        merge: Callable[[Sums, Sums], Sums],
+        n_bytes: int,
     ) -> Sums:
         """One pass. Results of up to ``n_bytes`` are merged on the executors until few enough are left to collect."""
         fan_in = min(MAX_FAN_IN, max(2, MAX_MERGED_BYTES // n_bytes))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -33,6 +34,9 @@ MAX_RANGES_PER_PASS = 2_000
 # Ranges with at most this many cells between them are divided straight into single values.
 MAX_CELLS_TO_FINISH = 100_000
 
+_NODE_SCHEMA = (
+    "node_id int, n_rows bigint, field_name string, threshold float, category string, gain double, leaf_value double"
+)
 _SUMS = ["n_rows", "residual", "weight"]
 _BEFORE = [f"before_{name}" for name in _SUMS]
 _ALL = [f"all_{name}" for name in _SUMS]
@@ -93,7 +97,10 @@ class ExactSearch:
         indexes = [int(value) for name, value in tested if name in self.spec.categorical]
         entries = self.encoding.entries().where(F.col("category_index").isin(indexes)).collect()
         texts = {(entry.field_name, entry.category_index): entry.category for entry in entries}
-        return [(name, value if name in self.spec.numeric else None, texts.get((name, value))) for name, value in tested]
+        return [
+            (name, value, None) if name in self.spec.numeric else (name, None, texts[name, value])
+            for name, value in tested
+        ]
 
     def best_splits(
         self, node_ids: Sequence[int], tree: Mapping[int, Split], stumps: Sequence[Split] = ()
@@ -103,7 +110,7 @@ class ExactSearch:
         steps = [(self._test(split), *self.leaf_scores(split)) for split in stumps]
         divide = partial(self._divide, partial(range_tasks.sum_ranges, tests=tests, stumps=(self.start, steps)))
 
-        whole_nodes = [(field_no, node_id << CODE_BITS) for node_id in node_ids for field_no in range(len(self.spec.fields))]
+        whole_nodes = product(range(len(self.spec.fields)), (node_id << CODE_BITS for node_id in node_ids))
         waiting = divide(pd.DataFrame(whole_nodes, columns=["field_no", "low"]), _SHIFTS[0], _SHIFTS[1])
         leaders = _near_the_best(self._splits_at_edges(waiting))
         while len(waiting := self._still_promising(waiting, leaders)):
@@ -139,11 +146,12 @@ class ExactSearch:
         """One pass: the parts of the parent ranges, each with its sums, those before it and those of its node."""
         parents = parents.assign(parent=parents.low // 2**parent_shift)
         wanted = [parents.parent[parents.field_no == no].to_numpy() for no in range(len(self.spec.fields))]
-        most_parts = parents.n_cells.clip(upper=2**parent_shift).sum() if shift == 0 else len(parents) << parent_shift - shift
+        n_cells = parents.n_cells.sum() if "n_cells" in parents else self.table.n_cells * len(wanted)
+        most_parts = min(int(n_cells), len(parents) * 2 ** (parent_shift - shift))
         fields = self._blocks.aggregate(
             partial(sum_ranges, parents=wanted, parent_shift=parent_shift, shift=shift),
             partial(range_tasks.merge_ranges, shift=shift),
-            n_bytes=int(most_parts) * 8 * (len(AMOUNTS) + 2),
+            n_bytes=most_parts * 8 * (len(AMOUNTS) + 2),
         )
         lows, highs, amounts = map(np.concatenate, zip(*fields))
         field_nos = np.repeat(np.arange(len(fields)), [len(field[0]) for field in fields])
@@ -216,5 +224,4 @@ def grow_exact_tree(rows: DataFrame, spec: FeatureSpec, learner: NewtonBoosting
         nodes[node_id] = (nodes[node_id][0], *test, split.gain, None)
         for place, (side, score) in enumerate(zip((split.passing, split.other), search.leaf_scores(split))):
             nodes[2 * node_id + place] = (round(side.n_rows), None, None, None, None, score)
-    schema = "node_id int, n_rows bigint, field_name string, threshold float, category string, gain double, leaf_value double"
-    return small_table(rows.sparkSession, [(node_id, *nodes[node_id]) for node_id in sorted(nodes)], schema)
+    return small_table(rows.sparkSession, [(node_id, *nodes[node_id]) for node_id in sorted(nodes)], _NODE_SCHEMA)
