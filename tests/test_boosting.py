@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 from treewright import BoostedModel, FeatureSpec, GradientBoosting, NewtonBoosting, fit_encoding, score, train
 from treewright.model.pmml_reader import parse_document
 from treewright.model.pmml_writer import render_document
+from treewright.operators import vocabulary
 from treewright.plans import datasets
 from treewright.plans.datasets import PURCHASE_FEATURES, SAMPLE_FEATURES
 from treewright.sources.tables import small_table
@@ -42,6 +43,12 @@ def coarse_samples(spark, awkward_dir):
     return datasets.labelled_samples(spark, awkward_dir).withColumns(kept_missing)
 
 
+@pytest.fixture(params=["blocks", "wide"])
+def either_loop(request, monkeypatch):
+    if request.param == "wide":
+        monkeypatch.setattr(boosting, "MAX_HISTOGRAM_BYTES", 0)
+
+
 def margins(model, rows):
     return model.transform(rows).orderBy(rows.columns[0]).toPandas().margin.to_numpy()
 
@@ -135,14 +142,34 @@ def test_models_that_share_passes_or_wait_for_them_equal_models_trained_alone(co
     learners = [NewtonBoosting(n_trees=7, max_depth=1), NewtonBoosting(n_trees=3, max_depth=3, step_size=0.1)]
     alone = [margins(train(coarse_samples, SAMPLE_FEATURES, learner), coarse_samples) for learner in learners]
     problem = boosting.prepare(coarse_samples, fit_encoding(coarse_samples, SAMPLE_FEATURES), learners)
-    for budget in (boosting.MAX_HISTOGRAM_BYTES, 32 * problem.binning.n_slots):
+    for budget in (boosting.MAX_HISTOGRAM_BYTES, 100 * problem.binning.n_slots):
         monkeypatch.setattr(boosting, "MAX_HISTOGRAM_BYTES", budget)
         for model, expected in zip(boosting.boost([problem])[0], alone):
             assert margins(model, coarse_samples) == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("learner", "unimputed"),
+    [(GradientBoosting(n_trees=2, max_depth=3), ()), (NewtonBoosting(n_trees=2, max_depth=3), ("f3",))],
+)
+def test_a_vocabulary_too_large_to_collect_trains_and_publishes_the_same_model(
+    spark, awkward_dir, monkeypatch, learner, unimputed
+):
+    rows, probes = datasets.labelled_samples(spark, awkward_dir), datasets.probes(spark, awkward_dir)
+    spec = replace(SAMPLE_FEATURES, unimputed=unimputed)
+    usual = train(rows, spec, learner)
+    monkeypatch.setattr(boosting, "MAX_HISTOGRAM_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 0)
+    wide = train(rows, spec, learner)
+    assert list(wide.portable().conditions()) == list(usual.portable().conditions())
+    tested = {condition.value for condition in wide.portable().conditions() if condition.field == "f2"}
+    assert {category for field in wide.portable().inputs for category in field.listed} == tested
+    assert margins(wide, probes) == pytest.approx(margins(usual, probes), abs=1e-9)
+    assert_same_rows(*(score(probes, model.portable()).collect() for model in (wide, usual)), 1e-6)
+
+
 @pytest.mark.parametrize("label_of_missing", [0, 1])
-def test_unimputed_numbers_learn_their_default_branch(spark, label_of_missing):
+def test_unimputed_numbers_learn_their_default_branch(spark, either_loop, label_of_missing):
     values = [(float(value), int(value >= 10)) for value in range(20)]
     missing = [(None, label_of_missing), (np.nan, label_of_missing)] * 4
     rows = small_table(spark, values + missing, "x double, label int")
@@ -169,7 +196,7 @@ def test_a_rare_value_of_a_number_with_few_values_can_be_split_off(spark):
     assert find_thresholds(rows, encoding, NewtonBoosting()) == {"flag": [1.0]}
 
 
-def test_constant_features_give_the_mean_label(spark):
+def test_constant_features_give_the_mean_label(spark, either_loop):
     rows = small_table(spark, [(1.0, 0), (1.0, 1), (1.0, 1), (1.0, 1)], "x double, label int")
     model = train(rows, FeatureSpec(("x",)), NewtonBoosting())
     document = parse_document(render_document(model.portable()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,11 +84,12 @@ class Encoding:
         """The vocabulary as ``field_name``, ``category``, ``n_rows`` and ``category_index``."""
         return self.vocabulary.table.where(F.col("fit_no") == self.fit_no).drop("fit_no")
 
-    def categories(self, name: str) -> tuple[str, ...]:
-        """A field's categories in order. Fails if they are too many to be part of a model."""
-        if self.vocabulary.listed is None:
-            raise ValueError(f"too many categories for a model to list: {dict(self.sizes)}")
-        return tuple(self.vocabulary.listed.get((self.fit_no, name), ()))
+    def categories(self, name: str, needed: Collection[int] = ()) -> dict[int, str]:
+        """A field's categories by index: all of a small vocabulary, and only the ``needed`` of a large one."""
+        if self.vocabulary.listed is not None:
+            return dict(enumerate(self.vocabulary.listed.get((self.fit_no, name), ())))
+        wanted = (F.col("field_name") == name) & F.col("category_index").isin(list(needed))
+        return dict(sorted(self.entries().where(wanted).select("category_index", "category").collect()))
 
     def save(self, path: str) -> None:
         """Store the encoding in a new folder. The settings are written last and mark it complete."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.values import sigmoid
-from treewright.model.ensemble import Ensemble, InputField
+from treewright.functions.values import column, present, sigmoid
+from treewright.model.ensemble import Ensemble
+from treewright.operators.encoding import FeatureSpec
 from treewright.operators.scoring import link, log_odds, with_margin
-from treewright.operators.treatment import bound, is_invalid
 
 
 def with_document_outputs(rows: DataFrame, document: Ensemble) -> DataFrame:
@@ -44,10 +44,12 @@ def parity_report(predictions: DataFrame, document: Ensemble, case: Column, tole
     )
 
 
-def input_case(inputs: Sequence[InputField]) -> Column:
-    """The first that applies to a row: null_category, unseen_category, missing_number or plain."""
-    texts, numbers = [field for field in inputs if field.is_text], [field for field in inputs if not field.is_text]
-    signs = [("null_category", bound(field).isNull()) for field in texts]
-    signs += [("unseen_category", is_invalid(field) if field.listed else F.lit(True)) for field in texts]
-    signs += [("missing_number", bound(field).isNull()) for field in numbers]
+def input_case(spec: FeatureSpec, sizes: Mapping[str, int]) -> Column:
+    """The first that applies to an encoded row: null_category, unseen_category, missing_number or plain.
+
+    ``sizes`` gives each categorical field's number of known categories, which is the index of all others.
+    """
+    signs = [("null_category", column(name).isNull()) for name in spec.categorical]
+    signs += [("unseen_category", column(spec.encoded_name(name)) == sizes[name]) for name in spec.categorical]
+    signs += [("missing_number", present(column(name)).isNull()) for name in spec.numeric]
     return F.coalesce(*(F.when(applies, case) for case, applies in signs), F.lit("plain"))

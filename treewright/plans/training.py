@@ -143,7 +143,8 @@ def gbt_publish_parity(
     rows, document = datasets.labelled_purchases(spark, data_dir), _document_path(spark, output_dir)
     model = train_and_publish(rows, PURCHASE_FEATURES, learner, document)
     predictions = model.transform(datasets.requests(spark, data_dir))
-    return parity_report(predictions, read_document(spark, document), input_case(model.raw_inputs()))
+    case = input_case(PURCHASE_FEATURES, model.encoding.sizes)
+    return parity_report(predictions, read_document(spark, document), case)
 
 
 def spark_ml_publish_parity(
@@ -154,8 +155,8 @@ def spark_ml_publish_parity(
     pipeline = fit_and_publish(rows, gbt_pipeline(PURCHASE_FEATURES, learner), document)
     predictions = pipeline.transform(datasets.requests(spark, data_dir))
     predictions = predictions.withColumn("probability_1", vector_to_array("probability")[1])
-    published = read_document(spark, document)
-    return parity_report(predictions, published, input_case(published.inputs))
+    sizes = dict(zip(PURCHASE_FEATURES.categorical, map(len, pipeline.stages[0].labelsArray)))
+    return parity_report(predictions, read_document(spark, document), input_case(PURCHASE_FEATURES, sizes))
 
 
 def gbt_stump_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treewright.functions.values import column
-from treewright.model.ensemble import Condition
+from treewright.model.ensemble import Condition, Node
 from treewright.operators.encoding import Encoding
 from treewright.operators.quantiles import exact_cuts
 from treewright.operators.treatment import narrowed
@@ -25,10 +27,8 @@ from treewright.training.learners import Learner
 
 
 class Candidate(NamedTuple):
-    """A possible split. Rows pass if their slot of field ``field_no`` is from ``low`` up to ``high``."""
+    """A possible split. A cell passes if its slot of that field is at least ``low`` and below ``high``."""
 
-    condition: Condition
-    missing_passes: bool
     field_no: int
     low: int
     high: int
@@ -63,70 +63,69 @@ def find_thresholds(rows: DataFrame, encoding: Encoding, learner: Learner) -> di
 
 
 class Binning:
-    """Numbers the bins of all fields in one sequence of *slots*, and lists the candidate splits over them.
+    """Numbers the bins of all fields in one sequence of *slots*, and translates splits of slots into conditions.
 
-    A category field has a slot per index. A number has one for missing values and then one per bin.
-    Candidates come in the order of the feature vector and then of thresholds, which is the order for ties.
+    A category field has a slot per index, the unknown one included. A number has one for missing values and
+    then one per bin. ``bounds`` holds each field's first slot, and last the number of slots.
     """
 
     def __init__(self, encoding: Encoding, thresholds: Mapping[str, Sequence[float]], learner: Learner) -> None:
         spec = encoding.spec
         if spec.unimputed and not learner.second_order:
             raise ValueError("only second-order boosting learns where missing values go; impute them")
-        self.encoding, self.learner = encoding, learner
+        self.encoding, self.spec, self.learner = encoding, spec, learner
+        # Telling unknown values from known ones takes a document that lists them all, so it needs a small vocabulary.
+        self.splits_on_unknown = spec.unknown_slot and encoding.vocabulary.listed is not None
         self.thresholds = {name: sorted(set(filter(math.isfinite, thresholds[name]))) for name in spec.numeric}
-        self.candidates: list[Candidate] = []
-        self.bounds = [0]
-        for field_no, name in enumerate(spec.fields):
-            add = self._add_categories if name in spec.categorical else self._add_number
-            self.bounds.append(self.bounds[-1] + add(field_no, name, self.bounds[-1]))
+        widths = {name: size + 1 for name, size in encoding.sizes.items()}
+        widths |= {name: len(cuts) + 2 for name, cuts in self.thresholds.items()}
+        self.bounds = list(accumulate((widths[name] for name in spec.fields), initial=0))
         self.n_slots = self.bounds[-1]
-        ranges = np.array([candidate[2:] for candidate in self.candidates], int).reshape(-1, 3)
-        self.field_nos, self.lows, self.highs = ranges.T
-
-    def _add_categories(self, field_no: int, name: str, first: int) -> int:
-        spec, size = self.encoding.spec, self.encoding.sizes[name]
-        for index in range(len(self.encoding.categories(name)) + spec.unknown_slot):
-            condition = Condition(spec.encoded_name(name), "equal", float(index))
-            self.candidates.append(Candidate(condition, False, field_no, first + index, first + index + 1))
-        return size + 1
-
-    def _add_number(self, field_no: int, name: str, first: int) -> int:
-        spec, learner = self.encoding.spec, self.learner
-        for bin_no, threshold in enumerate(self.thresholds[name], start=1):
-            condition = Condition(spec.encoded_name(name), learner.comparison, threshold, learner.float32)
-            self.candidates.append(Candidate(condition, False, field_no, first + 1, first + bin_no + 1))
-            if name in spec.unimputed:
-                self.candidates.append(Candidate(condition, True, field_no, first, first + bin_no + 1))
-        return len(self.thresholds[name]) + 2
-
-    def sides(self, chosen: np.ndarray) -> np.ndarray:
-        """For each chosen candidate, the slots that its passing and its other rows can have."""
-        slots, bounds, field_nos = np.arange(self.n_slots), np.array(self.bounds), self.field_nos[chosen, None]
-        passes = (self.lows[chosen, None] <= slots) & (slots < self.highs[chosen, None])
-        is_other_field = (slots < bounds[field_nos]) | (slots >= bounds[field_nos + 1])
-        return np.stack([passes | is_other_field, ~passes])
+
+    @cached_property
+    def candidates(self) -> np.ndarray:
+        """Every ``Candidate`` as a row, in the order for ties: by the feature vector, then by threshold."""
+        found = []
+        for field_no, (name, first, end) in enumerate(zip(self.spec.fields, self.bounds, self.bounds[1:])):
+            if name in self.spec.categorical:
+                found += [(field_no, slot, slot + 1) for slot in range(first, end - 1 + self.splits_on_unknown)]
+            else:
+                lows = (first + 1, first) if name in self.spec.unimputed else (first + 1,)
+                found += [(field_no, low, high) for high in range(first + 2, end) for low in lows]
+        return np.array(found, int).reshape(-1, 3)
+
+    def tree(self, splits: Mapping[int, Candidate], scores: Mapping[int, float], node_id: int = 1) -> Node:
+        """The tree with these splits and leaf scores by node id, over the encoded columns."""
+        if node_id in scores:
+            return Node(score=scores[node_id])
+        field_no, low, high = splits[node_id]
+        name, first = self.spec.fields[field_no], self.bounds[field_no]
+        if name in self.spec.categorical:
+            test, missing_passes = ("equal", float(low - first)), False
+        else:
+            test = self.learner.comparison, self.thresholds[name][high - first - 2], self.learner.float32
+            missing_passes = low == first
+        passing, other = self.tree(splits, scores, 2 * node_id), self.tree(splits, scores, 2 * node_id + 1)
+        return self.learner.split_node(Condition(self.spec.encoded_name(name), *test), passing, other, missing_passes)
 
     def cells(self, rows: DataFrame) -> CellTable:
         """The cells of raw labelled rows, with each field's slot as their keys."""
-        spec = self.encoding.spec
         encoded = self.encoding.transform(rows)
-        cut = [name for name in spec.numeric if self.thresholds[name]]
-        values = {f"_value_{no}": _compared_value(self.encoding, name, self.learner) for no, name in enumerate(cut)}
-        bins = {name: f"_bin_{no}" for no, name in enumerate(cut)}
-        if cut:
-            edges = [[-math.inf, *map(self._first_failing, self.thresholds[name]), math.inf] for name in cut]
+        bins = {name: f"_bin_{no}" for no, name in enumerate(self.spec.numeric) if self.thresholds[name]}
+        if bins:
+            values = {f"{bins[name]}_value": _compared_value(self.encoding, name, self.learner) for name in bins}
+            edges = [[-math.inf, *map(self._first_failing, self.thresholds[name]), math.inf] for name in bins]
             bucketizer = Bucketizer(splitsArray=edges, inputCols=list(values), outputCols=list(bins.values()))
             encoded = bucketizer.transform(encoded.withColumns(values))
 
         def offset(name: str) -> Column:
-            value = column(spec.encoded_name(name))
-            if name in spec.categorical:
+            value = column(self.spec.encoded_name(name))
+            if name in self.spec.categorical:
                 return value
             return F.when(value.isNull(), 0).otherwise(F.col(bins[name]).cast("int") + 1 if name in bins else 1)
 
-        slots = [first + offset(name) for first, name in zip(self.bounds, spec.fields)]
-        return CellTable.of(encoded, slots, spec.label)
+        slots = [first + offset(name) for first, name in zip(self.bounds, self.spec.fields)]
+        return CellTable.of(encoded, slots, self.spec.label)
 
     def _first_failing(self, threshold: float) -> float:
         return math.nextafter(threshold, math.inf) if self.learner.comparison == "lessOrEqual" else threshold

@@ -20,11 +20,12 @@ from treewright.training.blocks import Blocks, CellTable
 from treewright.training.fitted import BoostedModel
 from treewright.training.growth import Grower
 from treewright.training.learners import Learner
+from treewright.training.wide import boost_wide
 
 # Until a model has this many new trees, tasks add them on the fly; then the stored log-odds are updated.
 TREES_PER_UPDATE = 5
-# The most that one task may hold in histograms. Models beyond it wait for their turn.
-MAX_HISTOGRAM_BYTES = 256 * 2**20
+# The most that one task may hold in histograms. Models wait for their turn, or if one alone is over, train wide.
+MAX_HISTOGRAM_BYTES = 128 * 2**20
 
 
 class Problem(NamedTuple):
@@ -49,14 +50,11 @@ def prepare(
 ) -> Problem:
     """Reduce raw rows to cells for learners of one kind and one ``max_bins``. The rows are not read again."""
     binning = Binning(encoding, thresholds or find_thresholds(rows, encoding, learners[0]), learners[0])
-    deepest = max(learners, key=lambda learner: learner.max_depth)
-    if _histogram_bytes(binning, deepest) > MAX_HISTOGRAM_BYTES:
-        raise ValueError(f"depth {deepest.max_depth} is too great for {binning.n_slots} categories and bins")
     return Problem(binning.cells(rows), binning, learners)
 
 
 def boost(problems: Sequence[Problem]) -> list[list[BoostedModel]]:
-    """Train every learner of every problem, all in the same passes."""
+    """Train every learner of every problem. All whose histograms fit a task share the same passes."""
     starts = [
         [learner.starting_log_odds(table.n_positive, table.n_rows) for learner in learners]
         for table, _, learners in problems
@@ -65,15 +63,19 @@ def boost(problems: Sequence[Problem]) -> list[list[BoostedModel]]:
         (table_no, model_no): Grower(problem.binning, learner)
         for table_no, problem in enumerate(problems)
         for model_no, learner in enumerate(problem.learners)
+        if _histogram_bytes(problem.binning, learner) <= MAX_HISTOGRAM_BYTES
     }
     with closing(Blocks([problem.table for problem in problems], starts)) as blocks:
         while live := _next_to_grow(growers):
             _grow_one_level(blocks, live)
-    models: list[list[BoostedModel]] = [[] for _ in problems]
-    for (table_no, model_no), grower in growers.items():
-        start = starts[table_no][model_no]
-        models[table_no].append(BoostedModel.of(grower.binning.encoding, grower.learner, grower.trees, start))
-    return models
+
+    def model(table_no: int, model_no: int) -> BoostedModel:
+        table, binning, learners = problems[table_no]
+        learner, start, grower = learners[model_no], starts[table_no][model_no], growers.get((table_no, model_no))
+        trees = grower.trees if grower else boost_wide(table, binning, learner, start)
+        return BoostedModel.of(binning.encoding, learner, trees, start)
+
+    return [[model(table_no, no) for no in range(len(each))] for table_no, each in enumerate(starts)]
 
 
 def _grow_one_level(blocks: Blocks, growers: Mapping[ModelKey, Grower]) -> None:
@@ -87,8 +89,8 @@ def _grow_one_level(blocks: Blocks, growers: Mapping[ModelKey, Grower]) -> None:
 
 
 def _histogram_bytes(binning: Binning, learner: Learner) -> int:
-    """The most that one pass can sum for one model: two doubles per slot, for half of a level's nodes."""
-    return 16 * binning.n_slots * 2 ** max(learner.max_depth - 2, 0)
+    """A model's most for one pass: per slot, two doubles for half of a level's nodes, and the trees' masks."""
+    return binning.n_slots * (16 * 2 ** max(learner.max_depth - 2, 0) + 8 * TREES_PER_UPDATE)
 
 
 def _next_to_grow(growers: Mapping[ModelKey, Grower]) -> dict[ModelKey, Grower]:

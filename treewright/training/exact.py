@@ -94,12 +94,10 @@ class ExactSearch:
     def describe(self, splits: Sequence[Split]) -> list[tuple[str, float | None, str | None]]:
         """Each split's field, with its threshold or its category."""
         tested = [(split.field_name, self._value(split)) for split in splits]
-        indexes = [int(value) for name, value in tested if name in self.spec.categorical]
-        entries = self.encoding.entries().where(F.col("category_index").isin(indexes)).collect()
-        texts = {(entry.field_name, entry.category_index): entry.category for entry in entries}
+        indexes = {int(value) for name, value in tested if name in self.spec.categorical}
+        texts = {name: self.encoding.categories(name, indexes) for name in self.spec.categorical}
         return [
-            (name, value, None) if name in self.spec.numeric else (name, None, texts[name, value])
-            for name, value in tested
+            (name, None, texts[name].get(value)) if name in texts else (name, value, None) for name, value in tested
         ]
 
     def best_splits(
@@ -176,8 +174,8 @@ class ExactSearch:
 
     def _splits_at_edges(self, ranges: pd.DataFrame) -> pd.DataFrame:
         """The allowed splits below a range's least number or on its only category, with their passing sums."""
-        is_category = self._is_category(ranges)
-        unknown_codes = [self.encoding.sizes.get(name, 0) << self._index_shifts.get(name, 0) for name in self.spec.fields]
+        is_category, sizes = self._is_category(ranges), self.encoding.sizes
+        unknown_codes = [sizes.get(name, 0) << self._index_shifts.get(name, 0) for name in self.spec.fields]
         has_slot = self.spec.unknown_slot | (ranges.low % 2**CODE_BITS < np.take(unknown_codes, ranges.field_no))
         passing = {name: ranges[name].where(is_category, ranges[f"before_{name}"]) for name in _SUMS}
         splits = ranges.assign(**passing, gain=self._gain(ranges, passing["residual"], passing["weight"]))

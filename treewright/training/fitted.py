@@ -53,27 +53,28 @@ class BoostedModel:
         }
         return with_margin(self.encoding.transform(rows), model, "_trees").withColumns(results).drop("_trees")
 
-    def raw_inputs(self) -> tuple[InputField, ...]:
-        """The encoding as treatments of the raw columns: listed categories, and means for missing numbers."""
-        encoding, spec = self.encoding, self.encoding.spec
-        return tuple(
-            category_input(name, encoding.categories(name))
-            if name in spec.categorical
-            else InputField(name, missing_replacement=encoding.means.get(name))
-            for name in spec.fields
-        )
-
     def portable(self) -> Ensemble:
-        """The same classifier over the raw columns that its trees use, ready to publish."""
-        sources = {self.encoding.spec.encoded_name(field.name): field for field in self.raw_inputs()}
+        """The same classifier over the raw columns that its trees use, ready to publish.
+
+        Means become replacements for missing values, and tests of indexes become tests of category text. Of a
+        large vocabulary only the tested categories are listed; the others score like unknown ones anyway.
+        """
+        encoding, spec = self.encoding, self.encoding.spec
+        raw_names = {spec.encoded_name(name): name for name in spec.fields}
+        inputs = {name: InputField(name, missing_replacement=encoding.means.get(name)) for name in spec.fields}
+        texts = {}
+        for name in spec.categorical:
+            tested = {int(test.value) for test in self.ensemble.conditions() if raw_names[test.field] == name}
+            categories = encoding.categories(name, tested)
+            inputs[name] = category_input(name, tuple(categories.values()))
+            texts[name] = categories | {encoding.sizes[name]: inputs[name].invalid_replacement}
 
         def on_raw_column(condition: Condition) -> Condition:
-            source = sources[condition.field]
-            value = source.category(int(condition.value)) if source.is_text else condition.value
-            return condition._replace(field=source.name, value=value)
+            name, value = raw_names[condition.field], condition.value
+            return condition._replace(field=name, value=texts[name][value] if name in texts else value)
 
         raw = self.ensemble.map_conditions(on_raw_column)
-        return raw._replace(inputs=tuple(sources.values()), float32=self.float32).without_unused_inputs()
+        return raw._replace(inputs=tuple(inputs.values()), float32=self.float32).without_unused_inputs()
 
     def save(self, path: str) -> None:
         """Store the model in a folder. A save that stopped halfway can be repeated; a finished one cannot."""

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import numpy as np
 
-from treewright.model.ensemble import Node, Tree
-from treewright.training.binning import Binning
+from treewright.model.ensemble import Tree
+from treewright.training.binning import Binning, Candidate
 from treewright.training.block_tasks import WORD_BITS, Leaves, Request
-from treewright.training.learners import GAIN_TOLERANCE, Learner
+from treewright.training.learners import GAIN_TOLERANCE, ROUNDING_NOISE, Learner
 
 
 def best_splits(histograms: np.ndarray, binning: Binning, learner: Learner) -> tuple[np.ndarray, ...]:
     """For each node: its best candidate or -1, the sums over its passing rows, and those over all its rows."""
     running = np.cumsum(np.pad(histograms, ((0, 0), (1, 0), (0, 0))), axis=1)
     totals = running[:, binning.bounds[1]]
-    if not binning.candidates:
+    _, lows, highs = binning.candidates.T
+    if not len(lows):
         return np.full(len(totals), -1), totals, totals
-    passing = running.take(binning.highs, axis=1) - running.take(binning.lows, axis=1)
+    passing = running.take(highs, axis=1) - running.take(lows, axis=1)
     other = totals[:, None] - passing
     with np.errstate(divide="ignore", invalid="ignore"):
         after = learner.quality(passing[..., 0], passing[..., 1]) + learner.quality(other[..., 0], other[..., 1])
         gains = after - learner.quality(totals[:, :1], totals[:, 1:])
-    gains[np.abs(gains) <= 1e-12 * after] = 0.0
+    gains[np.abs(gains) <= ROUNDING_NOISE * after] = 0.0
     is_heavy_enough = np.minimum(passing[..., 1], other[..., 1]) >= learner.min_child_weight
     gains = np.where(is_heavy_enough & (gains > learner.min_gain), gains, -np.inf)
     best = gains.max(axis=1, keepdims=True)
@@ -29,6 +30,15 @@ def best_splits(histograms: np.ndarray, binning: Binning, learner: Learner) -> t
     return np.where(best[:, 0] > -np.inf, chosen, -1), passing[np.arange(len(chosen)), chosen], totals
 
 
+def _sides(candidates: np.ndarray, binning: Binning) -> np.ndarray:
+    """For each candidate, the slots that its passing and that its other cells can have."""
+    field_nos, lows, highs = candidates.T[..., None]
+    slots, bounds = np.arange(binning.n_slots), np.array(binning.bounds)
+    passes = (lows <= slots) & (slots < highs)
+    is_other_field = (slots < bounds[field_nos]) | (slots >= bounds[field_nos + 1])
+    return np.stack([passes | is_other_field, ~passes])
+
+
 def _masks(admits: np.ndarray) -> np.ndarray:
     """A table of nodes by slots, as one row of words per slot with one bit per node."""
     bits = np.zeros((admits.shape[1], -(-len(admits) // WORD_BITS) * WORD_BITS), bool)
@@ -67,13 +77,14 @@ class Grower:
         chosen, passing, totals = best_splits(histograms, self.binning, self.learner)
         splits = chosen >= 0
         self._closed.append((self._ids[~splits], self._admits[~splits], totals[~splits]))
-        self._splits.update(zip(self._ids[splits].tolist(), chosen[splits].tolist()))
+        winners = self.binning.candidates[chosen[splits]]
+        self._splits.update(zip(self._ids[splits].tolist(), map(Candidate._make, winners.tolist())))
 
         sums = np.stack([passing[splits], (totals - passing)[splits]])
         lighter = sums[..., 1].argmin(axis=0)
         order = np.concatenate([lighter, 1 - lighter]), np.tile(np.arange(len(lighter)), 2)
         self._ids = 2 * self._ids[splits][order[1]] + order[0]
-        self._admits = (self._admits[splits] & self.binning.sides(chosen[splits]))[order]
+        self._admits = (self._admits[splits] & _sides(winners, self.binning))[order]
         self._parents = histograms[splits]
         if not splits.any() or self._ids[0] >= 2**self.learner.max_depth:
             self._closed.append((self._ids, self._admits, sums[order]))
@@ -86,16 +97,16 @@ class Grower:
         self._ids = np.array([1])
         self._admits = np.ones((1, self.binning.n_slots), bool)
         self._parents: np.ndarray | None = None
-        self._splits: dict[int, int] = {}
+        self._splits: dict[int, Candidate] = {}
         self._closed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def _finish_tree(self) -> None:
         learner, tree_no = self.learner, len(self.trees)
         ids, admits, sums = map(np.concatenate, zip(*self._closed))
         scores, weight = learner.leaf_score(*sums.T, tree_no), learner.tree_weight(tree_no)
-        changes_nothing = len(ids) == 1 and abs(scores[0]) < 1e-12
+        changes_nothing = len(ids) == 1 and abs(scores[0]) < ROUNDING_NOISE
         if not (changes_nothing and self.trees):
-            self.trees.append(Tree(self._node(1, dict(zip(ids.tolist(), scores.tolist()))), weight))
+            self.trees.append(Tree(self.binning.tree(self._splits, dict(zip(ids.tolist(), scores.tolist()))), weight))
         self.is_done = changes_nothing or len(self.trees) == learner.n_trees
 
         masks = _masks(admits)
@@ -104,10 +115,3 @@ class Grower:
         self._unstored = np.hstack([self._unstored[0], masks]), np.vstack([self._unstored[1], amounts])
         self.n_unstored += 1
         self._open_root()
-
-    def _node(self, node_id: int, scores: dict[int, float]) -> Node:
-        if node_id in scores:
-            return Node(score=scores[node_id])
-        split = self.binning.candidates[self._splits[node_id]]
-        passing, other = self._node(2 * node_id, scores), self._node(2 * node_id + 1, scores)
-        return self.learner.split_node(split.condition, passing, other, split.missing_passes)

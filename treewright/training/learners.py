@@ -15,7 +15,9 @@ from treewright.model.ensemble import Condition, Node, binary_split, rule_split
 
 # Gains this close, relatively, are a tie, so that the order in which tasks finish cannot decide a split.
 GAIN_TOLERANCE = 1e-9
-MAX_DEPTH = 30
+# A relative gain or a leaf score below this is nothing but rounding.
+ROUNDING_NOISE = 1e-12
+MAX_DEPTH = 20
 
 
 @dataclass(frozen=True, kw_only=True)
