@@ -23,12 +23,14 @@ SCHEMA = "size double, shop string"
 def either_path(request, monkeypatch):
     if request.param == "joined":
         monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(vocabulary, "HOT_CATEGORIES", 3)
 
 
 @pytest.fixture
 def large_vocabulary_session(spark, monkeypatch):
     """A session that broadcasts nothing by itself and merges no partitions, with every vocabulary too large."""
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "HOT_CATEGORIES", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -68,9 +70,15 @@ def test_small_vocabularies_are_broadcast(spark, small_dir, capsys):
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
-def test_large_vocabularies_are_joined_on_salted_keys(large_vocabulary_session, small_dir, capsys):
-    plan = physical_plan(features.index_categories(large_vocabulary_session, small_dir), capsys)
-    assert "Broadcast" not in plan and "_salt" in plan
+@pytest.mark.parametrize("hot", ["7", "unseen", None])
+def test_joining_a_large_vocabulary_spreads_copies_of_a_hot_row(large_vocabulary_session, hot):
+    numbered = large_vocabulary_session.range(0, 9_000, 1, 48)
+    size, shop = F.lit(1.0).alias("size"), F.col("id").cast("string")
+    encoding = fit_encoding(numbered.select(size, shop.alias("shop")), SPEC)
+    skewed = numbered.select(size, F.when(F.col("id") % 3 == 0, hot).otherwise(shop).alias("shop"))
+    tasks = encoding.transform(skewed).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == 9_000 and tasks.shop_index.nunique() == 6_000 + (hot != "7")
+    assert tasks.task.value_counts(normalize=True).max() < 1 / 4
 
 
 def test_each_fold_is_encoded_by_the_other_folds(spark, awkward_dir, either_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from treewright.functions.values import column, present, require_columns
-from treewright.operators.vocabulary import Vocabulary, column_statistics, entry_bytes
+from treewright.operators.vocabulary import Vocabulary, broadcast_bytes, column_statistics
 from treewright.sources import files
 from treewright.workspace import checkpoint
 
@@ -86,7 +86,7 @@ class Encoding:
 
     def categories(self, name: str, needed: Collection[int] = ()) -> dict[int, str]:
         """A field's categories by index: all of a small vocabulary, and only the ``needed`` of a large one."""
-        if self.vocabulary.listed is not None:
+        if name not in self.vocabulary.large_fields:
             return dict(enumerate(self.vocabulary.listed.get((self.fit_no, name), ())))
         wanted = (F.col("field_name") == name) & F.col("category_index").isin(list(needed))
         return dict(sorted(self.entries().where(wanted).select("category_index", "category").collect()))
@@ -116,7 +116,7 @@ def fit_encoding(rows: DataFrame, spec: FeatureSpec) -> Encoding:
 def fit_fold_encodings(rows: DataFrame, spec: FeatureSpec, n_folds: int) -> list[Encoding]:
     """For each value of ``fold``, the encoding fitted on the other folds only. All come from one scan."""
     spec.check(rows)
-    by_fold = column_statistics(rows, spec.categorical, spec.numeric, [F.col("fold")])
+    by_fold = column_statistics(rows, spec.categorical, spec.numeric, ["fold"])
     other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
     statistics = (
         by_fold.withColumn("fit_no", F.explode(other_folds))
@@ -135,7 +135,7 @@ def _freeze(statistics: DataFrame, spec: FeatureSpec, n_fits: int) -> list[Encod
     statistics = checkpoint(statistics)
     per_field = statistics.groupBy("fit_no", "field_name").agg(
         F.count("*").alias("size"),
-        F.sum(entry_bytes()).alias("n_bytes"),
+        broadcast_bytes().alias("n_bytes"),
         F.try_divide(F.sum("total"), F.sum("n_rows")).alias("mean"),
     )
     summary = per_field.collect()
@@ -145,8 +145,8 @@ def _freeze(statistics: DataFrame, spec: FeatureSpec, n_fits: int) -> list[Encod
     if empty := [name for name in imputed if any(means.get((no, name)) is None for no in range(n_fits))]:
         raise ValueError(f"no present training value to take the mean of in: {', '.join(empty)}")
 
-    counts = statistics.where(F.col("field_name").isin(list(spec.categorical)))
-    vocabulary = Vocabulary.from_counts(counts, sum(row.n_bytes for row in summary))
+    field_bytes = {name: sum(row.n_bytes for row in summary if row.field_name == name) for name in spec.categorical}
+    vocabulary = Vocabulary.from_counts(statistics.where(F.col("field_name").isin(list(field_bytes))), field_bytes)
     return [
         Encoding(
             spec,

@@ -84,7 +84,7 @@ def top_per_group(rows: DataFrame, by: str, score: str, key: str, count: int = 1
 
 
 def group_percentiles(
-    rows: DataFrame, by: str, value: str, percents: Sequence[int], rank_error: float = 1e-4
+    rows: DataFrame, by: str, value: str, percents: Sequence[int], rank_error: float = 5e-4
 ) -> DataFrame:
     """Each group's ``n_rows`` and its value at every ``pct``, from sketches that are merged across tasks."""
     sketch = F.percentile_approx(column(value), [percent / 100 for percent in percents], round(1 / rank_error))

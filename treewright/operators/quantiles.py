@@ -21,7 +21,7 @@ def stack_numbers(rows: DataFrame, numbers: Mapping[str, Column], *kept: Column
 
 
 def approximate_cuts(
-    rows: DataFrame, numbers: Mapping[str, Column], n_bins: int = 32, rank_error: float = 1e-4
+    rows: DataFrame, numbers: Mapping[str, Column], n_bins: int = 32, rank_error: float = 1e-3
 ) -> DataFrame:
     """``field_name``, ``cut_no`` and ``threshold`` for the cuts between ``n_bins`` bins of about equal size.
 

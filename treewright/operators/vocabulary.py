@@ -1,7 +1,7 @@
 """Category vocabularies: numbering each column's values by frequency, and looking those numbers up.
 
-A vocabulary grows with the data, so its size is measured first. A small one is collected and broadcast.
-A large one stays a table: it is numbered in parallel and joined with salted keys.
+A vocabulary grows with the data, so each field's is measured first. A small one is collected and broadcast.
+A large one stays a table: it is numbered in parallel and joined by a shuffle that spreads the hot categories.
 """
 
 from __future__ import annotations
@@ -14,19 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treewright.functions.ranges import total_before
-from treewright.functions.values import column, present
+from treewright.functions.values import column, once, present
 from treewright.sources.tables import small_table
 from treewright.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# How many of the commonest categories are spread when a vocabulary is joined by a shuffle.
+HOT_CATEGORIES = 4_096
 _BYTES_PER_ENTRY = 64
-_SALTS = 1_024
 
 _SCHEMA = "fit_no int, field_name string, category string, n_rows bigint, category_index int"
+_KEYS = ["_fit_no", "_category"]
 
 
 def column_statistics(
-    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], by: Sequence[Column] = ()
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Everything that vocabularies and means need, from one aggregation that also runs on a stream.
 
@@ -41,59 +43,57 @@ def column_statistics(
     entries = [entry(name, column(name).cast("string"), F.lit(0.0)) for name in categorical]
     entries += [entry(name, F.lit(""), present(column(name))) for name in numeric]
     stacked = rows.select(*by, F.inline(F.array(*entries))).where(F.col("category").isNotNull())
-    keys = [name for name in stacked.columns if name != "value"]
-    return stacked.groupBy(*keys).agg(F.count("value").alias("n_rows"), F.sum("value").alias("total"))
+    groups = stacked.groupBy(*by, "field_name", "category")
+    return groups.agg(F.count("value").alias("n_rows"), F.sum("value").alias("total"))
 
 
-def entry_bytes() -> Column:
-    """Roughly the memory that a row's ``category`` takes in a broadcast table."""
-    return F.octet_length("category").cast("long") + _BYTES_PER_ENTRY
+def broadcast_bytes() -> Column:
+    """An aggregate for roughly the memory that a group's categories take in a broadcast table."""
+    return F.sum(F.octet_length("category").cast("long") + _BYTES_PER_ENTRY)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The categories of one or more fits, numbered from 0 by descending count and then by code point.
 
-    ``table`` has ``fit_no``, ``field_name``, ``category``, ``n_rows`` and ``category_index``. If it is small
-    enough to broadcast, ``listed`` holds the same categories in order, by fit and field.
+    ``table`` has ``fit_no``, ``field_name``, ``category``, ``n_rows`` and ``category_index``. For all but the
+    ``large_fields``, ``listed`` holds the same categories in order, by fit and field.
     """
 
     table: DataFrame
-    listed: Mapping[tuple[int, str], Sequence[str]] | None
+    listed: Mapping[tuple[int, str], Sequence[str]]
+    large_fields: Sequence[str]
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, n_bytes: int | None = None) -> Vocabulary:
-        """Number a stored table of counts. ``n_bytes`` is its sum of ``entry_bytes``, if that is known."""
+    def from_counts(cls, counts: DataFrame, field_bytes: Mapping[str, int] | None = None) -> Vocabulary:
+        """Number a stored table of counts. ``field_bytes`` saves measuring each field's ``broadcast_bytes``."""
         counts = counts.select("fit_no", "field_name", "category", "n_rows")
-        if n_bytes is None:
-            n_bytes = counts.agg(F.sum(entry_bytes())).collect()[0][0] or 0
-        if n_bytes > MAX_BROADCAST_BYTES:
-            return cls(checkpoint(_number_in_parallel(counts)), None)
+        if field_bytes is None:
+            field_bytes = dict(counts.groupBy("field_name").agg(broadcast_bytes()).collect())
+        large_fields = [name for name, n_bytes in field_bytes.items() if n_bytes > MAX_BROADCAST_BYTES]
+        is_large = F.col("field_name").isin(large_fields)
         listed, numbered = defaultdict(list), []
-        for row in sorted(counts.collect(), key=lambda row: (-row.n_rows, row.category)):
+        for row in sorted(counts.where(~is_large).collect(), key=lambda row: (-row.n_rows, row.category)):
             earlier = listed[row.fit_no, row.field_name]
             numbered.append((*row, len(earlier)))
             earlier.append(row.category)
-        return cls(small_table(counts.sparkSession, numbered, _SCHEMA), dict(listed))
+        table = small_table(counts.sparkSession, numbered, _SCHEMA)
+        if large_fields:
+            table = table.union(checkpoint(_number_in_parallel(counts.where(is_large))))
+        return cls(table, dict(listed), large_fields)
 
     def look_up(self, rows: DataFrame, name: str, fit_no: Column, output: str) -> DataFrame:
         """Append the index that the row's fit gives its value of one field, or null if it gives none."""
-        entries = self.table.where(F.col("field_name") == name).select(
-            F.col("fit_no").alias("_fit_no"),
-            F.col("category").alias("_category"),
-            F.col("category_index").alias(output),
-        )
-        keys = ["_fit_no", "_category"]
-        keyed = rows.withColumns({"_fit_no": fit_no, "_category": column(name).cast("string")})
-        if self.listed is not None:
-            entries = F.broadcast(entries)
-        elif not rows.isStreaming:
-            # Each entry is copied only to the salts that its rows have: one for a rare category, all for a hot one.
-            hashable = [column(other) for other, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-            keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(_SALTS)))
-            entries = keyed.select(*keys, "_salt").distinct().join(entries, keys)
-            keys = [*keys, "_salt"]
-        return keyed.join(entries, keys, "left").select(*map(column, rows.columns), column(output))
+        of_field = self.table.where(F.col("field_name") == name)
+        entries = of_field.select("fit_no", "category", "category_index").toDF(*_KEYS, "_index")
+        keyed = rows.withColumns(dict(zip(_KEYS, (fit_no, column(name).cast("string")))))
+        if name not in self.large_fields:
+            found = keyed.join(F.broadcast(entries), _KEYS, "left")
+        elif rows.isStreaming:
+            found = keyed.join(entries, _KEYS, "left")
+        else:
+            found = _join_spreading_hot_keys(keyed, entries)
+        return found.select(*map(column, rows.columns), F.col("_index").alias(output))
 
 
 def describe_statistics(statistics: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -110,6 +110,23 @@ def describe_statistics(statistics: DataFrame, numeric: Sequence[str]) -> DataFr
     return categories.drop("fit_no").unionByName(numbers, allowMissingColumns=True)
 
 
+def _join_spreading_hot_keys(keyed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Rows of the commonest categories get their index by broadcast, so the shuffle may send them anywhere.
+
+    They are spread by the partition they come from, which separates even exact copies and is the same on a retry.
+    """
+    commonest = keyed.groupBy(*_KEYS).count().orderBy(F.desc("count"), *_KEYS).limit(HOT_CATEGORIES)
+    hot = commonest.join(entries, _KEYS, "left").toDF(*_KEYS, "_hot_count", "_hot_index")
+    is_settled = F.col("_hot_count").isNotNull() | F.col("_category").isNull()
+    # Spark would turn a plain constant into a filter and drop the salt from the join's keys.
+    return (
+        keyed.join(F.broadcast(hot), _KEYS, "left")
+        .withColumn("_salt", F.when(is_settled, F.spark_partition_id()).otherwise(0))
+        .join(entries.withColumn("_salt", once(F.lit(0))), [*_KEYS, "_salt"], "left")
+        .withColumn("_index", F.coalesce("_hot_index", "_index"))
+    )
+
+
 def _number_in_parallel(counts: DataFrame) -> DataFrame:
     """Number each sorted slice by itself, and shift it by the sizes of the slices before it."""
     field, order = ["fit_no", "field_name"], [F.desc("n_rows"), F.col("category")]

@@ -11,10 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Training checkpoints its margins again and again; Spark may drop the generations it has outgrown.
+    # Lets Spark drop the checkpoints of a job once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs hundreds of short Python tasks, and loopback TCP adds a delay to each of them.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -16,7 +16,8 @@ from treewright.plans.datasets import CURRENT_MODEL, PURCHASE_FEATURES, SAMPLE_F
 from treewright.sources.documents import stored_model
 from treewright.sources.stored import AppendTable
 from treewright.sources.tables import stream_table
-from treewright.streaming.sinks import append_stream, state_on_disk, store_batches, upsert_stream
+from treewright.streaming.sinks import append_stream, store_batches, upsert_stream
+from treewright.streaming.state import first_deliveries, state_on_disk
 from treewright.training.boosting import train
 from treewright.training.fitted import BoostedModel
 from treewright.training.learners import Learner, NewtonBoosting
@@ -85,8 +86,8 @@ def stream_score_messages(spark: SparkSession, data_dir: str, output_dir: str |
         finally:
             batch.unpersist()
 
-    first_deliveries = stream_table(spark, data_dir, "request_messages").dropDuplicates(["message_id"])
-    results = score_messages(first_deliveries, stored_model(spark, data_dir, CURRENT_MODEL))
+    messages = first_deliveries(stream_table(spark, data_dir, "request_messages"), "message_id")
+    results = score_messages(messages, stored_model(spark, data_dir, CURRENT_MODEL))
     with state_on_disk(spark):
         store_batches(results, folder, "append", store)
     by_day = daily.read().groupBy("sent_day", "status")

@@ -75,7 +75,8 @@ class Binning:
             raise ValueError("only second-order boosting learns where missing values go; impute them")
         self.encoding, self.spec, self.learner = encoding, spec, learner
         # Telling unknown values from known ones takes a document that lists them all, so it needs a small vocabulary.
-        self.splits_on_unknown = spec.unknown_slot and encoding.vocabulary.listed is not None
+        listable = tuple(name for name in spec.categorical if name not in encoding.vocabulary.large_fields)
+        self.split_on_unknown = listable if spec.unknown_slot else ()
         self.thresholds = {name: sorted(set(filter(math.isfinite, thresholds[name]))) for name in spec.numeric}
         widths = {name: size + 1 for name, size in encoding.sizes.items()}
         widths |= {name: len(cuts) + 2 for name, cuts in self.thresholds.items()}
@@ -88,7 +89,8 @@ class Binning:
         found = []
         for field_no, (name, first, end) in enumerate(zip(self.spec.fields, self.bounds, self.bounds[1:])):
             if name in self.spec.categorical:
-                found += [(field_no, slot, slot + 1) for slot in range(first, end - 1 + self.splits_on_unknown)]
+                slots = range(first, end if name in self.split_on_unknown else end - 1)
+                found += [(field_no, slot, slot + 1) for slot in slots]
             else:
                 lows = (first + 1, first) if name in self.spec.unimputed else (first + 1,)
                 found += [(field_no, low, high) for high in range(first + 2, end) for low in lows]

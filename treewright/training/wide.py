@@ -92,7 +92,7 @@ def _candidates(in_open_nodes: DataFrame, binning: Binning) -> DataFrame:
         name: F.sum(F.when(slot >= F.col("low"), F.col(name))).over(up_to_high) for name in ("residual", "weight")
     }
     ranged = histograms.withColumn("low", F.explode(lows)).withColumn("high", high)
-    return ranged.where((F.col("high") < end) | (is_category & binning.splits_on_unknown)).withColumns(passing)
+    return ranged.where((F.col("high") < end) | is_among(binning.split_on_unknown)).withColumns(passing)
 
 
 def _best_splits(candidates: DataFrame, learner: Learner) -> list[Row]:
