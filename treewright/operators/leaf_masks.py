@@ -21,7 +21,7 @@ from treewright.workspace import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Trees share mask tables in groups of about this many exits, so memory grows only linearly with the model.
-EXITS_PER_GROUP = 4_096
+EXITS_PER_GROUP = 8_192
 # Rows are handled in slices of about this many mask words, which fit a processor's cache.
 WORDS_PER_SLICE = 49_152
 

@@ -20,8 +20,8 @@ from treewright.training import block_tasks
 from treewright.training.block_tasks import Block, Leaves, ModelKey, add_leaves
 from treewright.workspace import checkpoint
 
-# A task with less than this many cells times models spends longer starting than working.
-MIN_WORK_PER_TASK = 150_000
+# Starting one more task costs about as much as summing this many cells for one model.
+CELLS_PER_TASK_START = 40_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 # How many partial results, and how many bytes of them, one process should receive for a pass.
 MAX_FAN_IN = 32
@@ -51,11 +51,12 @@ class CellTable(NamedTuple):
             raise ValueError("there are no rows to train on")
         return table
 
-    def n_partitions(self, n_models: int, cores: int) -> int:
-        """As many as keep the cores usefully busy, and more where tasks would otherwise grow too large."""
-        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * n_models)
-        worthwhile = math.ceil(self.n_cells * n_models / MIN_WORK_PER_TASK)
-        return max(min(worthwhile, cores), math.ceil(n_bytes / MAX_BYTES_PER_TASK))
+    def blocks(self, table_no: int, starts: Sequence[float], n_tasks: int) -> RDD[Block]:
+        """The cells as blocks for ``n_tasks`` tasks, or for more where tasks would otherwise grow too large."""
+        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * len(starts))
+        even = self.cells.repartition(max(n_tasks, math.ceil(n_bytes / MAX_BYTES_PER_TASK)))
+        packed = even.mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
+        return packed.rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=starts))
 
 
 class Blocks:
@@ -66,13 +67,10 @@ class Blocks:
 
     def __init__(self, tables: Sequence[CellTable], starts: Sequence[Sequence[float]]) -> None:
         self._context = tables[0].cells.sparkSession.sparkContext
-        cores, fewest = self._context.defaultParallelism // len(tables), math.ceil(2 / len(tables))
-        parts = [
-            table.cells.repartition(max(fewest, table.n_partitions(len(starts[table_no]), cores)))
-            .mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
-            .rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=starts[table_no]))
-            for table_no, table in enumerate(tables)
-        ]
+        # A pass takes about work / n for n tasks plus n starts, which is least at the square root.
+        work = sum(table.n_cells * len(models) for table, models in zip(tables, starts))
+        n_tasks = min(math.ceil(math.sqrt(work / CELLS_PER_TASK_START)), self._context.defaultParallelism)
+        parts = [table.blocks(no, starts[no], n_tasks // len(tables)) for no, table in enumerate(tables)]
         self._cached: list[RDD] = []
         self._n_updates = 0
         self._move_to(self._context.union(parts))

@@ -141,7 +141,11 @@ class ExactSearch:
         return self.spec.fields.index(split.field_name), *codes
 
     def _divide(self, sum_ranges: partial, parents: pd.DataFrame, parent_shift: int, shift: int) -> pd.DataFrame:
-        """One pass: the parts of the parent ranges, each with its sums, those before it and those of its node."""
+        """One pass that divides the parent ranges. Returns one row per part.
+
+        A part has its ``field_no`` and ``node_id``, its ``low`` and ``high`` key, the ``n_ignored`` bits, its own
+        amounts, and the sums ``before_`` it in its field and over ``all_`` of its node.
+        """
         parents = parents.assign(parent=parents.low // 2**parent_shift)
         wanted = [parents.parent[parents.field_no == no].to_numpy() for no in range(len(self.spec.fields))]
         n_cells = parents.n_cells.sum() if "n_cells" in parents else self.table.n_cells * len(wanted)
