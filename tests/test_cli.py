@@ -48,7 +48,7 @@ def test_unknown_parameters_end_the_command_by_name(small_dir, tmp_path):
 
 def test_tuning_reports_its_steps_and_publishes_the_winner(spark, small_dir, tmp_path, caplog):
     table = ["--table", f"{small_dir}/labelled_samples.parquet", "--document", tmp_path / "new" / "model.pmml"]
-    search = ["--key", "sample_id", "--set", "max_depth=1", "--grid", "n_trees=1,8"]
+    search = ["--set", "max_depth=1", "--grid", "n_trees=1,8"]
     with caplog.at_level(logging.INFO, "treewright"):
         in_session(spark, "tune", *table, *SAMPLE_ROLES, *search)
     assert "rows per label" in caplog.text and "test AUC" in caplog.text

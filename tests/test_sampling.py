@@ -49,6 +49,13 @@ def test_subsets_folds_and_masks_are_even_and_independent(spark, data_dir):
     assert masks.age_masked.equals(masks.age.mask(masks.masked))
 
 
+def test_a_table_without_an_id_is_split_by_its_whole_rows(spark):
+    rows = generate_training_table(spark.range(3_000), "id").drop("id")
+    split = with_subset(rows)
+    assert_share(split.toPandas().subset == "train", 0.8)
+    assert with_subset(rows.repartition(5)).exceptAll(split).isEmpty()
+
+
 def test_another_seed_gives_another_split(spark):
     first, second = (with_subset(spark.range(5_000), "id", seed=seed).toPandas().subset for seed in (1, 2))
     assert_share(first == second, 0.8**2 + 0.2**2)

@@ -73,7 +73,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     candidates = grid(_learner(options), **(dict(options.grid) or DEFAULT_CHOICES))
-    arguments = _spec(options), options.key, options.document, candidates, options.folds, options.seed
+    arguments = _spec(options), options.document, options.key, candidates, options.folds, options.seed
     return tune_and_publish(_read_input(spark, options), *arguments).predictions
 
 
@@ -125,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     tune = add("tune", _tune, "cross-validate a grid, publish the winner, and test it on held-out rows")
     _add_training_options(tune, "gradient")
-    tune.add_argument("--key", required=True, help="the id column that decides subsets and folds")
+    tune.add_argument("--key", help="the id column that decides subsets and folds; by default the whole row")
     tune.add_argument("--grid", nargs="+", default=[], type=_choices, metavar="NAME=A,B", help="settings to vary")
     tune.add_argument("--folds", type=int, default=3)
     tune.add_argument("--seed", type=int, default=42)

@@ -1,8 +1,11 @@
-"""Repeatable random divisions of a table. Rows that share a key always land together."""
+"""Repeatable random divisions of a table. Rows that share a key always land together.
+
+For a table without an id, the whole row serves as the key.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treewright.functions import draws
@@ -13,11 +16,17 @@ TRAIN = "train"
 TEST = "test"
 
 
-def with_subset(rows: DataFrame, key: str, train_share: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+def _key_of(rows: DataFrame, key: str | None) -> Column:
+    return F.struct(*map(column, rows.columns)) if key is None else column(key)
+
+
+def with_subset(
+    rows: DataFrame, key: str | None = None, train_share: float = 0.8, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Append ``subset``: ``train`` with the given chance and otherwise ``test``. It is not stratified."""
     if not 0 <= train_share <= 1:
         raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
-    is_train = draws.uniform(column(key), "subset", seed) < train_share
+    is_train = draws.uniform(_key_of(rows, key), "subset", seed) < train_share
     return rows.withColumn("subset", F.when(is_train, TRAIN).otherwise(TEST))
 
 
@@ -31,14 +40,16 @@ def heldout_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("subset") == TEST)
 
 
-def with_fold(rows: DataFrame, key: str, n_folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_fold(rows: DataFrame, key: str | None = None, n_folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Append ``fold``, from 0 to ``n_folds - 1`` with equal chance and independently of ``subset``."""
     if n_folds < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {n_folds}")
-    return rows.withColumn("fold", draws.integer(column(key), "fold", n_folds, seed))
+    return rows.withColumn("fold", draws.integer(_key_of(rows, key), "fold", n_folds, seed))
 
 
-def mask_column(rows: DataFrame, name: str, key: str, rate: float = 0.02, seed: int = DEFAULT_SEED) -> DataFrame:
+def mask_column(
+    rows: DataFrame, name: str, key: str | None = None, rate: float = 0.02, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Append ``masked``, true with chance ``rate``, and ``<name>_masked``, which is null where it is."""
-    masked = draws.uniform(column(key), f"mask:{name}", seed) < rate
+    masked = draws.uniform(_key_of(rows, key), f"mask:{name}", seed) < rate
     return rows.withColumns({"masked": masked, f"{name}_masked": F.when(~masked, column(name))})

@@ -87,7 +87,7 @@ def tune_and_publish_gbt(
 ) -> DataFrame:
     """Tune on the train transactions and publish the winner. Returns its predictions, settings and test area."""
     rows, document = read_table(spark, data_dir, "transactions"), _document_path(spark, output_dir)
-    result = tune_and_publish(rows, PURCHASE_FEATURES, "txn_id", document, candidates, N_FOLDS)
+    result = tune_and_publish(rows, PURCHASE_FEATURES, document, "txn_id", candidates, N_FOLDS)
     return result.predictions.select(
         "txn_id",
         "label",

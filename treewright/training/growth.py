@@ -50,7 +50,8 @@ class Grower:
     """One model in training: its finished trees, and the open nodes of the tree that is growing.
 
     The root is node 1, and node n's passing and other rows go to nodes 2n and 2n + 1. Only the lighter of two
-    siblings is summed; the other's histogram is the parent's minus that.
+    siblings is summed; the other's histogram is the parent's minus that. A node *admits* the slots that its cells
+    can have, which is all that a task needs to know about it.
     """
 
     def __init__(self, binning: Binning, learner: Learner) -> None:
@@ -80,14 +81,15 @@ class Grower:
         winners = self.binning.candidates[chosen[splits]]
         self._splits.update(zip(self._ids[splits].tolist(), map(Candidate._make, winners.tolist())))
 
+        # The children become the open nodes: first every split's lighter side, then every heavier one.
         sums = np.stack([passing[splits], (totals - passing)[splits]])
         lighter = sums[..., 1].argmin(axis=0)
-        order = np.concatenate([lighter, 1 - lighter]), np.tile(np.arange(len(lighter)), 2)
-        self._ids = 2 * self._ids[splits][order[1]] + order[0]
-        self._admits = (self._admits[splits] & _sides(winners, self.binning))[order]
+        side, parent = np.concatenate([lighter, 1 - lighter]), np.tile(np.arange(len(lighter)), 2)
+        self._ids = 2 * self._ids[splits][parent] + side
+        self._admits = (self._admits[splits] & _sides(winners, self.binning))[side, parent]
         self._parents = histograms[splits]
         if not splits.any() or self._ids[0] >= 2**self.learner.max_depth:
-            self._closed.append((self._ids, self._admits, sums[order]))
+            self._closed.append((self._ids, self._admits, sums[side, parent]))
             self._finish_tree()
 
     def _no_leaves(self) -> Leaves:

@@ -58,14 +58,14 @@ def train_and_publish(rows: DataFrame, spec: FeatureSpec, learner: Learner, path
 def tune_and_publish(
     rows: DataFrame,
     spec: FeatureSpec,
-    key: str,
     path: str,
+    key: str | None = None,
     candidates: Sequence[Learner] = DEFAULT_GRID,
     n_folds: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> TuningResult:
     """Split by ``key``, cross-validate on the train rows, refit and publish the winner, and test it."""
-    require_columns(rows, [key, spec.label], "tuning")
+    require_columns(rows, filter(None, [key, spec.label]), "tuning")
     spec.check(rows)
     files.require_unused(rows.sparkSession, path)
     cleaned = with_subset(keep_binary_labels(rows, spec.label), key, seed=seed)
@@ -77,8 +77,9 @@ def tune_and_publish(
     model = train_and_publish(train_rows(cleaned), spec, best.learner, path)
 
     predictions = model.transform(cleaned)
-    shown = heldout_rows(predictions).select(column(key), column(spec.label), "probability", "prediction")
-    for row in shown.orderBy(column(key)).take(PREVIEW_ROWS):
+    identity = [column(name) for name in ([key] if key else spec.fields)]
+    shown = heldout_rows(predictions).select(*identity, column(spec.label), "probability", "prediction")
+    for row in shown.orderBy(*identity).take(PREVIEW_ROWS):
         log.info("test prediction: %s", row.asDict())
     test_auc = heldout_auc(predictions, spec.label)
     log.info("test AUC: %s", test_auc)
