@@ -13,7 +13,8 @@ from treewright import Encoding, FeatureSpec, fit_encoding
 from treewright.operators import vectors, vocabulary
 from treewright.plans import datasets, features, features_sql, preparation, preparation_sql
 from treewright.plans.datasets import PURCHASE_FEATURES
-from treewright.sources.tables import small_table
+from treewright.sources.tables import small_table, stream_table
+from treewright.streaming.sinks import append_stream
 
 SPEC = FeatureSpec(("size", "shop"), ("shop",))
 SCHEMA = "size double, shop string"
@@ -81,6 +82,12 @@ def test_joining_a_large_vocabulary_spreads_copies_of_a_hot_row(large_vocabulary
     assert tasks.task.value_counts(normalize=True).max() < 1 / 4
 
 
+def test_a_stream_is_encoded_like_a_table(spark, awkward_dir, tmp_path, either_path):
+    encoding = fit_encoding(datasets.labelled_samples(spark, awkward_dir), datasets.SAMPLE_FEATURES)
+    streamed = append_stream(encoding.transform(stream_table(spark, awkward_dir, "probe_samples")), str(tmp_path))
+    assert_same_table(streamed, encoding.transform(datasets.probes(spark, awkward_dir)).toArrow())
+
+
 def test_each_fold_is_encoded_by_the_other_folds(spark, awkward_dir, either_path):
     raw = datasets.labelled_purchases(spark, awkward_dir).toPandas()
     rows = features.fold_features(spark, awkward_dir).toPandas().merge(raw.drop_duplicates("txn_id"))

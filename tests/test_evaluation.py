@@ -70,6 +70,11 @@ def test_binned_area_is_within_the_error_that_it_states(scored, name):
     assert abs(found.auc - pairwise_auc(LABELS, SCORES[name])) <= found.max_error
 
 
+def test_true_ties_add_nothing_to_the_stated_error(scored):
+    few_values = scored.where("name = 'spread'").withColumn("score", F.signum("score"))
+    assert binned_roc_auc(few_values, "score").first()[2:] == (roc_auc(few_values, "score").first().auc, 0)
+
+
 def test_approximate_area_of_a_document_is_close(spark, data_dir):
     exact = evaluation.roc_auc_exact(spark, data_dir).first()
     approximate = evaluation.roc_auc_approximate(spark, data_dir).first()

@@ -20,8 +20,8 @@ def _count_classes(rows: DataFrame, label: str, keys: Sequence[Column], *more: C
     )
 
 
-def _total(amount: Column | str, name: str) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0)).alias(name)
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
 
 def _pairs(positives: Column | str = "n_positive", negatives: Column | str = "n_negative") -> Column:
@@ -57,7 +57,7 @@ def roc_auc(
             "_right": is_scored * _pairs() / 2,
         }
     )
-    totals = [_total(name, name) for name in ("n_positive", "n_negative", "n_unscored", *extra, "_right")]
+    totals = [_total(name) for name in ("n_positive", "n_negative", "n_unscored", *extra, "_right")]
     for per_octave in (FINE, COARSE, None):
         keys = [*groups, F.col("_range")] if per_octave else groups
         if per_octave:
@@ -71,25 +71,28 @@ def roc_auc(
 def binned_roc_auc(rows: DataFrame, score: str, label: str = "label", n_bins: int = 1_000) -> DataFrame:
     """The ROC area ``auc`` of a curve of about ``n_bins`` points, from one pass that shuffles only counts.
 
-    Bins hold about equal numbers of rows, and pairs within a bin count half. The exact area is no further
-    away than ``max_error``. Rows with a missing score are left out of ``n_positive`` and ``n_negative``.
+    Bins hold about equal numbers of rows, and pairs within a bin count half. That is wrong only in bins with
+    several scores, which bounds the distance from the exact area by ``max_error``. Rows with a missing score are
+    left out of ``n_positive`` and ``n_negative``.
     """
-    ranged = rows.withColumn("_range", range_of(present(column(score)), _APPROXIMATE_RANGES))
-    counts = _count_classes(ranged.where(F.col("_range").isNotNull()), label, [F.col("_range")])
+    value = present(column(score))
+    extent = F.min(value).alias("_low"), F.max(value).alias("_high")
+    ranges = [range_of(value, _APPROXIMATE_RANGES).alias("_range")]
+    counts = _count_classes(rows.where(value.isNotNull()), label, ranges, *extent)
+    classes = _total("n_positive"), _total("n_negative")
     size = F.col("n_positive") + F.col("n_negative")
     middle = total_before(size, Window.orderBy("_range")) + size / 2
     bins = (
         counts.withColumn("_bin", F.floor(n_bins * middle / F.sum(size).over(Window.partitionBy())))
         .groupBy("_bin")
-        .agg(_total("n_positive", "n_positive"), _total("n_negative", "n_negative"))
+        .agg(*classes, (F.min("_low") < F.max("_high")).cast("int").alias("_is_mixed"))
         .withColumn("_beaten", total_before("n_negative", Window.orderBy("_bin")))
     )
-    undecided, all_pairs = F.sum(_pairs()) / 2, _pairs(F.sum("n_positive"), F.sum("n_negative"))
+    halves, all_pairs = _pairs() / 2, _pairs(F.sum("n_positive"), F.sum("n_negative"))
     return bins.agg(
-        _total("n_positive", "n_positive"),
-        _total("n_negative", "n_negative"),
-        F.try_divide(F.sum(_pairs(negatives="_beaten")) + undecided, all_pairs).alias("auc"),
-        F.try_divide(undecided, all_pairs).alias("max_error"),
+        *classes,
+        F.try_divide(F.sum(_pairs(negatives="_beaten") + halves), all_pairs).alias("auc"),
+        F.try_divide(F.sum(halves * F.col("_is_mixed")), all_pairs).alias("max_error"),
     )
 
 
@@ -103,11 +106,7 @@ def roc_points(rows: DataFrame, probability: str, label: str = "label", n_steps:
     highest_passed = F.when(value > nearest / n_steps, nearest).otherwise(nearest - 1)
     counts = _count_classes(rows.where(value.isNotNull()), label, [highest_passed.alias("threshold_no")])
     every_step = rows.sparkSession.range(0, n_steps + 1, 1, 1).select(F.col("id").cast("int"), F.lit(0), F.lit(0))
-    steps = (
-        counts.union(every_step)
-        .groupBy("threshold_no")
-        .agg(_total("n_positive", "n_positive"), _total("n_negative", "n_negative"))
-    )
+    steps = counts.union(every_step).groupBy("threshold_no").agg(_total("n_positive"), _total("n_negative"))
     from_the_top, everything = Window.orderBy(F.desc("threshold_no")), Window.partitionBy()
     true_positives, false_positives = (F.sum(name).over(from_the_top) for name in ("n_positive", "n_negative"))
     return steps.select(

@@ -96,8 +96,10 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 class LeafMasks:
-    """An ensemble's mask tables. Each tree takes a whole number of words, and ``operands`` are the inputs.
+    """An ensemble's mask tables.
 
+    ``operands`` lists the tested inputs, each with whether it is narrowed to float32. Each tree takes a whole
+    number of words: ``word_bounds`` holds every tree's first word, and last the number of words.
     A *place* is a word and the position of its set bit, or one past the last position if it has none.
     """
 
@@ -127,7 +129,7 @@ class LeafMasks:
 
     def by_place(self, values: np.ndarray) -> np.ndarray:
         """One value per exit, rearranged for lookup by place. A word without a set bit yields zero."""
-        table = np.zeros((self.word_bounds[-1] * (self._bits + 1), *values.shape[1:]), values.dtype)
+        table = np.zeros(self.word_bounds[-1] * (self._bits + 1), values.dtype)
         table[self._exit_bits + self._exit_bits // self._bits] = values
         return table
 
@@ -186,9 +188,11 @@ class LeafMasks:
         for start, (child, has_null_exit, first, later, end) in gates:
             enters = answers[child.condition]
             enters[-1] = child.is_default
+            # A row that enters the child leaves by one of its exits, and by none that come after them.
             allowed[start + first : start + later] &= enters
             allowed[start + later : start + end] &= ~enters
             if has_null_exit:
+                # Only a missing value takes the null exit, and it goes no further.
                 allowed[start + first - 1, :-1] = False
                 allowed[start + later : start + end, -1] = False
         return samples[1:], self._pack(allowed)

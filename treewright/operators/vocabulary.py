@@ -87,12 +87,10 @@ class Vocabulary:
         of_field = self.table.where(F.col("field_name") == name)
         entries = of_field.select("fit_no", "category", "category_index").toDF(*_KEYS, "_index")
         keyed = rows.withColumns(dict(zip(_KEYS, (fit_no, column(name).cast("string")))))
-        if name not in self.large_fields:
-            found = keyed.join(F.broadcast(entries), _KEYS, "left")
-        elif rows.isStreaming:
-            found = keyed.join(entries, _KEYS, "left")
-        else:
+        if name in self.large_fields:
             found = _join_spreading_hot_keys(keyed, entries)
+        else:
+            found = keyed.join(F.broadcast(entries), _KEYS, "left")
         return found.select(*map(column, rows.columns), F.col("_index").alias(output))
 
 
@@ -114,10 +112,15 @@ def _join_spreading_hot_keys(keyed: DataFrame, entries: DataFrame) -> DataFrame:
     """Rows of the commonest categories get their index by broadcast, so the shuffle may send them anywhere.
 
     They are spread by the partition they come from, which separates even exact copies and is the same on a retry.
+    A stream cannot be counted beforehand, so for it the commonest categories of training stand in.
     """
-    commonest = keyed.groupBy(*_KEYS).count().orderBy(F.desc("count"), *_KEYS).limit(HOT_CATEGORIES)
-    hot = commonest.join(entries, _KEYS, "left").toDF(*_KEYS, "_hot_count", "_hot_index")
-    is_settled = F.col("_hot_count").isNotNull() | F.col("_category").isNull()
+    if keyed.isStreaming:
+        commonest = entries.where(F.col("_index") < HOT_CATEGORIES)
+    else:
+        counts = keyed.groupBy(*_KEYS).count()
+        commonest = counts.orderBy(F.desc("count"), *_KEYS).limit(HOT_CATEGORIES).join(entries, _KEYS, "left")
+    hot = commonest.select(*_KEYS, F.col("_index").alias("_hot_index"), F.lit(True).alias("_is_hot"))
+    is_settled = F.col("_is_hot") | F.col("_category").isNull()
     # Spark would turn a plain constant into a filter and drop the salt from the join's keys.
     return (
         keyed.join(F.broadcast(hot), _KEYS, "left")
