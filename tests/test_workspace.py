@@ -1,10 +1,16 @@
-"""Where jobs put their checkpoints."""
+"""Where jobs put their checkpoints, and what their tasks need installed."""
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import cloudpickle
 
+from treewright.model.pmml_reader import parse_document
+from treewright.operators.leaf_masks import LeafMasks
+from treewright.training import block_tasks, range_tasks
 from treewright.workspace import CHECKPOINT_SETTING, checkpoint, fresh_folder, shared_folder
 
 
@@ -24,6 +30,12 @@ def test_checkpoints_and_outputs_go_to_the_folder_that_the_session_names(spark):
     assert Path(fresh_folder(spark, "scores")).parent == folder
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    code = [parse_document, LeafMasks, block_tasks.pack, block_tasks.sum_histograms, range_tasks.sum_ranges]
+    without_package = "import pickle, sys; sys.modules['treewright'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", without_package], input=cloudpickle.dumps(code), check=True, timeout=60)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_a_folder("yarn"))
