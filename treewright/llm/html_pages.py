@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import xxhash
@@ -33,7 +34,12 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|\S++)""", re.IGNORECASE)
+# Eight digits are beyond any code point already, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_NAMES = re.compile(r"""\s(class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|\S++)""")
+# A name, without the number by which a site tells one post or comment from another.
+_NAME = re.compile(r"([a-z][\w-]*?)(?:[-_][0-9]{2,}+)?(?![\w-])")
+_UNSEEN = re.compile(r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*+:\s*+none""")
 # The words by which sites name their furniture in a class, id or role, unless a name only says that it has some.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent"
@@ -44,12 +50,17 @@ _FURNITURE_NAME = re.compile(
 
 @dataclass(eq=False)
 class Element:
-    """A block element. Its ``token`` is a hash of its path from the root: the tag and first name at each level."""
+    """A block element. Its ``token`` is a hash of its path from the root.
+
+    Each step of the path has the tag and its first two names. Containers that are alike in these are
+    ``is_repeated``, and their order tells their roles apart.
+    """
 
     tag: str
     token: int
     parent: Element | None = None
     is_furniture: bool = False
+    is_repeated: bool = False
 
 
 @dataclass(eq=False)
@@ -67,12 +78,13 @@ def parse_page(markup: str | None) -> tuple[list[Element], list[Block]]:
     root = Element("", 0)
     elements, stack, blocks = [root], [root], []
     pending: list[str] = []
+    siblings: dict[tuple[Element, str], list[Element]] = defaultdict(list)
     n_link_chars, in_link = 0, False
     parts = _MARKUP.split(markup or "")
     # One more break at the end closes the last block.
     for text, _, closes, tag, attributes in zip(*[iter([*parts, None, "", "br", ""])] * 5):
         if text:
-            pending.append(html.unescape(text))
+            pending.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
             n_link_chars += in_link * len(text)
         tag = tag and tag.lower()
         if tag == "a":
@@ -84,21 +96,26 @@ def parse_page(markup: str | None) -> tuple[list[Element], list[Block]]:
             if closes:
                 del stack[next((no for no in range(len(stack) - 1, 0, -1) if stack[no].tag == tag), len(stack)) :]
             elif tag in BLOCK_TAGS and len(stack) < MAX_DEPTH:
-                elements.append(_open(tag, attributes, stack))
+                elements.append(_open(tag, attributes.lower(), stack, siblings))
     for element in elements[1:]:
         element.is_furniture |= element.parent.is_furniture
     return elements, blocks
 
 
-def _open(tag: str, attributes: str, stack: list[Element]) -> Element:
+def _open(tag: str, attributes: str, stack: list[Element], siblings: dict) -> Element:
     while tag in ENDED_BY.get(stack[-1].tag, ()):
         stack.pop()
-    names = " ".join(_NAMES.findall(attributes)).lower() if attributes else ""
-    first_name = re.search(r"[a-z][a-z_-]*|\Z", names)[0] if names else ""
-    is_furniture = tag in FURNITURE_TAGS or bool(names and _FURNITURE_NAME.search(names))
+    step, is_furniture = f"<{tag}", tag in FURNITURE_TAGS
     if tag == "header":
-        is_furniture = all(above.tag != "article" for above in stack)
-    stack.append(Element(tag, _token(f"<{tag} {first_name}", stack[-1]), stack[-1], is_furniture))
+        is_furniture = all(above.tag not in ("main", "article") for above in stack)
+    if attributes:
+        names = " ".join(value for _, value in sorted(_NAMES.findall(attributes)))
+        step = " ".join([step, *_NAME.findall(names)[:2]])
+        is_furniture |= bool(_FURNITURE_NAME.search(names) or _UNSEEN.search(attributes))
+    alike = siblings[stack[-1], step] if tag in CONTAINER_TAGS else []
+    alike.append(Element(tag, _token(f"{step} {len(alike)}", stack[-1]), stack[-1], is_furniture))
+    alike[0].is_repeated = alike[-1].is_repeated = len(alike) > 1
+    stack.append(alike[-1])
     if tag in ("main", "article"):
         # What wraps the main content is layout, whatever it is called. Some sites wrap whole pages in a form.
         for above in stack:

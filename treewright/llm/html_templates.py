@@ -10,6 +10,7 @@ the host. Elements that call themselves menus, adverts or comments are never par
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
@@ -94,12 +95,12 @@ def extract_articles(pages: DataFrame, evidence: TemplateEvidence = TemplateEvid
     return extracted.withColumn("n_chars", F.length("text").cast("bigint")).drop(name)
 
 
-def _slots(elements: Sequence[Element], counts: Mapping[int, int]) -> dict[Element, Element]:
+def _slots(elements: Sequence[Element]) -> dict[Element, Element]:
     """For each element, the one whose slot it fills. Paragraphs, repeated parts and parts of an article have none."""
     slots, parents = {elements[0]: elements[0]}, {element.parent for element in elements}
     for element in elements[1:]:
         outer = slots[element.parent]
-        is_repeated_part = counts[element.token] > 1 and (element.tag == "section" or element not in parents)
+        is_repeated_part = element.is_repeated and (element.tag == "section" or element not in parents)
         is_part = element.tag in FLOW_TAGS or is_repeated_part or outer.tag == "article" != element.tag
         slots[element] = outer if is_part else element
     return slots
@@ -118,7 +119,7 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tokens(elements: Sequence[Element], texts: Sequence[Block]) -> Iterable[tuple]:
     counts = Counter(each.token for each in (*elements, *texts))
-    slots, found, prose = _slots(elements, counts), {}, Counter()
+    slots, found, prose = _slots(elements), {}, Counter()
     in_slot: dict[Element, list[Block]] = {}
     for block in texts:
         if not block.element.is_furniture:
@@ -169,21 +170,23 @@ def _extract(markups: pa.Array, templates: pa.Array) -> pa.Array:
 
 def _article(markup: str | None, slot_prose: Mapping[int, float], fixed: Set[int]) -> str:
     elements, texts = parse_page(markup)
-    slots = _slots(elements, Counter(element.token for element in elements))
+    slots, own_prose = _slots(elements), Counter()
     texts = [block for block in texts if not block.element.is_furniture]
     if any(element.token in slot_prose for element in elements):
         texts = [block for block in texts if block.token not in fixed]
-    # A slot that the template does not know is weighed by this page alone.
-    own_prose = Counter()
     for block in texts:
         own_prose[slots[block.element]] += block.n_prose_chars
-    weights = {slot: slot_prose.get(slot.token, own_prose[slot]) for slot in slots.values() if not slot.is_furniture}
-    main = max(weights, key=weights.get)
-    if not weights[main]:
-        return ""
-    inside = {main}
+
+    def weight(slot: Element) -> float:
+        """The slot's usual prose, tempered by what it holds here. An unknown slot is weighed by this page alone."""
+        return slot_prose.get(slot.token, own_prose[slot]) * math.sqrt(own_prose[slot] + 1)
+
+    main = max((slot for slot in slots.values() if not slot.is_furniture), key=weight)
+    inside = {main} if weight(main) else set()
     for element in elements:
         is_headline = element.tag == "h1" and element.parent is main.parent and main.tag != "article"
-        if is_headline or element.parent in inside and (main.parent or slots[element] is main):
+        holds_only_links = element.tag == "div" and own_prose.get(element) == 0
+        is_apart = slots[element] is element and (holds_only_links or not main.parent)
+        if is_headline or element.parent in inside and not is_apart:
             inside.add(element)
     return "\n".join(block.text for block in texts if block.element in inside)
