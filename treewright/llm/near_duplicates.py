@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treewright.llm.batches import by_block
-from treewright.llm.columns import fingerprint, row_key
+from treewright.llm.columns import row_key, unused_name
 from treewright.llm.components import connected_components
 from treewright.llm.linking import chunks_for, link_members
 from treewright.llm.lookup import Lookup
@@ -27,6 +27,17 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     threshold is a link. A null text, or one without words, has an empty set and no links. Every row is linked by
     its own text, so repeated rows get equal results; a null ``doc_id`` is kept only in a group that has no other.
     """
+    return _groups(docs, minhash).join(docs, row_key("text"))
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The documents that ``find_near_duplicates`` keeps, with their own columns. A repeated row stays once."""
+    name, key_name = unused_name(), unused_name()
+    kept = _groups(docs, minhash).join(docs, row_key("text"), into=name).where(F.col(name).kept)
+    return kept.withColumn(key_name, row_key("text")).dropDuplicates([key_name]).drop(name, key_name)
+
+
+def _groups(docs: DataFrame, minhash: MinHash) -> Lookup:
     sketch = by_block(minhash.sketch, SKETCH_TYPE)("text").alias("sketch")
     sketches = docs.select(row_key("text").alias("row"), F.octet_length("text").alias("n_bytes"), sketch)
     sketches = checkpoint(sketches.select("row", "n_bytes", "sketch.*"))
@@ -54,14 +65,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("row.doc_id")).alias("kept"),
     )
-    return Lookup(results.distinct()).join(docs, row_key("text"))
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The documents that ``find_near_duplicates`` keeps, with their own columns. A repeated row stays once."""
-    packed = docs.select("doc_id", "text", F.struct(*(docs[no] for no in range(len(docs.columns)))).alias("whole"))
-    kept = find_near_duplicates(packed, minhash).where("kept")
-    return kept.withColumn("content", fingerprint("text")).dropDuplicates(["doc_id", "content"]).select("whole.*")
+    return Lookup(results.distinct())
 
 
 def _band_members(sets: DataFrame) -> DataFrame:
