@@ -89,7 +89,7 @@ class MinHash:
         )
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The similarity of pairs of signatures, less the agreement that b bits have by chance (Li and König, 2010)."""
+        """The similarity of pairs of signatures, less what b bits agree by chance (Li and König, 2010)."""
         n_differing = np.bitwise_count(np.bitwise_or.reduce(left ^ right, axis=1)).sum(axis=1)
         return 1 - n_differing / self.n_minima / (1 - 2.0**-self.bits)
 

@@ -68,8 +68,8 @@ def _plan(docs: DataFrame, weights: Mapping[str | None, float], budget: float, m
     if min([budget, *weights.values()]) < 0 or max_repeats < 1:
         raise ValueError("weights and budget must not be negative, and max_repeats must be at least 1")
     spark = docs.sparkSession
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-    sized = checkpoint(docs.select(_key().alias("key"), "source", fingerprint("text").alias("text"), size.alias("size")))
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
+    sized = checkpoint(docs.select(_key().alias("key"), "source", fingerprint("text").alias("text"), size))
     rows = checkpoint(_with_patterns(sized))
     cells = checkpoint(rows.groupBy("pattern", "source").agg(*_totals(), F.count("*").alias("n_documents")))
 
