@@ -1,5 +1,6 @@
 """Writing, reading and checking model documents. The damaged and hostile documents are made up for the tests."""
 
+import re
 from xml.etree import ElementTree
 
 import pytest
@@ -76,9 +77,18 @@ def test_no_missing_element_or_attribute_raises_anything_but_a_refusal():
                 assert refusal.status == "unsupported"
 
 
-def test_a_category_that_xml_cannot_carry_is_reported():
-    with pytest.raises(ValueError, match="bell"):
-        render_document(MODEL._replace(inputs=(category_input("shop", ("a", "bell\x07")), InputField("x"))))
+def test_categories_that_xml_cannot_carry_come_back_unchanged():
+    categories = ("a", "bell\x07", "100%\x00 <é>", "x-escaped:bell%07", "\uffff")
+    model = MODEL._replace(inputs=(category_input("shop", categories), InputField("x")))
+    assert parse_document(render_document(model)).inputs == model.inputs
+
+
+@pytest.mark.parametrize("setting", ['missingValueReplacement="7"', 'invalidValueTreatment="asMissing"'])
+def test_treatment_in_an_inner_mining_schema_is_refused(setting):
+    before, field, after = TEXT.rpartition('<MiningField name="x"')
+    with pytest.raises(DocumentError, match=setting.partition("=")[0]) as refusal:
+        parse_document(f"{before}{field} {setting}{after}")
+    assert refusal.value.status == "unsupported"
 
 
 def test_publishing_creates_folders_and_replaces_nothing(spark, tmp_path):
@@ -106,6 +116,16 @@ def test_one_bad_document_never_stops_the_check(spark):
     ]
 
 
+def test_unusual_but_well_formed_text_never_stops_the_check(spark):
+    prefixed = re.sub("<(/?)([A-Z])", r"<\1p:\2", TEXT).replace("xmlns=", "xmlns:p=")
+    commented = TEXT.replace("<Header>", "<Header><!-- <Node> --><Extension><TreeModel><Node/></TreeModel></Extension>")
+    crowded = "<Header " + " ".join(f'a{no}=">"' for no in range(11_000))
+    usable = ["\ufeff" + TEXT, TEXT.replace('version="1.0"', 'version="1.7"'), prefixed, commented]
+    texts = [*usable, TEXT.replace("<Header", crowded), TEXT.replace("<Header>", f"<Header><{'n' * 2_000}/>")]
+    verdicts = check_documents(small_table(spark, enumerate(texts), "no int, pmml string"), []).drop("no").collect()
+    assert verdicts == [("ok", 2, 4, ["shop", "x"], ["shop", "x"])] * 4 + [("unsupported", None, None, None, None)] * 2
+
+
 def test_stored_documents_are_judged_and_counted(spark, small_dir):
     texts = {row["model_name"]: row["pmml"] for row in read_arrow(small_dir, "model_documents").to_pylist()}
     verdicts = {row.model_name: row for row in scoring.validate_documents(spark, small_dir).collect()}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -18,6 +19,10 @@ ship_with_tasks(__name__)
 
 MAX_NESTING = 100
 
+# Text with characters that XML cannot carry is written percent-encoded after a prefix, and its element lists it.
+ESCAPED_ATTRIBUTES = "x-escaped"
+ESCAPE_PREFIX = "x-escaped:"
+
 # The tests allowed in each kind of tree, by the tree's strategy for missing values.
 _OPERATORS = {
     "nullPrediction": ("equal", "lessOrEqual"),
@@ -48,6 +53,8 @@ def parse_document(text: str) -> Ensemble:
         raise DocumentError("malformed", str(error)) from None
     for element in root.iter():
         element.tag = _local_name(element.tag)
+        for name in element.get(ESCAPED_ATTRIBUTES, "").split():
+            element.set(name, unquote(element.get(name, "").removeprefix(ESCAPE_PREFIX)))
     _require(root.tag == "PMML", f"root element {root.tag}")
     for construct in ("Targets", "Interval", "VariableWeight"):
         _require(next(root.iter(construct), None) is None, construct)
@@ -56,6 +63,8 @@ def parse_document(text: str) -> Ensemble:
     _, stages = _segments(chain, ["modelChain"])
     _require(len(stages) == 2, f"a chain of {len(stages)} models")
     forest, link = _only(stages[0], "MiningModel"), _only(stages[1], "RegressionModel")
+    for use in (*forest.iter("MiningField"), *link.iter("MiningField")):
+        _require_no_treatment(use)
     target, inputs = _inputs(root, chain)
     operands = {field.name: (field, field.data_type == "float") for field in inputs}
     for scope in (root, chain, forest):
@@ -144,6 +153,15 @@ def _input(declaration: Element, use: Element) -> InputField:
     return InputField(use.get("name"), data_type, listed, if_missing, treatment, if_invalid)
 
 
+def _require_no_treatment(use: Element) -> None:
+    """Inputs are treated once, by the top mining schema. An inner one may only name them."""
+    for name in ("missingValueReplacement", "invalidValueReplacement"):
+        _require(name not in use.attrib, f"{name} in an inner MiningSchema")
+    _require(use.get("missingValueTreatment") != "returnInvalid", "missingValueTreatment in an inner MiningSchema")
+    for name in ("invalidValueTreatment", "outliers"):
+        _setting(use, name, ["asIs"], "asIs")
+
+
 def _with_derived(operands: _Operands, scope: Element) -> _Operands:
     """Add the scope's derived fields, which may only restate a number as a float or a double."""
     known = dict(operands)

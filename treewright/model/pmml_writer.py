@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from itertools import count
+from urllib.parse import quote
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element, SubElement
 
 import numpy as np
 
 from treewright.model.ensemble import Condition, Ensemble, InputField, Node
+from treewright.model.pmml_reader import ESCAPE_PREFIX, ESCAPED_ATTRIBUTES
 
 # The namespace of the PMML 4.4 standard, and this library's own for the cells of the class table.
 _NAMESPACES = {"xmlns": "http://www.dmg.org/PMML-4_4", "xmlns:data": "urn:treewright:inline-table"}
@@ -40,12 +42,17 @@ def render_document(model: Ensemble) -> str:
     _add_forest(_add_segment(stages), model, precision)
     _add_link(_add_segment(stages), model, precision)
 
+    _escape_unwritable(root)
     ElementTree.indent(root, space=" ")
-    text = ElementTree.tostring(root, encoding="unicode")
-    if found := _UNWRITABLE.search(text):
-        context = text[text.rindex("<", 0, found.start()) : found.end()]
-        raise ValueError(f"XML cannot carry the last character of {context!r}")
-    return f'<?xml version="1.0" encoding="UTF-8"?>\n{text}\n'
+    return f'<?xml version="1.0" encoding="UTF-8"?>\n{ElementTree.tostring(root, encoding="unicode")}\n'
+
+
+def _escape_unwritable(root: Element) -> None:
+    """Percent-encode just the attributes that XML cannot carry, and name them for the reader to restore."""
+    for element in root.iter():
+        if names := [name for name, text in element.items() if _UNWRITABLE.search(text)]:
+            element.attrib |= {name: ESCAPE_PREFIX + quote(element.get(name), safe="") for name in names}
+            element.set(ESCAPED_ATTRIBUTES, " ".join(names))
 
 
 def _text(value: str | float, float32: bool = False) -> str:

@@ -8,17 +8,20 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from treewright.functions.values import once
+from treewright.functions.values import column, once
 from treewright.model.ensemble import Ensemble
 from treewright.model.pmml_reader import DocumentError, parse_document
 from treewright.model.pmml_writer import render_document
 from treewright.sources import files
 from treewright.sources.tables import SCHEMAS, table_path
 
-_VERDICT = "status string, n_trees int, n_nodes int, inputs array<string>, absent_inputs array<string>"
+# A byte order mark and the XML declaration, which say nothing about text that is decoded already.
+_PROLOGUE = r"\A\x{FEFF}?(?:<\?xml\s[^>]*>)?"
+# Names too long, and attributes too many, for the JVM's XML parser. It would stop the whole job on them.
+_BEYOND_XPATH = (
+    r"""<[^\s<>]{900}|\s[^\s<>"'=]{900,}+\s*=|<[^\s<>]++(?>\s++[^\s<>=]++\s*=\s*(?:"[^"]*"|'[^']*')){900}+"""
+)
 
 
 class Release(NamedTuple):
@@ -65,22 +68,41 @@ def check_documents(documents: DataFrame, columns: Sequence[str], text: str = "p
 
     ``status`` is ``ok``, ``doctype``, ``malformed`` or ``unsupported``. A usable document also gets
     ``n_trees``, ``n_nodes``, its ``inputs``, and the ``absent_inputs`` that are not among ``columns``.
+    All are column expressions, except that the reader which scoring uses is asked whether it accepts the text.
     """
-    schema = StructType.fromDDL(_VERDICT)
-    arrow_type = to_arrow_type(schema)
 
-    def verdict(document: str | None) -> tuple:
+    def reader_status(document: str | None) -> str:
         try:
-            model = parse_document(document or "")
+            parse_document(document or "")
         except DocumentError as error:
-            return error.status, None, None, None, None
-        inputs = [field.name for field in model.inputs]
-        absent = [name for name in inputs if name not in columns]
-        return "ok", len(model.trees), model.n_nodes, inputs, absent
-
-    @F.arrow_udf(schema)
-    def verdicts(texts: pa.Array) -> pa.Array:
-        return pa.array([verdict(document.as_py()) for document in texts], arrow_type)
-
-    checked = documents.withColumn("_verdict", once(verdicts(text)))
-    return checked.select("*", "_verdict.*").drop(text, "_verdict")
+            return error.status
+        return "ok"
+
+    @F.arrow_udf("string")
+    def reader_statuses(texts: pa.Array) -> pa.Array:
+        return pa.array([reader_status(document.as_py()) for document in texts], pa.string())
+
+    markup = column(text)
+    has_doctype = markup.contains("<!DOCTYPE")
+    read = documents.withColumn("status", once(reader_statuses(F.when(~has_doctype, markup))))
+    is_ok = F.col("status") == "ok"
+    status = F.when(has_doctype, "doctype").when(is_ok & markup.rlike(_BEYOND_XPATH), "unsupported")
+    judged = read.withColumn("status", once(status.otherwise(F.col("status"))))
+
+    usable = F.when(is_ok, F.regexp_replace(markup, _PROLOGUE, ""))
+    trees = _steps("PMML", *["MiningModel", "Segmentation", "Segment"] * 2, "TreeModel")
+    inputs = _steps("PMML", "MiningModel", "MiningSchema", "MiningField")
+    described = judged.withColumns(
+        {
+            "n_trees": F.xpath_int(usable, F.lit(f"count({trees})")),
+            "n_nodes": F.xpath_int(usable, F.lit(f"count({trees}/descendant::*[local-name() = 'Node'])")),
+            "inputs": F.xpath(usable, F.lit(f"{inputs}[not(@usageType = 'target' or @usageType = 'predicted')]/@name")),
+        }
+    )
+    present = F.lit(list(columns)).cast("array<string>")
+    return described.withColumn("absent_inputs", F.array_except("inputs", present)).drop(text)
+
+
+def _steps(*names: str) -> str:
+    """An XPath down through elements of these names, in any namespace."""
+    return "".join(f"/*[local-name() = '{name}']" for name in names)
