@@ -114,3 +114,24 @@ def test_tables_load_under_a_declared_or_an_inferred_schema(spark, tmp_path, fil
 def test_a_declared_column_that_the_files_lack_is_an_error(spark, small_dir):
     with pytest.raises(ValueError, match="lacks: tenure"):
         load_table(spark, f"{small_dir}/score_requests.parquet", "amount double, tenure double")
+
+
+# The records are deliberately damaged for the test.
+@pytest.mark.parametrize(
+    ("file_format", "text", "named"),
+    [
+        ("json", '{"amount": 1.5, "age": 30}\n{broken', "MALFORMED_RECORD"),
+        ("json", '{"amount": "12,5", "age": 30}', "MALFORMED_RECORD"),
+        ("csv", 'amount,age\n"12,5",30', "MALFORMED_RECORD"),
+        ("json", '{"Amount": 1.5, "age": 30}\n{"age": 31}', "every record lacks: amount"),
+    ],
+)
+def test_damaged_records_and_absent_keys_are_refused(spark, tmp_path, file_format, text, named):
+    (tmp_path / "records").write_text(text)
+    with pytest.raises(Exception, match=named):
+        load_table(spark, str(tmp_path), "amount double, age double", file_format).collect()
+
+
+def test_a_key_may_be_absent_from_some_records(spark, tmp_path):
+    (tmp_path / "records").write_text('{"age": 30}\n\n{"amount": null}')
+    assert load_table(spark, str(tmp_path), "amount double, age double", "json").collect() == [(None, 30), (None, None)]

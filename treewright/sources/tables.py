@@ -34,15 +34,17 @@ def load_table(
 ) -> DataFrame:
     """Read Parquet, ORC, JSON lines or CSV with a header, under a declared schema or an inferred one.
 
-    Parquet and ORC files are checked against the declaration, because Spark would otherwise fill a column
-    that they lack with nulls and a model would quietly impute all of it.
+    Spark would turn a damaged record, or a declared column that the files lack, into nulls, which a model would
+    quietly impute. Here a damaged record fails the job, and an absent column or JSON key is refused by name.
     """
-    reader = spark.read.format(file_format)
+    reader = spark.read.format(file_format).option("mode", "FAILFAST")
     if file_format == "csv":
         reader = reader.options(header=True, escape='"', inferSchema=schema is None, enforceSchema=False)
     if schema is None:
         return reader.load(path)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if file_format == "json":
+        _require_json_keys(spark, path, declared.names)
     if file_format in ("csv", "json"):
         return reader.schema(declared).load(path)
     stored = reader.load(path)
@@ -50,6 +52,16 @@ def load_table(
     return stored.to(declared)
 
 
+def _require_json_keys(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Fail unless each key occurs in some record, if there are any. The search ends as soon as all are found."""
+    records = spark.read.text(path).where(F.trim("value") != "").select(F.json_object_keys("value").alias("keys"))
+    absent = list(names)
+    while absent and (found := records.where(F.arrays_overlap("keys", F.lit(absent))).first()):
+        absent = [name for name in absent if name not in found["keys"]]
+    if absent and not records.isEmpty():
+        raise ValueError(f"the schema declared for {path} needs keys that every record lacks: {', '.join(absent)}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a data folder: one Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
