@@ -70,6 +70,21 @@ def test_binned_area_is_within_the_error_that_it_states(scored, name):
     assert abs(found.auc - pairwise_auc(LABELS, SCORES[name])) <= found.max_error
 
 
+def test_binned_area_keeps_its_bound_when_labels_follow_the_scores(spark):
+    def by_rank(scores):
+        return (RANDOM.random(len(scores)) < scores.argsort().argsort() / len(scores)).astype(int)
+
+    labels = {name: by_rank(scores) for name, scores in SCORES.items()}
+    rows = [(name, int(label), float(score)) for name in SCORES for label, score in zip(labels[name], SCORES[name])]
+    table = small_table(spark, rows * 10, "name string, label int, score double")
+    for n_bins in (20, 1_000):
+        areas = binned_roc_auc(table, "score", n_bins=n_bins, by=["name"]).collect()
+        assert len(areas) == len(SCORES)
+        for found in areas:
+            error = abs(found.auc - pairwise_auc(labels[found.name], SCORES[found.name]))
+            assert error - 1e-12 <= found.max_error <= 2 / n_bins
+
+
 def test_true_ties_add_nothing_to_the_stated_error(scored):
     few_values = scored.where("name = 'spread'").withColumn("score", F.signum("score"))
     assert binned_roc_auc(few_values, "score").first()[2:] == (roc_auc(few_values, "score").first().auc, 0)

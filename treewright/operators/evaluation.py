@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treewright.functions.ranges import COARSE, FINE, range_of, total_before
+from treewright.functions.ranges import range_of, total_before
 from treewright.functions.values import column, present
+from treewright.workspace import checkpoint, ship_with_tasks
 
-# The approximate area first counts scores in this many ranges per octave, then merges them into bins.
-_APPROXIMATE_RANGES = 2**12
+ship_with_tasks(__name__)
+
+# The approximate area counts scores in this many ranges per octave, pass by pass, then merges them into bins.
+_APPROXIMATE_RANGES = (2**12, 2**22, 2**32)
 
 
 def _count_classes(rows: DataFrame, label: str, keys: Sequence[Column], *more: Column) -> DataFrame:
@@ -42,60 +48,95 @@ def roc_auc(
     in ``n_unscored``; the others in ``n_positive`` and ``n_negative``. ``sums`` are further amounts to add up
     over the group's rows in the same pass.
 
-    Equal scores are merged before the first shuffle. Pairs are then counted within fine ranges of scores,
-    between the fine ranges of a coarse one, and between coarse ranges, so no task sorts a whole group.
+    Equal scores are merged before the first shuffle, and the distinct ones are range-partitioned once. Pairs are
+    counted within each sorted slice and then between the slices' totals, so no task sorts a whole group.
     """
     groups, extra = [column(name) for name in by], list(sums or {})
-    extra_sums = [F.sum(amount).alias(name) for name, amount in (sums or {}).items()]
+    extra_sums = [F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in (sums or {}).items()]
     by_score = _count_classes(rows, label, [*groups, present(column(score)).alias("_low")], *extra_sums)
     is_scored = F.col("_low").isNotNull().cast("long")
-    parts = by_score.withColumns(
+    amounts = ("n_positive", "n_negative", "n_unscored", *extra, "_right")
+    ordered = by_score.orderBy(*groups, "_low").withColumns(
         {
             "n_unscored": (1 - is_scored) * (F.col("n_positive") + F.col("n_negative")),
             "n_positive": is_scored * F.col("n_positive"),
             "n_negative": is_scored * F.col("n_negative"),
             "_right": is_scored * _pairs() / 2,
+            "_group": F.xxhash64(F.lit(0), *groups, *map(F.isnull, groups)),
         }
     )
-    totals = [_total(name) for name in ("n_positive", "n_negative", "n_unscored", *extra, "_right")]
-    for per_octave in (FINE, COARSE, None):
-        keys = [*groups, F.col("_range")] if per_octave else groups
-        if per_octave:
-            parts = parts.withColumn("_range", range_of(F.col("_low"), per_octave))
-        beaten = total_before("n_negative", Window.partitionBy(*keys).orderBy("_low"))
-        counted = parts.withColumn("_right", F.col("_right") + _pairs(negatives=beaten))
-        parts = counted.groupBy(*keys).agg(F.min("_low").alias("_low"), *totals)
-    return parts.withColumn("auc", F.try_divide("_right", _pairs())).drop("_low", "_right")
-
-
-def binned_roc_auc(rows: DataFrame, score: str, label: str = "label", n_bins: int = 1_000) -> DataFrame:
-    """The ROC area ``auc`` of a curve of about ``n_bins`` points, from one pass that shuffles only counts.
+    slices = ordered.mapInArrow(partial(_merge_slices, amounts=amounts), ordered.schema)
+    beaten = total_before("n_negative", Window.partitionBy(*groups).orderBy("_low"))
+    counted = slices.withColumn("_right", F.col("_right") + _pairs(negatives=beaten))
+    totals = counted.groupBy(*groups).agg(*map(_total, amounts))
+    return totals.withColumn("auc", F.try_divide("_right", _pairs())).drop("_right")
+
+
+def _merge_slices(batches: Iterable[pa.RecordBatch], amounts: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row for each group in each sorted batch, with the pairs within that slice added to ``_right``."""
+    for batch in filter(len, batches):
+        groups, values = batch["_group"].to_numpy(), {name: batch[name].to_numpy() for name in amounts}
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+        beaten = np.cumsum(values["n_negative"]) - values["n_negative"]
+        beaten -= np.repeat(beaten[starts], np.diff(starts, append=len(batch)))
+        values["_right"] = values["_right"] + values["n_positive"] * beaten.astype(float)
+        merged = dict(zip(batch.column_names, batch.take(starts).columns))
+        yield pa.record_batch(merged | {name: np.add.reduceat(each, starts) for name, each in values.items()})
+
+
+def binned_roc_auc(
+    rows: DataFrame, score: str, label: str = "label", n_bins: int = 1_000, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ROC area ``auc`` of a curve of about ``n_bins`` points for each ``by`` group. Only counts are shuffled.
 
     Bins hold about equal numbers of rows, and pairs within a bin count half. That is wrong only in bins with
-    several scores, which bounds the distance from the exact area by ``max_error``. Rows with a missing score are
-    left out of ``n_positive`` and ``n_negative``.
+    several scores, which bounds the distance from the exact area by ``max_error``, and that by ``2 / n_bins``.
+    Usually one pass does; where scores crowd into a few ranges, further passes divide just those, down to single
+    values. Rows with a missing score are left out of ``n_positive`` and ``n_negative``.
     """
-    value = present(column(score))
-    extent = F.min(value).alias("_low"), F.max(value).alias("_high")
-    ranges = [range_of(value, _APPROXIMATE_RANGES).alias("_range")]
-    counts = _count_classes(rows.where(value.isNotNull()), label, ranges, *extent)
+    groups = [column(name) for name in by]
+    size, in_order = F.col("n_positive") + F.col("n_negative"), Window.partitionBy(*groups).orderBy("_low")
+    middle = total_before(size, in_order) + size / 2
+    # A score that fills a bin by itself shares it with no other.
+    own_bin = F.struct(F.floor(middle / F.col("_bin_size")), F.when(size > F.col("_bin_size"), F.col("_low")))
     classes = _total("n_positive"), _total("n_negative")
-    size = F.col("n_positive") + F.col("n_negative")
-    middle = total_before(size, Window.orderBy("_range")) + size / 2
     bins = (
-        counts.withColumn("_bin", F.floor(n_bins * middle / F.sum(size).over(Window.partitionBy())))
-        .groupBy("_bin")
-        .agg(*classes, (F.min("_low") < F.max("_high")).cast("int").alias("_is_mixed"))
-        .withColumn("_beaten", total_before("n_negative", Window.orderBy("_bin")))
+        _count_ranges(rows, score, label, n_bins, groups)
+        .withColumn("_bin", own_bin)
+        .groupBy(*groups, "_bin")
+        .agg(*classes, F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+        .withColumn("_beaten", total_before("n_negative", in_order))
     )
     halves, all_pairs = _pairs() / 2, _pairs(F.sum("n_positive"), F.sum("n_negative"))
-    return bins.agg(
+    return bins.groupBy(*groups).agg(
         *classes,
         F.try_divide(F.sum(_pairs(negatives="_beaten") + halves), all_pairs).alias("auc"),
-        F.try_divide(F.sum(halves * F.col("_is_mixed")), all_pairs).alias("max_error"),
+        F.try_divide(F.sum(halves * (F.col("_low") < F.col("_high")).cast("int")), all_pairs).alias("max_error"),
     )
 
 
+def _count_ranges(rows: DataFrame, score: str, label: str, n_bins: int, groups: Sequence[Column]) -> DataFrame:
+    """The classes counted in ranges of scores, each with one score only or at most its group's ``_bin_size`` rows."""
+    value, size = F.col("_value"), F.col("n_positive") + F.col("n_negative")
+    scored = rows.select(*groups, column(label), present(column(score)).alias("_value")).where(value.isNotNull())
+    scored = scored.withColumns({"_range": F.struct(F.lit(0), *groups), "_bin_size": F.lit(0.0)})
+    extent, settled = (F.min(value).alias("_low"), F.max(value).alias("_high")), []
+    for part in (*(range_of(value, per_octave) for per_octave in _APPROXIMATE_RANGES), value):
+        scored = scored.withColumn("_range", F.struct("_range", part.alias("_part")))
+        counts = _count_classes(scored, label, [*groups, "_range", "_bin_size"], *extent)
+        if not settled:
+            counts = counts.withColumn("_bin_size", F.sum(size).over(Window.partitionBy(*groups)) / n_bins)
+        counts = checkpoint(counts)
+        is_crowded = (size > F.col("_bin_size")) & (F.col("_low") < F.col("_high"))
+        settled.append(counts.where(~is_crowded).drop("_range"))
+        # Fewer than n_bins ranges of a group can be crowded, which bounds the broadcast.
+        crowded = counts.where(is_crowded).select("_range", "_bin_size")
+        if crowded.count() == 0:
+            break
+        scored = scored.drop("_bin_size").join(F.broadcast(crowded), "_range")
+    return reduce(DataFrame.unionByName, settled)
+
+
 def roc_points(rows: DataFrame, probability: str, label: str = "label", n_steps: int = 1_000) -> DataFrame:
     """For each ``threshold_no`` up to ``n_steps``, the rows of each class above ``threshold_no / n_steps``.
 
