@@ -162,8 +162,7 @@ def test_a_vocabulary_too_large_to_collect_trains_and_publishes_the_same_model(
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 0)
     wide = train(rows, spec, learner)
     assert list(wide.portable().conditions()) == list(usual.portable().conditions())
-    tested = {condition.value for condition in wide.portable().conditions() if condition.field == "f2"}
-    assert {category for field in wide.portable().inputs for category in field.listed} == tested
+    assert wide.portable().inputs == usual.portable().inputs
     assert margins(wide, probes) == pytest.approx(margins(usual, probes), abs=1e-9)
     assert_same_rows(*(score(probes, model.portable()).collect() for model in (wide, usual)), 1e-6)
 

@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 import treewright
+from tests.support import add_file, read_arrow
 from treewright import cli
+from treewright.plans import training
 from treewright.sources.tables import SCHEMAS
 
 SAMPLE_ROLES = ["--features", "f1", "f2", "f3", "--categorical", "f2", "--no-unknown-slot"]
@@ -28,8 +30,8 @@ def in_session(spark, *arguments):
 def test_a_later_process_scores_from_the_document_alone(small_dir, tmp_path):
     table = ["--table", f"{small_dir}/labelled_samples.parquet", "--document", tmp_path / "out" / "model.pmml"]
     settings = ["--schema", SCHEMAS["labelled_samples"], "--set", "n_trees=5", "objective=binary:logistic"]
-    training = in_own_process("train", *table, *SAMPLE_ROLES, *settings, "--output", tmp_path / "fitted")
-    assert training.returncode == 0, training.stderr
+    trained = in_own_process("train", *table, *SAMPLE_ROLES, *settings, "--output", tmp_path / "fitted")
+    assert trained.returncode == 0, trained.stderr
     unlabelled = ["--schema", "sample_id bigint, f1 double, f2 string, f3 double"]
     scoring = in_own_process("score", *table, *unlabelled, "--document-names", "--output", tmp_path / "scored")
     assert scoring.returncode == 0, scoring.stderr
@@ -68,3 +70,19 @@ def test_ready_made_jobs_run_by_name(spark, small_dir, tmp_path, capsys):
     assert (tmp_path / "settings.json").exists()
     with pytest.raises(FileExistsError):
         in_session(spark, "job", "label_distribution", "--data", small_dir, "--output", tmp_path)
+
+
+def test_a_job_that_stores_something_must_be_told_where(spark, small_dir):
+    with pytest.raises(ValueError, match="tune_and_publish_gbt needs --store"):
+        in_session(spark, "job", "tune_and_publish_gbt", "--data", small_dir)
+
+
+def test_a_later_process_scores_the_probes_from_the_document_and_the_probes_alone(spark, small_dir, tmp_path):
+    learner = treewright.NewtonBoosting(n_trees=5)
+    fitted = training.publish_restart_score_newton(spark, small_dir, str(tmp_path / "store"), learner).toPandas()
+    add_file(tmp_path / "data", "probe_samples", read_arrow(small_dir, "probe_samples"))
+    paths = ["--data", tmp_path / "data", "--document", tmp_path / "store" / "model.pmml", "--output", tmp_path / "out"]
+    scoring = in_own_process("job", "score_probes_from_document", *paths)
+    assert scoring.returncode == 0, scoring.stderr
+    scored = pd.read_parquet(tmp_path / "out").set_index("probe_id").document_probability
+    assert scored[fitted.probe_id].to_numpy() == pytest.approx(fitted.fitted_probability.to_numpy(), abs=1e-5)

@@ -11,13 +11,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
-from treewright import GradientBoosting, NewtonBoosting, score, with_fold
+from treewright import (
+    FeatureSpec,
+    GradientBoosting,
+    NewtonBoosting,
+    NewtonClassifier,
+    publish_search,
+    read_document,
+    score,
+    train,
+    with_fold,
+)
 from treewright.model.pmml_reader import parse_document
 from treewright.model.pmml_writer import render_document
+from treewright.operators import vocabulary
 from treewright.operators.synthetic import generate_training_table
 from treewright.plans import datasets
 from treewright.plans.datasets import PURCHASE_FEATURES
-from treewright.training.spark_ml import BoostedTreesClassifier, gbt_pipeline, portable_pipeline
+from treewright.training.spark_ml import BoostedTreesClassifier, fit_pipeline, gbt_pipeline, portable_pipeline
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +86,39 @@ def test_second_order_boosting_can_be_tuned_by_spark_ml(generated):
     assert 0.7 < result.avgMetrics[0] < result.avgMetrics[1]
     assert result.avgMetrics[1] > 0.9
     assert result.bestModel.stages[0].model.ensemble.n_nodes > 6
+
+
+def test_the_vector_stage_is_stored_with_its_settings_and_learns_like_raw_training(spark, generated, tmp_path):
+    stage = NewtonClassifier(featuresCol="numbers", labelCol="is_good", n_trees=3, max_depth=2, positive_weight=2.0)
+    stage.save(str(tmp_path / "stage"))
+    loaded = NewtonClassifier.load(str(tmp_path / "stage"))
+    assert (loaded.learner, loaded.getFeaturesCol()) == (stage.learner, "numbers")
+
+    rows, numbers = generated.withColumnRenamed("label", "is_good"), ("amount", "age", "days")
+    assembler = VectorAssembler(inputCols=numbers, outputCol="numbers", handleInvalid="keep")
+    fitted = Pipeline(stages=[assembler, loaded]).fit(rows)
+    raw = train(rows, FeatureSpec(numbers, label="is_good", unimputed=numbers), stage.learner)
+    assert render_document(portable_pipeline(spark, fitted)) == render_document(raw.portable())
+    assert largest_gap(spark, fitted, rows) < 1e-6
+    with pytest.raises(ValueError, match="threads"):
+        NewtonClassifier(threads=1)
+
+
+def test_the_winner_of_a_stock_search_is_published_from_its_files(spark, generated, tmp_path):
+    pipeline = gbt_pipeline(PURCHASE_FEATURES.only("channel", "amount"), GradientBoosting(n_trees=2))
+    depths = ParamGridBuilder().addGrid(pipeline.getStages()[-1].maxDepth, [1, 3]).build()
+    area = BinaryClassificationEvaluator()
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=depths, evaluator=area, numFolds=2, parallelism=2)
+    folder, document = str(tmp_path / "search"), str(tmp_path / "new" / "model.pmml")
+    search.fit(generated).save(folder)
+    with pytest.raises(ValueError, match="needs: channel, amount"):
+        publish_search(spark, folder, "amount string", document)
+    stored = publish_search(spark, folder, generated.schema, document)
+    both = score(stored.transform(generated), read_document(spark, document), ["probability_1"]).collect()
+    assert [row.probability_1 for row in both] == pytest.approx([row.probability[1] for row in both], abs=1e-9)
+
+
+def test_a_vocabulary_too_large_for_the_stock_indexer_is_refused_by_name(generated, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 240)
+    with pytest.raises(ValueError, match="StringIndexer in merchant;"):
+        fit_pipeline(generated, gbt_pipeline(PURCHASE_FEATURES))

@@ -1,8 +1,11 @@
 """Stored tables and the batch jobs that write them, stopped at their worst moment and run again."""
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, run_sql
+from tests.support import add_file, assert_same_table, read_arrow, run_sql
 from treewright.operators import releases
 from treewright.plans import datasets, scoring, scoring_sql
 from treewright.sources.documents import stored_model, stored_releases
@@ -53,6 +56,31 @@ def test_a_stopped_backfill_scores_only_unfinished_days(spark, awkward_dir, tmp_
     assert before == {day: data_files(tmp_path / f"request_day={day}") for day in finished}
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (scoring.merge_new_scores, scoring_sql.MERGED_SCORES),
+        (scoring.backfill_daily_scores, scoring_sql.DAILY_SCORE_SUMMARY),
+    ],
+    ids=["merge", "backfill"],
+)
+def test_a_rerun_after_late_rows_equals_a_fresh_run(spark, small_dir, tmp_path, job, statement):
+    data, store = tmp_path / "data", tmp_path / "store"
+    requests = read_arrow(small_dir, "score_requests")
+    # Fewer purchases, so that many of them are in both loads.
+    requests = requests.set_column(1, "purchase_id", pa.array(np.arange(len(requests)) % 251))
+    add_file(data, "model_documents", read_arrow(small_dir, "model_documents"))
+    add_file(data, "score_requests", requests[60:])
+    job(spark, str(data), str(store))
+    before = data_files(store)
+    add_file(data, "score_requests", requests[:60])
+    assert_same_table(job(spark, str(data), str(store)), run_sql(statement, data))
+    late_days = {f"{at:%Y-%m-%d}" if at else "undated" for at in requests[:60]["requested_at"].to_pylist()}
+    rewritten = {path.parents[1].name for path in data_files(store).keys() - before}
+    assert before.items() <= data_files(store).items()
+    assert rewritten <= {"store", *(f"request_day={day}" for day in late_days)}
+
+
 def test_rewriting_one_day_leaves_the_others_untouched(spark, small_dir, tmp_path):
     rows = datasets.requests(spark, small_dir).where("requested_at < timestamp '2025-01-05 00:00:00Z'")
     table = PartitionedTable(spark, str(tmp_path), "day")

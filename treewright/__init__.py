@@ -12,8 +12,10 @@ from treewright.sources.tables import load_table
 from treewright.training.boosting import train
 from treewright.training.fitted import BoostedModel
 from treewright.training.learners import GradientBoosting, NewtonBoosting
+from treewright.training.searches import publish_search
 from treewright.training.tuning import cross_validate, grid
-from treewright.training.workflows import train_and_publish, tune_and_publish
+from treewright.training.vector_stage import NewtonClassifier
+from treewright.training.workflows import stop_early_and_publish, train_and_publish, tune_and_publish
 
 __all__ = [
     "BoostedModel",
@@ -22,6 +24,7 @@ __all__ = [
     "FeatureSpec",
     "GradientBoosting",
     "NewtonBoosting",
+    "NewtonClassifier",
     "build_session",
     "cross_validate",
     "fit_encoding",
@@ -29,9 +32,11 @@ __all__ = [
     "keep_binary_labels",
     "load_table",
     "publish",
+    "publish_search",
     "read_document",
     "roc_auc",
     "score",
+    "stop_early_and_publish",
     "train",
     "train_and_publish",
     "tune_and_publish",

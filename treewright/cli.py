@@ -1,4 +1,4 @@
-"""The command line: ``train``, ``tune`` and ``score`` on any table, and ``job`` for the ready-made jobs."""
+"""The command line: ``train``, ``tune``, ``publish`` and ``score`` for any table, and ``job`` for the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -17,9 +17,10 @@ from treewright.plans import evaluation, features, monitoring, preparation, scor
 from treewright.session import build_session
 from treewright.sources import files
 from treewright.sources.documents import read_document
-from treewright.sources.tables import load_table
+from treewright.sources.tables import load_table, small_table
 from treewright.streaming import jobs as streams
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
+from treewright.training.searches import publish_search
 from treewright.training.tuning import DEFAULT_CHOICES, grid
 from treewright.training.workflows import train_and_publish, tune_and_publish
 
@@ -82,13 +83,21 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return score(_read_input(spark, options), read_document(spark, options.document), outputs)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    search = publish_search(spark, options.search, options.schema, options.document)
+    return small_table(spark, enumerate(search.avgMetrics, start=1), "candidate_no int, mean_metric double")
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = ready_made_jobs()[options.name]
-    if options.store is None:
-        return job(spark, options.data)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise ValueError(f"{options.name} stores nothing besides its result; use --output")
-    return job(spark, options.data, output_dir=options.store)
+    job, arguments = ready_made_jobs()[options.name], {}
+    # Without a folder of its own, a job would store in the session's scratch folder, which may not outlive it.
+    for option, parameter in (("store", "output_dir"), ("document", "document")):
+        is_needed, value = parameter in inspect.signature(job).parameters, getattr(options, option)
+        if is_needed != (value is not None):
+            raise ValueError(f"{options.name} {'needs' if is_needed else 'takes no'} --{option}")
+        if is_needed:
+            arguments[parameter] = value
+    return job(spark, options.data, **arguments)
 
 
 def _add_table_options(command: argparse.ArgumentParser, document_help: str) -> None:
@@ -134,10 +143,16 @@ def build_parser() -> argparse.ArgumentParser:
     _add_table_options(apply, "the PMML file to score with")
     apply.add_argument("--document-names", action="store_true", help="name the probabilities as documents do")
 
+    take_over = add("publish", _publish, "publish the winner of a saved Spark ML search, without retraining")
+    take_over.add_argument("--search", required=True, help="the folder of a saved CrossValidatorModel")
+    take_over.add_argument("--schema", required=True, help="the raw input columns, such as 'f1 double, f2 string'")
+    take_over.add_argument("--document", required=True, help="where to publish the model; must not exist yet")
+
     job = add("job", _job, "run a ready-made job on a data folder")
     job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--data", required=True, help="the folder that holds the job's tables")
-    job.add_argument("--store", help="the folder for the job's own tables, documents and progress")
+    job.add_argument("--store", help="the folder for the job's own tables, documents and progress, if it has any")
+    job.add_argument("--document", help="the PMML file, for a job that scores from one")
     return parser
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_INLINE_TEXTS = 1_000
+
 # A decimal number with optional sign, point and exponent.
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -20,13 +23,24 @@ def column(name: str) -> Column:
     return F.col(_quoted(name))
 
 
-def has_text_among(name: str, texts: Iterable[str]) -> Column:
-    """``isin`` for a long list of texts, built in one call to the JVM instead of several per text.
+def has_text_among(name: str, texts: Collection[str]) -> Column:
+    """``isin`` for a list of texts as long as a document may hold, in a plan that does not grow with it.
 
-    The texts travel as hexadecimal digits, so none of their characters is ever read as SQL.
+    A short list is inlined as hexadecimal digits, so none of its characters is ever read as SQL. A longer one is
+    broadcast once, and the distinct values of each Arrow batch are looked up in it.
     """
-    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"string({_quoted(name)}) IN ({literals})")
+    if len(texts) <= MAX_INLINE_TEXTS:
+        literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+        return F.expr(f"string({_quoted(name)}) IN ({literals})")
+    listed = SparkSession.active().sparkContext.broadcast(frozenset(texts))
+
+    @F.arrow_udf("boolean")
+    def is_listed(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        found = pa.array([text in listed.value for text in encoded.dictionary.to_pylist()], pa.bool_())
+        return found.take(encoded.indices)
+
+    return is_listed(column(name).cast("string"))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], needed_by: str) -> None:

@@ -84,12 +84,24 @@ class Encoding:
         """The vocabulary as ``field_name``, ``category``, ``n_rows`` and ``category_index``."""
         return self.vocabulary.table.where(F.col("fit_no") == self.fit_no).drop("fit_no")
 
-    def categories(self, name: str, needed: Collection[int] = ()) -> dict[int, str]:
-        """A field's categories by index: all of a small vocabulary, and only the ``needed`` of a large one."""
+    def categories(self, name: str, needed: Collection[int] | None = None) -> dict[int, str]:
+        """A field's categories by index: at least the ``needed`` ones, and by default all that a document can hold."""
         if name not in self.vocabulary.large_fields:
             return dict(enumerate(self.vocabulary.listed.get((self.fit_no, name), ())))
-        wanted = (F.col("field_name") == name) & F.col("category_index").isin(list(needed))
-        return dict(sorted(self.entries().where(wanted).select("category_index", "category").collect()))
+        wanted = self.entries().where(F.col("field_name") == name)
+        if needed is None:
+            self.require_publishable(name)
+        else:
+            wanted = wanted.where(F.col("category_index").isin(list(needed)))
+        found = wanted.select("category_index", "category").toArrow().sort_by("category_index")
+        return dict(zip(*found.to_pydict().values()))
+
+    def require_publishable(self, *names: str) -> None:
+        """Fail, naming the largest, unless one document can list every category of these fields."""
+        sizes = {name: self.vocabulary.field_bytes.get(name, 0) for name in names}
+        if sum(sizes.values()) > files.MAX_TEXT_BYTES:
+            largest = max(sizes, key=sizes.get)
+            raise ValueError(f"the categories of {largest} do not fit a document of {files.MAX_TEXT_BYTES} bytes")
 
     def save(self, path: str) -> None:
         """Store the encoding in a new folder. The settings are written last and mark it complete."""

@@ -65,6 +65,15 @@ def with_leaves(rows: DataFrame, model: Ensemble) -> DataFrame:
     )
 
 
+def with_last_leaf(rows: DataFrame, model: Ensemble) -> DataFrame:
+    """Append ``last_leaf``, the row's leaf in the last tree counted from 0, and the ``last_value`` that it adds."""
+    require_inputs(rows, model)
+    scorer = Scorer(model._replace(trees=model.trees[-1:]))
+    values = F.lit([model.trees[-1].weight * way_out.score for way_out in scorer.exits])
+    placed = rows.withColumn("last_leaf", once(_exit_numbers(scorer)[0]))
+    return placed.withColumn("last_value", values[F.col("last_leaf")])
+
+
 def narrowing_differences(rows: DataFrame, model: Ensemble) -> DataFrame:
     """The rows that reach another leaf if inputs and thresholds stay double where the model says float32.
 

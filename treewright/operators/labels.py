@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treewright.functions.values import column, require_columns
+from treewright.functions.values import column, present, require_columns
 
 
 def cast_label(rows: DataFrame, label: str = "label") -> DataFrame:
@@ -24,3 +24,18 @@ def keep_binary_labels(rows: DataFrame, label: str = "label") -> DataFrame:
 def count_labels(rows: DataFrame, label: str = "label") -> DataFrame:
     """The number of rows, ``n_rows``, of each label, in ascending order of label."""
     return rows.groupBy(column(label)).agg(F.count("*").alias("n_rows")).orderBy(column(label))
+
+
+def with_cost_weight(rows: DataFrame, amount: str, output: str = "cost") -> DataFrame:
+    """Append each row's absolute amount over the mean of those present, or 1 where that is missing or undefined."""
+    size = F.abs(present(column(amount)))
+    mean = rows.agg(F.avg(size)).collect()[0][0]
+    return rows.withColumn(output, F.coalesce(F.try_divide(size, F.lit(mean)), F.lit(1.0)))
+
+
+def balancing_weight(rows: DataFrame, label: str = "label") -> float:
+    """The weight that gives the rows labelled 1 the same total as those labelled 0. Fails without both classes."""
+    counts = dict(count_labels(rows, label).collect())
+    if not {0, 1} <= counts.keys():
+        raise ValueError("these rows lack one of the two classes")
+    return counts[0] / counts[1]

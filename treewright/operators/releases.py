@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,24 +50,54 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")
 
 
-def merge_scores(table: KeyedTable, scores: DataFrame) -> None:
-    """Upsert scores, one per key, noting in ``merge_action`` how each row came to be stored.
+def merge_scores(table: KeyedTable, scores: DataFrame, is_first_load: bool) -> None:
+    """Upsert one of two loads of scores, one per key. The second load's row wins, in whatever order they come.
 
-    Rows of the first load are ``kept``; later ones are ``updated`` or ``inserted``. A row that is stored
-    already with the same values is left alone, so merging a load again changes nothing.
+    ``merge_action`` says which loads hold a key: ``kept`` for the first only, ``inserted`` for the second only and
+    ``updated`` for both. Only rows that change are written, so a load can be merged again once it has late rows.
     """
+    alone = "kept" if is_first_load else "inserted"
     if table.last_version() < 0:
-        table.upsert(scores.withColumn("merge_action", F.lit("kept")))
+        table.upsert(scores.withColumn("merge_action", F.lit(alone)))
         return
     content = F.struct(*(column(name) for name in scores.columns if name not in table.key))
-    stored = table.read().select(*table.key, content.alias("_stored"))
-    changes = scores.join(stored, table.key, "left").where(~content.eqNullSafe(F.col("_stored")))
-    action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
-    table.upsert(changes.select(*map(column, scores.columns), action.alias("merge_action")))
+    stored = table.read().select(*table.key, content.alias("_stored"), F.col("merge_action").alias("_action"))
+    is_in_both = F.col("_action") != alone
+    merged = scores.join(stored, table.key, "left").withColumns(
+        {
+            "_merged": F.when(is_in_both & F.lit(is_first_load), F.col("_stored")).otherwise(content),
+            "merge_action": F.when(is_in_both, "updated").otherwise(alone),
+        }
+    )
+    is_same = F.col("_merged").eqNullSafe(F.col("_stored")) & F.col("merge_action").eqNullSafe(F.col("_action"))
+    table.upsert(merged.where(~is_same).select(*table.key, "_merged.*", "merge_action"))
 
 
 def rescore_days(table: PartitionedTable, rows: DataFrame, model: Ensemble, time: str, days: Sequence[str]) -> None:
     """Score the rows of these UTC days and make them the content of those days' folders."""
+    counts = _rows_by_day(rows, time)
+    _score_days(table, rows, model, time, {day: counts.get(day, 0) for day in days})
+
+
+def backfill(table: PartitionedTable, rows: DataFrame, model: Ensemble, time: str, days_per_write: int = 50) -> None:
+    """Score every UTC day that the table lacks, or that has gained or lost rows since it was stored.
+
+    A stop loses at most ``days_per_write`` days of work.
+    """
+    stored = table.row_counts()
+    counts = dict.fromkeys(stored, 0) | _rows_by_day(rows, time)
+    unfinished = sorted(counts.items() - stored.items())
+    for first in range(0, len(unfinished), days_per_write):
+        _score_days(table, rows, model, time, dict(unfinished[first : first + days_per_write]))
+    if table.last_version() < 0:
+        _score_days(table, rows, model, time, {})
+
+
+def _rows_by_day(rows: DataFrame, time: str) -> dict[str, int]:
+    return dict(rows.groupBy(utc_day_name(column(time))).count().collect())
+
+
+def _score_days(table: PartitionedTable, rows: DataFrame, model: Ensemble, time: str, days: Mapping[str, int]) -> None:
     instant, dated = column(time), [day for day in days if day != UNDATED]
     may_belong = instant.isNull() & F.lit(UNDATED in days)
     if dated:
@@ -75,13 +105,3 @@ def rescore_days(table: PartitionedTable, rows: DataFrame, model: Ensemble, time
     named = rows.where(may_belong).withColumn(table.partition_by, utc_day_name(instant))
     wanted = named.where(F.col(table.partition_by).isin(list(days)))
     table.replace(score(wanted, model, (*OUTPUTS, "class_index")), days)
-
-
-def backfill(table: PartitionedTable, rows: DataFrame, model: Ensemble, time: str, days_per_write: int = 50) -> None:
-    """Score every UTC day that the table lacks. A stop loses at most ``days_per_write`` days of work."""
-    occurring = {day for (day,) in rows.select(utc_day_name(column(time))).distinct().collect()}
-    unfinished = sorted(occurring - set(table.finished()))
-    for first in range(0, len(unfinished), days_per_write):
-        rescore_days(table, rows, model, time, unfinished[first : first + days_per_write])
-    if table.last_version() < 0:
-        rescore_days(table, rows, model, time, [])

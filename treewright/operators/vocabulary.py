@@ -21,6 +21,7 @@ from treewright.workspace import checkpoint
 MAX_BROADCAST_BYTES = 32 * 2**20
 # How many of the commonest categories are spread when a vocabulary is joined by a shuffle.
 HOT_CATEGORIES = 4_096
+FILTER_WORDS = 2**19
 _BYTES_PER_ENTRY = 64
 
 _SCHEMA = "fit_no int, field_name string, category string, n_rows bigint, category_index int"
@@ -57,12 +58,14 @@ class Vocabulary:
     """The categories of one or more fits, numbered from 0 by descending count and then by code point.
 
     ``table`` has ``fit_no``, ``field_name``, ``category``, ``n_rows`` and ``category_index``. For all but the
-    ``large_fields``, ``listed`` holds the same categories in order, by fit and field.
+    ``large_fields``, ``listed`` holds the same categories in order, by fit and field. ``field_bytes`` is each
+    field's measured size. Whether a field is large decides only how it is joined, never a result.
     """
 
     table: DataFrame
     listed: Mapping[tuple[int, str], Sequence[str]]
     large_fields: Sequence[str]
+    field_bytes: Mapping[str, int]
 
     @classmethod
     def from_counts(cls, counts: DataFrame, field_bytes: Mapping[str, int] | None = None) -> Vocabulary:
@@ -80,7 +83,7 @@ class Vocabulary:
         table = small_table(counts.sparkSession, numbered, _SCHEMA)
         if large_fields:
             table = table.union(checkpoint(_number_in_parallel(counts.where(is_large))))
-        return cls(table, dict(listed), large_fields)
+        return cls(table, dict(listed), large_fields, field_bytes)
 
     def look_up(self, rows: DataFrame, name: str, fit_no: Column, output: str) -> DataFrame:
         """Append the index that the row's fit gives its value of one field, or null if it gives none."""
@@ -112,15 +115,20 @@ def _join_spreading_hot_keys(keyed: DataFrame, entries: DataFrame) -> DataFrame:
     """Rows of the commonest categories get their index by broadcast, so the shuffle may send them anywhere.
 
     They are spread by the partition they come from, which separates even exact copies and is the same on a retry.
-    A stream cannot be counted beforehand, so for it the commonest categories of training stand in.
+    A stream cannot be counted beforehand, so for it the commonest categories of training stand in, and a Bloom
+    filter of the vocabulary settles the categories that training never saw.
     """
+    is_settled = F.col("_is_hot") | F.col("_category").isNull()
     if keyed.isStreaming:
         commonest = entries.where(F.col("_index") < HOT_CATEGORIES)
+        word, bits = _filter_bits()
+        known = checkpoint(entries.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        keyed = keyed.withColumn("_word", word).join(F.broadcast(known), "_word", "left")
+        is_settled |= ~F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
     else:
         counts = keyed.groupBy(*_KEYS).count()
         commonest = counts.orderBy(F.desc("count"), *_KEYS).limit(HOT_CATEGORIES).join(entries, _KEYS, "left")
     hot = commonest.select(*_KEYS, F.col("_index").alias("_hot_index"), F.lit(True).alias("_is_hot"))
-    is_settled = F.col("_is_hot") | F.col("_category").isNull()
     # Spark would turn a plain constant into a filter and drop the salt from the join's keys.
     return (
         keyed.join(F.broadcast(hot), _KEYS, "left")
@@ -130,6 +138,12 @@ def _join_spreading_hot_keys(keyed: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _filter_bits() -> tuple[Column, Column]:
+    """The word of the Bloom filter that a category falls in, and the bits that it sets there."""
+    bits = " | ".join(f"shiftleft(1L, hash({no}, _category))" for no in range(4))
+    return F.pmod(F.xxhash64(*_KEYS), FILTER_WORDS), F.expr(bits)
+
+
 def _number_in_parallel(counts: DataFrame) -> DataFrame:
     """Number each sorted slice by itself, and shift it by the sizes of the slices before it."""
     field, order = ["fit_no", "field_name"], [F.desc("n_rows"), F.col("category")]

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treewright.operators import explain, releases
+from treewright.operators.contributions import with_contributions
 from treewright.operators.message_scoring import is_unbound, score_messages
 from treewright.operators.monitoring import summarise_scores
+from treewright.operators.parity import with_document_outputs
 from treewright.operators.scoring import OUTPUTS, score
 from treewright.operators.treatment import treat_inputs
 from treewright.plans import datasets
@@ -24,16 +26,16 @@ from treewright.plans.datasets import (
     SAMPLE_FEATURES,
     SAMPLE_MODEL,
 )
-from treewright.sources.documents import Release, check_documents, stored_model, stored_releases
+from treewright.sources.documents import Release, check_documents, read_document, stored_model, stored_releases
 from treewright.sources.stored import KeyedTable, PartitionedTable
 from treewright.sources.tables import read_table, write_with_quarantine
-from treewright.workspace import fresh_folder
+from treewright.workspace import fresh_folder, spread
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every stored document, and the inputs it needs that the request table lacks."""
     documents = read_table(spark, data_dir, "model_documents").select("model_name", "pmml")
-    return check_documents(documents, datasets.requests(spark, data_dir).columns)
+    return check_documents(spread(documents), datasets.requests(spark, data_dir).columns)
 
 
 def score_requests_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,11 @@ def score_probes_newton(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("probe_id", *SAMPLE_FEATURES.fields, *OUTPUTS)
 
 
+def score_probes_from_document(spark: SparkSession, data_dir: str, document: str) -> DataFrame:
+    """Every unlabelled measurement with its result under the PMML file ``document``. Nothing else is needed."""
+    return with_document_outputs(datasets.probes(spark, data_dir), read_document(spark, document))
+
+
 def score_large_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's margin, probability and prediction under the largest document: 100 trees of depth 8."""
     outputs = ("margin", "probability_1", "prediction")
@@ -83,7 +90,7 @@ def merge_new_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep a stored table of one score per purchase current across a model release, and return it.
 
     Requests before the release are loaded under the previous model. Later ones are scored under the current
-    model and upserted. With the same ``output_dir``, a rerun finishes a stopped merge and repeats nothing.
+    model and upserted. With the same ``output_dir``, a rerun finishes a stopped merge and takes in late rows.
     """
     previous, current = stored_releases(spark, data_dir, [PREVIOUS_MODEL, CURRENT_MODEL])
     table = KeyedTable(spark, output_dir or fresh_folder(spark, "purchase-scores"), ["purchase_id"])
@@ -94,10 +101,9 @@ def merge_new_scores(spark: SparkSession, data_dir: str, output_dir: str | None
         latest = releases.latest_per_key(rows, table.key, ["requested_at", "request_id"])
         scored = releases.score_under(latest, release)
         columns = ("purchase_id", "request_id", "model_name", "prediction", "probability_1")
-        releases.merge_scores(table, scored.select(*columns))
+        releases.merge_scores(table, scored.select(*columns), is_first_load=release is previous)
 
-    if table.last_version() < 0:
-        load(requests.where(is_earlier), previous)
+    load(requests.where(is_earlier), previous)
     load(requests.where(~is_earlier), current)
     return table.read()
 
@@ -105,7 +111,7 @@ def merge_new_scores(spark: SparkSession, data_dir: str, output_dir: str | None
 def backfill_daily_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the request history into one folder per UTC day, and summarise the stored table by day.
 
-    With the same ``output_dir``, a rerun scores only the unfinished days.
+    With the same ``output_dir``, a rerun scores only the unfinished days and those with late rows.
     """
     table = PartitionedTable(spark, output_dir or fresh_folder(spark, "daily-scores"), "request_day")
     model = stored_model(spark, data_dir, CURRENT_MODEL)
@@ -144,6 +150,16 @@ def float_narrowing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, differences).select(*columns)
 
 
+def field_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each field raises or lowers each measurement's log-odds, against the labelled measurements."""
+    model, background = stored_model(spark, data_dir, SAMPLE_MODEL), read_table(spark, data_dir, "labelled_samples")
+    explained = with_contributions(spread(datasets.probes(spark, data_dir)), model, background)
+    field_name = F.col("field_name")
+    contribution = F.coalesce(F.try_element_at("contributions", field_name), F.lit(0.0)).alias("contribution")
+    by_field = explained.withColumn("field_name", F.explode(F.lit(list(SAMPLE_FEATURES.fields))))
+    return by_field.select("probe_id", field_name, contribution, "base_value")
+
+
 def node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests reach and end at every rule of the current document; dead rules show as zeros."""
     model = stored_model(spark, data_dir, CURRENT_MODEL)

@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 from itertools import product
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treewright.operators.evaluation import confusion_counts, for_every, roc_auc
+from treewright.operators.explain import with_last_leaf
+from treewright.operators.labels import balancing_weight, with_cost_weight
 from treewright.operators.parity import input_case, parity_report, with_document_outputs
-from treewright.operators.sampling import heldout_rows, train_rows, with_fold, with_subset
+from treewright.operators.sampling import TEST, heldout_rows, train_rows, with_fold, with_subset
 from treewright.plans import datasets
 from treewright.plans.datasets import N_FOLDS, PURCHASE_FEATURES, SAMPLE_FEATURES
-from treewright.sources.documents import read_document
-from treewright.sources.tables import load_table, read_table, small_table
+from treewright.plans.scoring import score_probes_from_document
+from treewright.sources.documents import publish, read_document
+from treewright.sources.tables import SCHEMAS, load_table, read_table, small_table, write_table
 from treewright.training.boosting import train
 from treewright.training.exact import grow_exact_tree
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
-from treewright.training.spark_ml import fit_and_publish, gbt_pipeline
+from treewright.training.searches import publish_search, store_search
+from treewright.training.spark_ml import feature_stages, fit_and_publish, fit_pipeline, gbt_pipeline, portable_pipeline
 from treewright.training.stumps import gradient_stumps, newton_stumps
-from treewright.training.tuning import DEFAULT_GRID, cross_validate, predict_out_of_fold, trial_table
-from treewright.training.workflows import heldout_auc, train_and_publish, tune_and_publish
-from treewright.workspace import fresh_folder
+from treewright.training.tree_tables import describe_trees
+from treewright.training.tuning import DEFAULT_GRID, SEARCH_BINS, cross_validate, predict_out_of_fold, trial_table
+from treewright.training.vector_stage import NewtonClassifier
+from treewright.training.workflows import heldout_auc, stop_early_and_publish, train_and_publish, tune_and_publish
+from treewright.workspace import checkpoint, fresh_folder
 
 QUICK_GBT = GradientBoosting(n_trees=5, max_depth=3)
 SERVING_GBT = GradientBoosting(n_trees=50, max_depth=4, step_size=0.05)
@@ -71,15 +79,16 @@ def gbt_out_of_fold_predictions(spark: SparkSession, data_dir: str, learner: Lea
     """Each cleaned transaction's probability from a model that never saw its fold, and that fold's ROC area."""
     rows = with_fold(datasets.labelled_purchases(spark, data_dir), "txn_id", N_FOLDS)
     predictions = predict_out_of_fold(rows, PURCHASE_FEATURES, learner, N_FOLDS)
+    predictions = checkpoint(predictions.select("txn_id", "label", "fold", "probability_1"))
     areas = dict(roc_auc(predictions, "probability_1", by=["fold"]).select("fold", "auc").collect())
     fold_aucs = F.lit([areas.get(fold) for fold in range(N_FOLDS)]).cast("array<double>")
-    return predictions.select("txn_id", "label", "fold", "probability_1", fold_aucs[F.col("fold")].alias("fold_auc"))
+    return predictions.withColumn("fold_auc", fold_aucs[F.col("fold")])
 
 
 def gbt_grid_search(spark: SparkSession, data_dir: str, candidates: Sequence[Learner] = DEFAULT_GRID) -> DataFrame:
     """Twelve settings of depth, tree count and step size, compared by three-fold cross-validated ROC area."""
     rows = with_fold(datasets.labelled_purchases(spark, data_dir), "txn_id", N_FOLDS)
-    return trial_table(spark, cross_validate(rows, PURCHASE_FEATURES, candidates, N_FOLDS))
+    return trial_table(spark, cross_validate(rows, PURCHASE_FEATURES, candidates, N_FOLDS, SEARCH_BINS))
 
 
 def tune_and_publish_gbt(
@@ -115,25 +124,123 @@ def publish_restart_score_newton(
 ) -> DataFrame:
     """Each probe's result from a freshly fitted model, beside its result from the published document alone.
 
-    The second half runs in a new session that is given nothing but paths. A job must not stop its caller's
-    session; to have the halves in two processes, run the commands ``train`` and then ``score``.
+    The second half is the job ``score_probes_from_document``, in a new session that is given nothing but paths.
+    A job must not stop its caller's session; for a real restart, run that job in a later process.
     """
     folder = output_dir or fresh_folder(spark, "published")
     document = _document_path(spark, folder)
     model = train_and_publish(datasets.labelled_samples(spark, data_dir), SAMPLE_FEATURES, learner, document)
     fitted = model.transform(datasets.probes(spark, data_dir)).select(
+        "probe_id", F.col("probability_1").alias("fitted_probability"), F.col("prediction").alias("fitted_prediction")
+    )
+    fitted = write_table(fitted, f"{folder}/fitted")
+    score_probes_from_document(spark.newSession(), data_dir, document).write.parquet(f"{folder}/scored")
+    both = load_table(spark, f"{folder}/scored").join(fitted, "probe_id")
+    results = [f"{origin}_{name}" for origin in ("fitted", "document") for name in ("probability", "prediction")]
+    return both.select("probe_id", *SAMPLE_FEATURES.fields, *results)
+
+
+def save_reload_publish_newton(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: NewtonBoosting = NewtonBoosting()
+) -> DataFrame:
+    """Fit preprocessing and second-order boosting as one Spark ML pipeline, save it, load it and publish it.
+
+    Returns each probe's vector and outputs from the loaded pipeline, beside its probability from the pipeline before
+    it was saved and from the published document.
+    """
+    folder = output_dir or fresh_folder(spark, "published")
+    stages = [*feature_stages(SAMPLE_FEATURES), NewtonClassifier(**asdict(learner))]
+    fitted = fit_pipeline(datasets.labelled_samples(spark, data_dir), Pipeline(stages=stages))
+    fitted.save(f"{folder}/pipeline")
+    loaded, document = PipelineModel.load(f"{folder}/pipeline"), _document_path(spark, folder)
+    publish(spark, portable_pipeline(spark, loaded), document)
+
+    probes = datasets.probes(spark, data_dir).select("probe_id", *SAMPLE_FEATURES.fields)
+    fitted_probability = vector_to_array("probability")[1].alias("fitted_probability")
+    before = fitted.transform(probes).select(*probes.columns, fitted_probability)
+    return with_document_outputs(loaded.transform(before), read_document(spark, document)).select(
         "probe_id",
-        *SAMPLE_FEATURES.fields,
-        F.col("probability_1").alias("fitted_probability"),
-        F.col("prediction").alias("fitted_prediction"),
+        vector_to_array("features").alias("features"),
+        vector_to_array("rawPrediction").alias("raw_prediction"),
+        vector_to_array("probability").alias("probability"),
+        "prediction",
+        "fitted_probability",
+        "document_probability",
+    )
+
+
+def newton_default_branches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: NewtonBoosting = NewtonBoosting()
+) -> DataFrame:
+    """Train and publish second-order trees without imputation. Returns their nodes, with where missing values go."""
+    rows, spec = datasets.labelled_samples(spark, data_dir), replace(SAMPLE_FEATURES, unimputed=SAMPLE_FEATURES.numeric)
+    model = train_and_publish(rows, spec, learner, _document_path(spark, output_dir))
+    return describe_trees(rows, model.portable(), learner)
+
+
+def newton_weighted_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = NewtonBoosting(l1_penalty=1.0)
+) -> DataFrame:
+    """Train and publish second-order trees on transactions that weigh by the money at stake, with balanced classes.
+
+    Returns each row's ``weight`` and result, with its leaf in the last tree and what that leaf adds.
+    """
+    rows = with_cost_weight(datasets.labelled_purchases(spark, data_dir), "amount", "cost")
+    weighted = replace(learner, weight_column="cost", positive_weight=balancing_weight(rows))
+    model = train_and_publish(rows, PURCHASE_FEATURES, weighted, _document_path(spark, output_dir))
+    explained = with_last_leaf(model.transform(rows), model.ensemble).withColumn("weight", weighted.row_weight("label"))
+    return explained.select("txn_id", "label", "weight", "margin", "probability_1", "last_leaf", "last_value")
+
+
+def newton_early_stopping(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = NewtonBoosting()
+) -> DataFrame:
+    """Boost until ten rounds bring no lower loss on a fifth of the measurements, and publish the best round.
+
+    Returns each row's probability after the best and after the last round, with both rounds and the best loss.
+    """
+    rows = with_subset(datasets.labelled_samples(spark, data_dir), "sample_id")
+    document = _document_path(spark, output_dir)
+    result = stop_early_and_publish(train_rows(rows), heldout_rows(rows), SAMPLE_FEATURES, learner, document)
+    last = result.last_model.transform(rows).select(*rows.columns, F.col("probability_1").alias("last_probability"))
+    return result.best_model.transform(last.replace(TEST, "validation", "subset")).select(
+        "sample_id",
+        "label",
+        "subset",
+        "probability_1",
+        "last_probability",
+        F.lit(result.best_round).alias("best_round"),
+        F.lit(len(result.losses)).alias("n_rounds"),
+        F.lit(min(result.losses)).alias("validation_loss"),
     )
-    fitted.write.parquet(f"{folder}/fitted")
-    _score_from_files(spark.newSession(), document, f"{folder}/fitted", f"{folder}/compared")
-    return load_table(spark, f"{folder}/compared")
 
 
-def _score_from_files(spark: SparkSession, document: str, table: str, output: str) -> None:
-    with_document_outputs(load_table(spark, table), read_document(spark, document)).write.parquet(output)
+def publish_stored_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[GradientBoosting] = DEFAULT_GRID,
+) -> DataFrame:
+    """Store a finished search in Spark ML's format, then publish its winner from those files alone.
+
+    Returns each request's probability from the stored winner and from the document, with the search's outcome.
+    """
+    folder = output_dir or fresh_folder(spark, "published")
+    search, document = f"{folder}/search", _document_path(spark, folder)
+    rows = with_fold(datasets.labelled_purchases(spark, data_dir), "txn_id", N_FOLDS)
+    store_search(rows, PURCHASE_FEATURES, search, candidates, N_FOLDS)
+    stored = publish_search(spark, search, SCHEMAS["transactions"], document)
+
+    winner, predictions = stored.bestModel.stages[-1], stored.transform(datasets.requests(spark, data_dir))
+    return with_document_outputs(predictions, read_document(spark, document)).select(
+        "request_id",
+        F.lit(list(stored.avgMetrics)).alias("mean_aucs"),
+        F.lit(winner.getMaxDepth()).alias("max_depth"),
+        F.lit(winner.getMaxIter()).alias("n_trees"),
+        F.lit(winner.getStepSize()).alias("step_size"),
+        vector_to_array("probability")[1].alias("stored_probability"),
+        "document_probability",
+    )
 
 
 def gbt_publish_parity(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,11 +115,17 @@ class PartitionedTable(_CommittedFolder):
         super().__init__(spark, path)
         self.partition_by = partition_by
 
-    def replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Make ``rows`` the content of the named partitions, all or none. The others are untouched."""
+    def replace(self, rows: DataFrame, row_counts: Mapping[str, int]) -> None:
+        """Make ``rows`` the content of the partitions whose rows are counted, all or none. Others are untouched."""
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
-        self._write(balanced, self.last_version() + 1, folders=[self.partition_by], partitions=partitions)
+        notes = {"partitions": list(row_counts), "row_counts": dict(row_counts)}
+        self._write(balanced, self.last_version() + 1, folders=[self.partition_by], **notes)
+
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows that each partition was last written with."""
+        markers = map(self._marker, self._writes())
+        return {name: count for marker in markers for name, count in marker.get("row_counts", {}).items()}
 
     def finished(self) -> dict[str, str]:
         """The id of the current write of every finished partition."""

@@ -74,9 +74,7 @@ class Binning:
         if spec.unimputed and not learner.second_order:
             raise ValueError("only second-order boosting learns where missing values go; impute them")
         self.encoding, self.spec, self.learner = encoding, spec, learner
-        # Telling unknown values from known ones takes a document that lists them all, so it needs a small vocabulary.
-        listable = tuple(name for name in spec.categorical if name not in encoding.vocabulary.large_fields)
-        self.split_on_unknown = listable if spec.unknown_slot else ()
+        self.split_on_unknown = spec.categorical if spec.unknown_slot else ()
         self.thresholds = {name: sorted(set(filter(math.isfinite, thresholds[name]))) for name in spec.numeric}
         widths = {name: size + 1 for name, size in encoding.sizes.items()}
         widths |= {name: len(cuts) + 2 for name, cuts in self.thresholds.items()}
@@ -127,7 +125,7 @@ class Binning:
             return F.when(value.isNull(), 0).otherwise(F.col(bins[name]).cast("int") + 1 if name in bins else 1)
 
         slots = [first + offset(name) for first, name in zip(self.bounds, self.spec.fields)]
-        return CellTable.of(encoded, slots, self.spec.label)
+        return CellTable.of(encoded, slots, self.spec.label, self.learner.row_weight(self.spec.label))
 
     def _first_failing(self, threshold: float) -> float:
         return math.nextafter(threshold, math.inf) if self.learner.comparison == "lessOrEqual" else threshold

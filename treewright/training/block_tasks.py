@@ -48,27 +48,33 @@ def float_of_code(code: int) -> float:
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather cells into rows of contiguous arrays, so that they leave the DataFrame in bulk."""
-    waiting: list[np.ndarray] = []
+    waiting: list[pa.RecordBatch] = []
 
     def packed() -> pa.RecordBatch:
-        cells = np.concatenate(waiting, axis=1)
+        *keys, n_positive, n_rows = (values.to_numpy() for values in pa.Table.from_batches(waiting).columns)
         waiting.clear()
-        return pa.record_batch({"slots": [cells[:-2].astype(np.uint32).tobytes()], "counts": [cells[-2:].tobytes()]})
+        slots, counts = np.array([*map(_as_codes, keys)], np.uint32), np.array([n_positive, n_rows], float)
+        return pa.record_batch({"slots": [slots.tobytes()], "counts": [counts.tobytes()]})
 
     for batch in filter(len, batches):
-        waiting.append(np.stack([_as_codes(values.to_numpy()) for values in batch.columns]))
-        if sum(part.shape[1] for part in waiting) >= CELLS_PER_BLOCK:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= CELLS_PER_BLOCK:
             yield packed()
     if waiting:
         yield packed()
 
 
 def start_block(packed: Sequence[bytes], table_no: int, starts: Sequence[float]) -> Block:
-    """A packed row as a block, in the narrowest integer types and at each model's starting log-odds."""
-    counts = np.frombuffer(packed[1], np.int64).reshape(2, -1)
+    """A packed row as a block, in the narrowest types that lose nothing and at each model's starting log-odds."""
+    counts = np.frombuffer(packed[1], float).reshape(2, -1)
     slots = np.frombuffer(packed[0], np.uint32).reshape(-1, counts.shape[1])
-    narrowest = (array.astype(np.min_scalar_type(array.max())) for array in (slots, counts))
-    return table_no, *narrowest, np.repeat(np.array(starts, float)[:, None], counts.shape[1], axis=1)
+    log_odds = np.repeat(np.array(starts, float)[:, None], counts.shape[1], axis=1)
+    return table_no, _narrowest(slots), _narrowest(counts), log_odds
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    are_counts = values.max() < 2**32 and not (values % 1).any()
+    return values.astype(np.min_scalar_type(int(values.max()))) if are_counts else values
 
 
 def sum_histograms(blocks: Iterable[Block], requests: Mapping[ModelKey, Request]) -> Iterator[Histograms]:
@@ -111,6 +117,27 @@ def add_leaves(block: Block, finished: Mapping[ModelKey, Leaves]) -> Block:
     return table_no, slots, counts, updated
 
 
+def add_tree(block: Block, splits: Mapping[int, tuple[int, int, int]], amounts: Mapping[int, float]) -> Block:
+    """The block with one tree added, given as each node's field and passing slots, and each leaf's log-odds."""
+    table_no, slots, counts, log_odds = block
+    updated, waiting = log_odds.copy(), [(1, np.arange(slots.shape[1]))]
+    while waiting:
+        node_id, cells = waiting.pop()
+        if node_id in amounts:
+            updated[:, cells] += amounts[node_id]
+        else:
+            field_no, low, high = splits[node_id]
+            passes = (slots[field_no, cells] >= low) & (slots[field_no, cells] < high)
+            waiting += [(2 * node_id, cells[passes]), (2 * node_id + 1, cells[~passes])]
+    return table_no, slots, counts, updated
+
+
+def sum_losses(blocks: Iterable[Block]) -> Iterator[float]:
+    """Each block's summed logistic loss under its first model."""
+    for _, _, (n_positive, n_rows), (log_odds, *_) in blocks:
+        yield float(np.sum(n_rows * np.logaddexp(0, log_odds) - n_positive * log_odds))
+
+
 def _admitted(masks: np.ndarray, slots: np.ndarray) -> np.ndarray:
     words = masks.take(slots[0], axis=0)
     for field_slots in slots[1:]:

@@ -20,8 +20,8 @@ from treewright.training import block_tasks
 from treewright.training.block_tasks import Block, Leaves, ModelKey, add_leaves
 from treewright.workspace import checkpoint
 
-# Starting one more task costs about as much as summing this many cells for one model.
-CELLS_PER_TASK_START = 40_000
+# Until every core has a task, there is one for this many cells and models. Smaller ones are not worth their start.
+CELLS_PER_TASK = 60_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 # How many partial results, and how many bytes of them, one process should receive for a pass.
 MAX_FAN_IN = 32
@@ -32,29 +32,35 @@ Sums = TypeVar("Sums")
 
 
 class CellTable(NamedTuple):
-    """A checkpointed table of cells, with their number and the rows that they stand for."""
+    """A checkpointed table of cells, with their number and the rows, or the weight of rows, that they stand for."""
 
     cells: DataFrame
     n_cells: int
-    n_positive: int
-    n_rows: int
+    n_positive: float
+    n_rows: float
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[Column], label: str) -> CellTable:
+    def of(cls, rows: DataFrame, keys: Sequence[Column], label: str, weight: Column | None = None) -> CellTable:
         """Count the rows of each class by the keys. A label other than 0 and 1 fails the job."""
         refusal = F.raise_error(F.lit(f"{label} must be 0 or 1 in every training row"))
         checked = F.when(column(label) == 1, 1).when(column(label) == 0, 0).otherwise(refusal)
+        weight = F.lit(1) if weight is None else weight
         groups = rows.groupBy(*(key.alias(f"field_{no}") for no, key in enumerate(keys)))
-        cells = checkpoint(groups.agg(F.sum(checked).alias("n_positive"), F.count("*").alias("n_rows")))
+        cells = checkpoint(groups.agg(F.sum(checked * weight).alias("n_positive"), F.sum(weight).alias("n_rows")))
         table = cls(cells, *cells.agg(F.count("*"), F.sum("n_positive"), F.sum("n_rows")).collect()[0])
         if not table.n_cells:
             raise ValueError("there are no rows to train on")
         return table
 
     def blocks(self, table_no: int, starts: Sequence[float], n_tasks: int) -> RDD[Block]:
-        """The cells as blocks for ``n_tasks`` tasks, or for more where tasks would otherwise grow too large."""
+        """The cells as blocks for ``n_tasks`` tasks, or for more where tasks would otherwise grow too large.
+
+        The shuffle that made the cells has dealt them evenly, so they move again only if it had far too few tasks.
+        """
         n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * len(starts))
-        even = self.cells.repartition(max(n_tasks, math.ceil(n_bytes / MAX_BYTES_PER_TASK)))
+        n_tasks = max(n_tasks, math.ceil(n_bytes / MAX_BYTES_PER_TASK))
+        has_enough = 2 * self.cells.rdd.getNumPartitions() >= n_tasks
+        even = self.cells.coalesce(n_tasks) if has_enough else self.cells.repartition(n_tasks)
         packed = even.mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
         return packed.rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=starts))
 
@@ -67,9 +73,8 @@ class Blocks:
 
     def __init__(self, tables: Sequence[CellTable], starts: Sequence[Sequence[float]]) -> None:
         self._context = tables[0].cells.sparkSession.sparkContext
-        # A pass takes about work / n for n tasks plus n starts, which is least at the square root.
         work = sum(table.n_cells * len(models) for table, models in zip(tables, starts))
-        n_tasks = min(math.ceil(math.sqrt(work / CELLS_PER_TASK_START)), self._context.defaultParallelism)
+        n_tasks = min(math.ceil(work / CELLS_PER_TASK), self._context.defaultParallelism)
         parts = [table.blocks(no, starts[no], n_tasks // len(tables)) for no, table in enumerate(tables)]
         self._cached: list[RDD] = []
         self._n_updates = 0
@@ -92,8 +97,14 @@ class Blocks:
     def add_leaves(self, finished: Mapping[ModelKey, Leaves]) -> None:
         """Add finished trees to the stored log-odds, as part of the next pass."""
         leaves = self._context.broadcast(finished)
+        self.update(lambda block: add_leaves(block, leaves.value))
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block by a changed one, as part of the next pass."""
         self._n_updates += 1
-        self._move_to(self._cached[-1].map(lambda block: add_leaves(block, leaves.value)))
+        self._move_to(self._cached[-1].map(change))
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            self._cached[-1].checkpoint()
 
     def close(self) -> None:
         """Give the cache back."""
@@ -101,8 +112,6 @@ class Blocks:
 
     def _move_to(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:

@@ -18,7 +18,7 @@ from treewright.training.binning import Binning, find_thresholds
 from treewright.training.block_tasks import ModelKey, add_histograms, sum_histograms
 from treewright.training.blocks import Blocks, CellTable
 from treewright.training.fitted import BoostedModel
-from treewright.training.growth import Grower
+from treewright.training.growth import Grower, StopRule
 from treewright.training.learners import Learner
 from treewright.training.wide import boost_wide
 
@@ -39,7 +39,12 @@ class Problem(NamedTuple):
 def train(rows: DataFrame, spec: FeatureSpec, learner: Learner) -> BoostedModel:
     """Fit the preprocessing and then the trees on rows labelled 0 and 1."""
     require_columns(rows, [spec.label], "training")
-    return boost([prepare(rows, fit_encoding(rows, spec), [learner])])[0][0]
+    return train_encoded(rows, fit_encoding(rows, spec), learner)
+
+
+def train_encoded(rows: DataFrame, encoding: Encoding, learner: Learner) -> BoostedModel:
+    """Fit the trees on raw rows labelled 0 and 1, under preprocessing that is fitted already."""
+    return boost([prepare(rows, encoding, [learner])])[0][0]
 
 
 def prepare(
@@ -48,19 +53,20 @@ def prepare(
     learners: Sequence[Learner],
     thresholds: Mapping[str, Sequence[float]] | None = None,
 ) -> Problem:
-    """Reduce raw rows to cells for learners of one kind and one ``max_bins``. The rows are not read again."""
+    """Reduce raw rows to cells for learners of one kind, ``max_bins`` and weighting. The rows are not read again."""
+    require_columns(rows, filter(None, [learners[0].weight_column]), "weighted training")
     binning = Binning(encoding, thresholds or find_thresholds(rows, encoding, learners[0]), learners[0])
     return Problem(binning.cells(rows), binning, learners)
 
 
-def boost(problems: Sequence[Problem]) -> list[list[BoostedModel]]:
+def boost(problems: Sequence[Problem], should_stop: StopRule | None = None) -> list[list[BoostedModel]]:
     """Train every learner of every problem. All whose histograms fit a task share the same passes."""
     starts = [
         [learner.starting_log_odds(table.n_positive, table.n_rows) for learner in learners]
         for table, _, learners in problems
     ]
     growers = {
-        (table_no, model_no): Grower(problem.binning, learner)
+        (table_no, model_no): Grower(problem.binning, learner, should_stop)
         for table_no, problem in enumerate(problems)
         for model_no, learner in enumerate(problem.learners)
         if _histogram_bytes(problem.binning, learner) <= MAX_HISTOGRAM_BYTES
@@ -73,7 +79,7 @@ def boost(problems: Sequence[Problem]) -> list[list[BoostedModel]]:
     def model(table_no: int, model_no: int) -> BoostedModel:
         table, binning, learners = problems[table_no]
         learner, start, grower = learners[model_no], starts[table_no][model_no], growers.get((table_no, model_no))
-        trees = grower.trees if grower else boost_wide(table, binning, learner, start)
+        trees = grower.trees if grower else boost_wide(table, binning, learner, start, should_stop)
         return BoostedModel.of(binning.encoding, learner, trees, start)
 
     return [[model(table_no, no) for no in range(len(each))] for table_no, each in enumerate(starts)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,19 +53,22 @@ class BoostedModel:
         }
         return with_margin(self.encoding.transform(rows), model, "_trees").withColumns(results).drop("_trees")
 
+    def first(self, n_trees: int) -> BoostedModel:
+        """The model as it was after this many trees."""
+        return replace(self, ensemble=self.ensemble._replace(trees=self.ensemble.trees[:n_trees]))
+
     def portable(self) -> Ensemble:
         """The same classifier over the raw columns that its trees use, ready to publish.
 
-        Means become replacements for missing values, and tests of indexes become tests of category text. Of a
-        large vocabulary only the tested categories are listed; the others score like unknown ones anyway.
+        Means become replacements for missing values, and tests of indexes become tests of category text. Every
+        category of a tested field is listed, however many there are.
         """
         encoding, spec = self.encoding, self.encoding.spec
         raw_names = {spec.encoded_name(name): name for name in spec.fields}
         inputs = {name: InputField(name, missing_replacement=encoding.means.get(name)) for name in spec.fields}
-        texts = {}
-        for name in spec.categorical:
-            tested = {int(test.value) for test in self.ensemble.conditions() if raw_names[test.field] == name}
-            categories = encoding.categories(name, tested)
+        texts, tested = {}, {raw_names[test.field] for test in self.ensemble.conditions()}
+        for name in tested.intersection(spec.categorical):
+            categories = encoding.categories(name)
             inputs[name] = category_input(name, tuple(categories.values()))
             texts[name] = categories | {encoding.sizes[name]: inputs[name].invalid_replacement}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 import numpy as np
 
 from treewright.model.ensemble import Tree
@@ -9,6 +11,9 @@ from treewright.training.binning import Binning, Candidate
 from treewright.training.block_tasks import WORD_BITS, Leaves, Request
 from treewright.training.learners import GAIN_TOLERANCE, ROUNDING_NOISE, Learner
 
+# Hears of each finished tree, as its splits and the log-odds of its leaves by node id, and says whether to stop.
+StopRule = Callable[[Mapping[int, Candidate], Mapping[int, float]], bool]
+
 
 def best_splits(histograms: np.ndarray, binning: Binning, learner: Learner) -> tuple[np.ndarray, ...]:
     """For each node: its best candidate or -1, the sums over its passing rows, and those over all its rows."""
@@ -30,6 +35,13 @@ def best_splits(histograms: np.ndarray, binning: Binning, learner: Learner) -> t
     return np.where(best[:, 0] > -np.inf, chosen, -1), passing[np.arange(len(chosen)), chosen], totals
 
 
+def _rest(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The difference of two histograms, and exactly zero in the slots where only rounding tells them apart."""
+    rest = whole - part
+    rest[np.abs(rest) <= ROUNDING_NOISE * whole[..., 1:]] = 0.0
+    return rest
+
+
 def _sides(candidates: np.ndarray, binning: Binning) -> np.ndarray:
     """For each candidate, the slots that its passing and that its other cells can have."""
     field_nos, lows, highs = candidates.T[..., None]
@@ -54,8 +66,8 @@ class Grower:
     can have, which is all that a task needs to know about it.
     """
 
-    def __init__(self, binning: Binning, learner: Learner) -> None:
-        self.binning, self.learner = binning, learner
+    def __init__(self, binning: Binning, learner: Learner, should_stop: StopRule | None = None) -> None:
+        self.binning, self.learner, self._should_stop = binning, learner, should_stop
         self.trees: list[Tree] = []
         self.is_done = False
         self.n_unstored = 0
@@ -74,7 +86,7 @@ class Grower:
 
     def advance(self, summed: np.ndarray) -> None:
         """Split or close every open node, given the histograms that ``request`` asked for."""
-        histograms = summed if self._parents is None else np.concatenate([summed, self._parents - summed])
+        histograms = summed if self._parents is None else np.concatenate([summed, _rest(self._parents, summed)])
         chosen, passing, totals = best_splits(histograms, self.binning, self.learner)
         splits = chosen >= 0
         self._closed.append((self._ids[~splits], self._admits[~splits], totals[~splits]))
@@ -110,10 +122,13 @@ class Grower:
         if not (changes_nothing and self.trees):
             self.trees.append(Tree(self.binning.tree(self._splits, dict(zip(ids.tolist(), scores.tolist()))), weight))
         self.is_done = changes_nothing or len(self.trees) == learner.n_trees
+        added = learner.coefficient * weight * scores
+        if self._should_stop and not changes_nothing:
+            self.is_done |= self._should_stop(self._splits, dict(zip(ids.tolist(), added.tolist())))
 
         masks = _masks(admits)
         amounts = np.zeros((masks.shape[1], WORD_BITS + 1))
-        amounts[np.divmod(np.arange(len(ids)), WORD_BITS)] = learner.coefficient * weight * scores
+        amounts[np.divmod(np.arange(len(ids)), WORD_BITS)] = added
         self._unstored = np.hstack([self._unstored[0], masks]), np.vstack([self._unstored[1], amounts])
         self.n_unstored += 1
         self._open_root()

@@ -1,7 +1,8 @@
 """The two kinds of boosting under logistic loss, and their settings.
 
 Both grow trees from two sums over a node's rows: the *residual*, label minus current probability, and a
-*weight*. A split gains ``residual² / (weight + l2_penalty)`` on its two sides less that of the node.
+*weight*. A split gains ``residual² / (weight + l2_penalty)`` on its two sides less that of the node, where
+the residual is first moved toward zero by ``l1_penalty``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import ClassVar, Self
 
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from treewright.functions.values import column, present
 from treewright.model.ensemble import Condition, Node, binary_split, rule_split
 
 # Gains this close, relatively, are a tie, so that the order in which tasks finish cannot decide a split.
@@ -22,7 +28,11 @@ MAX_DEPTH = 20
 
 @dataclass(frozen=True, kw_only=True)
 class Learner:
-    """Settings common to both kinds. A split needs over ``min_gain``, and ``min_child_weight`` on each side."""
+    """Settings common to both kinds. A split needs over ``min_gain``, and ``min_child_weight`` on each side.
+
+    A row counts as often as its ``weight_column`` says, and with label 1 ``positive_weight`` times that. Weights
+    shape only the trees: means, vocabularies and bins are unweighted.
+    """
 
     n_trees: int
     step_size: float
@@ -31,6 +41,9 @@ class Learner:
     min_gain: float
     max_depth: int = 6
     min_child_weight: float = 1.0
+    l1_penalty: float = 0.0
+    weight_column: str | None = None
+    positive_weight: float = 1.0
     objective: str = "binary:logistic"
 
     # Whether a row weighs p(1 - p), the loss's second derivative, or simply 1.
@@ -48,6 +61,8 @@ class Learner:
             "step_size": 0 < self.step_size <= 1,
             "max_bins": isinstance(self.max_bins, int) and self.max_bins >= 2,
             "l2_penalty": self.l2_penalty >= 0,
+            "l1_penalty": self.l1_penalty >= 0,
+            "positive_weight": 0 < self.positive_weight < math.inf,
             "max_depth": isinstance(self.max_depth, int) and 1 <= self.max_depth <= MAX_DEPTH,
             "min_child_weight": self.min_child_weight > 0,
             "objective": self.objective == "binary:logistic",
@@ -63,11 +78,29 @@ class Learner:
             raise ValueError(f"unknown training parameters: {', '.join(unknown)} (known: {', '.join(known)})")
         return cls(**parameters)
 
+    def row_weight(self, label: str) -> Column | None:
+        """How much each training row counts, or none if each counts once. An unusable weight fails the job."""
+        by_class = F.when(column(label) == 1, float(self.positive_weight)).otherwise(1.0)
+        if self.weight_column is None:
+            return None if self.positive_weight == 1 else by_class
+        weight = present(column(self.weight_column))
+        refusal = F.raise_error(F.lit(f"{self.weight_column} must be finite and not negative in every training row"))
+        return by_class * F.when((weight >= 0) & (weight < math.inf), weight).otherwise(refusal)
+
+    def shrunk(self, residual):
+        """The residual after the L1 penalty. Like ``quality``, it works on NumPy arrays and on Spark columns."""
+        if not self.l1_penalty:
+            return residual
+        if isinstance(residual, Column):
+            return residual - F.greatest(F.least(residual, F.lit(self.l1_penalty)), F.lit(-self.l1_penalty))
+        return residual - np.clip(residual, -self.l1_penalty, self.l1_penalty)
+
     def quality(self, residual, weight):
-        """How much a leaf over these sums lowers the loss. It works on NumPy arrays and on Spark columns."""
+        """How much a leaf over these sums lowers the loss."""
+        residual = self.shrunk(residual)
         return residual * residual / (weight + self.l2_penalty)
 
-    def starting_log_odds(self, n_positive: int, n_rows: int) -> float:
+    def starting_log_odds(self, n_positive: float, n_rows: float) -> float:
         """The log-odds of every row before the first tree."""
         raise NotImplementedError
 
@@ -103,12 +136,12 @@ class GradientBoosting(Learner):
     comparison = "lessOrEqual"
     coefficient = 2.0
 
-    def starting_log_odds(self, n_positive: int, n_rows: int) -> float:
+    def starting_log_odds(self, n_positive: float, n_rows: float) -> float:
         return 0.0
 
     def leaf_score(self, residual, weight, tree_no: int):
         # At probability one half a label of -1 or 1 is twice the residual; the gradient is four times it.
-        return (4.0 if tree_no else 2.0) * residual / (weight + self.l2_penalty)
+        return (4.0 if tree_no else 2.0) * self.shrunk(residual) / (weight + self.l2_penalty)
 
     def tree_weight(self, tree_no: int) -> float:
         return self.step_size if tree_no else 1.0
@@ -132,13 +165,13 @@ class NewtonBoosting(Learner):
     comparison = "lessThan"
     coefficient = 1.0
 
-    def starting_log_odds(self, n_positive: int, n_rows: int) -> float:
+    def starting_log_odds(self, n_positive: float, n_rows: float) -> float:
         if not 0 < n_positive < n_rows:
-            raise ValueError("second-order boosting needs training rows of both classes")
+            raise ValueError("second-order boosting needs training rows of both classes, with some weight on each")
         return math.log(n_positive / (n_rows - n_positive))
 
     def leaf_score(self, residual, weight, tree_no: int):
-        return self.step_size * residual / (weight + self.l2_penalty)
+        return self.step_size * self.shrunk(residual) / (weight + self.l2_penalty)
 
     def tree_weight(self, tree_no: int) -> float:
         return 1.0

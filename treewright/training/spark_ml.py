@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import fields, replace
@@ -14,6 +15,7 @@ from pyspark.ml.feature import (
     ImputerModel,
     OneHotEncoder,
     OneHotEncoderModel,
+    SQLTransformer,
     StringIndexer,
     StringIndexerModel,
     VectorAssembler,
@@ -25,6 +27,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from treewright.model.ensemble import Condition, Ensemble, InputField, Node, Tree, category_input, rule_split
+from treewright.operators import vocabulary
 from treewright.operators.encoding import FeatureSpec
 from treewright.operators.vectors import nominal_metadata
 from treewright.sources import files
@@ -32,10 +35,14 @@ from treewright.sources.documents import publish
 from treewright.training.boosting import train
 from treewright.training.fitted import BoostedModel
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
+from treewright.training.vector_stage import NewtonClassificationModel, slot_name
 from treewright.workspace import fresh_folder, shared_folder
 
 # What one entry of a feature vector holds: an input's number, or whether the input has the given category.
 _Slot = tuple[InputField, str | None]
+# The one SQL stage that can be published: it copies a column of indexes, and leaves their category names behind.
+_COPY_STATEMENT = "SELECT *, `{}` + 0 AS `{}` FROM __THIS__"
+_COPY_PATTERN = re.escape(_COPY_STATEMENT).replace(r"\{\}", "([^`]+)")
 
 
 class BoostedTreesClassifier(Estimator):
@@ -85,36 +92,60 @@ class DropCategoryNames(Transformer, HasInputCols, DefaultParamsReadable, Defaul
         return dataset
 
 
-def gbt_pipeline(spec: FeatureSpec, learner: GradientBoosting = GradientBoosting(), seed: int = 42) -> Pipeline:
-    """Indexing, one-hot encoding, imputation, assembly and ``GBTClassifier`` as a Spark ML pipeline."""
-    indexes, blocks = ([f"{name}_{suffix}" for name in spec.categorical] for suffix in ("index", "one_hot"))
+def feature_stages(spec: FeatureSpec) -> list[Estimator | Transformer]:
+    """Indexing, one-hot encoding, imputation and assembly into ``features``, as Spark ML stages.
+
+    With an unknown slot they are all stock stages, so a saved pipeline loads without this library.
+    """
+    suffixes = "index", "slot", "one_hot"
+    indexes, slots, blocks = ([f"{name}_{suffix}" for name in spec.categorical] for suffix in suffixes)
     stages = []
     if spec.categorical:
-        unknown = "keep" if spec.unknown_slot else "error"
         stages.append(StringIndexer(inputCols=list(spec.categorical), outputCols=indexes, handleInvalid="keep"))
-        stages.append(DropCategoryNames(indexes))
-        stages.append(OneHotEncoder(inputCols=indexes, outputCols=blocks, handleInvalid=unknown))
+        if spec.unknown_slot:
+            stages += [SQLTransformer(statement=_COPY_STATEMENT.format(*pair)) for pair in zip(indexes, slots)]
+            stages.append(OneHotEncoder(inputCols=slots, outputCols=blocks, handleInvalid="keep"))
+        else:
+            stages += [DropCategoryNames(indexes), OneHotEncoder(inputCols=indexes, outputCols=blocks)]
     if spec.numeric:
         stages.append(Imputer(inputCols=list(spec.numeric), outputCols=list(map(spec.encoded_name, spec.numeric))))
     parts = [f"{name}_one_hot" if name in spec.categorical else spec.encoded_name(name) for name in spec.fields]
-    classifier = GBTClassifier(
-        labelCol=spec.label,
-        maxDepth=learner.max_depth,
-        maxIter=learner.n_trees,
-        stepSize=learner.step_size,
-        maxBins=learner.max_bins,
-        seed=seed,
-    )
-    return Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol="features"), classifier])
+    return [*stages, VectorAssembler(inputCols=parts, outputCol="features")]
+
+
+def classifier_settings(learner: GradientBoosting) -> dict[str, float]:
+    """The learner's main settings under their names in ``GBTClassifier``."""
+    return {
+        "maxDepth": learner.max_depth,
+        "maxIter": learner.n_trees,
+        "stepSize": learner.step_size,
+        "maxBins": learner.max_bins,
+    }
+
+
+def gbt_pipeline(spec: FeatureSpec, learner: GradientBoosting = GradientBoosting(), seed: int = 42) -> Pipeline:
+    """``feature_stages`` and then ``GBTClassifier``."""
+    classifier = GBTClassifier(labelCol=spec.label, seed=seed, **classifier_settings(learner))
+    return Pipeline(stages=[*feature_stages(spec), classifier])
+
+
+def fit_pipeline(rows: DataFrame, pipeline: Pipeline) -> PipelineModel:
+    """Fit a pipeline, after a check that its string indexers can collect and broadcast their vocabularies."""
+    indexers = [stage for stage in pipeline.getStages() if isinstance(stage, StringIndexer)]
+    if indexed := [name for stage in indexers for name, _ in _column_pairs(stage) if name in rows.columns]:
+        sizes = vocabulary.column_statistics(rows, indexed, []).groupBy("field_name").agg(vocabulary.broadcast_bytes())
+        if large := [name for name, n_bytes in sizes.collect() if n_bytes > vocabulary.MAX_BROADCAST_BYTES]:
+            raise ValueError(f"too many categories for StringIndexer in {', '.join(large)}; train() takes any number")
+    # GBTClassifier cuts its lineage only if the context has a checkpoint folder.
+    shared_folder(rows.sparkSession)
+    return pipeline.fit(rows)
 
 
 def fit_and_publish(rows: DataFrame, pipeline: Pipeline, path: str) -> PipelineModel:
-    """Fit a pipeline that ends in ``GBTClassifier``, and publish all its stages as one new PMML file."""
+    """Fit a pipeline that ends in boosted trees, and publish all its stages as one new PMML file."""
     spark = rows.sparkSession
     files.require_unused(spark, path)
-    # The classifier cuts its lineage only if the context has a checkpoint folder.
-    shared_folder(spark)
-    fitted = pipeline.fit(rows)
+    fitted = fit_pipeline(rows, pipeline)
     publish(spark, portable_pipeline(spark, fitted), path)
     return fitted
 
@@ -124,9 +155,10 @@ def portable_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Ensemble:
 
     Its other stages may be string indexers, one-hot encoders, imputers and vector assemblers.
     """
-    *steps, classifier = pipeline.stages
-    if not isinstance(classifier, GBTClassificationModel) or classifier.isSet("thresholds"):
-        raise ValueError("the last stage must be a GBTClassificationModel without class thresholds")
+    *steps, classifier = pipeline.stages if isinstance(pipeline, PipelineModel) else [pipeline]
+    is_second_order = isinstance(classifier, NewtonClassificationModel)
+    if not is_second_order and (not isinstance(classifier, GBTClassificationModel) or classifier.isSet("thresholds")):
+        raise ValueError("the last stage must be a fitted NewtonClassifier, or GBTClassifier without class thresholds")
     indexed: dict[str, InputField] = {}
     contents: dict[str, list[_Slot]] = {}
     for step in steps:
@@ -137,7 +169,23 @@ def portable_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Ensemble:
     inputs = {source.name: source for source, _ in slots}
     if twice := {source.name for source, _ in slots if source != inputs[source.name]}:
         raise ValueError(f"a document cannot treat a column in two ways: {', '.join(sorted(twice))}")
+    trees = _binary_trees(classifier, slots) if is_second_order else _rule_trees(spark, classifier, slots)
+    return trees._replace(inputs=tuple(inputs.values()), target=classifier.getLabelCol()).without_unused_inputs()
+
+
+def _binary_trees(classifier: NewtonClassificationModel, slots: list[_Slot]) -> Ensemble:
+    meanings = {slot_name(no): slot for no, slot in enumerate(slots)}
+
+    def on_raw_column(test: Condition) -> Condition:
+        source, category = meanings[test.field]
+        if category is None:
+            return test._replace(field=source.name)
+        return Condition(source.name, "notEqual" if test.operator == "lessThan" else "equal", category)
+
+    return classifier.trees().map_conditions(on_raw_column)._replace(float32=True)
+
 
+def _rule_trees(spark: SparkSession, classifier: GBTClassificationModel, slots: list[_Slot]) -> Ensemble:
     # The saved form is the only public view of the trees' nodes.
     saved = fresh_folder(spark, "gbt")
     classifier.write().save(saved)
@@ -145,8 +193,7 @@ def portable_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Ensemble:
     for tree_no, node in spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect():
         nodes[tree_no][node.id] = node
     trees = tuple(Tree(_rules(nodes[no], 0, slots), weight) for no, weight in enumerate(classifier.treeWeights))
-    model = Ensemble(tuple(inputs.values()), trees, GradientBoosting.coefficient, target=classifier.getLabelCol())
-    return model.without_unused_inputs()
+    return Ensemble((), trees, GradientBoosting.coefficient)
 
 
 def _column_pairs(step: Transformer) -> list[tuple[str, str]]:
@@ -161,6 +208,10 @@ def _trace(step: Transformer, indexed: dict[str, InputField], contents: dict[str
         for (name, output), labels in zip(_column_pairs(step), step.labelsArray):
             strict = InputField(name, "string", tuple(labels), invalid_treatment="returnInvalid")
             indexed[output] = category_input(name, tuple(labels)) if step.getHandleInvalid() == "keep" else strict
+    elif isinstance(step, SQLTransformer) and (copy := re.fullmatch(_COPY_PATTERN, step.getStatement())):
+        if copy[1] not in indexed:
+            raise ValueError(f"{copy[1]} must come from a StringIndexer for its copy to be published")
+        indexed[copy[2]] = indexed[copy[1]]
     elif isinstance(step, OneHotEncoderModel):
         for (name, output), size in zip(_column_pairs(step), step.categorySizes):
             if name not in indexed:

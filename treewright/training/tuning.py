@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from operator import attrgetter
 from statistics import fmean
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from treewright.functions.values import column, require_columns
 from treewright.operators.encoding import FeatureSpec, fit_fold_encodings
-from treewright.operators.evaluation import roc_auc
+from treewright.operators.evaluation import binned_roc_auc, roc_auc
 from treewright.operators.scoring import Scorer
 from treewright.sources.tables import small_table
 from treewright.training.boosting import boost, prepare
@@ -42,6 +42,8 @@ def grid(base: Learner, **choices: Sequence) -> list[Learner]:
     return [base.from_parameters(asdict(base) | combination) for combination in combinations]
 
 
+# The bins of the ROC curves by which the ready-made searches compare candidates.
+SEARCH_BINS = 1_000
 DEFAULT_CHOICES = {"max_depth": (4, 6, 8), "n_trees": (50, 100), "step_size": (0.05, 0.1)}
 DEFAULT_GRID = tuple(grid(GradientBoosting(), **DEFAULT_CHOICES))
 
@@ -74,7 +76,7 @@ def train_per_fold(
     encodings = fit_fold_encodings(rows, spec, n_folds)
     by_binning = defaultdict(list)
     for learner in learners:
-        by_binning[type(learner), learner.max_bins].append(learner)
+        by_binning[type(learner), learner.max_bins, learner.weight_column, learner.positive_weight].append(learner)
     tasks = list(product(range(n_folds), by_binning.values()))
     problems = side_by_side(
         rows.sparkSession,
@@ -96,10 +98,15 @@ def predict_out_of_fold(rows: DataFrame, spec: FeatureSpec, learner: Learner, n_
 
 
 def cross_validate(
-    rows: DataFrame, spec: FeatureSpec, candidates: Sequence[Learner] = DEFAULT_GRID, n_folds: int = 3
+    rows: DataFrame,
+    spec: FeatureSpec,
+    candidates: Sequence[Learner] = DEFAULT_GRID,
+    n_folds: int = 3,
+    n_bins: int | None = None,
 ) -> list[Trial]:
-    """Measure every candidate by its exact ROC area on each ``fold``. Fails if a fold lacks a class.
+    """Measure every candidate by its ROC area on each ``fold``. Fails if a fold lacks a class.
 
+    The areas are exact, or with ``n_bins`` within ``2 / n_bins``; then only counts are shuffled for them.
     Candidates that differ only in ``n_trees`` are trained once: the shorter is the start of the longer.
     """
     _require_both_classes(rows, spec.label, n_folds)
@@ -119,7 +126,8 @@ def cross_validate(
 
     scored = reduce(DataFrame.union, map(validation_margins, range(n_folds)))
     number_at = [number for numbers in families.values() for number in numbers]
-    areas = roc_auc(scored, "margin", spec.label, ["fold", "place"]).collect()
+    measure = partial(binned_roc_auc, n_bins=n_bins) if n_bins else roc_auc
+    areas = measure(scored, "margin", spec.label, by=["fold", "place"]).collect()
     area_of = {(number_at[row.place], row.fold): row.auc for row in areas}
     return [
         Trial(candidate, [area_of[number, fold] for fold in range(n_folds)])

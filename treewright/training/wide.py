@@ -14,25 +14,36 @@ from treewright.model.ensemble import Tree
 from treewright.sources.tables import small_table
 from treewright.training.binning import Binning, Candidate
 from treewright.training.blocks import CellTable
+from treewright.training.growth import StopRule
 from treewright.training.learners import GAIN_TOLERANCE, ROUNDING_NOISE, Learner
 from treewright.workspace import checkpoint
 
+# Between checkpoints the cells are only cached; a lost partition is rebuilt from the trees since the last one.
+TREES_PER_CHECKPOINT = 4
 
-def boost_wide(table: CellTable, binning: Binning, learner: Learner, start: float) -> list[Tree]:
+
+def boost_wide(
+    table: CellTable, binning: Binning, learner: Learner, start: float, should_stop: StopRule | None = None
+) -> list[Tree]:
     """The learner's trees on the cells, from the log-odds ``start``."""
     spark, counts = table.cells.sparkSession, ["n_positive", "n_rows"]
     slots = F.array(*table.cells.drop(*counts).columns)
-    cells = table.cells.select(slots.alias("slots"), *counts, F.lit(start).alias("log_odds"))
+    cells = earlier = table.cells.select(slots.alias("slots"), *counts, F.lit(start).alias("log_odds"))
     trees: list[Tree] = []
     for tree_no in range(learner.n_trees):
         placed, splits, leaves = _grow_tree(cells, binning, learner)
-        scores = {node_id: learner.leaf_score(*sums, tree_no) for node_id, sums in leaves.items()}
+        earlier.unpersist()
+        scores = {node_id: float(learner.leaf_score(*sums, tree_no)) for node_id, sums in leaves.items()}
         if trees and not splits and abs(scores[1]) < ROUNDING_NOISE:
             break
         trees.append(Tree(binning.tree(splits, scores), learner.tree_weight(tree_no)))
-        scored = placed.join(F.broadcast(small_table(spark, scores.items(), "node_id int, score double")), "node_id")
-        log_odds = F.col("log_odds") + learner.coefficient * trees[-1].weight * F.col("score")
-        cells = checkpoint(scored.select("slots", *counts, log_odds.alias("log_odds")))
+        added = {node_id: learner.coefficient * trees[-1].weight * score for node_id, score in scores.items()}
+        if should_stop and should_stop(splits, added) or len(trees) == learner.n_trees:
+            break
+        scored = placed.join(F.broadcast(small_table(spark, added.items(), "node_id int, added double")), "node_id")
+        updated = scored.select("slots", *counts, (F.col("log_odds") + F.col("added")).alias("log_odds"))
+        earlier, cells = cells, updated.persist() if len(trees) % TREES_PER_CHECKPOINT else checkpoint(updated)
+    cells.unpersist()
     return trees
 
 
@@ -102,9 +113,12 @@ def _best_splits(candidates: DataFrame, learner: Learner) -> list[Row]:
     gain = after - learner.quality(all_residual, all_weight)
     is_too_light = F.least(weight, all_weight - weight) < learner.min_child_weight
     gain = F.when(is_too_light, None).when(F.abs(gain) <= ROUNDING_NOISE * after, 0.0).otherwise(gain)
-    allowed = checkpoint(candidates.withColumn("gain", gain).where(F.col("gain") > learner.min_gain))
+    allowed = candidates.withColumn("gain", gain).where(F.col("gain") > learner.min_gain).persist()
     greatest = allowed.groupBy("node_id").agg(F.max("gain").alias("best"))
     is_tied = F.col("gain") >= F.col("best") - GAIN_TOLERANCE * F.abs("best")
     first = F.min_by(F.struct(*Candidate._fields, "residual", "weight"), F.struct("high", -F.col("low")))
     tied = allowed.join(F.broadcast(greatest), "node_id").where(is_tied)
-    return tied.groupBy("node_id").agg(first.alias("split")).select("node_id", "split.*").collect()
+    try:
+        return tied.groupBy("node_id").agg(first.alias("split")).select("node_id", "split.*").collect()
+    finally:
+        allowed.unpersist()

@@ -1,4 +1,4 @@
-"""The two end-to-end training workflows: from raw labelled rows to a published document."""
+"""The end-to-end training workflows: from raw labelled rows to a published document."""
 
 from __future__ import annotations
 
@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 
 from treewright.functions.draws import DEFAULT_SEED
 from treewright.functions.values import column, require_columns
-from treewright.operators.encoding import FeatureSpec
+from treewright.operators.encoding import Encoding, FeatureSpec, fit_encoding
 from treewright.operators.evaluation import roc_auc
 from treewright.operators.labels import count_labels, keep_binary_labels
 from treewright.operators.sampling import heldout_rows, train_rows, with_fold, with_subset
 from treewright.sources import files
 from treewright.sources.documents import publish
-from treewright.training.boosting import train
+from treewright.training.boosting import train_encoded
+from treewright.training.early_stopping import StoppedTraining, train_with_early_stopping
 from treewright.training.fitted import BoostedModel
 from treewright.training.learners import Learner
-from treewright.training.tuning import DEFAULT_GRID, Trial, best_trial, cross_validate
+from treewright.training.tuning import DEFAULT_GRID, SEARCH_BINS, Trial, best_trial, cross_validate
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +47,32 @@ def heldout_auc(predictions: DataFrame, label: str) -> float | None:
     return roc_auc(heldout_rows(predictions), "probability_1", label).collect()[0].auc
 
 
+def publishable_encoding(rows: DataFrame, spec: FeatureSpec, path: str) -> Encoding:
+    """Fit the preprocessing. Fails before any tree is grown if the path is taken or the categories do not fit."""
+    files.require_unused(rows.sparkSession, path)
+    encoding = fit_encoding(rows, spec)
+    encoding.require_publishable(*spec.categorical)
+    return encoding
+
+
 def train_and_publish(rows: DataFrame, spec: FeatureSpec, learner: Learner, path: str) -> BoostedModel:
     """Train on all rows with a usable label, and publish preprocessing and trees as a new PMML file."""
-    files.require_unused(rows.sparkSession, path)
-    model = train(keep_binary_labels(rows, spec.label), spec, learner)
-    publish(rows.sparkSession, model.portable(), path)
+    require_columns(rows, [spec.label], "training")
+    cleaned = keep_binary_labels(rows, spec.label)
+    return _published(train_encoded(cleaned, publishable_encoding(cleaned, spec, path), learner), path)
+
+
+def stop_early_and_publish(
+    rows: DataFrame, validation: DataFrame, spec: FeatureSpec, learner: Learner, path: str, patience: int = 10
+) -> StoppedTraining:
+    """Train on cleaned rows until the validation loss no longer falls, and publish the model of the best round."""
+    result = train_with_early_stopping(rows, validation, publishable_encoding(rows, spec, path), learner, patience)
+    _published(result.best_model, path)
+    return result
+
+
+def _published(model: BoostedModel, path: str) -> BoostedModel:
+    publish(model.encoding.vocabulary.table.sparkSession, model.portable(), path)
     log.info("published %d trees at %s", len(model.ensemble.trees), path)
     return model
 
@@ -67,14 +89,14 @@ def tune_and_publish(
     """Split by ``key``, cross-validate on the train rows, refit and publish the winner, and test it."""
     require_columns(rows, filter(None, [key, spec.label]), "tuning")
     spec.check(rows)
-    files.require_unused(rows.sparkSession, path)
     cleaned = with_subset(keep_binary_labels(rows, spec.label), key, seed=seed)
+    encoding = publishable_encoding(train_rows(cleaned), spec, path)
     report_labels(cleaned, spec.label)
 
-    trials = cross_validate(with_fold(train_rows(cleaned), key, n_folds, seed), spec, candidates, n_folds)
+    trials = cross_validate(with_fold(train_rows(cleaned), key, n_folds, seed), spec, candidates, n_folds, SEARCH_BINS)
     best = best_trial(trials)
     log.info("best of %d candidates, with mean AUC %.4f: %s", len(trials), best.mean_auc, best.learner)
-    model = train_and_publish(train_rows(cleaned), spec, best.learner, path)
+    model = _published(train_encoded(train_rows(cleaned), encoding, best.learner), path)
 
     predictions = model.transform(cleaned)
     identity = [column(name) for name in ([key] if key else spec.fields)]
