@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: ContainmentSea
     words. A null text, or one without words, matches nothing. A containment equal to the threshold is a match.
     Rows that share a ``doc_id`` are one document, with the matches of all their texts.
     """
-    distinct = items.select("item_id", _shingles(search.shingle_words).alias("shingles")).distinct()
+    forms = {"shingles": _shingles(search.shingle_words), "hashes": _shingle_hashes(search.shingle_words)}
+    distinct = items.withColumns(forms).select("item_id", *forms).distinct()
     sets = Lookup(distinct.where(F.size("shingles") > 0).select(F.xxhash64("shingles").alias("key"), "*"))
     texts = docs.select(document_key().alias("doc_key"), "text")
 
@@ -83,16 +85,14 @@ def _candidates(texts: DataFrame, sets: DataFrame, search: ContainmentSearch) ->
     size = F.size("shingles")
     upper_size = F.pow(2, F.ceil(F.log2(size)))
     length = F.least(may_miss(upper_size) + SPARE_MINIMA, size, F.lit(search.max_sketch)).cast("int")
-    minima = F.slice(F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle))), 1, length)
-    index = Lookup(
-        sets.dropDuplicates(["key"]).select(
-            F.explode(minima).alias("minimum"),
-            F.col("key").alias("set_key"),
-            upper_size.alias("partition"),
-            (size - may_miss(size)).alias("min_shingles"),
-            F.greatest(length - may_miss(size), F.lit(1)).alias("min_hits"),
-        ).withColumnRenamed("minimum", "key")
+    sketches = sets.withColumnRenamed("key", "set_key").dropDuplicates(["set_key"]).select(
+        "set_key",
+        upper_size.alias("partition"),
+        (size - may_miss(size)).alias("min_shingles"),
+        F.greatest(length - may_miss(size), F.lit(1)).alias("min_hits"),
+        F.slice(F.sort_array(F.array_distinct("hashes")), 1, length).alias("key"),
     )
+    index = Lookup(sketches.withColumn("key", F.explode("key")))
     # Sizes double from one partition to the next, so there are at most 32 of them.
     partitions = index.table.groupBy("partition").agg(F.min("min_shingles"), F.max("key")).collect()
 
@@ -108,17 +108,20 @@ def _candidates(texts: DataFrame, sets: DataFrame, search: ContainmentSearch) ->
 
 
 def _shingles(n_words: int) -> Column:
-    return F.array_distinct(_each_shingle(n_words, lambda shingle: shingle))
+    return F.array_distinct(_each_shingle(n_words, partial(F.concat_ws, " ")))
 
 
 def _shingle_hashes(n_words: int) -> Column:
     return _each_shingle(n_words, F.xxhash64)
 
 
-def _each_shingle(n_words: int, convert: Callable[[Column], Column]) -> Column:
+def _each_shingle(n_words: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` of the words of every shingle. It must skip the nulls that follow the words of a short text."""
+
     def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n_words + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: convert(F.concat_ws(" ", F.slice(words, start, n_words))))
-        return F.when(F.size(words) > 0, shingles).otherwise(F.array())
+        def starting(word: Column, at: Column) -> Column:
+            return combine(word, *(F.get(words, at + step) for step in range(1, n_words)))
+
+        return F.slice(F.transform(words, starting), 1, F.greatest(F.size(words) - n_words + 1, F.lit(1)))
 
     return bind(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TOKEN), 0), of_words)
