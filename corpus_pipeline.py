@@ -42,8 +42,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data masked and ``n_chars`` counted again. A null text stays null."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
+    """Keep every row, with personal data masked and ``n_chars`` counted again. A row without text stays as it is."""
+    n_chars = F.coalesce(F.length("text"), "n_chars")
+    return mask_personal_data(docs).withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
