@@ -7,7 +7,6 @@ N-grams cross the network as sorted, compressed arrays, which take a fraction of
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 
 from treewright.llm.batches import find_sorted, grouped_blocks, split_words
 from treewright.workspace import ship_with_tasks
@@ -94,15 +94,18 @@ def merge_summaries(shards: pa.Table) -> pa.Table:
 
 
 def request_blocks(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """For each block of texts and each shard, the n-grams to price, each with the number of its text in the block."""
+    """For each block of texts and each shard, the n-grams to price, each with the number of its text in the block.
+
+    The replica follows from the partition, so a repeated task sends every text where the lost one sent it.
+    """
+    partition_no = TaskContext.get().partitionId()
     for block in (block for batch in batches for block in grouped_blocks(batch, MODEL)):
         ngrams, text_nos = _ngrams(block, layout)
         entries = np.sort(ngrams << ID_BITS | text_nos)
-        keys, n_replicas = block["key"].to_numpy(), block["n_replicas"][0].as_py()
         yield _row_per_shard(
             block,
-            replica=np.array([zlib.crc32(keys) % count for count in n_replicas], np.int32),
-            keys=[keys] * layout.n_shards,
+            replica=partition_no % block["n_replicas"][0].values.to_numpy(),
+            keys=[block["key"].to_numpy()] * layout.n_shards,
             entries=[_pack(entries[own]) for own in _shards(entries >> ID_BITS, layout)],
         )
 
