@@ -34,7 +34,8 @@ FROM reach LEFT JOIN sizes ON id = doc_id GROUP BY doc_id
 
 BENCHMARK_LEAKS = f"""
 WITH of_documents AS ({_shingles("documents", "doc_id", _PLAIN_WORDS, 5)}),
-of_items AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM ({_shingles("benchmark", "item_id", _PLAIN_WORDS, 5)})),
+of_items AS (
+    SELECT *, count(*) OVER (PARTITION BY id) AS n FROM ({_shingles("benchmark", "item_id", _PLAIN_WORDS, 5)})),
 found AS (
     SELECT d.id AS doc_id, i.id AS item_id, count(*) / n AS containment
     FROM of_documents d JOIN of_items i USING (shingle) GROUP BY d.id, i.id, n HAVING 100 * count(*) >= 80 * n)
@@ -47,7 +48,8 @@ FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id
 
 URL_RULE_VERDICTS = f"""
 WITH rules(rule_verdict, rule_host, rule_path) AS (VALUES
-    ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
+    ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+    ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
 parts AS (
     SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_A_TO_Z}) AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path

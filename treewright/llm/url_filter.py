@@ -5,6 +5,7 @@ Features, suffix statistics and the trees themselves are applied as column expre
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +30,7 @@ N_FOLDS = 4
 # A suffix's block rate is drawn toward the overall one as if by this many URLs.
 PRIOR_URLS = 20
 LEARNER = GradientBoosting(n_trees=20, max_depth=4, step_size=0.3)
+URLS_PER_TRAINING_TASK = 10_000
 SUFFIX_KINDS = ("top_level", "domain", "extension")
 
 
@@ -101,7 +103,8 @@ class UrlClassifier:
             return untrained
         sample = examples.where(uniform(F.col("url"), "url sample", seed) * n_urls <= max_training_urls)
         table = checkpoint(untrained._with_features(sample, "features").select("label", "features.*"))
-        fitted = gbt_pipeline(FeatureSpec(fields=tuple(table.columns[1:])), learner, seed).fit(table)
+        n_tasks = math.ceil(min(n_urls, max_training_urls) / URLS_PER_TRAINING_TASK)
+        fitted = gbt_pipeline(FeatureSpec(fields=tuple(table.columns[1:])), learner, seed).fit(table.coalesce(n_tasks))
         return cls(portable_pipeline(labelled.sparkSession, fitted), untrained.suffixes, untrained.block_rate)
 
     def score(self, pages: DataFrame) -> DataFrame:

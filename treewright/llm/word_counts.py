@@ -72,8 +72,8 @@ class WordFrequencies:
 
         ``base_score`` is the log10 probability of the tokens when each count, and that of one unknown token, is
         raised by a half. A null or empty text has only its end, and every row is scored by its own text whatever
-        its id. The commonest words are looked up in the scan and only the others are joined, so no frequent word
-        is ever a shuffle key; ``n_common_words`` changes the plan and not the result.
+        its id. The commonest words are looked up in the scan and only the long tail is joined, which keeps the
+        corpus's hot words out of the shuffle; ``n_common_words`` changes the plan and not the result.
         """
         common = common_words(self.counts, n_common_words)
         split = by_block(
