@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "OFF",
         # Over loopback TCP, a Python task with very little input waits 40 ms for an acknowledgement.
         "spark.python.unix.domain.socket.enabled": "true",
+        # With isolation, compiling generated code asks for every class name over the network.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Off UTC by a fraction of an hour, so that any use of the session's zone shows.

@@ -9,6 +9,7 @@ from treewright.model.ensemble import Condition, Ensemble, Node, Tree, category_
 from treewright.model.pmml_reader import parse_document
 from treewright.model.pmml_writer import render_document
 from treewright.operators import vocabulary
+from treewright.operators.bloom import BloomFilter
 from treewright.operators.parity import parity_report
 from treewright.sources import files
 from treewright.sources.tables import small_table
@@ -22,7 +23,7 @@ STUMP = GradientBoosting(n_trees=1, max_depth=1)
 @pytest.fixture(scope="module")
 def null_decides(spark):
     merchant = F.when(F.col("id") % 3 > 0, F.format_string("shop %d", F.col("id") % 40))
-    return spark.range(0, 600, 1, 2).select("id", merchant.alias("merchant"), merchant.isNull().cast("int").alias("label"))
+    return spark.range(0, 600, 1, 2).withColumns({"merchant": merchant, "label": merchant.isNull().cast("int")})
 
 
 @pytest.mark.parametrize("is_wide", [False, True])
@@ -82,3 +83,10 @@ def test_a_stream_spreads_a_hot_category_that_training_never_saw(spark, null_dec
     placed.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert [row.merchant_index for row in found] == [40] * 800
     assert len({row.task for row in found}) > 1
+
+
+def test_a_bloom_filter_passes_every_key_of_its_table_and_few_others(spark):
+    known = BloomFilter(spark.range(20_000), F.col("id"), 20_000)
+    passing = known.test(spark.range(40_000), F.col("id"), "passes").where("passes")
+    assert passing.where("id < 20000").count() == 20_000
+    assert passing.count() < 20_200

@@ -62,7 +62,8 @@ def boost(tests, labels, weights, learner):
     margins = np.full(len(labels), math.log(weights[labels == 1].sum() / weights[labels == 0].sum()))
     for _ in range(learner.n_trees):
         p = plain.sigmoid(margins)
-        nodes, values = grow(tests, weights * (p - labels), weights * p * (1 - p), learner.max_depth, learner.l1_penalty)
+        gradient, hessian = weights * (p - labels), weights * p * (1 - p)
+        nodes, values = grow(tests, gradient, hessian, learner.max_depth, learner.l1_penalty)
         margins = margins + values
         yield nodes, margins
 
@@ -139,7 +140,8 @@ def test_early_stopping_at_full_settings_publishes_the_best_round(spark, data_di
         assert -np.log(abs(1 - validation.label - validation[name])).mean() == pytest.approx(loss, abs=1e-9)
     baseline = pairwise_auc(validation.label, plain.imputed(validation.f1, validation.f1))
     assert pairwise_auc(validation.label, validation.probability_1) > baseline + 0.05
-    assert len(assert_document_gives(spark, tmp_path, rows, zip(found.sample_id, found.probability_1)).trees) == best_round
+    document = assert_document_gives(spark, tmp_path, rows, zip(found.sample_id, found.probability_1))
+    assert len(document.trees) == best_round
 
 
 def test_validation_rows_decide_only_the_number_of_rounds(spark, awkward_dir, tmp_path):
@@ -187,7 +189,8 @@ def test_contributions_are_the_mean_gains_over_all_orders_of_the_fields(spark, a
     def entered(node, row):
         field = next(field for field in model.inputs if field.name == node.children[0].condition.field)
         value = plain.treat(field, row[field.name])
-        return next(one for one in node.children if (one.is_default if value is None else plain.holds(one.condition, value)))
+        first, second = node.children
+        return first if (first.is_default if value is None else plain.holds(first.condition, value)) else second
 
     def worth(node, row, known):
         if not node.children:

@@ -1,4 +1,4 @@
-"""The command line: ``train``, ``tune``, ``publish`` and ``score`` for any table, and ``job`` for the ready-made jobs."""
+"""The command line: ``train``, ``tune``, ``publish`` and ``score``, and ``job`` for the ready-made jobs."""
 
 from __future__ import annotations
 

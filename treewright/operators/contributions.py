@@ -78,7 +78,8 @@ def _node_worths(node: Node, covers: Iterator[int], operands: Mapping, unit: np.
     cover = next(covers)
     if not node.children:
         return cover, (unit * node.score).astype(float)
-    (first_cover, first), (second_cover, second) = (_node_worths(each, covers, operands, unit) for each in node.children)
+    sides = [_node_worths(child, covers, operands, unit) for child in node.children]
+    (first_cover, first), (second_cover, second) = sides
     test, is_default = node.children[0].condition, node.children[0].is_default
     axis, values, is_missing = operands[test.field, test.narrow]
     enters_first = np.where(is_missing, is_default, COMPARISONS[test.operator](values, test.value))

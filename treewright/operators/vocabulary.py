@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from treewright.functions.ranges import total_before
 from treewright.functions.values import column, once, present
+from treewright.operators.bloom import BloomFilter
 from treewright.sources.tables import small_table
 from treewright.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # How many of the commonest categories are spread when a vocabulary is joined by a shuffle.
 HOT_CATEGORIES = 4_096
-FILTER_WORDS = 2**19
 _BYTES_PER_ENTRY = 64
 
 _SCHEMA = "fit_no int, field_name string, category string, n_rows bigint, category_index int"
@@ -121,10 +121,9 @@ def _join_spreading_hot_keys(keyed: DataFrame, entries: DataFrame) -> DataFrame:
     is_settled = F.col("_is_hot") | F.col("_category").isNull()
     if keyed.isStreaming:
         commonest = entries.where(F.col("_index") < HOT_CATEGORIES)
-        word, bits = _filter_bits()
-        known = checkpoint(entries.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-        keyed = keyed.withColumn("_word", word).join(F.broadcast(known), "_word", "left")
-        is_settled |= ~F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        key = F.struct(*_KEYS)
+        keyed = BloomFilter(entries, key, entries.count()).test(keyed, key, "_may_be_known")
+        is_settled |= ~F.col("_may_be_known")
     else:
         counts = keyed.groupBy(*_KEYS).count()
         commonest = counts.orderBy(F.desc("count"), *_KEYS).limit(HOT_CATEGORIES).join(entries, _KEYS, "left")
@@ -138,12 +137,6 @@ def _join_spreading_hot_keys(keyed: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _filter_bits() -> tuple[Column, Column]:
-    """The word of the Bloom filter that a category falls in, and the bits that it sets there."""
-    bits = " | ".join(f"shiftleft(1L, hash({no}, _category))" for no in range(4))
-    return F.pmod(F.xxhash64(*_KEYS), FILTER_WORDS), F.expr(bits)
-
-
 def _number_in_parallel(counts: DataFrame) -> DataFrame:
     """Number each sorted slice by itself, and shift it by the sizes of the slices before it."""
     field, order = ["fit_no", "field_name"], [F.desc("n_rows"), F.col("category")]

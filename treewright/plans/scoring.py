@@ -74,8 +74,10 @@ def score_raw_messages(spark: SparkSession, data_dir: str, output_dir: str | Non
     their payload, to ``part=quarantine``.
     """
     model = stored_model(spark, data_dir, CURRENT_MODEL)
-    scored = score_messages(datasets.distinct_messages(spark, data_dir), model)
-    stored = write_with_quarantine(scored, is_unbound(), "payload", output_dir or fresh_folder(spark, "messages"))
+    scored = score_messages(read_table(spark, data_dir, "request_messages"), model)
+    # Redeliveries go after binding, when only the payloads for the quarantine are left to shuffle.
+    distinct = scored.withColumn("payload", F.when(is_unbound(), F.col("payload"))).dropDuplicates(["message_id"])
+    stored = write_with_quarantine(distinct, is_unbound(), "payload", output_dir or fresh_folder(spark, "messages"))
     return stored.select("message_id", "status", "prediction", "probability_1")
 
 

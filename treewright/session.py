@@ -11,6 +11,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Otherwise every column operation makes several more calls to the JVM, to note where it was written.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat more than the default hundred generated classes, and no web page shows their plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark drop the checkpoints of a job once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

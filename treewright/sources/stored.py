@@ -58,7 +58,12 @@ class _CommittedFolder:
         if not writes:
             raise FileNotFoundError(f"no finished write in {self.path}")
         schema = StructType.fromJson(self._marker(writes[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col(_WRITE_ID).isin(*writes))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self._folders(writes)).where(F.col(_WRITE_ID).isin(*writes))
+
+    def _folders(self, writes: Sequence[str]) -> list[str]:
+        """Folders that together hold the files of these writes."""
+        return [self.path]
 
 
 class AppendTable(_CommittedFolder):
@@ -102,6 +107,11 @@ class KeyedTable(_CommittedFolder):
             stored = stored.groupBy(*self.key).agg(*newest)
         return stored.select(*names)
 
+    def _folders(self, writes: Sequence[str]) -> list[str]:
+        """Only the live writes' own, so that superseded files are never listed. A write without rows has none."""
+        own = (f"{self.path}/{_WRITE_ID}={write_id}" for write_id in writes)
+        return [folder for folder in own if files.exists(self.spark, folder)] or [self.path]
+
     def _live_writes(self) -> list[str]:
         writes = self._writes()
         start = max((place for place, name in enumerate(writes) if "-snapshot-" in name), default=0)

@@ -21,7 +21,7 @@ from treewright.training.block_tasks import Block, Leaves, ModelKey, add_leaves
 from treewright.workspace import checkpoint
 
 # Until every core has a task, there is one for this many cells and models. Smaller ones are not worth their start.
-CELLS_PER_TASK = 60_000
+CELLS_PER_TASK = 80_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 # How many partial results, and how many bytes of them, one process should receive for a pass.
 MAX_FAN_IN = 32

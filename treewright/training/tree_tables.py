@@ -66,7 +66,8 @@ def _sums_by_leaf(rows: DataFrame, model: Ensemble, learner: NewtonBoosting) ->
                 leaves = masks.per_tree(leaf_at[places])
                 label, weight = (batch.column(no)[done : done + len(leaves)].to_numpy()[:, None] for no in (0, 1))
                 probability = 1 / (1 + np.exp(scores[leaves] - scores[leaves].cumsum(axis=1) - start))
-                amounts = np.ones(leaves.shape), weight * (label - probability), weight * probability * (1 - probability)
+                residual, curvature = label - probability, probability * (1 - probability)
+                amounts = np.ones(leaves.shape), weight * residual, weight * curvature
                 sums += [np.bincount(leaves.ravel(), amount.ravel(), len(scores)) for amount in amounts]
                 done += len(leaves)
         yield pa.record_batch({"leaf_no": np.arange(len(scores)), **dict(zip(_SUMS, sums))})
