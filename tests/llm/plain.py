@@ -72,7 +72,8 @@ class KneserNey:
         return (count - discounts[min(count, 3)] + freed * self.probability(ngram[1:])) / sum(followers)
 
     def perplexity(self, text, n_unknown_words):
-        shares = [self.probability(each) / (n_unknown_words if each[-1] == "<unk>" else 1) for each in self.ngrams(text)]
+        ngrams = self.ngrams(text)
+        shares = [self.probability(ngram) / (n_unknown_words if ngram[-1] == "<unk>" else 1) for ngram in ngrams]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from operator import itemgetter
 
 import duckdb
 import pyarrow as pa
@@ -57,8 +58,7 @@ def passed_through(rows, result, *results):
     untouched = [name for name in rows.columns if name.lower() not in replaced]
     assert sorted(result.columns) == sorted([*untouched, *results])
     found = result.collect()
-    before, after = (Counter(tuple(row[name] for name in untouched) for row in each) for each in (rows.collect(), found))
-    assert before == after
+    assert Counter(map(itemgetter(*untouched), found)) == Counter(map(itemgetter(*untouched), rows.collect()))
     return found
 
 

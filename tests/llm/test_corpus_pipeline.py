@@ -35,7 +35,8 @@ def test_each_stage_makes_its_own_decisions_take_effect(spark, tmp_path):
         docs = write_table(stage(spark, with_clashes(docs), folder), f"{tmp_path}/{name}")
         tables.append(docs.collect())
     ids = [Counter(row.doc_id for row in rows if (row.text or "").strip()) for rows in tables]
-    assert [set(before - after) for before, after in zip(ids, ids[1:5])] == [{100, 9006}, {101, 102, 9007}, {103}, set()]
+    dropped = [set(before - after) for before, after in zip(ids, ids[1:5])]
+    assert dropped == [{100, 9006}, {101, 102, 9007}, {103}, set()]
     (changed,) = set(tables[4]) - set(tables[3])
     assert (changed.text, changed.n_chars) == (f"{prose('letter')} <EMAIL>", len(changed.text))
     assert {row[:5] for row in tables[5]} <= set(tables[4])

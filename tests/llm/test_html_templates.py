@@ -24,7 +24,8 @@ SEMANTIC = (
     "<!DOCTYPE html><title>{title}</title><body class='has-sidebar'><form><header><h1>Site</h1></header>"
     "<div id='cookie-notice'>{noise}</div><div class='sidebar-layout'><main><article><header><h1>{title}</h1></header>"
     "<div class='ad'>{noise}</div>{paragraphs}<form><p>{noise}</p></form><section id=comments>{comments}</section>"
-    "<script>if (a < b) write('</p>')</script></article></main><aside>{noise}</aside></div><footer>{noise}</footer></form>"
+    "<script>if (a < b) write('</p>')</script></article></main><aside>{noise}</aside></div>"
+    "<footer>{noise}</footer></form>"
 )
 TABLE = "<table><tr><td><a href='a>b'>{noise}</a><td><h1>{title}</h1>{paragraphs}<td>Open daily</table>"
 NAMELESS = (
@@ -105,7 +106,8 @@ def test_odd_rows_without_broadcasts(spark, no_broadcasts):
         *others,
     ]
     pages, expected = with_clashes(pages_of(spark, rows)), {url: text for url, _, text in rows}
-    assert all(row.text == expected[row.url] for row in passed_through(pages, extract_articles(pages), "text", "n_chars"))
+    for row in passed_through(pages, extract_articles(pages), "text", "n_chars"):
+        assert row.text == expected[row.url]
 
 
 def test_an_empty_table(spark):

@@ -69,7 +69,8 @@ def test_the_job_meets_its_targets_under_any_partitioning(spark, small_dir):
     assert_meets_targets(rows)
     weights = dict(zip(sorted({row.source for row in rows}), [1, 2, 3] * 9))
     unit = sum(row.size for row in rows) / sum(weights.values())
-    assert all(math.isclose(row.target, min(unit * weights[row.source], 3 * row.source_size), rel_tol=0.05) for row in rows)
+    for row in rows:
+        assert math.isclose(row.target, min(unit * weights[row.source], 3 * row.source_size), rel_tol=0.05)
     again = mix(docs.repartition(3, "lang").sortWithinPartitions(F.desc("doc_id")), weights).collect()
     assert sorted((row.doc_id, row.copy_no) for row in again) == sorted(
         (row.doc_id, no + 1) for row in rows for no in range(row.n_copies)

@@ -76,7 +76,7 @@ def test_a_large_group_of_matching_members_takes_linear_work(spark):
 def test_components_over_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     draw = random.Random(3)
-    links = [(no, no + 1) for no in range(20)] + [(draw.randrange(30, 200), draw.randrange(30, 200)) for _ in range(130)]
+    links = [(no, no + 1) for no in range(20)] + [draw.choices(range(30, 200), k=2) for _ in range(130)]
     found = components.connected_components(small_table(spark, links, "id bigint, label bigint")).collect()
     assert sorted(found) == [pair for pair in plain.components(range(200), links).items() if pair[0] != pair[1]]
 
@@ -95,4 +95,5 @@ def test_odd_rows_without_broadcasts(odd_documents, no_broadcasts):
 
 
 def test_dropping_keeps_the_columns_and_one_of_two_equal_rows(odd_documents):
-    assert sorted(drop_near_duplicates(odd_documents).collect(), key=str) == sorted(set(odd_documents.collect()), key=str)
+    kept = drop_near_duplicates(odd_documents).collect()
+    assert sorted(kept, key=str) == sorted(set(odd_documents.collect()), key=str)

@@ -44,7 +44,8 @@ def test_random_mixes_of_fragments_give_the_spans_of_the_plain_patterns(spark):
 
 
 def test_checksums_and_context_decide_what_is_masked(spark):
-    assert [row.text for row in mask_personal_data(documents(spark, enumerate(MASKS))).collect()] == list(MASKS.values())
+    masked = mask_personal_data(documents(spark, enumerate(MASKS))).collect()
+    assert [row.text for row in masked] == list(MASKS.values())
 
 
 def test_context_words_move_the_score(spark):

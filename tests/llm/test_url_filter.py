@@ -26,7 +26,8 @@ def labelled_urls(spark, seed, n_urls):
         suffix = draw.choice(["aa", "bb"] if kind == 3 else ["cc", "dd"])
         return f"https://{name}.example.{suffix}/{draw.randrange(10**6)}?{query}", kind > 0
 
-    return small_table(spark, [url(draw.choice([0, 0, 0, 1, 2, 3])) for _ in range(n_urls)], "url string, blocked boolean")
+    urls = [url(draw.choice([0, 0, 0, 1, 2, 3])) for _ in range(n_urls)]
+    return small_table(spark, urls, "url string, blocked boolean")
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,8 @@ def test_held_out_urls_are_judged_rightly_without_python(spark, classifier, caps
 def test_features_follow_their_definitions(spark):
     url = "http://A-1.example.org/x//y.html?a=1&b=22#c?d"
     features = spark.range(1).withColumns(lexical_features(F.lit(url))).first()
-    assert features.entropy == pytest.approx(-sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values()))
+    shares = [count / len(url) for count in Counter(url).values()]
+    assert features.entropy == pytest.approx(-sum(share * math.log2(share) for share in shares))
     assert (features.length, features.digit_ratio, features.host_hyphens) == (len(url), 4 / len(url), 1)
     assert (features.host_depth, features.path_depth, features.n_parameters) == (3, 2, 2)
 
@@ -72,7 +74,7 @@ def test_rules_and_odd_urls(spark, classifier):
 
 def test_without_labels_only_the_rules_block(spark, small_dir):
     judged = jobs.url_verdicts(read_table(spark, small_dir, "pages"), labelled_urls(spark, 1, 0))
-    by_rule = judged.select("page_id", "host", "path", "rule", F.nvl2("rule", "verdict", F.lit(None)).alias("rule_verdict"))
+    by_rule = judged.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) AS rule_verdict")
     assert_same_table(by_rule, run_sql(jobs_sql.URL_RULE_VERDICTS, small_dir))
     assert judged.where("rule is null").select("verdict").distinct().collect() == [("allow",)]
 

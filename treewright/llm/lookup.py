@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from treewright.llm.columns import unused_name, with_fields
+from treewright.operators.bloom import BloomFilter
 from treewright.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -20,8 +21,8 @@ SLOTS_PER_PARTITION = 16
 class Lookup:
     """A table with a ``key`` column, computed once into the shared folder and measured.
 
-    It is broadcast only if it measures under ``MAX_BROADCAST_BYTES``, and joined by a shuffle otherwise.
-    Both ways give the same rows.
+    It is broadcast only if it measures under ``MAX_BROADCAST_BYTES``, and joined by a shuffle otherwise. Before an
+    inner join shuffles, a Bloom filter of bounded size removes most rows without a match. All ways give the same rows.
     """
 
     def __init__(self, table: DataFrame) -> None:
@@ -41,8 +42,12 @@ class Lookup:
         """
         key_name, values_name, salt_name = unused_name(), into or unused_name(), unused_name()
         values = F.struct(*self.table.drop("key").columns)
-        left = rows.withColumn(key_name, key)
+        left = rows.withColumn(key_name, key.cast(self.table.schema["key"].dataType.simpleString()))
         right = self.table.select(F.col("key").alias(key_name), values.alias(values_name))
+        if how == "inner" and not self.is_small:
+            flag = unused_name()
+            tested = BloomFilter(self.table, F.col("key"), self.n_rows).test(left, F.col(key_name), flag)
+            left = tested.where(F.col(flag)).drop(flag)
         if self.is_small:
             joined = left.join(F.broadcast(right), key_name, how)
         elif spread_by is None:
