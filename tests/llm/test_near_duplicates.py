@@ -60,17 +60,27 @@ def test_groups_that_span_many_chunks_lose_no_link(spark, monkeypatch):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
-def test_a_large_group_of_matching_members_takes_linear_work(spark):
-    n_comparisons = spark.sparkContext.accumulator(0)
-
-    def match_all(left, right):
-        n_comparisons.add(len(left))
-        return np.ones(len(left), bool)
-
-    sizes = {"n_members": F.lit(20_000), "n_chunks": linking.chunks_for(F.lit(20_000), F.lit(0))}
-    members = spark.range(20_000).withColumns({"group": F.lit(1), "payload": F.lit("same"), **sizes})
-    assert components.connected_components(linking.link_members(members, lambda _: match_all)).count() == 19_999
-    assert n_comparisons.value < 25_000
+def test_a_large_group_that_matches_only_its_central_member_is_read_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def match_the_original(payloads):
+        n_read.add(len(payloads))
+        is_original = np.array(payloads.to_pylist()) == "777"
+        return lambda left, right: is_original[left] | is_original[right]
+
+    group = {"group": F.lit(1), "n_members": F.lit(20_000), "n_chunks": linking.chunks_for(F.lit(20_000), F.lit(0))}
+    members = spark.range(20_000).selectExpr("id", "string(id) AS payload", "id = 777 AS is_central").withColumns(group)
+    assert components.connected_components(linking.link_members(members, match_the_original)).count() == 19_999
+    assert n_read.value < 22_000
+
+
+def test_the_exact_test_agrees_with_the_sets_on_both_sides_of_the_threshold():
+    draw = random.Random(6)
+    texts = [edited(prose("base", 150), draw.randrange(5), draw) for _ in range(80)]
+    sets, (left, right) = [plain.shingles(text.split(), 5) for text in texts], np.triu_indices(len(texts), 1)
+    expected = [5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) for a, b in zip(left, right)]
+    assert MinHash().match_texts(pa.array(texts))(left, right).tolist() == expected
+    assert 0.2 < np.mean(expected) < 0.8
 
 
 def test_components_over_several_tasks(spark, monkeypatch):

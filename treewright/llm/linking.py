@@ -1,9 +1,10 @@
 """Linking the matching members of groups, however large, without ever listing their pairs.
 
-A group is cut into chunks that fit a task, and each chunk also gets a few *anchors* from the whole group. A task
-compares only members that are not yet connected, and reports one label for each. In a group of copies nearly all
-members end up with the label of one anchor, so it takes linear work. Only the *strays*, which have other labels,
-are then compared with the members of other chunks, tile by tile. No pair of a group is left undecided.
+A group is cut into chunks that fit a task, and each chunk also gets a few *anchors*: the group's central member
+and some drawn at random. A task compares only members that are not yet connected, and reports one label for each.
+In a group of copies nearly all members end up with the label of one anchor, so it takes linear work. Only the
+*strays*, which have other labels, are then compared with the members of other chunks, tile by tile. No pair of a
+group is left undecided.
 """
 
 from __future__ import annotations
@@ -38,11 +39,13 @@ def chunks_for(n_members: Column, n_bytes: Column) -> Column:
 def link_members(members: DataFrame, matcher: Matcher) -> DataFrame:
     """Links from ``id`` to ``label`` that connect exactly what the matching pairs within each ``group`` connect.
 
-    A member also has a ``payload`` for the matcher, and the ``n_members`` and ``n_chunks`` of its group.
+    A member also has a ``payload`` for the matcher, and the ``n_members`` and ``n_chunks`` of its group. Marking
+    the member that matches most others as ``is_central`` saves work, and changes no result.
     """
     n_members, n_chunks = F.col("n_members"), F.col("n_chunks")
     n_anchors = F.least(F.lit(MAX_ANCHORS), F.ceil(n_members / n_chunks / 2))
-    is_anchor = (n_chunks > 1) & (F.pmod(F.xxhash64(F.lit("anchor"), "group", "id"), n_members) < n_anchors)
+    is_drawn = F.pmod(F.xxhash64(F.lit("anchor"), "group", "id"), n_members) < n_anchors
+    is_anchor = (n_chunks > 1) & (F.col("is_central") | is_drawn)
     chunks = F.when(is_anchor, F.sequence(F.lit(0), n_chunks - 1)).otherwise(F.array(_chunk(n_chunks)))
     placed = members.withColumns({"label": F.col("id"), "is_anchor": is_anchor, "tile": F.explode(chunks)})
     labelled = _label_tiles(placed.withColumn("tile", F.xxhash64("group", "tile")), matcher)

@@ -105,16 +105,25 @@ class MinHash:
         return lambda left, right: self.estimate(words[left], words[right]) >= self.threshold - ESTIMATE_SLACK * error
 
     def match_texts(self, texts: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A test of whether the full sets of two texts reach the threshold, in exact arithmetic."""
+        """A test of whether the full sets of two texts reach the threshold, in exact arithmetic.
+
+        Two sets differ in at least as many shingles as their parity maps differ in bits (Sandes et al., 2020).
+        That rules out most failing pairs, and never a matching one, before any set is searched.
+        """
         sets, (shared_part, whole) = self.shingle_sets(texts), Fraction(str(self.threshold)).as_integer_ratio()
+        sizes, parities = np.array([len(each) for each in sets]), _parity_maps(sets)
 
         def is_similar(one: np.ndarray, other: np.ndarray) -> bool:
-            if whole * min(len(one), len(other)) < shared_part * max(len(one), len(other)):
-                return False
-            n_shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+            n_shared = int(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other))
             return whole * n_shared >= shared_part * (len(one) + len(other) - n_shared)
 
-        return lambda left, right: np.fromiter((is_similar(sets[a], sets[b]) for a, b in zip(left, right)), bool)
+        def match(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            may_differ = (sizes[left] + sizes[right]) * (1 - self.threshold) / (1 + self.threshold)
+            matches = np.bitwise_count(parities[left] ^ parities[right]).sum(axis=1) <= np.ceil(may_differ)
+            matches[matches] = [is_similar(sets[a], sets[b]) for a, b in zip(left[matches], right[matches])]
+            return matches
+
+        return match
 
     def _minima(self, sets: list[np.ndarray]) -> np.ndarray:
         """The least value of each set under each multiplicative hash function. An empty set has zeros."""
@@ -137,6 +146,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def _parity_maps(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, about four bits per shingle of an average set. Every shingle flips one of them."""
+    sizes, shingles = [len(each) for each in sets], np.concatenate(sets)
+    maps = np.zeros((len(sets), len(shingles) // (16 * len(sets)) + 1), np.uint64)
+    words = np.repeat(np.arange(len(sets)) * maps.shape[1], sizes) + (shingles % maps.shape[1]).astype(np.intp)
+    np.bitwise_xor.at(maps.ravel(), words, np.uint64(1) << (shingles >> 58))
+    return maps
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_new = np.ones(len(values), bool)

@@ -47,8 +47,10 @@ def _groups(docs: DataFrame, minhash: MinHash) -> Lookup:
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(chosen.alias("first"), F.count("*").alias("n"))
     sets = checkpoint(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "n", "first.*"))
 
-    clusters = connected_components(link_members(_band_members(sets), minhash.match_signatures))
-    components = connected_components(link_members(_cluster_members(docs, sets, clusters), minhash.match_texts))
+    shared = checkpoint(_shared_buckets(sets))
+    clusters = connected_components(link_members(_band_members(sets, shared), minhash.match_signatures))
+    suspects = _cluster_members(docs, sets, shared, clusters)
+    components = connected_components(link_members(suspects, minhash.match_texts))
 
     placed = sets.select("id", "digest", "n", "row.doc_id").join(_with_roots(components), "id", "left")
     placed = placed.where((F.col("n") > 1) | F.col("label").isNotNull())
@@ -68,26 +70,37 @@ def _groups(docs: DataFrame, minhash: MinHash) -> Lookup:
     return Lookup(results.distinct())
 
 
-def _band_members(sets: DataFrame) -> DataFrame:
-    """The sets with their signatures, once for each band bucket that they share with another set."""
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """Each set's ``id`` once for every band bucket that it shares with others, with the bucket's ``n_members``."""
     entries = sets.select("id", F.explode("bands").alias("group"))
     sizes = entries.groupBy(F.col("group").alias("key")).agg(F.count("*").alias("n_members"))
-    shared = Lookup(sizes.where(F.col("n_members") > 1)).join(entries, F.col("group"), "inner", spread_by=F.col("id"))
+    return Lookup(sizes.where(F.col("n_members") > 1)).join(entries, F.col("group"), "inner", spread_by=F.col("id"))
+
+
+def _band_members(sets: DataFrame, shared: DataFrame) -> DataFrame:
     members = shared.join(sets.select("id", F.col("signature").alias("payload")), "id")
-    return members.withColumn("n_chunks", chunks_for(F.col("n_members"), F.col("n_members") * F.length("payload")))
+    n_chunks = chunks_for(F.col("n_members"), F.col("n_members") * F.length("payload"))
+    return members.withColumns({"n_chunks": n_chunks, "is_central": F.lit(False)})
 
 
-def _cluster_members(docs: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The sets that lie in a cluster, each with the text of its row."""
-    members = _with_roots(clusters).join(sets.select("id", "row", "n_bytes"), "id")
-    members = Lookup(members.select(F.col("row").alias("key"), "id", F.col("label").alias("group"), "n_bytes"))
+def _cluster_members(docs: DataFrame, sets: DataFrame, shared: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The sets that lie in a cluster, each with the text of its row.
+
+    The original of many edited copies lies in the fullest buckets, which makes it the cluster's central member.
+    """
+    centralities = shared.groupBy("id").agg(F.sum("n_members").alias("centrality"))
+    members = _with_roots(clusters).join(centralities, "id").join(sets.select("id", "row", "n_bytes"), "id")
+    members = Lookup(members.withColumnsRenamed({"row": "key", "label": "group"}))
     n_members = F.count("*")
-    sizes = members.table.groupBy(F.col("group").alias("key")).agg(
-        n_members.alias("n_members"), chunks_for(n_members, F.sum("n_bytes")).alias("n_chunks")
+    groups = members.table.groupBy(F.col("group").alias("key")).agg(
+        n_members.alias("n_members"),
+        chunks_for(n_members, F.sum("n_bytes")).alias("n_chunks"),
+        F.max_by("id", "centrality").alias("center"),
     )
     texts = members.join(docs.select("doc_id", "text"), row_key("text"), "inner")
-    texts = texts.select("group", "id", F.col("text").alias("payload"))
-    return Lookup(sizes).join(texts.dropDuplicates(["id"]), F.col("group"), spread_by=F.col("id"))
+    texts = texts.select("group", "id", F.col("text").alias("payload")).dropDuplicates(["id"])
+    placed = Lookup(groups).join(texts, F.col("group"), spread_by=F.col("id"))
+    return placed.withColumn("is_central", F.col("id") == F.col("center")).drop("center")
 
 
 def _with_roots(components: DataFrame) -> DataFrame:
