@@ -32,8 +32,9 @@ Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def chunks_for(n_members: Column, n_bytes: Column) -> Column:
-    """How many chunks a group of this size is cut into."""
-    return F.greatest(F.ceil(n_members / MAX_CHUNK_MEMBERS), F.ceil(n_bytes / MAX_CHUNK_BYTES))
+    """How many chunks a group of this size is cut into. A chunk has about two members at least, however large."""
+    by_bytes = F.least(F.ceil(n_bytes / MAX_CHUNK_BYTES), F.ceil(n_members / 2))
+    return F.greatest(F.ceil(n_members / MAX_CHUNK_MEMBERS), by_bytes)
 
 
 def link_members(members: DataFrame, matcher: Matcher) -> DataFrame:

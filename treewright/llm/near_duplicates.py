@@ -27,17 +27,23 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     threshold is a link. A null text, or one without words, has an empty set and no links. Every row is linked by
     its own text, so repeated rows get equal results; a null ``doc_id`` is kept only in a group that has no other.
     """
-    return _groups(docs, minhash).join(docs, row_key("text"))
+    return Lookup(_groups(docs, minhash).drop("n_rows")).join(docs, row_key("text"))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with their own columns. A repeated row stays once."""
-    name, key_name = unused_name(), unused_name()
-    kept = _groups(docs, minhash).join(docs, row_key("text"), into=name).where(F.col(name).kept)
-    return kept.withColumn(key_name, row_key("text")).dropDuplicates([key_name]).drop(name, key_name)
-
-
-def _groups(docs: DataFrame, minhash: MinHash) -> Lookup:
+    name, groups = unused_name(), _groups(docs, minhash)
+    affected = Lookup(groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("key", "kept"))
+    marked, is_kept = affected.join(docs, row_key("text"), into=name), F.col(name).kept
+    untouched = marked.where(is_kept.isNull()).drop(name)
+    if affected.table.where("kept").count() == 0:
+        return untouched
+    repeated = marked.where(is_kept).withColumn(name, row_key("text"))
+    return untouched.union(repeated.dropDuplicates([name]).drop(name))
+
+
+def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The results by row ``key``, with the ``n_rows`` that have that key."""
     sketch = by_block(minhash.sketch, SKETCH_TYPE)("text").alias("sketch")
     sketches = docs.select(row_key("text").alias("row"), F.octet_length("text").alias("n_bytes"), sketch)
     sketches = checkpoint(sketches.select("row", "n_bytes", "sketch.*"))
@@ -67,7 +73,7 @@ def _groups(docs: DataFrame, minhash: MinHash) -> Lookup:
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("row.doc_id")).alias("kept"),
     )
-    return Lookup(results.distinct())
+    return results.groupBy(results.columns).agg(F.count("*").alias("n_rows"))
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
