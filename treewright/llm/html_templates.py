@@ -141,9 +141,9 @@ def _nest_classes(hosts: pa.Array) -> pa.Array:
     for waiting in (classes.as_py() for classes in hosts):
         known, nested = {ROOT}, []
         while fitting := [each for each in waiting if _outer_parents(each["elements"]) <= known]:
+            waiting = [each for each in waiting if not _outer_parents(each["elements"]) <= known]
             known.update(element["token"] for each in fitting for element in each["elements"])
             nested += fitting
-            waiting = [each for each in waiting if not any(each is other for other in fitting)]
         fixed, fixed_prose = [text for each in nested for text in each["texts"]], Counter()
         for text in fixed:
             fixed_prose[text["slot"]] += text["prose"]
