@@ -60,6 +60,19 @@ def test_articles_come_back_from_every_layout(spark):
     assert sorted((row.url, row.text, row.n_chars) for row in found) == sorted((u, t, len(t)) for u, _, t in rows)
 
 
+def test_copies_of_an_article_are_not_taken_for_the_template(spark):
+    ((_, markup, text),) = site("any.example", SEMANTIC, [7])
+
+    def with_ending(host, no, tag, ending):
+        return f"https://{host}/{no}", markup.replace("</article>", f"<{tag}>{ending}</article>"), f"{text}\n{ending}"
+
+    rows = [with_ending("edits.example", no, "p", f"Edition {no}") for no in range(12)]
+    rows += [with_ending("b.example", no, "blockquote", "Only this article quotes") for no in range(20, 32)]
+    rows += site("b.example", SEMANTIC, range(6))
+    found = extract_articles(pages_of(spark, rows)).select("url", "text").collect()
+    assert sorted(found) == sorted((url, text) for url, _, text in rows)
+
+
 def test_the_template_holds_exactly_the_fixed_wording(spark):
     rows = list(site("a.example", ANONYMOUS, range(24)))
     fixed = json.loads(deduce_templates(pages_of(spark, rows)).first().template)["fixed"]

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treewright.llm.batches import blocks
@@ -28,8 +28,8 @@ from treewright.workspace import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 ROOT = 0
-# A token on a page. For text, ``from_start`` and ``from_end`` give its place among the blocks of its slot.
-OCCURRENCE = ("host", "page", "token", "parent", "slot", "count", "prose", "from_start", "from_end")
+# A token on a page. Text also has the ``box`` around its paragraph, and its place among the blocks of its slot.
+OCCURRENCE = ("host", "page", "token", "parent", "slot", "count", "prose", "box", "from_start", "from_end")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,8 +58,7 @@ def deduce_templates(pages: DataFrame, evidence: TemplateEvidence = TemplateEvid
         # A sum of hashes stands for the vector, so that it can be added up in parts.
         F.sum(F.pmod(F.xxhash64("page", "count"), 2**26)).alias("vector"),
         *(F.sum(name).alias(name) for name in ("count", "prose")),
-        *(F.max(name).alias(name) for name in ("parent", "slot")),
-        F.max("from_start").isNotNull().alias("is_text"),
+        *(F.max(name).alias(name) for name in ("parent", "slot", "box")),
         F.coalesce(has_fixed_place, F.lit(True)).alias("is_ordered"),
     )
     tokens = checkpoint(tokens.where((F.col("support") >= evidence.min_pages) & F.col("is_ordered")))
@@ -67,17 +66,20 @@ def deduce_templates(pages: DataFrame, evidence: TemplateEvidence = TemplateEvid
     frequent = Lookup(hosts).join(tokens, F.col("host"), spread_by=F.col("token"))
     frequent = frequent.where(F.col("support") >= evidence.min_share * F.col("n_pages"))
 
-    token = F.struct("token", "parent", "slot", "prose")
+    token, is_text = F.struct("token", "parent", "slot", "prose", "box"), F.col("box").isNotNull()
     classes = frequent.groupBy("host", "support", "count", "vector").agg(
-        F.collect_list(F.when(~F.col("is_text"), token)).alias("elements"),
-        F.collect_list(F.when(F.col("is_text"), token)).alias("texts"),
+        F.collect_list(F.when(~is_text, token)).alias("elements"), F.collect_list(F.when(is_text, token)).alias("texts")
     )
-    # Wording without any element of its own is data that happens to recur, such as a much-quoted line.
-    has_evidence = F.col("support") >= evidence.min_pages_in_flow
-    fixed = F.filter("texts", lambda text: has_evidence | F.array_contains("elements.token", text.parent))
+
+    def is_fixed(text: Column) -> Column:
+        """Wording that does not come and go with its box is data that happens to recur, such as a copied article."""
+        has_box, has_element = (F.array_contains("elements.token", each) for each in (text.box, text.parent))
+        return has_box & (has_element | (F.col("support") >= evidence.min_pages_in_flow))
+
+    fixed = F.filter("texts", is_fixed)
     listed = F.collect_list(F.struct("count", "elements", fixed.alias("texts"))).alias("classes")
     by_host = classes.where(F.size("elements") > 0).groupBy(F.col("host").alias("key")).agg(listed)
-    return by_host.select("key", F.arrow_udf(_nest_classes, "string")("classes").alias("template"))
+    return by_host.select("key", F.arrow_udf(_templates, "string")("classes").alias("template"))
 
 
 def extract_articles(pages: DataFrame, evidence: TemplateEvidence = TemplateEvidence()) -> DataFrame:
@@ -126,35 +128,46 @@ def _tokens(elements: Sequence[Element], texts: Sequence[Block]) -> Iterable[tup
             in_slot.setdefault(slots[block.element], []).append(block)
     for slot, members in in_slot.items():
         for place, block in enumerate(members):
-            token, count, places = block.token, counts[block.token], (place, len(members) - place)
+            token, count, box = block.token, counts[block.token], block.element
+            while box.tag in FLOW_TAGS:
+                box = box.parent
+            places = box.token, place, len(members) - place
             found[token] = token, block.element.token, slot.token, count, count * block.n_prose_chars, *places
             prose[slot.token] += block.n_prose_chars
     for element in elements:
         token, parent = element.token, (element.parent or element).token
-        found[token] = token, parent, slots[element].token, counts[token], prose[token], None, None
+        found[token] = token, parent, slots[element].token, counts[token], prose[token], None, None, None
     return found.values()
 
 
-def _nest_classes(hosts: pa.Array) -> pa.Array:
-    """Nest each host's classes from the root down. A class whose elements hang under nothing nested is invalid."""
-    templates = []
-    for waiting in (classes.as_py() for classes in hosts):
-        known, nested = {ROOT}, []
-        while fitting := [each for each in waiting if _outer_parents(each["elements"]) <= known]:
-            waiting = [each for each in waiting if not _outer_parents(each["elements"]) <= known]
-            known.update(element["token"] for each in fitting for element in each["elements"])
-            nested += fitting
-        fixed, fixed_prose = [text for each in nested for text in each["texts"]], Counter()
-        for text in fixed:
-            fixed_prose[text["slot"]] += text["prose"]
-        slots = [
-            (element["token"], (element["prose"] - fixed_prose[element["token"]]) / each["count"])
-            for each in nested
-            for element in each["elements"]
-            if element["prose"] > fixed_prose[element["token"]]
-        ]
-        templates.append(json.dumps({"slots": sorted(slots), "fixed": sorted(text["token"] for text in fixed)}))
-    return pa.array(templates, pa.string())
+def _templates(hosts: pa.Array) -> pa.Array:
+    return pa.array((json.dumps(_template(_nest(classes.as_py()))) for classes in hosts), pa.string())
+
+
+def _nest(waiting: Sequence[Mapping]) -> list[Mapping]:
+    """The classes that nest from the root down. One whose elements hang under nothing nested is invalid."""
+    known, nested = {ROOT}, []
+    while fitting := [each for each in waiting if _outer_parents(each["elements"]) <= known]:
+        waiting = [each for each in waiting if not _outer_parents(each["elements"]) <= known]
+        known.update(element["token"] for each in fitting for element in each["elements"])
+        nested += fitting
+    return nested
+
+
+def _template(classes: Sequence[Mapping]) -> dict[str, list]:
+    """Each slot with the mean prose that is filled in, and the tokens of the fixed wording."""
+    wording, recurring = [text for each in classes for text in each["texts"]], Counter()
+    for text in wording:
+        recurring[text["slot"]] += text["prose"]
+    slots, copied = [], set()
+    for each in classes:
+        for token, prose in ((element["token"], element["prose"]) for element in each["elements"]):
+            if (filled := prose - recurring[token]) > 0:
+                slots.append((token, filled / each["count"]))
+            # Where more recurs than varies, the pages are edited copies of one text, which is no part of the template.
+            if 0 < filled < recurring[token]:
+                copied.add(token)
+    return {"slots": sorted(slots), "fixed": sorted(text["token"] for text in wording if text["slot"] not in copied)}
 
 
 def _outer_parents(elements: Sequence[Mapping]) -> set[int]:
