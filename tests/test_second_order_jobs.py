@@ -212,6 +212,9 @@ def test_contributions_are_the_mean_gains_over_all_orders_of_the_fields(spark, a
     probes = datasets.probes(spark, awkward_dir).collect()
     found = {row[:2]: row[2:] for row in scoring.field_contributions(spark, awkward_dir).collect()}
     assert len(found) == 3 * len(probes)
+    for probe in probes:
+        contributions, (base_value, *_) = zip(*(found[probe.probe_id, field] for field in ("f1", "f2", "f3")))
+        assert base_value + sum(contributions) == pytest.approx(total(probe, ("f1", "f2", "f3")), abs=1e-9)
     for probe in {tuple(map(plain.is_missing, probe)): probe for probe in probes}.values():
         gains = Counter()
         for order in permutations(["f1", "f2", "f3"]):

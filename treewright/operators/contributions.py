@@ -44,10 +44,7 @@ def with_contributions(rows: DataFrame, model: Ensemble, background: DataFrame)
     coded = model.map_conditions(lambda test: test._replace(value=codes.get(test.value, test.operand)))
 
     def explain(*columns: pa.Array) -> pa.Array:
-        numbers = (
-            pc.index_in(values, pa.array(texts, values.type)) if field.is_text else values
-            for field, values in zip(coded.inputs, columns)
-        )
+        numbers = (_coded(values, texts) if field.is_text else values for field, values in zip(coded.inputs, columns))
         inputs = np.array([values.cast(pa.float64()).to_numpy(zero_copy_only=False) for values in numbers])
         parts = np.array_split(inputs, math.ceil(inputs.shape[1] * 2 ** len(inputs) / WORTHS_AT_ONCE), axis=1)
         return as_lists(np.concatenate([_shapley_values(_worths(coded, covers, part)) for part in parts]))
@@ -59,6 +56,11 @@ def with_contributions(rows: DataFrame, model: Ensemble, background: DataFrame)
     return rows.withColumn("contributions", contributions).withColumn("base_value", F.lit(float(base_value)))
 
 
+def _coded(values: pa.Array, texts: Sequence[str]) -> pa.Array:
+    """Each value's place among the tested texts. Any other text is -1, which is a value and not a missing one."""
+    return pc.if_else(values.is_valid(), pc.index_in(values, pa.array(texts, values.type)).fill_null(-1), None)
+
+
 def _worths(model: Ensemble, covers: Sequence[int], inputs: np.ndarray) -> np.ndarray:
     """The worth of every subset for every row. Axis i is 1 where input i is known, and the last axis is the row."""
     operands = {
