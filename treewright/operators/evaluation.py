@@ -116,21 +116,27 @@ def binned_roc_auc(
 
 
 def _count_ranges(rows: DataFrame, score: str, label: str, n_bins: int, groups: Sequence[Column]) -> DataFrame:
-    """The classes counted in ranges of scores, each with one score only or at most its group's ``_bin_size`` rows."""
-    value, size = F.col("_value"), F.col("n_positive") + F.col("n_negative")
+    """The classes counted in ranges of scores, with their group's ``_bin_size`` in rows.
+
+    A range is crowded if it has several scores and more rows than a bin. A group's crowded ranges are divided
+    until none is left, unless all of them together cannot move its area by ``1 / n_bins``.
+    """
+    value, size, of_group = F.col("_value"), F.col("n_positive") + F.col("n_negative"), Window.partitionBy(*groups)
     scored = rows.select(*groups, column(label), present(column(score)).alias("_value")).where(value.isNotNull())
     scored = scored.withColumns({"_range": F.struct(F.lit(0), *groups), "_bin_size": F.lit(0.0)})
     extent, settled = (F.min(value).alias("_low"), F.max(value).alias("_high")), []
     for part in (*(range_of(value, per_octave) for per_octave in _APPROXIMATE_RANGES), value):
         scored = scored.withColumn("_range", F.struct("_range", part.alias("_part")))
         counts = _count_classes(scored, label, [*groups, "_range", "_bin_size"], *extent)
-        if not settled:
-            counts = counts.withColumn("_bin_size", F.sum(size).over(Window.partitionBy(*groups)) / n_bins)
-        counts = checkpoint(counts)
         is_crowded = (size > F.col("_bin_size")) & (F.col("_low") < F.col("_high"))
-        settled.append(counts.where(~is_crowded).drop("_range"))
+        if not settled:
+            counts = counts.withColumn("_bin_size", F.sum(size).over(of_group) / n_bins)
+            all_pairs = _pairs(F.sum("n_positive").over(of_group), F.sum("n_negative").over(of_group))
+            is_crowded &= F.sum(F.when(is_crowded, _pairs() / 2)).over(of_group) > all_pairs / n_bins
+        counts = checkpoint(counts.withColumn("_is_divided", is_crowded))
+        settled.append(counts.where(~F.col("_is_divided")).drop("_range"))
         # Fewer than n_bins ranges of a group can be crowded, which bounds the broadcast.
-        crowded = counts.where(is_crowded).select("_range", "_bin_size")
+        crowded = counts.where("_is_divided").select("_range", "_bin_size")
         if crowded.count() == 0:
             break
         scored = scored.drop("_bin_size").join(F.broadcast(crowded), "_range")
