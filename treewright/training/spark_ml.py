@@ -131,6 +131,8 @@ def gbt_pipeline(spec: FeatureSpec, learner: GradientBoosting = GradientBoosting
 
 def fit_pipeline(rows: DataFrame, pipeline: Pipeline) -> PipelineModel:
     """Fit a pipeline, after a check that its string indexers can collect and broadcast their vocabularies."""
+    if rows.isEmpty():
+        raise ValueError("there are no rows to train on")
     indexers = [stage for stage in pipeline.getStages() if isinstance(stage, StringIndexer)]
     if indexed := [name for stage in indexers for name, _ in _column_pairs(stage) if name in rows.columns]:
         sizes = vocabulary.column_statistics(rows, indexed, []).groupBy("field_name").agg(vocabulary.broadcast_bytes())
