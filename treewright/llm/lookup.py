@@ -23,13 +23,14 @@ class Lookup:
 
     It is broadcast only if it measures under ``MAX_BROADCAST_BYTES``, and joined by a shuffle otherwise. Before an
     inner join shuffles, a Bloom filter of bounded size removes most rows without a match. All ways give the same rows.
+    A table with a row ``per_document`` is as long as the corpus, so it is never broadcast.
     """
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, per_document: bool = False) -> None:
         self.table = checkpoint(table)
         row_bytes = ROW_OVERHEAD_BYTES + sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
         self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
-        self.is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        self.is_small = not per_document and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, key: Column, how: str = "left", spread_by: Column | None = None, into: str | None = None

@@ -91,7 +91,8 @@ def _plan(docs: DataFrame, weights: Mapping[str | None, float], budget: float, m
     rated = goals.join(rated, fingerprint("source"), spread_by=F.col("key"))
     drawn = _draw_copies(rated, max(MIN_RANGES, math.ceil((n_documents or 0) / DOCUMENTS_PER_RANGE)), seed)
     taken = (F.col("n_copies") * F.col("size")).alias("taken")
-    return Lookup(drawn.select("key", "size", "source_size", "target", "n_copies", taken).distinct())
+    plan = drawn.select("key", "size", "source_size", "target", "n_copies", taken).distinct()
+    return Lookup(plan, per_document=True)
 
 
 def _totals() -> list[Column]:

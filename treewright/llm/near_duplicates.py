@@ -27,7 +27,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     threshold is a link. A null text, or one without words, has an empty set and no links. Every row is linked by
     its own text, so repeated rows get equal results; a null ``doc_id`` is kept only in a group that has no other.
     """
-    return Lookup(_groups(docs, minhash).drop("n_rows")).join(docs, row_key("text"))
+    return Lookup(_groups(docs, minhash).drop("n_rows"), per_document=True).join(docs, row_key("text"))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -70,7 +70,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     distance = F.sqrt(squared_distance(F.col("vector"), F.col("estimate"), len(FEATURES)))
     is_close = F.col("distance") <= math.sqrt(chi_square_quantile(rules.quantile, len(FEATURES)))
     judged = measured.withColumn("distance", distance).withColumn("kept", F.coalesce(is_close, ~F.col("base_failed")))
-    return Lookup(judged.drop("cohorts", "cohort", "vector", "estimate").distinct()).join(docs, key)
+    results = judged.drop("cohorts", "cohort", "vector", "estimate").distinct()
+    return Lookup(results, per_document=True).join(docs, key)
 
 
 def _cohorts() -> Column:

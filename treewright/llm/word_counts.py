@@ -107,7 +107,7 @@ class WordFrequencies:
             (F.expr("n_known div n_copies") + int(bool(self.n_texts))).alias("n_known"),
             (log_counts - n_tokens * log_total).alias("base_score"),
         )
-        return Lookup(scores).join(docs, row_key("text"))
+        return Lookup(scores, per_document=True).join(docs, row_key("text"))
 
 
 def _score_common_words(texts: pa.Array, common: pa.Array, counts: np.ndarray) -> pa.StructArray:
