@@ -1,7 +1,9 @@
-"""Counts that describe a text, as column expressions. Each takes at most one sort of the text's words."""
+"""Counts that describe a text, as column expressions. None costs more than sorting the text's words."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ def text_statistics(text: Column) -> Column:
     """
 
     def n_chars(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+        return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{pattern}+"), 0)))
 
     def counts(words: Column, lines: Column) -> Column:
+        word_chars = F.length(F.concat_ws("", words))
         fields = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": word_chars,
             "n_symbols": n_chars(SYMBOLS),
-            "n_letters": F.length(text) - n_chars(r"\P{L}"),
+            "n_letters": word_chars - n_chars(r"[^\p{L}\s]"),
             "n_capitals": n_chars(r"\p{Lu}"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -40,16 +43,29 @@ def text_statistics(text: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)).alias("words"), start.alias("start"))
+    """Windows are sorted as integers, a hash above their place. Only those that share a hash are compared as text."""
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    hashed = F.transform(words, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 31) + start)
+    suspects = _with_twins(hashed, lambda packed: F.shiftright(packed, 31))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda each: each.words)
+    places = F.transform(repeated, lambda each: F.array(*(each.start + step for step in range(WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key."""
 
-    def n_covered(ordered: Column) -> Column:
+    def of_sorted(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return (own.words == F.get(ordered, at - 1).words) | (own.words == F.get(ordered, at + 1).words)
+            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
 
-        repeated = F.filter(ordered, has_twin)
-        places = F.transform(repeated, lambda own: F.array(*(own.start + step for step in range(WINDOW_WORDS))))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window)
-    return F.when(F.size(words) > WINDOW_WORDS, bind(F.sort_array(windows), n_covered)).otherwise(0)
+    return bind(F.sort_array(values), of_sorted)
