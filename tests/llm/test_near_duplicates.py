@@ -13,6 +13,7 @@ from tests.support import assert_same_table
 from treewright.llm import components, jobs, jobs_sql, linking
 from treewright.llm.minhash import MinHash
 from treewright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from treewright.llm.overlap_bounds import possible_partners
 from treewright.sources.tables import small_table
 
 
@@ -46,7 +47,9 @@ def test_pairs_at_the_threshold_share_bands_as_often_as_independent_hashes_would
     assert agreeing.mean() == pytest.approx(0.8**6, abs=0.01) and agreeing.any(axis=1).all()
 
 
-def test_groups_that_span_many_chunks_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_unscreened_chunks", [0, 1_000])
+def test_groups_that_span_many_chunks_lose_no_link(spark, monkeypatch, max_unscreened_chunks):
+    monkeypatch.setattr(linking, "MAX_UNSCREENED_CHUNKS", max_unscreened_chunks)
     monkeypatch.setattr(linking, "MAX_CHUNK_MEMBERS", 12)
     draw = random.Random(2)
     cloud = [edited(prose("base", 150), draw.choice([1, 1, 2, 3, 4]), draw) for _ in range(90)]
@@ -74,6 +77,29 @@ def test_a_large_group_that_matches_only_its_central_member_is_read_once(spark):
     assert n_read.value < 22_000
 
 
+def screened(spark, texts, owners=None):
+    """The numbers of the texts that stay when they are screened as one group."""
+    sizes = [len(plain.shingles(plain.words(text), 5)) for text in texts]
+    rows = zip(range(len(texts)), owners or range(len(texts)), sizes, texts)
+    table = small_table(spark, rows, "id bigint, owner bigint, n_shingles bigint, text string")
+    return {row.id for row in possible_partners(table.selectExpr("1 AS group", "id"), table, MinHash()).collect()}
+
+
+def test_screening_leaves_only_the_unlinked_duplicates_among_texts_that_share_a_passage(spark):
+    texts = [f"{numbered(0, 100)} {numbered(start, start + 15)}" for start in range(1_000, 51_000, 1_000)]
+    linked, unlinked = f"{texts[3]} more", f"{texts[7]} more"
+    assert screened(spark, [*texts, linked, unlinked], [*range(50), 3, 51]) == {7, 51}
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "staying"),
+    [((0, 49), (5, 54), {0, 1}), ((0, 54), (0, 44), {0, 1}), ((0, 49), (6, 55), set())],
+    ids=["equal sizes at the threshold", "a subset at the threshold", "just below it"],
+)
+def test_screening_at_the_threshold(spark, no_broadcasts, first, second, staying):
+    assert screened(spark, [numbered(*first), numbered(*second)]) == staying
+
+
 def test_the_exact_test_agrees_with_the_sets_on_both_sides_of_the_threshold():
     draw = random.Random(6)
     texts = [edited(prose("base", 150), draw.randrange(5), draw) for _ in range(80)]

@@ -3,8 +3,9 @@
 A group is cut into chunks that fit a task, and each chunk also gets a few *anchors*: the group's central member
 and some drawn at random. A task compares only members that are not yet connected, and reports one label for each.
 In a group of copies nearly all members end up with the label of one anchor, so it takes linear work. Only the
-*strays*, which have other labels, are then compared with the members of other chunks, tile by tile. No pair of a
-group is left undecided.
+*strays*, which have other labels, are then compared with the members of other chunks, tile by tile. That work grows
+with the square of their number, so a group with many strays is first *screened* for members that can match at all.
+No pair of a group is left undecided.
 """
 
 from __future__ import annotations
@@ -26,9 +27,13 @@ ship_with_tasks(__name__)
 MAX_CHUNK_MEMBERS = 512
 MAX_CHUNK_BYTES = 4 * 2**20
 MAX_ANCHORS = 16
+# Up to this many chunks of strays in a group, comparing them costs less than screening them.
+MAX_UNSCREENED_CHUNKS = 4
 
 # Given the payloads of some members, a test of whether the members at two arrays of positions match.
 Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given some members and the links found so far, those of the members that may still be part of a new link.
+Screen = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def chunks_for(n_members: Column, n_bytes: Column) -> Column:
@@ -37,11 +42,11 @@ def chunks_for(n_members: Column, n_bytes: Column) -> Column:
     return F.greatest(F.ceil(n_members / MAX_CHUNK_MEMBERS), by_bytes)
 
 
-def link_members(members: DataFrame, matcher: Matcher) -> DataFrame:
+def link_members(members: DataFrame, matcher: Matcher, screen: Screen | None = None) -> DataFrame:
     """Links from ``id`` to ``label`` that connect exactly what the matching pairs within each ``group`` connect.
 
     A member also has a ``payload`` for the matcher, and the ``n_members`` and ``n_chunks`` of its group. Marking
-    the member that matches most others as ``is_central`` saves work, and changes no result.
+    the member that matches most others as ``is_central`` saves work, as does a ``screen``.
     """
     n_members, n_chunks = F.col("n_members"), F.col("n_chunks")
     n_anchors = F.least(F.lit(MAX_ANCHORS), F.ceil(n_members / n_chunks / 2))
@@ -58,6 +63,12 @@ def link_members(members: DataFrame, matcher: Matcher) -> DataFrame:
     links = labelled.select("id", "label")
     divided = labelled.where(F.col("payload").isNotNull() & F.col("is_home")).drop("is_home")
     plans = Lookup(_plan_tiles(divided))
+    is_crowded = F.col("n_stray_chunks") > MAX_UNSCREENED_CHUNKS
+    if screen and plans.n_rows and plans.table.where(is_crowded).count():
+        planned = plans.join(divided, F.col("group"), "inner", spread_by=F.col("id"))
+        crowded, others = (planned.where(part).select(divided.columns) for part in (is_crowded, ~is_crowded))
+        divided = checkpoint(others.unionByName(screen(crowded, links.where(F.col("id") != F.col("label")))))
+        plans = Lookup(_plan_tiles(divided))
     if plans.n_rows:
         planned = plans.join(divided, F.col("group"), "inner", spread_by=F.col("id"))
         links = links.union(_label_tiles(_stray_tiles(planned), matcher).select("id", "label"))

@@ -72,6 +72,10 @@ class MinHash:
             sets += [_sorted_set(shingles[start : start + length]) for start, length in zip(starts, lengths)]
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """``shingle_sets`` as lists of signed integers, which Spark can hold."""
+        return pa.array([each.view(np.int64) for each in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """For each text: the size and a 128-bit digest of its set, its packed signature and the keys of its bands."""
         sets = self.shingle_sets(texts)

@@ -7,6 +7,8 @@ be compared exactly.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from treewright.llm.components import connected_components
 from treewright.llm.linking import chunks_for, link_members
 from treewright.llm.lookup import Lookup
 from treewright.llm.minhash import SKETCH_TYPE, MinHash
+from treewright.llm.overlap_bounds import possible_partners
 from treewright.workspace import checkpoint
 
 
@@ -49,14 +52,16 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     sketches = checkpoint(sketches.select("row", "n_bytes", "sketch.*"))
 
     # Any one row can stand for its set. The checkpoint fixes the sets' numbers, on which no result depends.
-    chosen = F.min_by(F.struct("row", "n_bytes", "signature", "bands"), F.struct(F.isnull("row.doc_id"), "row"))
+    details = F.struct("row", "n_bytes", "n_shingles", "signature", "bands")
+    chosen = F.min_by(details, F.struct(F.isnull("row.doc_id"), "row"))
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(chosen.alias("first"), F.count("*").alias("n"))
     sets = checkpoint(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "n", "first.*"))
 
     shared = checkpoint(_shared_buckets(sets))
-    clusters = connected_components(link_members(_band_members(sets, shared), minhash.match_signatures))
+    screen = partial(_screen, docs=docs, sets=sets, minhash=minhash)
+    clusters = connected_components(link_members(_band_members(sets, shared), minhash.match_signatures, screen))
     suspects = _cluster_members(docs, sets, shared, clusters)
-    components = connected_components(link_members(suspects, minhash.match_texts))
+    components = connected_components(link_members(suspects, minhash.match_texts, screen))
 
     placed = sets.select("id", "digest", "n", "row.doc_id").join(_with_roots(components), "id", "left")
     placed = placed.where((F.col("n") > 1) | F.col("label").isNotNull())
@@ -109,6 +114,15 @@ def _cluster_members(docs: DataFrame, sets: DataFrame, shared: DataFrame, cluste
     return placed.withColumn("is_central", F.col("id") == F.col("center")).drop("center")
 
 
+def _screen(members: DataFrame, links: DataFrame, docs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members whose full sets may match one in their group that the links do not connect them with yet."""
+    involved = sets.join(members, "id", "semi").join(connected_components(links), "id", "left")
+    owner = F.coalesce("label", "id").alias("owner")
+    owners = Lookup(involved.select(F.col("row").alias("key"), "id", "n_shingles", owner))
+    texts = owners.join(docs.select("doc_id", "text"), row_key("text"), "inner").dropDuplicates(["id"])
+    return possible_partners(members, checkpoint(texts), minhash)
+
+
 def _with_roots(components: DataFrame) -> DataFrame:
     """The components with a row for each root as well."""
     return components.union(components.select(F.col("label").alias("id"), "label").distinct())
