@@ -7,7 +7,7 @@ N-grams cross the network as sorted, compressed arrays, which take a fraction of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,12 +40,16 @@ COST_SCHEMA = "key bigint, n_tokens bigint, cost bigint"
 
 
 class Layout(NamedTuple):
-    """How texts become sharded n-grams: the known words of each fold, the order and the number of shards."""
+    """How texts become sharded n-grams: the known words of each model, the order and the number of shards."""
 
-    vocabularies: Sequence[pa.Array]
+    vocabularies: Mapping[tuple[int, int], pa.Array]
     order: int
     n_shards: int
 
+    def vocabulary(self, rows: pa.RecordBatch | pa.Table) -> pa.Array:
+        """The known words of the one model that the rows belong to."""
+        return self.vocabularies.get(tuple(rows[name][0].as_py() for name in MODEL), pa.array([], pa.string()))
+
 
 class _Level(NamedTuple):
     """One order of a smoothed shard. The value arrays end with the value for whatever was never seen."""
@@ -132,7 +136,7 @@ def request_pricer(layout: Layout, unknown_cost: float) -> Callable[[pa.Table, p
 def _ngrams(block: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """An n-gram for every word and for the end of every text, and the number of the text that each is in."""
     words, padding = split_words(block["text"]), MAX_ORDER - 1
-    ranks = pc.index_in(words.values, layout.vocabularies[block["fold"][0].as_py()])
+    ranks = pc.index_in(words.values, layout.vocabulary(block))
     tokens = np.full(len(ranks) + MAX_ORDER * len(block), START, np.uint64)
     places = np.arange(len(ranks)) + MAX_ORDER * words.text_nos + padding
     tokens[places] = pc.fill_null(ranks, UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
@@ -189,7 +193,7 @@ def _smooth(shard: pa.Table, layout: Layout) -> tuple[np.ndarray, list[_Level]]:
     ngrams, counts, summary = (_unpack(shard[name][0]) for name in ("ngrams", "counts", "summary"))
     counts_of_counts, continuations = np.split(summary.astype(np.int64), [-(ID_MASK + 1)])
     taken = _discounts(_count_of_counts(continuations))[np.minimum(continuations, 3)]
-    n_outcomes = len(layout.vocabularies[shard["fold"][0].as_py()]) + FIRST_WORD - 1
+    n_outcomes = len(layout.vocabulary(shard)) + FIRST_WORD - 1
     unigrams = (continuations - taken + taken.sum() / n_outcomes) / continuations.sum()
     levels = []
     for (ngrams, counts), tally in zip(_levels(ngrams, counts, layout.order)[1:], counts_of_counts.reshape(-1, 4)):
