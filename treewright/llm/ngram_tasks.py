@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 
-from treewright.llm.batches import find_sorted, grouped_blocks, split_words
+from treewright.llm.batches import find_sorted, grouped_blocks, split_words, utf8_bytes
 from treewright.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,6 +32,8 @@ COST_UNIT = 1e-7
 
 MODEL = ["language", "fold"]
 SHARD = [*MODEL, "shard"]
+PACKED_WORDS_SCHEMA = "language bigint, fold int, shard int, words binary, counts binary"
+WORDS_SCHEMA = "language bigint, fold int, word string, count bigint"
 COUNTS_SCHEMA = "language bigint, fold int, shard int, ngrams binary, counts binary"
 SHARD_SCHEMA = f"{COUNTS_SCHEMA}, n_tokens bigint, summary binary"
 SUMMARY_SCHEMA = "language bigint, fold int, summary binary"
@@ -60,6 +62,39 @@ class _Level(NamedTuple):
     left_over: np.ndarray
 
 
+def word_blocks(batches: Iterable[pa.RecordBatch], n_shards: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """For each block of training texts and each shard, the distinct words of up to ``max_bytes`` with their counts.
+
+    A word's shard follows from its first two bytes, so words that begin alike stay together and compress well.
+    """
+    for block in (block for batch in batches for block in grouped_blocks(batch, MODEL)):
+        counted = pc.value_counts(split_words(block["text"]).values).sort(by="values")
+        words, counts = counted.filter(pc.less_equal(pc.binary_length(counted.field("values")), max_bytes)).flatten()
+        data, bounds = utf8_bytes(words)
+        shard_nos = (data[bounds[:-1]].astype(int) + data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]) % n_shards
+        shards = [shard_nos == shard for shard in range(n_shards)]
+        yield _row_per_shard(
+            block,
+            words=[zstandard.compress(" ".join(words.filter(own).to_numpy(False)).encode(), 1) for own in shards],
+            counts=[_pack(counts.to_numpy()[own]) for own in shards],
+        )
+
+
+def merge_words(parts: pa.Table, limit: int) -> pa.Table:
+    """One shard's ``limit`` commonest words among those seen more than once, by falling count and then by word."""
+    words = split_words(pa.array([zstandard.decompress(each.as_buffer()).decode() for each in parts["words"]])).values
+    counts = np.concatenate([*map(_unpack, parts["counts"])]).astype(np.int64)
+    totals = pa.table({"word": words, "n": counts}).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    common = totals.filter(pc.greater(totals["n_sum"], 1)).sort_by([("n_sum", "descending"), ("word", "ascending")])
+    model = {name: pa.repeat(parts[name][0], len(common)) for name in MODEL}
+    return pa.table(model | {"word": common["word"], "count": common["n_sum"]})[:limit]
+
+
+def word_merger(limit: int) -> Callable[[pa.Table], pa.Table]:
+    """``merge_words`` as a function of the group alone."""
+    return lambda parts: merge_words(parts, limit)
+
+
 def count_blocks(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """For each block of training texts and each shard, the distinct n-grams with their counts."""
     for block in (block for batch in batches for block in grouped_blocks(batch, MODEL)):
