@@ -63,15 +63,12 @@ class _Level(NamedTuple):
 
 
 def word_blocks(batches: Iterable[pa.RecordBatch], n_shards: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For each block of training texts and each shard, the distinct words of up to ``max_bytes`` with their counts.
-
-    A word's shard follows from its first two bytes, so words that begin alike stay together and compress well.
-    """
+    """For each block of training texts and each shard, the distinct words of up to ``max_bytes`` with their counts."""
     for block in (block for batch in batches for block in grouped_blocks(batch, MODEL)):
         counted = pc.value_counts(split_words(block["text"]).values).sort(by="values")
         words, counts = counted.filter(pc.less_equal(pc.binary_length(counted.field("values")), max_bytes)).flatten()
         data, bounds = utf8_bytes(words)
-        shard_nos = (data[bounds[:-1]].astype(int) + data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]) % n_shards
+        shard_nos = np.add.reduceat(data, bounds[:-1], dtype=np.int64) % n_shards
         shards = [shard_nos == shard for shard in range(n_shards)]
         yield _row_per_shard(
             block,
