@@ -247,13 +247,20 @@ def _probability(ngrams: np.ndarray, unigrams: np.ndarray, levels: Sequence[_Lev
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers compressed one byte position at a time, since each position has its own distribution."""
+    """Whole numbers compressed one byte position at a time, since each position has its own distribution.
+
+    Upper halves are stored as differences from the one before, which are tiny where the numbers are sorted.
+    """
+    halves = values.astype("<u8").view("<u4").reshape(-1, 2)
+    halves[1:, 1] = np.diff(halves[:, 1])
     stream = zstandard.ZstdCompressor(level=1).compressobj(8 * len(values))
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    planes = halves.view(np.uint8).T
     parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*parts, stream.flush()])
 
 
 def _unpack(packed: pa.Scalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    halves = planes.T.copy().view("<u4")
+    halves[:, 1] = np.cumsum(halves[:, 1], dtype=np.uint32)
+    return halves.view("<u8").ravel()
