@@ -7,10 +7,11 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import plain
-from tests.support import assert_same_rows, pairwise_auc
+from tests.support import add_file, assert_same_rows, pairwise_auc, read_arrow
 from treewright import GradientBoosting, NewtonBoosting, grid, read_document, score, stop_early_and_publish, train
 from treewright.plans import datasets, features, scoring, training
 from treewright.sources.documents import stored_model
@@ -173,6 +174,17 @@ def test_a_reloaded_pipeline_and_its_document_match_brute_force(spark, awkward_d
     assert dict(zip(found.probe_id, map(list, found.features))) == vectors
 
 
+def test_a_pipeline_is_reloaded_and_published_when_training_saw_no_category(spark, small_dir, tmp_path):
+    samples, folder = read_arrow(small_dir, "labelled_samples"), str(tmp_path / "tables")
+    blank = pa.nulls(len(samples), pa.string())
+    add_file(folder, "labelled_samples", samples.set_column(samples.column_names.index("f2"), "f2", blank))
+    add_file(folder, "probe_samples", read_arrow(small_dir, "probe_samples"))
+    found = training.save_reload_publish_newton(spark, folder, str(tmp_path / "out"), FEW).toPandas()
+    np.testing.assert_allclose(found.document_probability, found.fitted_probability, atol=1e-5, equal_nan=False)
+    vectors = dict(features.probe_feature_vectors(spark, folder).collect())
+    assert dict(zip(found.probe_id, map(list, found.features))) == vectors
+
+
 def test_a_stored_search_holds_only_stock_stages_and_publishes_its_winner(spark, awkward_dir, tmp_path):
     candidates = grid(GradientBoosting(), max_depth=[1, 3], n_trees=[1, 3])
     found = training.publish_stored_search(spark, awkward_dir, str(tmp_path), candidates).toPandas()

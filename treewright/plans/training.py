@@ -25,7 +25,14 @@ from treewright.training.boosting import train
 from treewright.training.exact import grow_exact_tree
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
 from treewright.training.searches import publish_search, store_search
-from treewright.training.spark_ml import feature_stages, fit_and_publish, fit_pipeline, gbt_pipeline, portable_pipeline
+from treewright.training.spark_ml import (
+    feature_stages,
+    fit_and_publish,
+    fit_pipeline,
+    gbt_pipeline,
+    portable_pipeline,
+    without_empty_blocks,
+)
 from treewright.training.stumps import gradient_stumps, newton_stumps
 from treewright.training.tree_tables import describe_trees
 from treewright.training.tuning import DEFAULT_GRID, SEARCH_BINS, cross_validate, predict_out_of_fold, trial_table
@@ -148,9 +155,9 @@ def save_reload_publish_newton(
     Returns each probe's vector and outputs from the loaded pipeline, beside its probability from the pipeline before
     it was saved and from the published document.
     """
-    folder = output_dir or fresh_folder(spark, "published")
-    stages = [*feature_stages(SAMPLE_FEATURES), NewtonClassifier(**asdict(learner))]
-    fitted = fit_pipeline(datasets.labelled_samples(spark, data_dir), Pipeline(stages=stages))
+    rows, folder = datasets.labelled_samples(spark, data_dir), output_dir or fresh_folder(spark, "published")
+    stages = [*feature_stages(without_empty_blocks(SAMPLE_FEATURES, rows)), NewtonClassifier(**asdict(learner))]
+    fitted = fit_pipeline(rows, Pipeline(stages=stages))
     fitted.save(f"{folder}/pipeline")
     loaded, document = PipelineModel.load(f"{folder}/pipeline"), _document_path(spark, folder)
     publish(spark, portable_pipeline(spark, loaded), document)

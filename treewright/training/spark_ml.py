@@ -113,6 +113,15 @@ def feature_stages(spec: FeatureSpec) -> list[Estimator | Transformer]:
     return [*stages, VectorAssembler(inputCols=parts, outputCol="features")]
 
 
+def without_empty_blocks(spec: FeatureSpec, rows: DataFrame) -> FeatureSpec:
+    """The spec without the fields whose one-hot block would have no slot, on which ``OneHotEncoder`` fails.
+
+    Those are the categories that are null in all rows, where there is no unknown slot. The vector stays the same.
+    """
+    empty = [name for name in spec.categorical if not spec.unknown_slot and rows.dropna(subset=[name]).isEmpty()]
+    return spec.only(*(name for name in spec.fields if name not in empty))
+
+
 def classifier_settings(learner: GradientBoosting) -> dict[str, float]:
     """The learner's main settings under their names in ``GBTClassifier``."""
     return {
