@@ -73,6 +73,30 @@ def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     assert sorted(found) == sorted((url, text) for url, _, text in rows)
 
 
+def test_a_small_layout_keeps_its_template_on_a_large_host(spark):
+    wrappers, terms = "<div class=wrap>" * 6, f"<div class=b><p>{prose('terms', 400)}</div>"
+    rows = [*site("both.example", TABLE, range(30, 480)), *site("both.example", ANONYMOUS, range(10, 30))]
+    rows += site("deep.example", wrappers + TABLE, range(30, 480))
+    rows += site("deep.example", wrappers + ANONYMOUS, range(10, 30))
+    rows += [*site("extra.example", TABLE, range(3, 100)), *site("extra.example", terms + TABLE, range(3))]
+    found = extract_articles(pages_of(spark, rows)).select("url", "text").collect()
+    assert sorted(found) == sorted((url, text) for url, _, text in rows)
+
+
+def test_a_few_copies_with_elements_of_their_own_are_not_taken_for_a_layout(spark):
+    def named(no):
+        return site("named.example", ANONYMOUS.replace("class=c", f"class=story{no}x"), [no])
+
+    rows = [*site("boxed.example", ANONYMOUS, range(100)), *(row for no in range(100) for row in named(no))]
+    boxed = ANONYMOUS.replace("{paragraphs}", "{paragraphs}<div class=facts>Only this article has a box</div>")
+    copies = [*site("boxed.example", boxed, [105]), *site("named.example", "<div class=g>{noise}</div>", [105])]
+    rows += [(f"{copies[0][0]}?{no}", copies[0][1], None) for no in range(3)]
+    story = "<div class=copied><p>All of a copied story, which is a good deal longer than what stands beside it</div>"
+    rows += [(f"{copies[1][0]}?{no}", story + copies[1][1], None) for no in range(3)]
+    found = {row.text for row in extract_articles(pages_of(spark, rows)).collect() if "?" in row.url}
+    assert found == {f"{copies[0][2]}\nOnly this article has a box", re.sub("<[^>]*>", "", story)}
+
+
 def test_the_template_holds_exactly_the_fixed_wording(spark):
     rows = list(site("a.example", ANONYMOUS, range(24)))
     fixed = json.loads(deduce_templates(pages_of(spark, rows)).first().template)["fixed"]

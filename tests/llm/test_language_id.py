@@ -11,6 +11,7 @@ from tests.llm.support import documents, passed_through, prose
 from tests.support import read_arrow
 from treewright.llm import jobs, language_id
 from treewright.llm.language_id import LanguageIdentifier, code_texts
+from treewright.sources.tables import small_table
 
 TRAINING = {lang: [*(prose(no, 60, lang) for no in range(5)), "a", ""] for lang in ("de", "en")}
 TEXTS = [prose("x", 30, "en"), "", "ü", "er", prose("y", 30, "de"), "never seen: \U0001f34b\x00"]
@@ -35,12 +36,33 @@ def test_code_lengths_are_exact_across_strides(training, monkeypatch, order):
     np.testing.assert_allclose(code_texts(pa.array(TEXTS), trees, order), expected)
 
 
-def test_a_pruned_tree_still_shares_out_all_probability(training):
-    trees = LanguageIdentifier.fit(training, max_nodes=200).trees
-    assert 100 < sum(len(tree.strings) for tree in trees.values()) <= 200
-    for context in (b"", b"e", b" er", b"zzz"):
-        strings = np.array([int.from_bytes(b"\x01" + context + bytes([byte])) for byte in range(256)])
-        assert np.exp2(-trees["en"].code_lengths(strings)).sum() == pytest.approx(1)
+def test_sharded_counts_still_share_out_all_probability(spark, training):
+    contexts = (b"", b"e", b" er", b"zzz")
+    strings = [int.from_bytes(b"\x01" + context + bytes([byte])) for context in contexts for byte in range(256)]
+    wanted = small_table(spark, enumerate(strings, 1), "count bigint, string bigint")
+    prices = LanguageIdentifier.fit(training, max_nodes=200).price(wanted)
+    assert 100 < language_id._common_prices(prices, len(TRAINING), 200)[1].size <= 200
+    bits = np.array([row.bits for row in sorted(prices.collect())]).reshape(len(contexts), 256, len(TRAINING))
+    np.testing.assert_allclose(np.exp2(-bits).sum(axis=1), 1)
+
+
+@pytest.mark.parametrize(("order", "max_nodes"), [(3, 200), (3, 2_000_000), (6, 200), (0, 0)])
+def test_a_small_language_keeps_its_code_lengths_beside_a_huge_one(spark, order, max_nodes):
+    skewed = {"de": TRAINING["de"][:1], "en": TRAINING["en"] * 40}
+    training = documents(spark, [(1, text, lang) for lang, texts in skewed.items() for text in texts])
+    texts = documents(spark, enumerate(filter(None, TEXTS))).select("text")
+    for row in LanguageIdentifier.fit(training, order, max_nodes).predict(texts).collect():
+        bits = {lang: plain.partial_match_bits(skewed[lang], row.text, order) for lang in skewed}
+        assert (row.lang_pred, row.code_bits) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
+        assert row.score == pytest.approx(1 / sum(2 ** (row.code_bits - each) for each in bits.values()))
+
+
+def test_odd_rows_get_the_same_results_by_a_join(training, identifier, odd_documents, no_documents, no_broadcasts):
+    sharded, results = LanguageIdentifier.fit(training, max_nodes=200), ("lang_pred", "score", "code_bits")
+    expected = {row.text: [row[name] for name in results] for row in identifier.predict(odd_documents).collect()}
+    for row in passed_through(odd_documents, sharded.predict(odd_documents), *results):
+        assert [row[name] for name in results] == pytest.approx(expected[row.text])
+    assert sharded.predict(no_documents).collect() == []
 
 
 def test_held_out_documents_get_their_language(spark, small_dir):

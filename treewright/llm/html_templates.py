@@ -5,6 +5,9 @@ often each page of the host has it. Tokens that a template writes together share
 *equivalence class*. The frequent classes that are ordered and nest in one another are the template. Text in them
 is fixed wording, and what they leave open are *slots*. The article is the slot that holds the most prose across
 the host. Elements that call themselves menus, adverts or comments are never part of it.
+
+A *layout* is the set of a page's elements. Evidence is counted over the whole host, but each layout is given only the
+classes that its pages hold. That bounds a template by the size of a page, however many layouts the host has.
 """
 
 from __future__ import annotations
@@ -30,14 +33,17 @@ ship_with_tasks(__name__)
 ROOT = 0
 # A token on a page. Text also has the ``box`` around its paragraph, and its place among the blocks of its slot.
 OCCURRENCE = ("host", "page", "token", "parent", "slot", "count", "prose", "box", "from_start", "from_end")
+# An element of a layout.
+MEMBER = ("layout", "host", "token")
 
 
 @dataclass(frozen=True, kw_only=True)
 class TemplateEvidence:
-    """A token is frequent on ``min_pages`` of a host's pages and ``min_share`` of them.
+    """A token is frequent on ``min_pages`` of a host's pages, however many the host has.
 
-    The share bounds a template by the size of an average page, however many pages the host has. Wording inside an
-    element that also holds other text, such as a closing paragraph, needs ``min_pages_in_flow`` to count as fixed.
+    A class on under ``min_share`` of them counts like any other, unless it shows the signs of a copied article.
+    Wording inside an element that also holds other text, such as a closing paragraph, needs ``min_pages_in_flow`` to
+    count as fixed.
     """
 
     min_pages: int = 3
@@ -46,14 +52,14 @@ class TemplateEvidence:
 
 
 def deduce_templates(pages: DataFrame, evidence: TemplateEvidence = TemplateEvidence()) -> DataFrame:
-    """The ``template`` of each host that has enough pages, as JSON, by the fingerprint ``key`` of the host."""
+    """The ``template`` of each layout of a host with enough pages, as JSON, by the fingerprint ``key`` of both."""
     host = url_host(F.col("url"))
     keyed = pages.where(host != "").select(
         fingerprint(host).alias("host"), fingerprint("url", "html").alias("page"), "html"
     )
-    occurrences = keyed.mapInArrow(_occurrences, ", ".join(f"{name} bigint" for name in OCCURRENCE))
+    occurrences = keyed.mapInArrow(_occurrences, ", ".join(f"{name} bigint" for name in ("layout", *OCCURRENCE)))
     has_fixed_place = (F.min("from_start") == F.max("from_start")) | (F.min("from_end") == F.max("from_end"))
-    tokens = occurrences.groupBy("host", "token").agg(
+    tokens = occurrences.groupBy(*MEMBER).agg(
         F.count("*").alias("support"),
         # A sum of hashes stands for the vector, so that it can be added up in parts.
         F.sum(F.pmod(F.xxhash64("page", "count"), 2**26)).alias("vector"),
@@ -61,25 +67,24 @@ def deduce_templates(pages: DataFrame, evidence: TemplateEvidence = TemplateEvid
         *(F.max(name).alias(name) for name in ("parent", "slot", "box")),
         F.coalesce(has_fixed_place, F.lit(True)).alias("is_ordered"),
     )
-    tokens = checkpoint(tokens.where((F.col("support") >= evidence.min_pages) & F.col("is_ordered")))
-    hosts = tokens.where(F.col("token") == ROOT).select(F.col("host").alias("key"), F.col("support").alias("n_pages"))
-    frequent = Lookup(hosts).join(tokens, F.col("host"), spread_by=F.col("token"))
-    frequent = frequent.where(F.col("support") >= evidence.min_share * F.col("n_pages"))
-
-    token, is_text = F.struct("token", "parent", "slot", "prose", "box"), F.col("box").isNotNull()
-    classes = frequent.groupBy("host", "support", "count", "vector").agg(
-        F.collect_list(F.when(~is_text, token)).alias("elements"), F.collect_list(F.when(is_text, token)).alias("texts")
+    is_frequent = (F.col("support") >= evidence.min_pages) & F.col("is_ordered")
+    tokens = checkpoint(tokens.where(is_frequent | F.col("box").isNull()))
+    classes = checkpoint(_classes(tokens.where(F.col("layout").isNull()), evidence))
+
+    # A page has all of a class or none of it, so any one element stands for the class.
+    first = F.array_min("elements.token").alias("token")
+    wording = classes.select("host", F.inline("texts")).groupBy("host", "slot").agg(F.sum("prose").alias("prose"))
+    parts = classes.select("host", first, F.struct("count", "elements", "texts").alias("class")).unionByName(
+        wording.select("host", F.col("slot").alias("token"), F.struct("slot", "prose").alias("recurring")),
+        allowMissingColumns=True,
     )
-
-    def is_fixed(text: Column) -> Column:
-        """Wording that does not come and go with its box is data that happens to recur, such as a copied article."""
-        has_box, has_element = (F.array_contains("elements.token", each) for each in (text.box, text.parent))
-        return has_box & (has_element | (F.col("support") >= evidence.min_pages_in_flow))
-
-    fixed = F.filter("texts", is_fixed)
-    listed = F.collect_list(F.struct("count", "elements", fixed.alias("texts"))).alias("classes")
-    by_host = classes.where(F.size("elements") > 0).groupBy(F.col("host").alias("key")).agg(listed)
-    return by_host.select("key", F.arrow_udf(_templates, "string")("classes").alias("template"))
+    element, members = F.struct("host", "token"), tokens.where(F.col("layout").isNotNull()).select(*MEMBER)
+    parts = Lookup(parts.select(element.alias("key"), "class", "recurring"))
+    held = parts.join(members, element, "inner", spread_by=F.col("layout"))
+    listed = (F.collect_list(name).alias(name) for name in ("class", "recurring"))
+    by_layout = held.groupBy("host", "layout").agg(*listed)
+    template = F.arrow_udf(_templates, "string")("class", "recurring")
+    return by_layout.select(fingerprint("host", "layout").alias("key"), template.alias("template"))
 
 
 def extract_articles(pages: DataFrame, evidence: TemplateEvidence = TemplateEvidence()) -> DataFrame:
@@ -92,11 +97,58 @@ def extract_articles(pages: DataFrame, evidence: TemplateEvidence = TemplateEvid
     """
     name, url = unused_name(), F.col("url")
     templates = Lookup(deduce_templates(pages, evidence))
-    matched = templates.join(pages, fingerprint(url_host(url)), spread_by=fingerprint("url", "html"), into=name)
+    key = fingerprint(fingerprint(url_host(url)), F.arrow_udf(_layouts, "bigint")("html"))
+    matched = templates.join(pages, key, spread_by=fingerprint("url", "html"), into=name)
     extracted = matched.withColumn("text", F.arrow_udf(_extract, "string")("html", F.col(name).template))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint")).drop(name)
 
 
+def _classes(tokens: DataFrame, evidence: TemplateEvidence) -> DataFrame:
+    """The frequent equivalence classes of each host, with their ``elements`` and, as ``texts``, their fixed wording."""
+    support, is_text = F.col("support"), F.col("box").isNotNull()
+    hosts = tokens.where(F.col("token") == ROOT).select(F.col("host").alias("key"), support.alias("n_pages"))
+    hosts = Lookup(hosts.where(F.col("n_pages") >= evidence.min_pages))
+    frequent = tokens.where(support >= evidence.min_pages)
+    # Where most pages put an element of their own, elements are named after their article and not by a layout.
+    one_offs = tokens.where(support < evidence.min_pages).groupBy("host", F.col("parent").alias("token"))
+    naming = one_offs.agg(F.sum(support).alias("n_one_offs")).join(frequent.hint("merge"), ["host", "token"])
+    naming = naming.where(2 * F.col("n_one_offs") > support)
+    naming = Lookup(naming.select(F.struct("host", "token").alias("key"), F.lit(True).alias("is_named")))
+    frequent = hosts.join(frequent, F.col("host"), spread_by=F.col("token"))
+    frequent = naming.join(frequent, F.struct("host", "parent"), spread_by=F.col("token"))
+
+    token = F.struct("token", "parent", "slot", "prose", "box")
+    classes = frequent.groupBy("host", "n_pages", "support", "count", "vector").agg(
+        F.collect_list(F.when(~is_text, token)).alias("elements"),
+        F.collect_list(F.when(is_text, token)).alias("texts"),
+        (F.count_if(F.col("is_named") & ~is_text) > 0).alias("is_named"),
+    )
+
+    def has(element: Column) -> Column:
+        return F.array_contains("elements.token", element)
+
+    def prose(members: Column) -> Column:
+        return F.aggregate(members, F.lit(0).cast("bigint"), lambda total, member: total + member.prose)
+
+    def is_fixed(text: Column) -> Column:
+        """Wording that does not come and go with its box is data that happens to recur, such as a copied article."""
+        return has(text.box) & (has(text.parent) | (support >= evidence.min_pages_in_flow))
+
+    # The elements of a copied article leave nothing to fill in, and bear its name or come and go with its other text.
+    is_filled_in = prose(F.col("elements")) > prose(F.filter("texts", lambda text: has(text.slot)))
+    is_copy = ~is_filled_in & (F.col("is_named") | F.exists("texts", lambda text: ~has(text.box)))
+    is_template = (F.size("elements") > 0) & ((support >= evidence.min_share * F.col("n_pages")) | ~is_copy)
+    return classes.where(is_template).select("host", "count", "elements", F.filter("texts", is_fixed).alias("texts"))
+
+
+def _layouts(markups: pa.Array) -> pa.Array:
+    return pa.array((_layout(parse_page(markup.as_py())[0]) for markup in markups), pa.int64())
+
+
+def _layout(elements: Sequence[Element]) -> int:
+    return sum({element.token for element in elements}) % 2**63
+
+
 def _slots(elements: Sequence[Element]) -> dict[Element, Element]:
     """For each element, the one whose slot it fills. Paragraphs, repeated parts and parts of an article have none."""
     slots, parents = {elements[0]: elements[0]}, {element.parent for element in elements}
@@ -109,14 +161,17 @@ def _slots(elements: Sequence[Element]) -> dict[Element, Element]:
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of every page, with a null ``layout``, and once in each block the elements of every layout."""
     for pages in (batch[part] for batch in batches for part in blocks(batch["html"])):
-        rows = [
-            (host, page, *token)
-            for host, page, markup in zip(*(values.to_pylist() for values in pages.columns))
-            for token in _tokens(*parse_page(markup))
-        ]
+        rows, seen, blanks = [], set(), (None,) * (len(OCCURRENCE) - 3)
+        for host, page, markup in zip(*(values.to_pylist() for values in pages.columns)):
+            elements, texts = parse_page(markup)
+            rows += [(None, host, page, *token) for token in _tokens(elements, texts)]
+            if (layout := (_layout(elements), host)) not in seen:
+                seen.add(layout)
+                rows += {(*layout, None, element.token, *blanks) for element in elements}
         if rows:
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*rows)], OCCURRENCE)
+            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*rows)], ["layout", *OCCURRENCE])
 
 
 def _tokens(elements: Sequence[Element], texts: Sequence[Block]) -> Iterable[tuple]:
@@ -140,8 +195,9 @@ def _tokens(elements: Sequence[Element], texts: Sequence[Block]) -> Iterable[tup
     return found.values()
 
 
-def _templates(hosts: pa.Array) -> pa.Array:
-    return pa.array((json.dumps(_template(_nest(classes.as_py()))) for classes in hosts), pa.string())
+def _templates(layouts: pa.Array, wordings: pa.Array) -> pa.Array:
+    templates = (_template(_nest(classes.as_py()), totals.as_py()) for classes, totals in zip(layouts, wordings))
+    return pa.array(map(json.dumps, templates), pa.string())
 
 
 def _nest(waiting: Sequence[Mapping]) -> list[Mapping]:
@@ -154,11 +210,10 @@ def _nest(waiting: Sequence[Mapping]) -> list[Mapping]:
     return nested
 
 
-def _template(classes: Sequence[Mapping]) -> dict[str, list]:
-    """Each slot with the mean prose that is filled in, and the tokens of the fixed wording."""
-    wording, recurring = [text for each in classes for text in each["texts"]], Counter()
-    for text in wording:
-        recurring[text["slot"]] += text["prose"]
+def _template(classes: Sequence[Mapping], totals: Sequence[Mapping]) -> dict[str, list]:
+    """Each slot with the mean prose that is filled in besides the host's ``totals`` of wording, and that wording."""
+    wording = [text for each in classes for text in each["texts"]]
+    recurring = Counter({total["slot"]: total["prose"] for total in totals})
     slots, copied = [], set()
     for each in classes:
         for token, prose in ((element["token"], element["prose"]) for element in each["elements"]):

@@ -9,7 +9,7 @@ A string of bytes is one integer here: a leading 1, then its bytes. Shifting out
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treewright.llm.batches import by_block, find_sorted, grouped_blocks, struct_of, utf8_bytes
-from treewright.llm.columns import with_fields
-from treewright.llm.lookup import most_frequent
+from treewright.llm.columns import row_key, text_or_empty, with_fields
+from treewright.llm.lookup import Lookup, most_frequent
 from treewright.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,6 +30,10 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 # Texts are coded this many bytes at a time, however long they are.
 STRIDE_BYTES = 2**21
+# A context's shard is its last byte and half of the byte before it.
+N_SHARDS = 2**12
+COUNTS_TYPE = "lang string, string bigint, count bigint"
+VERDICT_TYPE = "lang_pred string, score double, code_bits double"
 
 
 class ContextTree:
@@ -64,34 +68,36 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The context trees by language, and the most bytes that a context has."""
+    """The ``count`` of every ``string`` under each ``lang``, and the most bytes that a context has.
 
-    trees: Mapping[str, ContextTree]
+    ``trees`` has the same counts by language if they are few enough to be sent to every task, and is otherwise None.
+    """
+
+    counts: DataFrame
+    languages: Sequence[str]
+    trees: Mapping[str, ContextTree] | None
     order: int
+    max_nodes: int
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageIdentifier:
         """Count every byte of every ``text`` under its ``lang``. Rows in which either is null teach nothing.
 
-        All trees together keep their ``max_nodes`` most frequent strings, which bounds what tasks are sent. A rarer
-        string is coded by its shorter contexts, whose counts include it.
+        Every count is kept. ``max_nodes`` bounds how many counts or code lengths every task is sent, so it changes
+        the plan and not the result.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
         count = partial(_count_strings, order=order)
-        longest = docs.select("lang", "text").dropna().mapInArrow(count, "lang string, string bigint, count bigint")
+        longest = docs.select("lang", "text").dropna().mapInArrow(count, COUNTS_TYPE)
         total, string = F.sum("count").alias("count"), F.col("string")
         leads = [256**length for length in range(1, order + 2)]
         suffixes = F.array_compact(F.array(*(F.when(string >= lead, lead + string % lead) for lead in leads)))
         every = longest.groupBy("lang", "string").agg(total).withColumn("string", F.explode(suffixes))
-        nodes = most_frequent(checkpoint(every.groupBy("lang", "string").agg(total)), max_nodes).toArrow()
-        by_language = nodes.group_by("lang").aggregate([("string", "list"), ("count", "list")]).sort_by("lang")
-        columns = (by_language[name] for name in ("lang", "string_list", "count_list"))
-        trees = {
-            lang.as_py(): ContextTree(strings.values.to_numpy(), counts.values.to_numpy())
-            for lang, strings, counts in zip(*columns)
-        }
-        return cls(trees, order)
+        counts = checkpoint(every.groupBy("lang", "string").agg(total))
+        n_nodes = dict(counts.groupBy("lang").count().collect())
+        trees = _trees(counts.toArrow()) if sum(n_nodes.values()) <= max_nodes else None
+        return cls(counts, sorted(n_nodes), trees, order, max_nodes)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Append ``lang_pred``, its posterior probability ``score`` and its ``code_bits``, from ``text`` alone.
@@ -99,8 +105,60 @@ class LanguageIdentifier:
         Languages are equally likely beforehand, and the first by code point wins a tie. A text that is null or has
         no letter is ``und`` with score 0 and null bits, and so is every text if no language was learned.
         """
+        if self.trees is None:
+            return self._predict_by_join(docs)
         identify = partial(_identify, trees=self.trees, order=self.order)
-        return with_fields(docs, by_block(identify, "lang_pred string, score double, code_bits double")("text"))
+        return with_fields(docs, by_block(identify, VERDICT_TYPE)("text"))
+
+    def price(self, strings: DataFrame) -> DataFrame:
+        """Append to each ``string`` the ``bits`` of its last byte in each of the languages.
+
+        A context shares its shard with all its shorter ones, as those of under two bytes are copied to every shard
+        that escapes to them. One shard's counts thus give the code lengths of the whole trees.
+        """
+        string, context = F.col("string"), F.shiftright("string", 8)
+        wanted = strings.withColumn("shard", context % N_SHARDS)
+        shards = (
+            F.when(string < 256**2, F.sequence(F.lit(0), F.lit(N_SHARDS - 1)))
+            .when(string < 256**3, F.sequence(context % 256, F.lit(N_SHARDS - 1), F.lit(256)))
+            .otherwise(F.array(context % N_SHARDS))
+        )
+        in_use = [row.shard for row in wanted.select("shard").distinct().collect()]
+        nodes = self.counts.withColumn("shard", F.explode(shards)).where(F.col("shard").isin(in_use))
+        languages, schema = self.languages, strings.withColumn("bits", F.lit(None).cast("array<double>")).schema
+
+        def price_shard(own: pa.Table, counts: pa.Table) -> pa.Table:
+            trees = _trees(counts)
+            bits = np.array([trees[lang].code_lengths(own["string"].to_numpy()) for lang in languages])
+            return own.drop_columns("shard").append_column("bits", _as_lists(bits))
+
+        return wanted.groupBy("shard").cogroup(nodes.groupBy("shard")).applyInArrow(price_shard, schema)
+
+    def _predict_by_join(self, docs: DataFrame) -> DataFrame:
+        """Price the texts' distinct strings once. The commonest are looked up in the scan, and the rest are joined."""
+        languages, count = self.languages, partial(_count_strings, order=self.order)
+        used = docs.select(F.lit("").alias("lang"), "text").mapInArrow(count, COUNTS_TYPE)
+        prices = checkpoint(self.price(checkpoint(used.groupBy("string").agg(F.sum("count").alias("count")))))
+        common, bits = _common_prices(prices, len(languages), self.max_nodes)
+        split = by_block(
+            partial(_code_common_strings, common=common, prices=bits, order=self.order),
+            "has_letter boolean, bits array<double>, rare array<struct<string:bigint,count:bigint>>",
+        )
+        key = row_key("text") if "doc_id" in docs.columns else F.sha2(text_or_empty(), 256)
+        parts = docs.select(key.alias("key"), split("text").alias("part")).select("key", "part.*")
+        parts = checkpoint(parts.dropDuplicates(["key"]))
+        rare = Lookup(prices.select(F.col("string").alias("key"), "bits"))
+        entries = rare.join(parts.select("key", F.inline("rare")), F.col("string")).unionByName(
+            parts.select("key", "has_letter", "bits", F.lit(1).alias("count")), allowMissingColumns=True
+        )
+        totals = F.array(*(F.sum(F.col("bits")[no] * F.col("count")) for no in range(len(languages))))
+        sums = entries.groupBy("key").agg(totals.alias("bits"), F.max("has_letter").alias("has_letter"))
+
+        def judge(bits: pa.Array, has_letter: pa.Array) -> pa.Array:
+            return _verdicts(_as_matrix(bits, len(languages)), has_letter.to_numpy(zero_copy_only=False), languages)
+
+        verdicts = sums.select("key", F.arrow_udf(judge, VERDICT_TYPE)("bits", "has_letter").alias("verdict"))
+        return Lookup(verdicts.select("key", "verdict.*"), per_document=True).join(docs, key)
 
 
 def code_texts(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> np.ndarray:
@@ -115,13 +173,61 @@ def code_texts(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) ->
     return bits
 
 
+def _trees(counts: pa.Table) -> dict[str, ContextTree]:
+    by_language = counts.group_by("lang").aggregate([("string", "list"), ("count", "list")]).sort_by("lang")
+    columns = (by_language[name] for name in ("lang", "string_list", "count_list"))
+    return {
+        lang.as_py(): ContextTree(strings.values.to_numpy(), counts.values.to_numpy())
+        for lang, strings, counts in zip(*columns)
+    }
+
+
+def _common_prices(prices: DataFrame, n_languages: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most used strings in order, and at most ``limit`` code lengths, as languages by strings."""
+    common = most_frequent(prices, limit // n_languages).toArrow().sort_by("string")
+    return common["string"].to_numpy(), _as_matrix(common["bits"].combine_chunks(), n_languages)
+
+
+def _code_common_strings(texts: pa.Array, common: np.ndarray, prices: np.ndarray, order: int) -> pa.StructArray:
+    """For each text: whether it has a letter, the bits of its common strings by language, and its other strings."""
+    bits, rare = np.zeros((len(prices), len(texts))), [np.zeros((3, 0), np.int64)]
+    for strings, bounds in _strings(texts, order):
+        encoded = pc.dictionary_encode(strings)
+        distinct, string_nos = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        ranks, text_nos = find_sorted(common, distinct)[string_nos], np.repeat(np.arange(len(texts)), np.diff(bounds))
+        is_common = ranks >= 0
+        pairs, counts = np.unique(text_nos[~is_common] * len(distinct) + string_nos[~is_common], return_counts=True)
+        rare.append(np.array([pairs // len(distinct), distinct[pairs % len(distinct)], counts]))
+        ranks, text_nos = ranks[is_common], text_nos[is_common]
+        for own, price in zip(bits, prices):
+            own += np.bincount(text_nos, price[ranks], len(texts))
+    text_nos, strings, counts = np.concatenate(rare, axis=1)
+    offsets = np.searchsorted(text_nos, np.arange(len(texts) + 1))
+    listed = pa.ListArray.from_arrays(offsets, struct_of(string=strings, count=counts))
+    return struct_of(has_letter=_has_letter(texts), bits=_as_lists(bits), rare=listed)
+
+
+def _as_lists(bits: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, bits.size + 1, len(bits)), bits.T.ravel())
+
+
+def _as_matrix(bits: pa.ListArray, n_languages: int) -> np.ndarray:
+    return bits.flatten().to_numpy().reshape(-1, n_languages).T
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+
+
 def _identify(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> pa.StructArray:
-    has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-    is_known = has_letter & bool(trees)
     bits = code_texts(texts, trees, order) if trees else np.zeros((1, len(texts)))
+    return _verdicts(bits, _has_letter(texts) & bool(trees), list(trees))
+
+
+def _verdicts(bits: np.ndarray, is_known: np.ndarray, languages: Sequence[str]) -> pa.StructArray:
     fewest = bits.min(axis=0)
     return struct_of(
-        lang_pred=pa.array([*trees, UNDETERMINED]).take(np.where(is_known, bits.argmin(axis=0), len(trees))),
+        lang_pred=pa.array([*languages, UNDETERMINED]).take(np.where(is_known, bits.argmin(axis=0), len(languages))),
         score=is_known / np.exp2(fewest - bits).sum(axis=0),
         code_bits=pa.array(fewest, mask=~is_known),
     )
