@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.support import documents, passed_through, prose
-from treewright.llm import jobs, mixing
+from treewright.llm import jobs
 from treewright.llm.flow import Cell, capped_targets, cost_steps, route
 from treewright.llm.mixing import mix, plan_mix
 from treewright.llm.tables import read_documents
@@ -63,6 +63,15 @@ def test_text_that_sources_share_is_not_taken_once_for_each(spark):
     assert sorted(row.doc_id for row in mixed) == [*range(100), *range(200, 300)]
 
 
+def test_shared_text_is_still_seen_beside_very_many_larger_cells(spark):
+    shared = [(no, f"text{no % 20}", "en", "ab"[no // 20]) for no in range(40)]
+    own = [(no, f"text{no}", "en", "b") for no in range(40, 60)]
+    larger = [(-no, f"{no} " * 21, "en", f"s{bit}") for no in range(2**12) for bit in range(12) if no >> bit & 1]
+    weights = {"a": 1, "b": 1} | {f"s{bit}": 0 for bit in range(12)}
+    mixed = mix(documents(spark, shared + own + larger), weights, budget=40 / (60 + 21 * len(larger))).collect()
+    assert sorted(row.doc_id for row in mixed) == [*range(20), *range(40, 60)]
+
+
 def test_the_job_meets_its_targets_under_any_partitioning(spark, small_dir):
     docs = read_documents(spark, small_dir)
     rows = jobs.source_mix(spark, small_dir).join(docs, "doc_id").collect()
@@ -77,8 +86,7 @@ def test_the_job_meets_its_targets_under_any_partitioning(spark, small_dir):
     )
 
 
-def test_odd_rows_with_more_cells_than_the_flow_takes(odd_documents, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_CELLS", 1)
+def test_odd_rows_without_broadcasts(odd_documents, no_broadcasts):
     source = F.when(F.col("doc_id") == 9005, "unlisted").when(F.col("doc_id") < 10, "").otherwise(F.col("source"))
     docs = odd_documents.withColumn("source", source)
     rows = passed_through(docs, plan_mix(docs, {"web": 2, "": 1, None: 5, "absent": 1}, budget=0.1), *RESULTS)

@@ -64,7 +64,7 @@ class _Network:
     def __init__(self, cells: Sequence[Cell], quotas: Sequence[int]) -> None:
         self.cells, self.unfilled, self.flows = cells, list(quotas), [0] * len(cells)
         self.of_pattern: dict[Hashable, list[int]] = defaultdict(list)
-        self.of_source: dict[int, list[int]] = defaultdict(list)
+        self.of_source: dict[int, deque[int]] = defaultdict(deque)
         for no, cell in enumerate(cells):
             self.of_pattern[cell.pattern].append(no)
             self.of_source[cell.source_no].append(no)
@@ -85,17 +85,27 @@ class _Network:
 
     def _path(self, pattern: Hashable) -> list[int] | None:
         """The fewest cells, gaining and losing words in turn, that lead from the pattern to an unfilled quota."""
-        waiting, seen = deque([(pattern, [])]), set()
+        waiting, seen = deque([[(pattern, [])]]), set()
         while waiting:
-            pattern, path = waiting.popleft()
-            for no in self.of_pattern[pattern]:
-                source_no = self.cells[no].source_no
-                if source_no in seen or source_no in self.closed or self.flows[no] == self.cells[no].capacity:
-                    continue
-                if self.unfilled[source_no]:
-                    return [*path, no]
-                seen.add(source_no)
-                others = (other for other in self.of_source[source_no] if self.flows[other] and other != no)
-                waiting.extend((self.cells[other].pattern, [*path, no, other]) for other in others)
+            for pattern, path in waiting.popleft():
+                for no in self.of_pattern[pattern]:
+                    source_no = self.cells[no].source_no
+                    if source_no in seen or source_no in self.closed or self.flows[no] == self.cells[no].capacity:
+                        continue
+                    if self.unfilled[source_no]:
+                        return [*path, no]
+                    seen.add(source_no)
+                    waiting.append(self._detours([*path, no]))
         self.closed |= seen
         return None
+
+    def _detours(self, path: list[int]) -> Iterator[tuple[Hashable, list[int]]]:
+        """The patterns that could make room in the path's last source, each with the path to it.
+
+        A source may have very many cells, so a search takes them one by one from where the last search stopped.
+        """
+        others = self.of_source[self.cells[path[-1]].source_no]
+        for _ in range(len(others)):
+            if self.flows[other := others[0]] and other != path[-1]:
+                yield self.cells[other].pattern, [*path, other]
+            others.rotate(-1)

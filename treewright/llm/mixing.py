@@ -8,7 +8,7 @@ possible. Seeded draws then turn each cell's flow into whole documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,6 @@ from treewright.llm.lookup import Lookup
 from treewright.sources.tables import small_table
 from treewright.workspace import checkpoint
 
-# The flow has a cell for this many of the largest pairs of pattern and source. A source's other documents form one
-# more cell, so quotas and limits hold just the same.
-MAX_CELLS = 20_000
 # Draws are ranked within ranges of about this many documents, of which each source needs to sort only one.
 DOCUMENTS_PER_RANGE = 100_000
 MIN_RANGES = 256
@@ -80,10 +77,10 @@ def _plan(docs: DataFrame, weights: Mapping[str | None, float], budget: float, m
     caps = [max_repeats * sources[no].size if no in sources else 0 for no in range(len(weights))]
     targets = capped_targets(list(weights.values()), caps, budget * (n_words or 0))
 
-    network = _network(weighted, sources, max_repeats)
+    network = _network(weighted, max_repeats)
     flows, names = route(network, [round(target) for target in targets]), list(weights)
     rates = [
-        (names[cell.source_no], cell.pattern[0], max_repeats * flow / cell.capacity)
+        (names[cell.source_no], cell.pattern, max_repeats * flow / cell.capacity)
         for cell, flow in zip(network, flows)
     ]
     rated = _with_rates(rows, small_table(spark, rates, "source string, pattern bigint, rate double"))
@@ -115,24 +112,21 @@ def _with_patterns(sized: DataFrame) -> DataFrame:
     )
 
 
-def _network(weighted: DataFrame, sources: Mapping[int, Sequence], max_repeats: int) -> list[Cell]:
-    """The largest cells, and one for the rest of each source. A pattern is a pair whose first part is its hash."""
-    largest = weighted.orderBy(F.desc("size"), "pattern", "source_no").limit(MAX_CELLS)
-    rest = {no: (size, distinct) for no, (_, size, distinct) in sorted(sources.items())}
-    cells = []
-    for row in largest.select("pattern", "source_no", "size", "distinct_size").collect():
-        cells.append(Cell((row.pattern, None), row.source_no, max_repeats * row.size, float(row.distinct_size)))
-        rest[row.source_no] = rest[row.source_no][0] - row.size, rest[row.source_no][1] - row.distinct_size
-    cells += [Cell((None, no), no, max_repeats * size, float(distinct)) for no, (size, distinct) in rest.items()]
-    return [cell for cell in cells if cell.capacity]
+def _network(weighted: DataFrame, max_repeats: int) -> list[Cell]:
+    """Every cell that has words, the largest first. The fixed order decides among equally cheap flows."""
+    cells = weighted.where(F.col("size") > 0).select("pattern", "source_no", "size", "distinct_size").toArrow()
+    cells = cells.sort_by([("size", "descending"), ("pattern", "ascending"), ("source_no", "ascending")])
+    return [
+        Cell(pattern.as_py(), source_no.as_py(), max_repeats * size.as_py(), float(distinct.as_py()))
+        for pattern, source_no, size, distinct in zip(*cells.columns)
+    ]
 
 
 def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each row with the ``rate``, in copies per document, of its own cell or else of the rest of its source."""
+    """Each row with the ``rate`` of its cell, in copies per document."""
     by_cell = Lookup(rates.select(fingerprint("source", "pattern").alias("key"), "rate"))
-    for name, pattern in (("own", F.col("pattern")), ("rest", F.lit(None).cast("bigint"))):
-        rows = by_cell.join(rows, fingerprint("source", pattern), spread_by=F.col("key"), into=name)
-    rate = F.when(F.col("size") > 0, F.coalesce("own.rate", "rest.rate"))
+    rows = by_cell.join(rows, fingerprint("source", "pattern"), spread_by=F.col("key"))
+    rate = F.when(F.col("size") > 0, F.col("rate"))
     return rows.select("key", "source", "size", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
