@@ -35,6 +35,15 @@ def test_parts_of_items_of_every_size_are_found_exactly(spark, threshold):
     assert any(match.containment == threshold for row in rows for match in row.matches)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = ["red", "red fox", "Red fox runs", "red fox runs far", "red fox runs far away", "fox red", "far away"]
+    texts = [f"{prose(0)} red fox, runs FAR {prose(1)}", f"red fox {prose(2)}", f"{prose(3)} red", "red fox runs"]
+    texts += ["red fox runs far away", "reddish fox runs", "red red fox fox", prose(4)]
+    rows = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
+    expected = [[0, 1, 2, 3], [0, 1], [0], [0, 1, 2], [0, 1, 2, 3, 4, 6], [], [0, 1], []]
+    assert [row.matches for row in sorted(rows)] == [[(no, 1) for no in nos] for nos in expected]
+
+
 def test_the_job_matches_sql(spark, small_dir):
     assert_same_table(jobs.benchmark_leaks(spark, small_dir), run_sql(jobs_sql.BENCHMARK_LEAKS, small_dir))
 
@@ -44,7 +53,14 @@ def test_odd_rows_and_odd_items_without_broadcasts(spark, odd_documents, no_broa
     odd_items = [(1, ending), (1, ending), (2, ending), (None, prose("no id")), (3, None), (4, "..."), (5, "er on")]
     items = benchmark(spark, [*odd_items, (6, prose("repeated row")), (7, prose("second text"))])
     rows = passed_through(odd_documents, find_contamination(odd_documents, items), "matches", "contaminated")
-    found = [(row.doc_id, row.matches) for row in rows if row.contaminated or row.matches]
+
+    def identity(row):
+        return row.text if row.doc_id is None else row.doc_id
+
+    holders = {identity(row) for row in rows if ("er", "on") in plain.shingles(plain.words(row.text), 2)}
+    assert holders and {identity(row) for row in rows if (5, 1) in row.matches} == holders
+    assert all(row.contaminated == bool(row.matches) for row in rows)
+    found = [(row.doc_id, others) for row in rows if (others := [each for each in row.matches if each != (5, 1)])]
     expected = [(None, [(None, 1)]), (9005, [(1, 1), (2, 1)]), *[(9007, [(6, 1)])] * 2, *[(9008, [(7, 1)])] * 2]
     assert sorted(found, key=lambda pair: pair[0] or 0) == expected
 

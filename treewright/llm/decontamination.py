@@ -4,12 +4,13 @@ Similarity says nothing here, since an item may be a thousandth of the document
 *containment* instead: the share of an item's smallest shingle hashes, its MinHash sketch, that a document has.
 Items are partitioned by size (Zhu et al., 2016). A partition's upper size bound sets the length of its sketches,
 and the greatest hash in them sets how much of a document is sketched. Every candidate is then verified on the
-shingles themselves.
+shingles themselves. Items shorter than a shingle have a partition for each number of words, which documents probe
+with windows of that width.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,16 +49,21 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: ContainmentSea
     """Append ``matches``, the ``item_id`` and exact ``containment`` of each item found, and ``contaminated``.
 
     ``items`` has an ``item_id`` and a ``text``; matches are ordered by that id, and a repeated item is listed once.
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document with just its
-    words. A null text, or one without words, matches nothing. A containment equal to the threshold is a match.
+    An item with fewer words than a shingle is one shingle, and matches every document that has its words in a row.
+    A null text, or one without words, matches nothing. A containment equal to the threshold is a match.
     Rows that share a ``doc_id`` are one document, with the matches of all their texts.
     """
-    forms = {"shingles": _shingles(search.shingle_words), "hashes": _shingle_hashes(search.shingle_words)}
+    forms = {
+        "shingles": _shingles([search.shingle_words]),
+        "hashes": bind(_words(), lambda words: _each_shingle(words, search.shingle_words, F.xxhash64)),
+        "width": F.least(F.size(_words()), F.lit(search.shingle_words)),
+    }
     distinct = items.withColumns(forms).select("item_id", *forms).distinct()
     sets = Lookup(distinct.where(F.size("shingles") > 0).select(F.xxhash64("shingles").alias("key"), "*"))
     texts = docs.select(document_key().alias("doc_key"), "text")
+    widths = sorted(row.width for row in sets.table.select("width").distinct().collect()) or [search.shingle_words]
 
-    pairs = sets.join(_candidates(texts, sets.table, search), F.col("set_key"), spread_by=F.col("doc_key"))
+    pairs = sets.join(_candidates(texts, sets.table, widths, search), F.col("set_key"), spread_by=F.col("doc_key"))
     suspected = F.collect_list(F.struct("item_id", "shingles")).alias("items")
     suspects = Lookup(pairs.groupBy(F.col("doc_key").alias("key")).agg(suspected))
 
@@ -69,14 +75,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: ContainmentSea
         return F.filter(F.transform("items", measured), lambda match: match.containment >= search.threshold - _ROUNDING)
 
     found = suspects.join(texts, F.col("doc_key"), "inner").select(
-        F.col("doc_key").alias("key"), F.explode(bind(_shingles(search.shingle_words), verified)).alias("match")
+        F.col("doc_key").alias("key"), F.explode(bind(_shingles(widths), verified)).alias("match")
     )
     matches = Lookup(found.groupBy("key").agg(F.sort_array(F.collect_set("match")).cast(MATCHES_TYPE).alias("matches")))
     results = {"matches": F.coalesce("matches", F.array()), "contaminated": F.col("matches").isNotNull()}
     return matches.join(docs, document_key()).withColumns(results)
 
 
-def _candidates(texts: DataFrame, sets: DataFrame, search: ContainmentSearch) -> DataFrame:
+def _candidates(texts: DataFrame, sets: DataFrame, widths: Sequence[int], search: ContainmentSearch) -> DataFrame:
     """The ``doc_key`` and ``set_key`` of the pairs whose sketches share enough minima for a match."""
 
     def may_miss(n_shingles: Column) -> Column:
@@ -87,41 +93,46 @@ def _candidates(texts: DataFrame, sets: DataFrame, search: ContainmentSearch) ->
     length = F.least(may_miss(upper_size) + SPARE_MINIMA, size, F.lit(search.max_sketch)).cast("int")
     sketches = sets.withColumnRenamed("key", "set_key").dropDuplicates(["set_key"]).select(
         "set_key",
+        "width",
         upper_size.alias("partition"),
         (size - may_miss(size)).alias("min_shingles"),
         F.greatest(length - may_miss(size), F.lit(1)).alias("min_hits"),
         F.slice(F.sort_array(F.array_distinct("hashes")), 1, length).alias("key"),
     )
     index = Lookup(sketches.withColumn("key", F.explode("key")))
-    # Sizes double from one partition to the next, so there are at most 32 of them.
-    partitions = index.table.groupBy("partition").agg(F.min("min_shingles"), F.max("key")).collect()
+    # Sizes double from one partition to the next, so there are at most 32 of them, and one for each shorter width.
+    partitions = index.table.groupBy("width", "partition").agg(F.min("min_shingles"), F.max("key")).collect()
 
-    def sketch(hashes: Column) -> Column:
-        depths = [F.when(F.size(hashes) >= min_shingles, greatest) for _, min_shingles, greatest in partitions]
+    def sketch(width: int, hashes: Column) -> Column:
+        depths = [F.when(F.size(hashes) >= fewest, greatest) for own, _, fewest, greatest in partitions if own == width]
         depth = F.array_max(F.array(*depths).cast("array<bigint>"))
-        return bind(depth, lambda limit: F.array_distinct(F.filter(hashes, lambda value: value <= limit)))
+        return bind(depth, lambda limit: F.filter(hashes, lambda value: value <= limit))
 
-    probes = texts.select("doc_key", F.explode(bind(_shingle_hashes(search.shingle_words), sketch)).alias("minimum"))
+    def minima(words: Column) -> Column:
+        by_width = (bind(_each_shingle(words, width, F.xxhash64), partial(sketch, width)) for width in widths)
+        return F.array_distinct(F.concat(*by_width))
+
+    probes = texts.select("doc_key", F.explode(bind(_words(), minima)).alias("minimum"))
     hits = index.join(probes, F.col("minimum"), "inner", spread_by=F.col("doc_key"))
     counted = hits.groupBy("doc_key", "set_key", "min_hits").count()
     return counted.where(F.col("count") >= F.col("min_hits")).select("doc_key", "set_key")
 
 
-def _shingles(n_words: int) -> Column:
-    return F.array_distinct(_each_shingle(n_words, partial(F.concat_ws, " ")))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TOKEN), 0)
 
 
-def _shingle_hashes(n_words: int) -> Column:
-    return _each_shingle(n_words, F.xxhash64)
+def _shingles(widths: Sequence[int]) -> Column:
+    def of_words(words: Column) -> Column:
+        return F.concat(*(_each_shingle(words, width, partial(F.concat_ws, " ")) for width in widths))
 
+    return F.array_distinct(bind(_words(), of_words))
 
-def _each_shingle(n_words: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` of the words of every shingle. It must skip the nulls that follow the words of a short text."""
 
-    def of_words(words: Column) -> Column:
-        def starting(word: Column, at: Column) -> Column:
-            return combine(word, *(F.get(words, at + step) for step in range(1, n_words)))
+def _each_shingle(words: Column, n_words: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` of the words of every shingle. It must skip the nulls that follow the words of a short text."""
 
-        return F.slice(F.transform(words, starting), 1, F.greatest(F.size(words) - n_words + 1, F.lit(1)))
+    def starting(word: Column, at: Column) -> Column:
+        return combine(word, *(F.get(words, at + step) for step in range(1, n_words)))
 
-    return bind(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TOKEN), 0), of_words)
+    return F.slice(F.transform(words, starting), 1, F.greatest(F.size(words) - n_words + 1, F.lit(1)))

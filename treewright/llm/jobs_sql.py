@@ -32,8 +32,11 @@ SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(reached) AS componen
 FROM reach LEFT JOIN sizes ON id = doc_id GROUP BY doc_id
 """
 
+# An item of under five words is one shorter shingle, so documents are cut into windows of every width up to five.
+_WINDOWS = " UNION ".join(_shingles("documents", "doc_id", _PLAIN_WORDS, width) for width in range(1, 6))
+
 BENCHMARK_LEAKS = f"""
-WITH of_documents AS ({_shingles("documents", "doc_id", _PLAIN_WORDS, 5)}),
+WITH of_documents AS ({_WINDOWS}),
 of_items AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS n FROM ({_shingles("benchmark", "item_id", _PLAIN_WORDS, 5)})),
 found AS (
