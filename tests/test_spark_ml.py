@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from treewright import (
@@ -28,7 +28,14 @@ from treewright.operators import vocabulary
 from treewright.operators.synthetic import generate_training_table
 from treewright.plans import datasets
 from treewright.plans.datasets import PURCHASE_FEATURES
-from treewright.training.spark_ml import BoostedTreesClassifier, fit_pipeline, gbt_pipeline, portable_pipeline
+from treewright.training.searches import store_search
+from treewright.training.spark_ml import (
+    BoostedTreesClassifier,
+    fit_pipeline,
+    gbt_pipeline,
+    portable_pipeline,
+    train_pipeline,
+)
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +129,22 @@ def test_a_vocabulary_too_large_for_the_stock_indexer_is_refused_by_name(generat
     monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 240)
     with pytest.raises(ValueError, match="StringIndexer in merchant;"):
         fit_pipeline(generated, gbt_pipeline(PURCHASE_FEATURES))
+
+
+def test_a_stored_winner_is_trained_like_the_candidates_of_its_search(spark, generated, tmp_path):
+    merchant = F.when(F.col("id") % 7 > 1, F.col("merchant")).when(F.col("label") == 1, "")
+    rows = generated.withColumns({"merchant": merchant, "amount": F.when(F.col("id") % 5 > 0, F.col("amount"))})
+    learner, folder = GradientBoosting(n_trees=3, max_depth=4), str(tmp_path / "search")
+    store_search(with_fold(rows, "id", n_folds=2), PURCHASE_FEATURES, folder, [learner], n_folds=2)
+    stored = CrossValidatorModel.load(folder).transform(rows).select("id", vector_to_array("probability")[1])
+    trained = train(rows, PURCHASE_FEATURES, learner).transform(rows).select("id", "probability_1")
+    assert dict(stored.collect()) == pytest.approx(dict(trained.collect()), abs=1e-9)
+
+
+def test_trees_handed_to_spark_ml_have_the_importances_of_its_own(generated):
+    rows = generated.withColumn("amount", F.round(F.col("amount") / 40))
+    spec, learner = PURCHASE_FEATURES.only("channel", "amount"), GradientBoosting(n_trees=3, max_depth=2)
+    pipeline = gbt_pipeline(spec, learner)
+    handed, own = train_pipeline(rows, spec, learner, pipeline).stages[-1], pipeline.fit(rows).stages[-1]
+    assert (handed.treeWeights, handed.totalNumNodes) == (own.treeWeights, own.totalNumNodes)
+    assert handed.featureImportances.toArray() == pytest.approx(own.featureImportances.toArray(), abs=1e-9)

@@ -13,7 +13,7 @@ from treewright.operators.encoding import FeatureSpec
 from treewright.sources import files
 from treewright.sources.documents import publish
 from treewright.training.learners import GradientBoosting
-from treewright.training.spark_ml import classifier_settings, fit_pipeline, gbt_pipeline, portable_pipeline
+from treewright.training.spark_ml import classifier_settings, gbt_pipeline, portable_pipeline, train_pipeline
 from treewright.training.tuning import DEFAULT_GRID, SEARCH_BINS, best_trial, cross_validate
 
 
@@ -26,14 +26,15 @@ def store_search(
 ) -> None:
     """Search the candidates over ``fold``, and save the outcome as a ``CrossValidatorModel`` of stock stages.
 
-    The candidates share their passes, as in ``cross_validate``. The winner is refitted on all rows by Spark ML, so
-    plain PySpark can load and use the result.
+    The candidates share their passes, as in ``cross_validate``. The winner is refitted on all rows just as it was
+    fitted on the folds, and plain PySpark can load and use the result.
     """
     files.require_unused(rows.sparkSession, path)
     trials = cross_validate(rows, spec, candidates, n_folds, SEARCH_BINS)
-    pipeline = gbt_pipeline(spec, best_trial(trials).learner)
+    winner = best_trial(trials).learner
+    pipeline = gbt_pipeline(spec, winner)
     classifier = pipeline.getStages()[-1]
-    search = CrossValidatorModel(fit_pipeline(rows, pipeline), [trial.mean_auc for trial in trials])
+    search = CrossValidatorModel(train_pipeline(rows, spec, winner, pipeline), [trial.mean_auc for trial in trials])
     settings = {
         search.estimator: pipeline,
         search.estimatorParamMaps: [

@@ -26,6 +26,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from treewright.functions.values import column
 from treewright.model.ensemble import Condition, Ensemble, InputField, Node, Tree, category_input, rule_split
 from treewright.operators import vocabulary
 from treewright.operators.encoding import FeatureSpec
@@ -35,6 +36,7 @@ from treewright.sources.documents import publish
 from treewright.training.boosting import train
 from treewright.training.fitted import BoostedModel
 from treewright.training.learners import GradientBoosting, Learner, NewtonBoosting
+from treewright.training.stock_trees import stock_classifier
 from treewright.training.vector_stage import NewtonClassificationModel, slot_name
 from treewright.workspace import fresh_folder, shared_folder
 
@@ -152,6 +154,22 @@ def fit_pipeline(rows: DataFrame, pipeline: Pipeline) -> PipelineModel:
     return pipeline.fit(rows)
 
 
+def train_pipeline(rows: DataFrame, spec: FeatureSpec, learner: GradientBoosting, pipeline: Pipeline) -> PipelineModel:
+    """Fit the ``gbt_pipeline`` of this spec and learner, with its trees grown by ``train``. The stages stay stock.
+
+    ``GBTClassifier`` visits every one-hot slot of every row for each level of each tree, and takes its thresholds
+    from a sample. ``train`` visits each field of each distinct cell, and cuts at exact quantiles.
+    """
+    *steps, classifier = pipeline.getStages()
+    features = fit_pipeline(rows, Pipeline(stages=steps))
+    # A threshold may be the mean itself, so the trees must learn from the very values that the stock imputer gives.
+    numbers = {name: column(spec.encoded_name(name)) for name in spec.numeric}
+    imputed = features.transform(rows).withColumns(numbers).select(*map(column, rows.columns))
+    slots = [(source.name, category) for source, category in _slots(features.stages, classifier.getFeaturesCol())]
+    trees = stock_classifier(imputed, train(imputed, spec, learner), slots, classifier)
+    return PipelineModel([*features.stages, trees])
+
+
 def fit_and_publish(rows: DataFrame, pipeline: Pipeline, path: str) -> PipelineModel:
     """Fit a pipeline that ends in boosted trees, and publish all its stages as one new PMML file."""
     spark = rows.sparkSession
@@ -170,13 +188,7 @@ def portable_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Ensemble:
     is_second_order = isinstance(classifier, NewtonClassificationModel)
     if not is_second_order and (not isinstance(classifier, GBTClassificationModel) or classifier.isSet("thresholds")):
         raise ValueError("the last stage must be a fitted NewtonClassifier, or GBTClassifier without class thresholds")
-    indexed: dict[str, InputField] = {}
-    contents: dict[str, list[_Slot]] = {}
-    for step in steps:
-        _trace(step, indexed, contents)
-    if classifier.getFeaturesCol() not in contents:
-        raise ValueError("the pipeline must itself assemble the features of its classifier")
-    slots = contents[classifier.getFeaturesCol()]
+    slots = _slots(steps, classifier.getFeaturesCol())
     inputs = {source.name: source for source, _ in slots}
     if twice := {source.name for source, _ in slots if source != inputs[source.name]}:
         raise ValueError(f"a document cannot treat a column in two ways: {', '.join(sorted(twice))}")
@@ -184,6 +196,16 @@ def portable_pipeline(spark: SparkSession, pipeline: PipelineModel) -> Ensemble:
     return trees._replace(inputs=tuple(inputs.values()), target=classifier.getLabelCol()).without_unused_inputs()
 
 
+def _slots(steps: Sequence[Transformer], vector: str) -> list[_Slot]:
+    indexed: dict[str, InputField] = {}
+    contents: dict[str, list[_Slot]] = {}
+    for step in steps:
+        _trace(step, indexed, contents)
+    if vector not in contents:
+        raise ValueError("the pipeline must itself assemble the features of its classifier")
+    return contents[vector]
+
+
 def _binary_trees(classifier: NewtonClassificationModel, slots: list[_Slot]) -> Ensemble:
     meanings = {slot_name(no): slot for no, slot in enumerate(slots)}
 
