@@ -77,3 +77,18 @@ def test_nothing_is_rejected_without_trusted_text(odd_documents, no_documents):
 def test_settings_that_do_not_fit_the_token_ids_are_refused():
     with pytest.raises(ValueError, match="vocabulary_size"):
         PerplexityFilter(vocabulary_size=70_000)
+
+
+def test_more_trusted_text_than_a_task_may_count_is_still_counted_whole(spark):
+    docs = documents(spark, [(no, prose(no, 300)) for no in range(30)])
+    tight = PerplexityFilter(n_shards=1, max_training_bytes=2_000)
+    sharded, usual = (classify_quality(docs, docs, settings).collect() for settings in (tight, PerplexityFilter()))
+    assert sorted(sharded) == sorted(usual)
+
+
+def test_the_trigrams_around_a_very_common_word_are_spread_over_the_shards(spark):
+    # Made up for the test: every other word is the same one.
+    text = " ".join(f"the w{no}" for no in list(range(1_000)) * 2)
+    model = KneserNey.fit(documents(spark, [(1, text)]), PerplexityFilter(max_training_bytes=len(text) // 10))
+    loads = [row.n_tokens for row in model.shards.select("n_tokens").collect()]
+    assert len(loads) == 11 and sum(loads) == 4_001 and max(loads) < 400

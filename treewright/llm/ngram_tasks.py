@@ -2,6 +2,8 @@
 
 An n-gram is one integer of 16-bit token ids: its context, nearest token first, and then the predicted token. Its
 shard follows from the nearest token, so one shard holds every count above the unigrams that its price depends on.
+The commonest tokens would each overfill a shard, so their trigrams are *spread* by the farthest token too, and
+their bigram counts are added up over the shards.
 N-grams cross the network as sorted, compressed arrays, which take a fraction of the bytes of a row for each.
 """
 
@@ -25,6 +27,7 @@ START, END, UNKNOWN, FIRST_WORD = range(4)
 ID_BITS = 16
 ID_MASK = 2**ID_BITS - 1
 MAX_ORDER = 3
+MAX_SPREAD_TOKENS = 64
 # Discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Costs are whole multiples of this many log10 units, so that their sums do not depend on the order of adding.
@@ -52,6 +55,11 @@ class Layout(NamedTuple):
         """The known words of the one model that the rows belong to."""
         return self.vocabularies.get(tuple(rows[name][0].as_py() for name in MODEL), pa.array([], pa.string()))
 
+    @property
+    def n_spread(self) -> int:
+        """The token ids below this are spread. Ids rise as counts fall, so the rest each fill only part of a shard."""
+        return min(FIRST_WORD + self.n_shards // 4, MAX_SPREAD_TOKENS) if self.order > 2 else 0
+
 
 class _Level(NamedTuple):
     """One order of a smoothed shard. The value arrays end with the value for whatever was never seen."""
@@ -69,10 +77,10 @@ def word_blocks(batches: Iterable[pa.RecordBatch], n_shards: int, max_bytes: int
         words, counts = counted.filter(pc.less_equal(pc.binary_length(counted.field("values")), max_bytes)).flatten()
         data, bounds = utf8_bytes(words)
         shard_nos = np.add.reduceat(data, bounds[:-1], dtype=np.int64) % n_shards
-        shards = [shard_nos == shard for shard in range(n_shards)]
+        shards = _members(shard_nos, n_shards)
         yield _row_per_shard(
             block,
-            words=[zstandard.compress(" ".join(words.filter(own).to_numpy(False)).encode(), 1) for own in shards],
+            words=[zstandard.compress(" ".join(words.take(own).to_numpy(False)).encode(), 1) for own in shards],
             counts=[_pack(counts.to_numpy()[own]) for own in shards],
         )
 
@@ -102,25 +110,27 @@ def count_blocks(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[
         )
 
 
-def merge_counts(parts: pa.Table, order: int) -> pa.Table:
+def merge_counts(parts: pa.Table, order: int, n_spread: int) -> pa.Table:
     """One shard's counts added up, with its share of what the whole model must know.
 
     That summary is, for each order above 1, how many n-grams have a count of 1 to 4, and then for each token
-    the number of tokens that it follows.
+    the number of tokens that it follows. Both leave out the bigrams of spread tokens, whose partial counts come last.
     """
     ngrams, counts = (np.concatenate([*map(_unpack, parts[name])]) for name in ("ngrams", "counts"))
     ngrams, ngram_nos = np.unique(ngrams, return_inverse=True)
     counts = np.bincount(ngram_nos, counts).astype(np.int64)
-    (tokens, n_contexts), *higher = _levels(ngrams, counts, order)
-    continuations = np.bincount(tokens.astype(np.intp), n_contexts, ID_MASK + 1)
-    summary = np.concatenate([*(_count_of_counts(level_counts) for _, level_counts in higher), continuations])
+    (bigrams, n_before), *higher = _levels(ngrams, counts, order)
+    bigrams, own = bigrams.astype(np.intp), bigrams >= n_spread << ID_BITS
+    tallies = map(_count_of_counts, (n_before[own], *(level_counts for _, level_counts in higher)))
+    continuations = np.bincount(bigrams[own] & ID_MASK, minlength=ID_MASK + 1)
+    summary = np.concatenate([*tallies, continuations, np.bincount(bigrams[~own], n_before[~own], n_spread << ID_BITS)])
     values = {"ngrams": _pack(ngrams), "counts": _pack(counts), "n_tokens": counts.sum(), "summary": _pack(summary)}
     return pa.table({name: parts[name][:1] for name in SHARD} | {name: [value] for name, value in values.items()})
 
 
-def count_merger(order: int) -> Callable[[pa.Table], pa.Table]:
+def count_merger(order: int, n_spread: int) -> Callable[[pa.Table], pa.Table]:
     """``merge_counts`` as a function of the group alone, which is what Spark asks for."""
-    return lambda parts: merge_counts(parts, order)
+    return lambda parts: merge_counts(parts, order, n_spread)
 
 
 def merge_summaries(shards: pa.Table) -> pa.Table:
@@ -183,8 +193,13 @@ def _ngrams(block: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np.ndarr
 
 
 def _shards(ngrams: np.ndarray, layout: Layout) -> list[np.ndarray]:
-    shard_nos = (ngrams >> ID_BITS * (layout.order - 1)).astype(np.uint16) % layout.n_shards
-    return [shard_nos == shard for shard in range(layout.n_shards)]
+    nearest, farthest = ((ngrams >> ID_BITS * place).astype(np.uint16) for place in (layout.order - 1, 1))
+    return _members((nearest + farthest * (nearest < layout.n_spread)) % layout.n_shards, layout.n_shards)
+
+
+def _members(shard_nos: np.ndarray, n_shards: int) -> list[np.ndarray]:
+    """For each shard, the positions that have its number, in rising order."""
+    return np.split(np.argsort(shard_nos, kind="stable"), np.bincount(shard_nos, minlength=n_shards).cumsum()[:-1])
 
 
 def _row_per_shard(block: pa.RecordBatch, **columns: Sequence) -> pa.RecordBatch:
@@ -199,9 +214,9 @@ def _shortened(ngrams: np.ndarray) -> np.ndarray:
 
 
 def _levels(ngrams: np.ndarray, counts: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """N-grams and counts of every order from 1 up. Below the top, a count is that of distinct preceding tokens."""
+    """N-grams and counts of every order from 2 up. Below the top, a count is that of distinct preceding tokens."""
     levels = [(ngrams, counts)]
-    while len(levels) < order:
+    while len(levels) < order - 1:
         levels.insert(0, np.unique(_shortened(levels[0][0]), return_counts=True))
     return levels
 
@@ -223,12 +238,20 @@ def _discounts(count_of_counts: np.ndarray) -> np.ndarray:
 def _smooth(shard: pa.Table, layout: Layout) -> tuple[np.ndarray, list[_Level]]:
     """The model's unigram probabilities by token id, and the shard's higher orders."""
     ngrams, counts, summary = (_unpack(shard[name][0]) for name in ("ngrams", "counts", "summary"))
-    counts_of_counts, continuations = np.split(summary.astype(np.int64), [-(ID_MASK + 1)])
+    n_tallied = 4 * (layout.order - 1)
+    counts_of_counts, continuations, shared = np.split(summary.astype(np.int64), [n_tallied, n_tallied + ID_MASK + 1])
+    spread = np.flatnonzero(shared)
+    counts_of_counts[:4] += _count_of_counts(shared[spread])
+    continuations += np.bincount(spread & ID_MASK, minlength=ID_MASK + 1)
+    (bigrams, n_before), *higher = _levels(ngrams, counts.astype(np.int64), layout.order)
+    own = bigrams >= len(shared)
+    whole = np.append(spread.astype(np.uint64), bigrams[own]), np.append(shared[spread], n_before[own])
+
     taken = _discounts(_count_of_counts(continuations))[np.minimum(continuations, 3)]
     n_outcomes = len(layout.vocabulary(shard)) + FIRST_WORD - 1
     unigrams = (continuations - taken + taken.sum() / n_outcomes) / continuations.sum()
     levels = []
-    for (ngrams, counts), tally in zip(_levels(ngrams, counts, layout.order)[1:], counts_of_counts.reshape(-1, 4)):
+    for (ngrams, counts), tally in zip([whole, *higher], counts_of_counts.reshape(-1, 4)):
         taken = _discounts(tally)[np.minimum(counts, 3)]
         contexts, context_nos = np.unique(ngrams >> ID_BITS, return_inverse=True)
         totals = np.bincount(context_nos, counts)

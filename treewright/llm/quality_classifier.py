@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treewright.functions.draws import DEFAULT_SEED, uniform
 from treewright.llm import ngram_tasks as tasks
 from treewright.llm.columns import document_key, fingerprint, text_or_empty
 from treewright.llm.lookup import Lookup, most_frequent
@@ -32,7 +31,8 @@ QUANTILE_DECIMALS = 3
 class PerplexityFilter:
     """Settings of the models and of the cut.
 
-    A language trains on all its trusted text, or on a seeded sample of about ``max_training_bytes`` if it has more.
+    A language trains on all its trusted text. The counts are kept in at least ``n_shards`` shards, and in so many that
+    one task adds up those of about ``max_training_bytes`` of text at most; neither setting changes a result.
     Words outside its own ``vocabulary_size`` commonest share the probability of the unknown token as if there were
     ``n_unknown_words`` of them. All models together know at most ``max_known_words``, which bounds what tasks are
     sent; beyond that, the longest vocabularies are cut to one length. A language's limit is ``tolerance`` times the
@@ -48,7 +48,6 @@ class PerplexityFilter:
     quantile: float = 0.99
     tolerance: float = 2.0
     min_trusted: int = 5
-    seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         if not 2 <= self.order <= tasks.MAX_ORDER:
@@ -66,12 +65,25 @@ class KneserNey:
     unknown_cost: float
 
     @classmethod
-    def fit(cls, trusted: DataFrame, settings: PerplexityFilter = PerplexityFilter()) -> KneserNey:
-        """Count the n-grams of all given texts by ``lang``. Words seen only once train the unknown token."""
-        texts = trusted.select(fingerprint("lang").alias("language"), _fold().alias("fold"), "text")
-        layout = tasks.Layout(_vocabularies(texts, settings), settings.order, settings.n_shards)
+    def fit(
+        cls, docs: DataFrame, settings: PerplexityFilter = PerplexityFilter(), trusted: Lookup | None = None
+    ) -> KneserNey:
+        """Count, by ``lang``, the n-grams of all texts, or of all whose ``doc_id`` is a key of ``trusted``.
+
+        Words seen only once train the unknown token.
+        """
+        model = fingerprint("lang").alias("language"), _fold().alias("fold")
+        texts = docs.select(*model, "text", _n_bytes().alias("n_bytes"), *(["doc_id"] if trusted else []))
+        if trusted:
+            texts = trusted.join(texts, F.col("doc_id"), "inner")
+        sizes = texts.groupBy(*tasks.MODEL).agg(F.sum("n_bytes").alias("n_bytes"))
+        largest = sizes.agg(F.max("n_bytes")).collect()[0][0] or 0
+        n_shards = max(settings.n_shards, math.ceil(largest / settings.max_training_bytes))
+        texts = texts.select(*tasks.MODEL, "text")
+        layout = tasks.Layout(_vocabularies(texts, settings, n_shards), settings.order, n_shards)
         parts = texts.mapInArrow(partial(tasks.count_blocks, layout=layout), tasks.COUNTS_SCHEMA)
-        shards = parts.groupBy(*tasks.SHARD).applyInArrow(tasks.count_merger(settings.order), tasks.SHARD_SCHEMA)
+        merge = tasks.count_merger(layout.order, layout.n_spread)
+        shards = parts.groupBy(*tasks.SHARD).applyInArrow(merge, tasks.SHARD_SCHEMA)
         return cls(checkpoint(shards), layout, math.log10(settings.n_unknown_words))
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
@@ -114,7 +126,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexityFi
     those are null and the document is kept. Rows that share a ``doc_id`` are scored together, as one document.
     """
     trusted_keys = trusted.select(F.col("doc_id").cast("bigint").alias("key")).dropna().distinct()
-    model = KneserNey.fit(_training_sample(docs, trusted_keys, settings), settings)
+    chosen = Lookup(trusted_keys.withColumn("is_trusted", F.lit(True)))
+    model = KneserNey.fit(docs, settings, chosen)
     scores = Lookup(model.perplexities(docs), per_document=True)
 
     languages = docs.select(F.col("doc_id").alias("key"), fingerprint("lang").alias("language")).distinct()
@@ -127,9 +140,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, settings: PerplexityFi
     return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True)))
 
 
-def _vocabularies(texts: DataFrame, settings: PerplexityFilter) -> dict[tuple[int, int], pa.Array]:
+def _vocabularies(texts: DataFrame, settings: PerplexityFilter, n_shards: int) -> dict[tuple[int, int], pa.Array]:
     """Each model's known words, by falling count and then by word. No language can crowd out another's."""
-    pack = partial(tasks.word_blocks, n_shards=settings.n_shards, max_bytes=MAX_COMMON_WORD_BYTES)
+    pack = partial(tasks.word_blocks, n_shards=n_shards, max_bytes=MAX_COMMON_WORD_BYTES)
     shards = texts.mapInArrow(pack, tasks.PACKED_WORDS_SCHEMA).groupBy(*tasks.SHARD)
     words = shards.applyInArrow(tasks.word_merger(settings.vocabulary_size), tasks.WORDS_SCHEMA)
     rank = F.row_number().over(Window.partitionBy(*tasks.MODEL).orderBy(F.desc("count"), "word"))
@@ -140,17 +153,6 @@ def _vocabularies(texts: DataFrame, settings: PerplexityFilter) -> dict[tuple[in
     return {(row["language"], row["fold"]): pa.array(row["word_list"], pa.string()) for row in lists.to_pylist()}
 
 
-def _training_sample(docs: DataFrame, trusted_keys: DataFrame, settings: PerplexityFilter) -> DataFrame:
-    """The trusted documents to train on. They are chosen by id and size, so that no other text is shuffled."""
-    sizes = docs.select(F.col("doc_id").alias("key"), fingerprint("lang").alias("language"), _n_bytes().alias("size"))
-    sizes = checkpoint(sizes.join(trusted_keys, "key", "semi"))
-    totals = Lookup(sizes.groupBy(F.col("language").alias("key")).agg(F.sum("size").alias("total")))
-    is_drawn = uniform(F.col("key"), "trusted text", settings.seed) * F.col("total") <= settings.max_training_bytes
-    drawn = totals.join(sizes, F.col("language"), spread_by=F.col("key")).where(is_drawn)
-    chosen = Lookup(drawn.select("key", F.lit(True).alias("is_chosen")).distinct())
-    return chosen.join(docs.select("doc_id", "lang", "text"), F.col("doc_id"), "inner")
-
-
 def _fold() -> Column:
     return F.pmod(F.xxhash64(text_or_empty()), 2).cast("int")
 
