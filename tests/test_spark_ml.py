@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +28,7 @@ from treewright.operators import vocabulary
 from treewright.operators.synthetic import generate_training_table
 from treewright.plans import datasets
 from treewright.plans.datasets import PURCHASE_FEATURES
+from treewright.training import spark_ml
 from treewright.training.searches import store_search
 from treewright.training.spark_ml import (
     BoostedTreesClassifier,
@@ -148,3 +149,17 @@ def test_trees_handed_to_spark_ml_have_the_importances_of_its_own(generated):
     handed, own = train_pipeline(rows, spec, learner, pipeline).stages[-1], pipeline.fit(rows).stages[-1]
     assert (handed.treeWeights, handed.totalNumNodes) == (own.treeWeights, own.totalNumNodes)
     assert handed.featureImportances.toArray() == pytest.approx(own.featureImportances.toArray(), abs=1e-9)
+
+
+def test_the_stock_classifier_gets_every_row_in_tasks_of_bounded_size(generated, monkeypatch):
+    monkeypatch.setattr(spark_ml, "MAX_POINT_BYTES_PER_TASK", 100_000)
+    stock_fit, loads = GBTClassifier.fit, []
+
+    def counting_fit(classifier, rows):
+        loads.extend(n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect())
+        return stock_fit(classifier, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counting_fit)
+    fitted = fit_pipeline(generated, gbt_pipeline(PURCHASE_FEATURES, GradientBoosting(n_trees=1, max_depth=1)))
+    assert sum(loads) == 3_000 and max(loads) < 700
+    assert isinstance(fitted.stages[-1], GBTClassificationModel)

@@ -25,6 +25,7 @@ from pyspark.ml.param import Param
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from treewright.functions.values import column
 from treewright.model.ensemble import Condition, Ensemble, InputField, Node, Tree, category_input, rule_split
@@ -45,6 +46,9 @@ _Slot = tuple[InputField, str | None]
 # The one SQL stage that can be published: it copies a column of indexes, and leaves their category names behind.
 _COPY_STATEMENT = "SELECT *, `{}` + 0 AS `{}` FROM __THIS__"
 _COPY_PATTERN = re.escape(_COPY_STATEMENT).replace(r"\{\}", "([^`]+)")
+# GBTClassifier caches every row as four bytes for each slot of its vector and about this many more.
+_BYTES_PER_POINT = 96
+MAX_POINT_BYTES_PER_TASK = 64 * 2**20
 
 
 class BoostedTreesClassifier(Estimator):
@@ -151,7 +155,27 @@ def fit_pipeline(rows: DataFrame, pipeline: Pipeline) -> PipelineModel:
             raise ValueError(f"too many categories for StringIndexer in {', '.join(large)}; train() takes any number")
     # GBTClassifier cuts its lineage only if the context has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    return pipeline.fit(rows)
+    *steps, last = pipeline.getStages()
+    if not isinstance(last, GBTClassifier):
+        return pipeline.fit(rows)
+    features = Pipeline(stages=steps).fit(rows)
+    return PipelineModel([*features.stages, last.fit(_in_bounded_tasks(features.transform(rows), last))])
+
+
+def _in_bounded_tasks(vectors: DataFrame, classifier: GBTClassifier) -> DataFrame:
+    """The classifier's input, in as many tasks as its cache calls for.
+
+    One-hot rows take many times their size in the files, so the tasks of a scan would hold far too much.
+    """
+    first = vectors.select(column(classifier.getFeaturesCol())).first()
+    n_bytes = vectors.count() * (4 * len(first[0]) + _BYTES_PER_POINT) if first else 0
+    n_tasks = math.ceil(n_bytes / MAX_POINT_BYTES_PER_TASK)
+    if n_tasks <= 1 or n_tasks <= vectors.rdd.getNumPartitions():
+        return vectors
+    roles = filter(classifier.isDefined, ("labelCol", "featuresCol", "weightCol", "validationIndicatorCol"))
+    needed = [column(name) for name in dict.fromkeys(map(classifier.getOrDefault, roles)) if name]
+    # The classifier pairs its cached tables by position, so a lost partition must come back in the same order.
+    return vectors.select(*needed).repartition(n_tasks).sortWithinPartitions(F.xxhash64(*needed))
 
 
 def train_pipeline(rows: DataFrame, spec: FeatureSpec, learner: GradientBoosting, pipeline: Pipeline) -> PipelineModel:
