@@ -13,10 +13,11 @@ from treewright import BoostedModel, FeatureSpec, GradientBoosting, NewtonBoosti
 from treewright.model.pmml_reader import parse_document
 from treewright.model.pmml_writer import render_document
 from treewright.operators import vocabulary
+from treewright.operators.synthetic import generate_training_table
 from treewright.plans import datasets
 from treewright.plans.datasets import PURCHASE_FEATURES, SAMPLE_FEATURES
 from treewright.sources.tables import small_table
-from treewright.training import blocks, boosting
+from treewright.training import block_tasks, blocks, boosting
 from treewright.training.binning import find_thresholds
 from treewright.training.spark_ml import gbt_pipeline
 
@@ -223,3 +224,21 @@ def test_unknown_and_impossible_parameters_are_named():
         NewtonBoosting.from_parameters({"workers": 1, "depth": 3, "n_trees": 5})
     with pytest.raises(ValueError, match="max_depth=0, objective='rank:pairwise'"):
         NewtonBoosting(max_depth=0, objective="rank:pairwise")
+
+
+@pytest.mark.parametrize("learner", [GradientBoosting(n_trees=3, max_depth=9), NewtonBoosting(n_trees=2, max_bins=16)])
+def test_joined_fields_train_the_same_model_as_single_ones(spark, monkeypatch, learner):
+    rows = generate_training_table(spark.range(0, 5_000, 1, 2), "id")
+    problem = boosting.prepare(rows, fit_encoding(rows, PURCHASE_FEATURES), [learner])
+    ((single,),) = boosting.boost([problem])
+    monkeypatch.setattr(boosting, "CELLS_PER_CODE", 1)
+    ((joined,),) = boosting.boost([problem])
+    assert len(block_tasks.join_fields(problem.binning.bounds, boosting.MAX_JOINT_CODES)) == 2
+    assert margins(joined, rows) == pytest.approx(margins(single, rows), abs=1e-9)
+
+
+def test_blocks_drop_the_models_that_are_done_and_keep_those_that_wait():
+    block = 0, np.array([[0, 1, 1]], np.uint8), np.ones((2, 3)), np.ones((3, 3))
+    leaves = np.array([[1], [2]], np.uint64), np.array([[0.5, -2.0, *[0.0] * 63]])
+    ((*_, log_odds),) = block_tasks.add_leaves([block], {(0, 1): leaves}, {(0, 0)}, [[[range(2)]]])
+    assert [each.tolist() for each in log_odds] == [[], [1.5, -1.0, -1.0], [1.0, 1.0, 1.0]]

@@ -2,11 +2,16 @@
 
 A set of tree nodes travels as *masks*: for every slot, one bit per node that admits it. ANDing the masks of a
 cell's slots leaves the bit of the node that holds the cell.
+
+Neighbouring fields with few slots form a *joint*, which has a code for each combination of their slots. A cell
+then costs one lookup and one addition for each joint instead of one for each field.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,9 @@ CODE_BITS = 32
 _SIGN_BIT = 2**31
 
 # A table's number, then by cell: each field's slot or code, the positive and all rows, and each model's log-odds.
-Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+Block = tuple[int, np.ndarray, np.ndarray, Sequence[np.ndarray]]
+# For each joint, the slots of each of its fields.
+Joints = Sequence[Sequence[range]]
 # A model is known by the number of its cell table and its own number within that table.
 ModelKey = tuple[int, int]
 # Leaves of finished trees: their masks, and the log-odds that each adds, by word and bit.
@@ -77,29 +84,81 @@ def _narrowest(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max()))) if are_counts else values
 
 
-def sum_histograms(blocks: Iterable[Block], requests: Mapping[ModelKey, Request]) -> Iterator[Histograms]:
-    """The partition's part of every requested histogram."""
-    sums: dict[ModelKey, np.ndarray] = {}
+def join_fields(bounds: Sequence[int], max_codes: int) -> Joints:
+    """The fields whose slots lie between these bounds, joined as long as a joint has at most ``max_codes``."""
+    joints: list[list[range]] = []
+    for field in map(range, bounds, bounds[1:]):
+        if not joints or _n_codes([*joints[-1], field]) > max_codes:
+            joints.append([])
+        joints[-1].append(field)
+    return joints
+
+
+class _Histogram:
+    """One model's sums for a request, by node and code of each joint."""
+
+    def __init__(self, request: Request, joints: Joints) -> None:
+        masks, self.n_nodes, (leaf_masks, self.leaf_amounts), self.second_order = request
+        self.joints, self.leaves = joints, _by_code(leaf_masks, joints)
+        self.is_root = self.n_nodes == 1 and masks.all()
+        self.nodes = _by_code(masks.astype(np.min_scalar_type(masks.max())), joints)
+        self.sums = [np.zeros(_n_codes(joint) * self.n_nodes, complex) for joint in joints]
+
+    def add(self, codes: Sequence[np.ndarray], counts: np.ndarray, log_odds: np.ndarray) -> None:
+        """Add those of a block's cells that the requested nodes hold."""
+        if self.is_root:
+            self._scatter(codes, self._amounts(codes, counts.copy(), log_odds.copy()))
+            return
+        for word_no, tables in enumerate(self.nodes):
+            words = _admitted(tables, codes)
+            cells = np.flatnonzero(words != 0)
+            node_nos = np.bitwise_count(_at(words, cells) - 1).astype(np.int32) + word_no * WORD_BITS
+            own_codes = [_at(each, cells) for each in codes]
+            positions = (each + node_nos * len(table) for each, table in zip(own_codes, tables))
+            self._scatter(positions, self._amounts(own_codes, _at(counts, cells), _at(log_odds, cells)))
+
+    def by_slot(self) -> np.ndarray:
+        """The sums as nodes by slots by 2."""
+        fields = []
+        for joint, sums in zip(self.joints, self.sums):
+            for field in joint:
+                cube = sums.reshape(self.n_nodes, len(field), -1)
+                fields.append(cube.sum(axis=2))
+                sums = cube.sum(axis=1)
+        return np.hstack(fields).view(float).reshape(self.n_nodes, -1, 2)
+
+    def _amounts(self, codes: Sequence[np.ndarray], counts: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+        """Turn ``counts``, in place, into residuals and weights. ``log_odds`` is overwritten."""
+        odds_against = np.negative(_add(self.leaves, self.leaf_amounts, codes, log_odds), out=log_odds)
+        with np.errstate(over="ignore"):
+            np.exp(odds_against, out=odds_against)
+        expected = counts.imag / (1 + odds_against)
+        np.subtract(counts.real, expected, out=counts.real)
+        if self.second_order:
+            counts.imag = expected * (1 - 1 / (1 + odds_against))
+        return counts
+
+    def _scatter(self, positions: Iterable[np.ndarray], amounts: np.ndarray) -> None:
+        for sums, own in zip(self.sums, positions):
+            np.add.at(sums, own, amounts)
+
+
+def sum_histograms(
+    blocks: Iterable[Block], requests: Mapping[ModelKey, Request], joints: Sequence[Joints]
+) -> Iterator[Histograms]:
+    """The partition's part of every requested histogram. ``joints`` has those of each table."""
+    sums: dict[ModelKey, _Histogram] = {}
     for table_no, slots, counts, log_odds in blocks:
-        slots = slots.astype(np.intp)
-        for key, (masks, n_nodes, leaves, second_order) in requests.items():
+        # As one complex number, a cell's two amounts are gathered and scattered in a single step.
+        codes, pairs = _codes(slots, joints[table_no]), np.empty(slots.shape[1], complex)
+        pairs.real, pairs.imag = counts
+        for key, request in requests.items():
             if key[0] != table_no:
                 continue
-            words = _admitted(masks, slots).ravel()
-            hits = np.flatnonzero(words != 0)
-            cells = hits // masks.shape[1]
-            node_nos = (hits - cells * masks.shape[1]) * WORD_BITS + np.bitwise_count(words[hits] - 1)
-            own_slots, (n_positive, n_rows) = slots.take(cells, axis=1), counts.take(cells, axis=1)
-            probability = 0.5 + 0.5 * np.tanh(0.5 * (log_odds[key[1]][cells] + _added(leaves, own_slots)))
-            # As one complex number, residual and weight are scattered in a single step.
-            amounts = np.empty(len(cells), complex)
-            amounts.real = n_positive - n_rows * probability
-            amounts.imag = n_rows * probability * (1 - probability) if second_order else n_rows
             if key not in sums:
-                sums[key] = np.zeros(n_nodes * len(masks), complex)
-            for positions in own_slots + node_nos * len(masks):
-                np.add.at(sums[key], positions, amounts)
-    yield {key: flat.view(float).reshape(requests[key][1], -1, 2) for key, flat in sums.items()}
+                sums[key] = _Histogram(request, joints[table_no])
+            sums[key].add(codes, pairs, log_odds[key[1]])
+    yield {key: histogram.by_slot() for key, histogram in sums.items()}
 
 
 def add_histograms(left: Histograms, right: Histograms) -> Histograms:
@@ -107,14 +166,18 @@ def add_histograms(left: Histograms, right: Histograms) -> Histograms:
     return left | {key: left[key] + sums if key in left else sums for key, sums in right.items()}
 
 
-def add_leaves(block: Block, finished: Mapping[ModelKey, Leaves]) -> Block:
-    """The block with finished trees added to its log-odds."""
-    table_no, slots, counts, log_odds = block
-    updated = log_odds.copy()
-    for key, leaves in finished.items():
-        if key[0] == table_no:
-            updated[key[1]] += _added(leaves, slots)
-    return table_no, slots, counts, updated
+def add_leaves(
+    blocks: Iterable[Block], finished: Mapping[ModelKey, Leaves], done: Collection[ModelKey], joints: Sequence[Joints]
+) -> Iterator[Block]:
+    """The blocks with finished trees added to their log-odds, and without those of the models that are ``done``."""
+    leaves = {key: (_by_code(masks, joints[key[0]]), amounts) for key, (masks, amounts) in finished.items()}
+    for table_no, slots, counts, log_odds in blocks:
+        codes = _codes(slots, joints[table_no])
+        updated = [np.zeros(0) if (table_no, no) in done else own.copy() for no, own in enumerate(log_odds)]
+        for key, own in leaves.items():
+            if key[0] == table_no:
+                _add(*own, codes, updated[key[1]])
+        yield table_no, slots, counts, updated
 
 
 def add_tree(block: Block, splits: Mapping[int, tuple[int, int, int]], amounts: Mapping[int, float]) -> Block:
@@ -138,16 +201,47 @@ def sum_losses(blocks: Iterable[Block]) -> Iterator[float]:
         yield float(np.sum(n_rows * np.logaddexp(0, log_odds) - n_positive * log_odds))
 
 
-def _admitted(masks: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    words = masks.take(slots[0], axis=0)
-    for field_slots in slots[1:]:
-        words &= masks.take(field_slots, axis=0)
+def _n_codes(joint: Sequence[range]) -> int:
+    return math.prod(map(len, joint))
+
+
+def _codes(slots: np.ndarray, joints: Joints) -> list[np.ndarray]:
+    """For each joint, every cell's code."""
+    by_field, codes = iter(slots), []
+    for joint in joints:
+        code = 0
+        for field in joint:
+            code = code * len(field) + (next(by_field).astype(np.uint32) - field.start)
+        codes.append(code.astype(np.intp))
+    return codes
+
+
+def _by_code(masks: np.ndarray, joints: Joints) -> list[list[np.ndarray]]:
+    """For each word of the masks and each joint, the bits that every code admits."""
+    both = np.bitwise_and.outer
+    return [
+        [reduce(both, (word[field.start : field.stop] for field in joint)).ravel() for joint in joints]
+        for word in masks.T
+    ]
+
+
+def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at positions that are known to be in range, for which wrapping is NumPy's cheapest check."""
+    return values.take(positions, mode="wrap")
+
+
+def _admitted(tables: Sequence[np.ndarray], codes: Sequence[np.ndarray]) -> np.ndarray:
+    words = _at(tables[0], codes[0])
+    for table, own in zip(tables[1:], codes[1:]):
+        words &= _at(table, own)
     return words
 
 
-def _added(leaves: Leaves, slots: np.ndarray) -> np.ndarray:
-    masks, amounts = leaves
-    total = np.zeros(slots.shape[1])
-    for word_amounts, bit_nos in zip(amounts, np.bitwise_count(_admitted(masks, slots) - 1).T):
-        total += word_amounts.take(bit_nos)
-    return total
+def _add(
+    leaves: Sequence[Sequence[np.ndarray]], amounts: np.ndarray, codes: Sequence[np.ndarray], log_odds: np.ndarray
+) -> np.ndarray:
+    for tables, word_amounts in zip(leaves, amounts):
+        words = _admitted(tables, codes)
+        words -= 1
+        log_odds += _at(word_amounts, np.bitwise_count(words).astype(np.intp))
+    return log_odds

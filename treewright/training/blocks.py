@@ -7,7 +7,7 @@ for the query optimiser to do, and planning each pass as a DataFrame job doubles
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from treewright.functions.values import column
 from treewright.training import block_tasks
-from treewright.training.block_tasks import Block, Leaves, ModelKey, add_leaves
+from treewright.training.block_tasks import Block, Joints, Leaves, ModelKey, add_leaves
 from treewright.workspace import checkpoint
 
 # Until every core has a task, there is one for this many cells and models. Smaller ones are not worth their start.
@@ -94,22 +94,27 @@ class Blocks:
         self._release(keep=1)
         return total
 
-    def add_leaves(self, finished: Mapping[ModelKey, Leaves]) -> None:
-        """Add finished trees to the stored log-odds, as part of the next pass."""
+    def add_leaves(
+        self, finished: Mapping[ModelKey, Leaves], done: Collection[ModelKey], joints: Sequence[Joints]
+    ) -> None:
+        """Add finished trees to the stored log-odds and drop the models that are done, as part of the next pass."""
         leaves = self._context.broadcast(finished)
-        self.update(lambda block: add_leaves(block, leaves.value))
+        self._update_to(self._cached[-1].mapPartitions(lambda blocks: add_leaves(blocks, leaves.value, done, joints)))
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by a changed one, as part of the next pass."""
-        self._n_updates += 1
-        self._move_to(self._cached[-1].map(change))
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            self._cached[-1].checkpoint()
+        self._update_to(self._cached[-1].map(change))
 
     def close(self) -> None:
         """Give the cache back."""
         self._release(keep=0)
 
+    def _update_to(self, blocks: RDD) -> None:
+        self._n_updates += 1
+        self._move_to(blocks)
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            self._cached[-1].checkpoint()
+
     def _move_to(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from treewright.functions.values import require_columns
 from treewright.operators.encoding import Encoding, FeatureSpec, fit_encoding
 from treewright.training.binning import Binning, find_thresholds
-from treewright.training.block_tasks import ModelKey, add_histograms, sum_histograms
+from treewright.training.block_tasks import Joints, ModelKey, add_histograms, join_fields, sum_histograms
 from treewright.training.blocks import Blocks, CellTable
 from treewright.training.fitted import BoostedModel
 from treewright.training.growth import Grower, StopRule
@@ -23,9 +23,13 @@ from treewright.training.learners import Learner
 from treewright.training.wide import boost_wide
 
 # Until a model has this many new trees, tasks add them on the fly; then the stored log-odds are updated.
+# A tree counts once for each word of its masks, that is for every 64 leaves.
 TREES_PER_UPDATE = 5
 # The most that one task may hold in histograms. Models wait for their turn, or if one alone is over, train wide.
 MAX_HISTOGRAM_BYTES = 128 * 2**20
+# The tables of joined fields must fit a processor's cache, and pay only with this many cells for each code.
+MAX_JOINT_CODES = 4_096
+CELLS_PER_CODE = 500
 
 
 class Problem(NamedTuple):
@@ -72,9 +76,10 @@ def boost(problems: Sequence[Problem], should_stop: StopRule | None = None) -> l
         if _histogram_bytes(problem.binning, learner) <= MAX_HISTOGRAM_BYTES
     }
     if growers:
+        joints = [_joints(problem, growers) for problem in problems]
         with closing(Blocks([problem.table for problem in problems], starts)) as blocks:
             while live := _next_to_grow(growers):
-                _grow_one_level(blocks, live)
+                _grow_one_level(blocks, live, {key for key, grower in growers.items() if grower.is_done}, joints)
 
     def model(table_no: int, model_no: int) -> BoostedModel:
         table, binning, learners = problems[table_no]
@@ -85,12 +90,22 @@ def boost(problems: Sequence[Problem], should_stop: StopRule | None = None) -> l
     return [[model(table_no, no) for no in range(len(each))] for table_no, each in enumerate(starts)]
 
 
-def _grow_one_level(blocks: Blocks, growers: Mapping[ModelKey, Grower]) -> None:
+def _joints(problem: Problem, growers: Mapping[ModelKey, Grower]) -> Joints:
+    """The problem's fields, joined as far as its cells repay it and the histogram budget allows."""
+    bytes_per_code = sum(_histogram_bytes(one.binning, one.learner) // one.binning.n_slots for one in growers.values())
+    affordable = MAX_HISTOGRAM_BYTES // (bytes_per_code * len(problem.binning.spec.fields))
+    max_codes = min(MAX_JOINT_CODES, problem.table.n_cells // CELLS_PER_CODE, affordable)
+    return join_fields(problem.binning.bounds, max_codes)
+
+
+def _grow_one_level(
+    blocks: Blocks, growers: Mapping[ModelKey, Grower], done: set[ModelKey], joints: Sequence[Joints]
+) -> None:
     if any(grower.n_unstored >= TREES_PER_UPDATE for grower in growers.values()):
-        blocks.add_leaves({key: grower.hand_over_leaves() for key, grower in growers.items()})
+        blocks.add_leaves({key: grower.hand_over_leaves() for key, grower in growers.items()}, done, joints)
     requests = {key: grower.request() for key, grower in growers.items()}
     n_bytes = sum(16 * n_nodes * len(masks) for masks, n_nodes, _, _ in requests.values())
-    histograms = blocks.aggregate(partial(sum_histograms, requests=requests), add_histograms, n_bytes)
+    histograms = blocks.aggregate(partial(sum_histograms, requests=requests, joints=joints), add_histograms, n_bytes)
     for key, grower in growers.items():
         grower.advance(histograms[key])
 

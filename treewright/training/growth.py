@@ -130,5 +130,5 @@ class Grower:
         amounts = np.zeros((masks.shape[1], WORD_BITS + 1))
         amounts[np.divmod(np.arange(len(ids)), WORD_BITS)] = added
         self._unstored = np.hstack([self._unstored[0], masks]), np.vstack([self._unstored[1], amounts])
-        self.n_unstored += 1
+        self.n_unstored += masks.shape[1]
         self._open_root()
