@@ -1,5 +1,6 @@
 """Boosting against hand calculations, brute force and Spark ML."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -242,3 +243,18 @@ def test_blocks_drop_the_models_that_are_done_and_keep_those_that_wait():
     leaves = np.array([[1], [2]], np.uint64), np.array([[0.5, -2.0, *[0.0] * 63]])
     ((*_, log_odds),) = block_tasks.add_leaves([block], {(0, 1): leaves}, {(0, 0)}, [[[range(2)]]])
     assert [each.tolist() for each in log_odds] == [[], [1.5, -1.0, -1.0], [1.0, 1.0, 1.0]]
+
+
+def test_tables_that_share_passes_fill_whole_waves_of_even_tasks(spark, monkeypatch):
+    sizes, n_cores = [30_000, 20_000, 10_000], spark.sparkContext.defaultParallelism
+    rows = spark.range(max(sizes)).withColumn("label", F.col("id") % 2)
+    tables = [blocks.CellTable.of(rows.where(F.col("id") < size), [F.col("id")], "label") for size in sizes]
+    monkeypatch.setattr(blocks, "MAX_BYTES_PER_TASK", 19 * sum(sizes) // n_cores)
+
+    def count_cells(own):
+        yield [sum(np.bincount([table_no], [slots.shape[1]], 3) for table_no, slots, *_ in own)]
+
+    with closing(blocks.Blocks(tables, [[0.0]] * 3)) as dealt:
+        counts = np.array(dealt.aggregate(count_cells, lambda left, right: left + right, 1))
+    assert counts.sum(axis=0).tolist() == sizes
+    assert counts.sum(axis=1) == pytest.approx([sum(sizes) / (2 * n_cores)] * 2 * n_cores, rel=0.2)

@@ -123,11 +123,13 @@ def _count_ranges(rows: DataFrame, score: str, label: str, n_bins: int, groups:
     """
     value, size, of_group = F.col("_value"), F.col("n_positive") + F.col("n_negative"), Window.partitionBy(*groups)
     scored = rows.select(*groups, column(label), present(column(score)).alias("_value")).where(value.isNotNull())
-    scored = scored.withColumns({"_range": F.struct(F.lit(0), *groups), "_bin_size": F.lit(0.0)})
     extent, settled = (F.min(value).alias("_low"), F.max(value).alias("_high")), []
     for part in (*(range_of(value, per_octave) for per_octave in _APPROXIMATE_RANGES), value):
-        scored = scored.withColumn("_range", F.struct("_range", part.alias("_part")))
-        counts = _count_classes(scored, label, [*groups, "_range", "_bin_size"], *extent)
+        # The first pass counts every row, so it groups by flat keys, which are much cheaper than a struct.
+        keys, outer = (["_range", "_bin_size"], F.col("_range")) if settled else ([], F.struct(F.lit(0), *groups))
+        counts = _count_classes(scored, label, [*groups, *keys, part.alias("_part")], *extent)
+        scored = scored.withColumn("_range", F.struct(outer.alias("_range"), part.alias("_part")))
+        counts = counts.withColumn("_range", F.struct(outer.alias("_range"), "_part")).drop("_part")
         is_crowded = (size > F.col("_bin_size")) & (F.col("_low") < F.col("_high"))
         if not settled:
             counts = counts.withColumn("_bin_size", F.sum(size).over(of_group) / n_bins)

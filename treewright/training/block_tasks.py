@@ -20,7 +20,7 @@ from treewright.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PACKED_SCHEMA = "slots binary, counts binary"
+PACKED_SCHEMA = "table_no int, slots binary, counts binary"
 CELLS_PER_BLOCK = 30_000
 WORD_BITS = 64
 CODE_BITS = 32
@@ -54,28 +54,29 @@ def float_of_code(code: int) -> float:
 
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather cells into rows of contiguous arrays, so that they leave the DataFrame in bulk."""
-    waiting: list[pa.RecordBatch] = []
+    """Gather each table's cells into rows of contiguous arrays, so that they leave the DataFrame in bulk."""
+    waiting: dict[int, list[pa.RecordBatch]] = {}
 
-    def packed() -> pa.RecordBatch:
-        *keys, n_positive, n_rows = (values.to_numpy() for values in pa.Table.from_batches(waiting).columns)
-        waiting.clear()
+    def packed(table_no: int) -> pa.RecordBatch:
+        cells = pa.Table.from_batches(waiting.pop(table_no))
+        *keys, n_positive, n_rows, table_nos = (values.to_numpy() for values in cells.columns)
         slots, counts = np.array([*map(_as_codes, keys)], np.uint32), np.array([n_positive, n_rows], float)
-        return pa.record_batch({"slots": [slots.tobytes()], "counts": [counts.tobytes()]})
+        return pa.record_batch({"table_no": table_nos[:1], "slots": [slots.tobytes()], "counts": [counts.tobytes()]})
 
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= CELLS_PER_BLOCK:
-            yield packed()
-    if waiting:
-        yield packed()
+    for batch in batches:
+        table_nos = batch["table_no"].to_numpy()
+        for table_no in np.unique(table_nos).tolist():
+            waiting.setdefault(table_no, []).append(batch.filter(table_nos == table_no))
+            if sum(map(len, waiting[table_no])) >= CELLS_PER_BLOCK:
+                yield packed(table_no)
+    yield from map(packed, list(waiting))
 
 
-def start_block(packed: Sequence[bytes], table_no: int, starts: Sequence[float]) -> Block:
+def start_block(packed: tuple[int, bytes, bytes], starts: Sequence[Sequence[float]]) -> Block:
     """A packed row as a block, in the narrowest types that lose nothing and at each model's starting log-odds."""
-    counts = np.frombuffer(packed[1], float).reshape(2, -1)
-    slots = np.frombuffer(packed[0], np.uint32).reshape(-1, counts.shape[1])
-    log_odds = np.repeat(np.array(starts, float)[:, None], counts.shape[1], axis=1)
+    table_no, counts = packed[0], np.frombuffer(packed[2], float).reshape(2, -1)
+    slots = np.frombuffer(packed[1], np.uint32).reshape(-1, counts.shape[1])
+    log_odds = np.repeat(np.array(starts[table_no], float)[:, None], counts.shape[1], axis=1)
     return table_no, _narrowest(slots), _narrowest(counts), log_odds
 
 

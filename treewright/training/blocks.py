@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple, TypeVar
 
 from pyspark import RDD, StorageLevel
@@ -22,7 +23,7 @@ from treewright.workspace import checkpoint
 
 # Until every core has a task, there is one for this many cells and models. Smaller ones are not worth their start.
 CELLS_PER_TASK = 80_000
-MAX_BYTES_PER_TASK = 128 * 2**20
+MAX_BYTES_PER_TASK = 256 * 2**20
 # How many partial results, and how many bytes of them, one process should receive for a pass.
 MAX_FAN_IN = 32
 MAX_MERGED_BYTES = 512 * 2**20
@@ -52,33 +53,37 @@ class CellTable(NamedTuple):
             raise ValueError("there are no rows to train on")
         return table
 
-    def blocks(self, table_no: int, starts: Sequence[float], n_tasks: int) -> RDD[Block]:
-        """The cells as blocks for ``n_tasks`` tasks, or for more where tasks would otherwise grow too large.
 
-        The shuffle that made the cells has dealt them evenly, so they move again only if it had far too few tasks.
-        """
-        n_bytes = self.n_cells * (4 * len(self.cells.columns) + 8 * len(starts))
-        n_tasks = max(n_tasks, math.ceil(n_bytes / MAX_BYTES_PER_TASK))
-        has_enough = 2 * self.cells.rdd.getNumPartitions() >= n_tasks
-        even = self.cells.coalesce(n_tasks) if has_enough else self.cells.repartition(n_tasks)
-        packed = even.mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
-        return packed.rdd.map(partial(block_tasks.start_block, table_no=table_no, starts=starts))
+def _deal(tables: Sequence[CellTable], n_models: Sequence[int], n_cores: int) -> DataFrame:
+    """The cells of all tables with their ``table_no``, in tasks of equal work that each hold as few tables as can be.
+
+    Every pass waits for its last task, so where there are more tasks than cores, they come in whole waves.
+    """
+    work = [table.n_cells * count for table, count in zip(tables, n_models)]
+    n_bytes = 8 * sum(work) + sum(4 * len(table.cells.columns) * table.n_cells for table in tables)
+    n_tasks = max(min(math.ceil(sum(work) / CELLS_PER_TASK), n_cores), math.ceil(n_bytes / MAX_BYTES_PER_TASK))
+    if n_tasks > n_cores:
+        n_tasks += -n_tasks % n_cores
+    cells = reduce(DataFrame.union, (table.cells.withColumn("table_no", F.lit(no)) for no, table in enumerate(tables)))
+    end, size = (F.lit(list(each)).cast("array<bigint>")[F.col("table_no")] for each in (accumulate(work), work))
+    place = end - size + F.pmod(F.xxhash64(*tables[0].cells.columns), size)
+    return cells.repartitionById(n_tasks, (place / sum(work) * n_tasks).cast("int"))
 
 
 class Blocks:
     """Cached blocks of cells. A lost block is rebuilt from the last checkpoint and the trees added since.
 
-    ``starts`` gives, for each table, the starting log-odds of every model that trains on it.
+    ``starts`` gives, for each table, the starting log-odds of every model that trains on it. The tables must have
+    the same columns.
     """
 
     def __init__(self, tables: Sequence[CellTable], starts: Sequence[Sequence[float]]) -> None:
         self._context = tables[0].cells.sparkSession.sparkContext
-        work = sum(table.n_cells * len(models) for table, models in zip(tables, starts))
-        n_tasks = min(math.ceil(work / CELLS_PER_TASK), self._context.defaultParallelism)
-        parts = [table.blocks(no, starts[no], n_tasks // len(tables)) for no, table in enumerate(tables)]
+        cells = _deal(tables, list(map(len, starts)), self._context.defaultParallelism)
+        packed = cells.mapInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
         self._cached: list[RDD] = []
         self._n_updates = 0
-        self._move_to(self._context.union(parts))
+        self._move_to(packed.rdd.map(partial(block_tasks.start_block, starts=starts)))
         self._n_partitions = self._cached[-1].getNumPartitions()
 
     def aggregate(
